@@ -1,0 +1,33 @@
+"""Plain SQL statements of what the jobs return.
+
+Every package keeps them in its `sql` folder, one file per table or report. They are written for DuckDB, in the
+most obvious way and with no regard for scale, as a second opinion that the tests compare the Spark code with.
+"""
+
+from __future__ import annotations
+
+import re
+from pathlib import Path
+
+
+class Definitions:
+    """The definitions of this library, and those in `other_folders`. One named like a source table replaces it."""
+
+    def __init__(self, *other_folders: Path):
+        folders = (*Path(__file__).parent.glob("*/sql"), *other_folders)
+        self._texts = {file.stem: file.read_text("utf-8") for folder in folders for file in folder.glob("*.sql")}
+
+    def __contains__(self, name: str) -> bool:
+        return name in self._texts
+
+    def statement(self, name: str) -> str:
+        """One query over the source tables: the definition `name`, after all the definitions that it reads."""
+        steps = ",\n".join(f"{step} AS (\n{self._texts[step]})" for step in self._in_order(name, {}))
+        return f"WITH {steps}\nSELECT * FROM {name}"
+
+    def _in_order(self, name: str, steps: dict[str, None]) -> dict[str, None]:
+        for source in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", self._texts[name]):
+            if source in self and source not in steps:
+                self._in_order(source, steps)
+        steps[name] = None
+        return steps

@@ -11,12 +11,7 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
-def or_false(condition: Column) -> Column:
-    """False in place of null, for flags that must be decided."""
-    return F.coalesce(condition, F.lit(False))
-
-
-def round_half_up(value: Column, digits: int) -> Column:
+def round_half_up(value: Column | str, digits: int) -> Column:
     """Round halves away from zero, also where floating-point arithmetic has left a half just short."""
     return F.round(F.round(value, digits + 8), digits)
 
@@ -26,6 +21,6 @@ def percentage(part: Column, whole: Column) -> Column:
     return F.try_divide(part * 100.0, whole)
 
 
-def exact_sum(count: Column | str) -> Column:
-    """The sum of 64-bit integers as a decimal, which one absurd value can't overflow."""
-    return F.sum((F.col(count) if isinstance(count, str) else count).cast("decimal(20, 0)"))
+def clamp(value: Column | str, low: float, high: float) -> Column:
+    """The nearest value from `low` to `high`; `low` for null."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))

@@ -1,13 +1,12 @@
-"""Reading the text columns of the raw layer. No function here raises, whatever the text holds."""
+"""Reading the text columns of the raw layer.
+
+Each function returns a SQL expression, so that it can stand in a transform as well as in a declared quality
+rule, and both agree on what a number is. None of the expressions raises, whatever the text holds.
+"""
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable
-from functools import reduce
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 # What the source systems write where they have no value.
 MISSING_MARK = "?"
@@ -16,65 +15,69 @@ _INTEGER = r"\A\s*+[+-]?[0-9]++\s*+\z"
 _DECIMAL = r"\A\s*+[+-]?([0-9]++(\.[0-9]*+)?|\.[0-9]++)([eE][+-]?[0-9]++)?\s*+\z"
 
 
-def _as_integer(column: str, sql_type: str) -> Column:
+def quoted(text: str) -> str:
+    """`text` as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _as_integer(text: str, sql_type: str) -> str:
     # A bare cast would also strip control characters, and is slow to give up on a value like '?'. The pattern
     # guards against both. Nearly every value starts and ends like a number and can go without it.
-    text = f"`{column}`"
     unpadded = f"{text} >= '+' AND {text} < ':' AND substring(binary({text}), -1) BETWEEN X'30' AND X'39'"
-    return F.expr(f"CASE WHEN ({unpadded}) OR {text} RLIKE r'{_INTEGER}' THEN try_cast({text} AS {sql_type}) END")
+    return f"CASE WHEN ({unpadded}) OR {text} RLIKE r'{_INTEGER}' THEN try_cast({text} AS {sql_type}) END"
 
 
-def as_int(column: str) -> Column:
+def as_int(text: str) -> str:
     """A sign and digits, with any surrounding white space, as a 32-bit integer; null for other text."""
-    return _as_integer(column, "INT")
+    return _as_integer(text, "INT")
 
 
-def as_bigint(column: str) -> Column:
+def as_bigint(text: str) -> str:
     """Like `as_int`, with the 64 bits that ids and click counts need."""
-    return _as_integer(column, "BIGINT")
+    return _as_integer(text, "BIGINT")
 
 
-def as_decimal(column: str) -> Column:
+def as_decimal(text: str) -> str:
     """A finite number that may have a point and an exponent, as a double; null for other text."""
-    number = F.col(column).try_cast("double")
-    return F.when(F.col(column).rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
+    number = f"try_cast({text} AS DOUBLE)"
+    return f"CASE WHEN {text} RLIKE r'{_DECIMAL}' AND abs({number}) < double('Infinity') THEN {number} END"
 
 
-def is_marked_missing(column: str) -> Column:
-    """The text is exactly the missing-value mark."""
-    return F.col(column).eqNullSafe(MISSING_MARK)
+def is_marked_missing(text: str) -> str:
+    """The text is exactly the missing-value mark; never null."""
+    return f"({text} <=> {quoted(MISSING_MARK)})"
 
 
-def is_placeholder(column: str) -> Column:
+def is_placeholder(text: str) -> str:
     """The text is empty or the missing-value mark once spaces are dropped; null for null."""
-    return F.trim(column).isin("", MISSING_MARK)
+    return f"(trim({text}) IN ('', {quoted(MISSING_MARK)}))"
 
 
-def is_missing(column: str) -> Column:
+def is_missing(text: str) -> str:
     """There is no value: the text is null or a placeholder."""
-    return F.isnull(column) | is_placeholder(column)
+    return f"({text} IS NULL OR {is_placeholder(text)})"
 
 
-def is_malformed_int(column: str) -> Column:
+def is_malformed_int(text: str) -> str:
     """There is a value, but it is no integer."""
-    return as_int(column).isNull() & ~is_missing(column)
+    return f"({as_int(text)} IS NULL AND NOT {is_missing(text)})"
 
 
-def is_not_positive(number: Column) -> Column:
+def is_not_positive(number: str) -> str:
     """The number is null or at most 0. A plain comparison would let unreadable text pass as null."""
-    return F.coalesce(number <= 0, F.lit(True))
+    return f"(({number} > 0) IS NOT TRUE)"
 
 
-def is_not_between(number: Column, low: float, high: float) -> Column:
+def is_not_between(number: str, low: float, high: float) -> str:
     """The number is null or outside `low` to `high`."""
-    return F.coalesce(~number.between(low, high), F.lit(True))
+    return f"(({number} BETWEEN {low} AND {high}) IS NOT TRUE)"
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
+def any_of(conditions: Iterable[str]) -> str:
     """At least one of the conditions holds."""
-    return reduce(operator.or_, conditions)
+    return "(" + " OR ".join(conditions) + ")"
 
 
-def any_null(columns: Iterable[str]) -> Column:
+def any_null(columns: Iterable[str]) -> str:
     """At least one of the columns is null."""
-    return any_of(F.isnull(column) for column in columns)
+    return any_of(f"{column} IS NULL" for column in columns)

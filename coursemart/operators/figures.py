@@ -4,35 +4,35 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from coursemart.operators.relations import union_all
 
 
 class Figures:
-    """Collects global aggregates. Those over the same DataFrame are computed together."""
+    """Collects global aggregates. Those over the same DataFrame object are computed together."""
 
     def __init__(self) -> None:
-        self._sources: dict[int, tuple[DataFrame, list[Column]]] = {}
-        self._names: list[str] = []
+        self._names: dict[DataFrame, dict[str, str]] = {}
         self._numbers = count()
 
-    def of(self, source: DataFrame, aggregate: Column) -> Column:
-        """Ask for an aggregate over `source`. The result names its column in `row`."""
-        name = f"figure_{next(self._numbers)}"
-        self._sources.setdefault(id(source), (source, []))[1].append(aggregate.alias(name))
-        self._names.append(name)
-        return F.col(name)
-
-    def rows_of(self, source: DataFrame) -> Column:
-        """Ask for the number of rows of `source`."""
-        return self.of(source, F.count("*"))
+    def of(self, source: DataFrame, aggregate: str = "count(*)") -> str:
+        """Ask for a SQL aggregate over `source`, and get the name of its column in `row`."""
+        return self._names.setdefault(source, {}).setdefault(aggregate, f"figure_{next(self._numbers)}")
 
     def row(self) -> DataFrame:
         """One row that holds all figures."""
-        parts = [source.agg(*aggregates) for source, aggregates in self._sources.values()]
+        parts = [
+            source.selectExpr(*[f"{aggregate} AS {name}" for aggregate, name in names.items()])
+            for source, names in self._names.items()
+        ]
         if len(parts) == 1:
             return parts[0]
         # Each part is a single row that fills only its own columns.
-        return union_all(parts).coalesce(1).selectExpr(*[f"max({name}) AS {name}" for name in self._names])
+        columns = [name for names in self._names.values() for name in names.values()]
+        return union_all(parts).coalesce(1).selectExpr(*[f"max({name}) AS {name}" for name in columns])
+
+    def table(self, rows: list[dict[str, str]]) -> DataFrame:
+        """Lay the figures out as a small table. Each row maps column names to SQL over the figures."""
+        structs = ("struct(" + ", ".join(f"{value} AS {name}" for name, value in row.items()) + ")" for row in rows)
+        return self.row().selectExpr(f"inline(array({', '.join(structs)}))")

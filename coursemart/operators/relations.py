@@ -1,6 +1,7 @@
 """Questions about keys: which repeat, which have no parent, which row is the newest.
 
-Each one aggregates to one row per key before it joins, so a hot key costs no more than any other.
+Each one cuts a key's rows down within the scanning task before it shuffles, so a hot key costs no more than
+any other.
 """
 
 from __future__ import annotations
@@ -8,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursemart.operators.staging import materialize
@@ -20,27 +21,35 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def rows_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Every value of `key`, null included, with the number of its `rows`."""
-    return rows.groupBy(*key).agg(F.count("*").alias("rows"))
+    """Every value of `key`, null included, with its `row_count`."""
+    return rows.groupBy(*key).agg(F.expr("count(*) AS row_count"))
+
+
+def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The values of `key` that occur more than once, with their `row_count`. Null equals null."""
+    return rows_per_key(rows, key).where("row_count > 1")
 
 
 def orphan_keys(child: DataFrame, key: Sequence[str], parent: DataFrame) -> DataFrame:
-    """The values of `key` that `parent` lacks, with the number of their `rows`. Nulls never match."""
+    """The values of `key` that `parent` lacks, with their `row_count` in `child`. Nulls never match."""
     return rows_per_key(child, key).join(parent.select(*key).distinct(), list(key), "left_anti")
 
 
-def with_orphan_flag(child: DataFrame, key: Sequence[str], parent: DataFrame, flag: str) -> DataFrame:
-    """Add `flag`: `parent` lacks the row's value of `key`. Repeated parents multiply nothing.
+def with_orphan_flag(rows: DataFrame, orphans: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
+    """Add `flag`: the row's value of `key` is one of `orphans`, as found by `orphan_keys`.
 
-    Rows are joined to the orphaned keys instead of the parent. These are few even where the parent is
-    huge, and once they are written Spark knows so and leaves the child unshuffled.
+    Orphans are few even where the parent is huge. Once they are written Spark knows their size, and so
+    leaves `rows` unshuffled where a join to the parent could not.
     """
-    orphans = materialize(orphan_keys(child, key, parent).select(F.struct(*key).alias("_orphan")))
-    flagged = child.join(orphans, F.struct(*key) == F.col("_orphan"), "left")
-    return flagged.select(*child.columns, F.isnotnull("_orphan").alias(flag))
+    orphans = materialize(orphans.select(F.struct(*key).alias("_orphan")))
+    flagged = rows.join(orphans, F.struct(*key) == F.col("_orphan"), "left")
+    return flagged.select(*rows.columns, F.isnotnull("_orphan").alias(flag))
 
 
 def newest_rows(rows: DataFrame, key: Sequence[str], time: str) -> DataFrame:
-    """For each value of `key`, all rows that hold its greatest `time`. These columns must not be null."""
-    newest = rows.groupBy(*key).agg(F.max(time).alias(time))
-    return rows.join(newest, [*key, time], "left_semi").select(*rows.columns)
+    """For each value of `key`, all rows that hold its greatest `time`.
+
+    Spark applies a limit on a rank within each task first, so only a task's newest rows reach the window.
+    """
+    age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc(time)))
+    return rows.withColumn("_age", age).where("_age = 1").drop("_age")

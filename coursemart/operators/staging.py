@@ -3,23 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from coursemart.sources.files import Location, scratch_folder
 
-BROADCAST_ROWS = 100_000
-BROADCAST_BYTES = 16 << 20
-
 
 def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     """Write `rows` to shared scratch space, or to the new `folder`, and read them back.
 
     This cuts the lineage, and later joins see the true size of the rows when they choose a strategy.
+    Scratch space that is taken here is given back when the application ends.
     """
     spark = rows.sparkSession
-    path = str(folder or scratch_folder(spark, "staged"))
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    target = folder or scratch_folder(spark, "staged")
+    rows.write.parquet(str(target))
+    if folder is None:
+        file_system, path = target.hadoop()
+        file_system.deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(str(target))
 
 
 def fetch_bounded(rows: DataFrame) -> DataFrame:
@@ -28,14 +28,3 @@ def fetch_bounded(rows: DataFrame) -> DataFrame:
     Only for results whose size the code fixes, such as one row per check or per dataset.
     """
     return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema)
-
-
-def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Measure a join side that is usually tiny: broadcast it if it is, else leave the join to Spark.
-
-    Adaptive execution would notice a small aggregate as well, but only after shuffling the large side.
-    """
-    head = rows.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > BROADCAST_BYTES:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))

@@ -21,25 +21,24 @@ COURSE = ("code_module", "code_presentation")
 ENROLLMENT = ("id_student", *COURSE)
 SUBMISSION = ("id_assessment", "id_student")
 DAILY_KEY = (*ENROLLMENT, "id_site", "date")
+ENROLLMENT_KEY = "student_enrollment_key"
+BACKGROUND = (
+    "gender",
+    "region",
+    "highest_education",
+    "imd_band",
+    "age_band",
+    "num_of_prev_attempts",
+    "studied_credits",
+    "disability",
+)
 
 # The fields of each delivered dataset, in the order in which they stand in its files.
 SOURCE_COLUMNS = {
     "courses": (*COURSE, "module_presentation_length"),
     "assessments": (*COURSE, "id_assessment", "assessment_type", "date", "weight"),
     "vle": ("id_site", *COURSE, "activity_type", "week_from", "week_to"),
-    "student_info": (
-        *COURSE,
-        "id_student",
-        "gender",
-        "region",
-        "highest_education",
-        "imd_band",
-        "age_band",
-        "num_of_prev_attempts",
-        "studied_credits",
-        "disability",
-        "final_result",
-    ),
+    "student_info": (*COURSE, "id_student", *BACKGROUND, "final_result"),
     "student_registration": (*COURSE, "id_student", "date_registration", "date_unregistration"),
     "student_assessment": ("id_assessment", "id_student", "date_submitted", "is_banked", "score"),
     "student_vle": (*COURSE, "id_student", "id_site", "date", "sum_click"),
@@ -84,7 +83,6 @@ ACCEPTED_VALUES = {
     ),
     "imd_band": tuple(f"{low}-{low + 10}%" for low in range(0, 100, 10)),
 }
-WITHDRAWN = "Withdrawn"
 
 TEXT, INT, BIGINT, DOUBLE = StringType(), IntegerType(), LongType(), DoubleType()
 FLAG, UTC_TIME = BooleanType(), TimestampNTZType()
@@ -165,7 +163,11 @@ DICTIONARY: dict[str, tuple[DataType, str]] = {
     "rows_loaded": (BIGINT, "Rows in the raw table"),
     "rows_rescued": (BIGINT, "Rows that came with surplus fields"),
     "row_delta": (BIGINT, "rows_loaded minus source_data_lines; anything but 0 fails the load"),
-    "files": (BIGINT, "Files loaded so far"),
+    "files": (BIGINT, "Deliveries loaded so far"),
+    "delivery": (TEXT, "Path of a delivered file, or folder of parts, below the landing folder"),
+    "modified_at": (UTC_TIME, "Modification time of this version of the delivery"),
+    "size_bytes": (BIGINT, "Size of this version of the delivery"),
+    "load_no": (INT, "Number of the load that first saw this version of the delivery"),
 }
 LINEAGE_COLUMNS = ("_rescued_data", "_source_file", "_source_modified_at", "_ingested_at")
 

@@ -1,13 +1,16 @@
-"""Starting a Spark session, and running independent Spark actions side by side."""
+"""Starting a Spark session, running independent actions side by side, and handing small summaries to Spark."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -41,3 +44,10 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
         running = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
     return {item: future.result() for item, future in running.items()}
+
+
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A few rows as a DataFrame. They travel as Arrow, so Spark knows their size and starts no Python worker."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

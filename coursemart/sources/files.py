@@ -35,6 +35,10 @@ class Location:
         file_system, path = self.hadoop()
         return Location(self.spark, file_system.makeQualified(path).toString())
 
+    def uri(self) -> str:
+        """The location with special characters escaped, as in the `_metadata.file_path` of a row."""
+        return self.hadoop()[1].toUri().toString()
+
     def exists(self) -> bool:
         file_system, path = self.hadoop()
         return file_system.exists(path)

@@ -21,7 +21,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from coursemart.session import concurrently
+from coursemart.functions.text import quoted
 from coursemart.sources.exports import LazyTables, Tables
 from coursemart.sources.files import Location, scratch_folder
 
@@ -52,21 +52,21 @@ def _read(table_folder: Location, stored: StoredTable, folders: Collection[str])
 
 
 class Release:
-    """Changes to the tables of one layer that become visible together."""
+    """Changes to the tables of one layer that become visible together. Each table may be written once."""
 
     def __init__(self, layer_folder: Location, before: LayerState):
         self._layer_folder = layer_folder
-        self._before = before.tables
         self._id = uuid.uuid4().hex[:16]
-        self.changed: dict[str, StoredTable] = {}
+        self.number = before.number + 1
+        self.tables = dict(before.tables)
 
     def folders(self, name: str) -> list[str]:
-        """The folders of a table before this release."""
-        return self._before[name].folders if name in self._before else []
+        """The folders of a table, with the changes so far; none if there is no such table."""
+        return self.tables[name].folders if name in self.tables else []
 
-    def read(self, name: str, folders: Collection[str]) -> DataFrame:
-        """The rows that some of these folders hold."""
-        return _read(self._layer_folder / name, self._before[name], folders)
+    def read(self, name: str, folders: Collection[str] | None = None) -> DataFrame:
+        """The rows of a table with the changes so far, or those in some of its folders."""
+        return _read(self._layer_folder / name, self.tables[name], self.folders(name) if folders is None else folders)
 
     def replace(self, name: str, rows: DataFrame, comment: str) -> DataFrame:
         """Make `rows` the whole table, and return them as written."""
@@ -89,8 +89,8 @@ class Release:
             written = [f"{self._id}/{part}" for part in target.names(f"{split_by}=*")]
             schema = rows.drop(split_by).schema
         kept = [folder for folder in self.folders(name) if folder not in instead_of]
-        self.changed[name] = StoredTable(kept + written, schema.jsonValue(), comment)
-        return _read(self._layer_folder / name, self.changed[name], written)
+        self.tables[name] = StoredTable(kept + written, schema.jsonValue(), comment)
+        return self.read(name, written)
 
 
 class Warehouse:
@@ -129,13 +129,12 @@ class Warehouse:
     @contextmanager
     def release(self, layer: str, label: str | None = None) -> Iterator[Release]:
         """Publish everything written in the block at once, or nothing if the block raises."""
-        before = self.state(layer)
-        release = Release(self.root / layer, before)
+        release = Release(self.root / layer, self.state(layer))
         yield release
-        after = LayerState(before.number + 1, label, {**before.tables, **release.changed})
+        after = LayerState(release.number, label, release.tables)
         (self.root / layer / _POINTERS / f"{after.number:08d}.json").create_text(json.dumps(asdict(after)))
         if self.catalog_prefix:
-            self.register(layer, release.changed)
+            self.register(layer)
 
     def replace(self, layer: str, name: str, rows: DataFrame, comment: str) -> DataFrame:
         """Publish `rows` as one whole table, and return them as written."""
@@ -148,22 +147,26 @@ class Warehouse:
             raise ValueError("This warehouse was opened without a catalog prefix")
         return f"{self.catalog_prefix}_{layer}"
 
-    def register(self, layer: str, names: Collection[str] | None = None) -> None:
-        """Create the layer's catalog schema if absent, and point its entries at the current folders."""
-        namespace, folder, stored = self.namespace(layer), self.root / layer, self.state(layer).tables
+    def register(self, layer: str) -> None:
+        """Create the layer's catalog schema and external tables if absent, and point them at the current folders."""
+        namespace, folder = self.namespace(layer), self.root / layer
         self.spark.sql(
-            f"CREATE SCHEMA IF NOT EXISTS `{namespace}` COMMENT {_quoted(f'The {layer} layer of {self.root}')} "
-            f"LOCATION {_quoted(str(folder))}"
+            f"CREATE SCHEMA IF NOT EXISTS {namespace} COMMENT {quoted(f'The {layer} layer of {self.root}')} "
+            f"LOCATION {quoted(str(folder))}"
         )
-
-        def point(name: str) -> None:
-            files = folder / name / ("{" + ",".join(stored[name].folders) + "}")
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW `{namespace}`.`{name}` COMMENT {_quoted(stored[name].comment)} "
-                f"AS SELECT * FROM parquet.`{files}`"
-            )
-
-        concurrently(self.spark, point, stored if names is None else names)
+        for name, stored in self.state(layer).tables.items():
+            if not stored.folders:
+                continue
+            pattern = stored.folders[0] if len(stored.folders) == 1 else "{" + ",".join(stored.folders) + "}"
+            table, location = f"{namespace}.{name}", quoted(str(folder / name / pattern))
+            if self.spark.catalog.tableExists(table):
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
+            else:
+                columns = StructType.fromJson(stored.schema).toNullable().toDDL()
+                self.spark.sql(
+                    f"CREATE TABLE {table} ({columns}) USING parquet "
+                    f"COMMENT {quoted(stored.comment)} LOCATION {location}"
+                )
 
     def unused_folders(self, layer: str) -> list[str]:
         """Folders that were replaced or never published. Ask only while nothing writes to the layer."""
@@ -173,7 +176,3 @@ class Warehouse:
             used = {used.split("/")[0] for used in stored[name].folders} if name in stored else set()
             unused += [str(folder / name / written) for written in (folder / name).names() if written not in used]
         return unused
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
