@@ -19,7 +19,11 @@ def failure_rates(mart: Tables, pass_mark: float = PASS_MARK) -> DataFrame:
 
     The source doesn't say whether unmarked work failed, so a second rate counts it as failed.
     """
-    counts = {"submissions": "count(*)", "unscored": "count_if(score IS NULL)", "failed": f"count_if(score < {pass_mark})"}
+    counts = {
+        "submissions": "count(*)",
+        "unscored": "count_if(score IS NULL)",
+        "failed": f"count_if(score < {pass_mark})",
+    }
     per_assessment = (
         mart["fact_assessment"]
         .where(IS_EARNED)
@@ -72,11 +76,11 @@ def assessment_difficulty(mart: Tables, iterations: int = 10) -> DataFrame:
     plus the enrollment's strength, and the two are estimated in turn, each as a mean of what the other leaves.
     """
     cells = materialize(_scores_by_cohort(mart["fact_assessment"]))
+    cohort = Window.partitionBy("cohort")
+    strength = F.expr("sum(score_sum - submissions * adjusted_score)").over(cohort) / F.sum("submissions").over(cohort)
     levels = _levels(cells.withColumn("strength", F.lit(0.0)))
     for _ in range(iterations - 1):
         placed = cells.join(levels.select("assessment_key", "adjusted_score"), "assessment_key")
-        cohort = Window.partitionBy("cohort")
-        strength = F.expr("sum(score_sum - submissions * adjusted_score)").over(cohort) / F.sum("submissions").over(cohort)
         levels = _levels(placed.withColumn("strength", strength))
     return levels
 

@@ -31,6 +31,10 @@ def _enrollments(spark: SparkSession, source_dir: str) -> DataFrame:
     return MODELS["dim_student_enrollment"].rows(derive_clean(raw_tables(spark, source_dir)))
 
 
+def _replace(name: str, spark: SparkSession, mart: Tables, warehouse_dir: str | None) -> DataFrame:
+    return build_analytics(Warehouse.open(spark, warehouse_dir), mart, [name])[name]
+
+
 def _report_quality(name: str, fitted: predictions.Predictions, warehouse: Warehouse) -> DataFrame:
     logger.info("%s on held-out students: %s", name, fitted.quality)
     figures = small_frame(warehouse.spark, fitted.quality.items(), "figure string, value double").coalesce(1)
@@ -40,14 +44,12 @@ def _report_quality(name: str, fitted: predictions.Predictions, warehouse: Wareh
 
 def engagement_performance(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the table that sets each enrollment's clicks and active days beside its mean scores."""
-    name = "engagement_performance"
-    return build_analytics(Warehouse.open(spark, warehouse_dir), _mart(spark, source_dir, *STAR), [name])[name]
+    return _replace("engagement_performance", spark, _mart(spark, source_dir, *STAR), warehouse_dir)
 
 
 def activity_over_time(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the table of clicks per course, activity type and course week."""
-    name = "activity_over_time"
-    return build_analytics(Warehouse.open(spark, warehouse_dir), _mart(spark, source_dir, "fact_activity"), [name])[name]
+    return _replace("activity_over_time", spark, _mart(spark, source_dir, "fact_activity"), warehouse_dir)
 
 
 def engagement_score_correlation(spark: SparkSession, source_dir: str) -> DataFrame:

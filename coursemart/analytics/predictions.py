@@ -76,8 +76,8 @@ def withdrawal_risk(mart: Tables) -> Predictions:
         ENROLLMENT_KEY, "withdrew", "held_out", "early_clicks", (1 / (1 + F.exp(-log_odds))).alias("risk")
     )
     held_out = rows.where("held_out").selectExpr("risk", "double(withdrew) AS label")
-    quality = held_out.selectExpr("count(*) AS held_out_rows", "avg(label) AS withdrawn_share", "avg(risk) AS mean_risk")
-    quality = quality.first().asDict()
+    means = held_out.selectExpr("count(*) AS held_out_rows", "avg(label) AS withdrawn_share", "avg(risk) AS mean_risk")
+    quality = means.first().asDict()
     has_both_labels = quality["withdrawn_share"] not in (None, 0, 1)
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk")
     return Predictions(rows, {**quality, "roc_auc": evaluator.evaluate(held_out) if has_both_labels else None})

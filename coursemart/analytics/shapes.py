@@ -6,8 +6,6 @@ instead of from random centres, so reruns agree however the data is partitioned,
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +15,16 @@ from coursemart.operators.staging import materialize
 from coursemart.schemas import ENROLLMENT_KEY
 
 PERIOD_DAYS, PERIODS = 28, 10
+# The mean periods that separate the early, the steady and the late cluster at the start.
+FIRST_BOUNDARIES = (3, 5)
 # The grouping is final when no more than this share of enrollments is nearer to another cluster's mean.
 SETTLED_SHARE = 0.01
 
+_GRID_ITERATIONS = 100
+# Rounding the centres removes the noise of summation order, which could tip a tie differently in a rerun.
+_CENTRE_DIGITS = 12
 _SHARES = [f"share_{period}" for period in range(PERIODS)]
-_FIRST_GROUPING = "CASE WHEN mean_period < 3 THEN 0 WHEN mean_period < 5 THEN 1 ELSE 2 END"
-
-Centres = Mapping[int, np.ndarray]
+_MEAN_SHAPE = "array(" + ", ".join(f"avg({share})" for share in _SHARES) + ") AS mean"
 
 
 def activity_shapes(fact_activity: DataFrame) -> DataFrame:
@@ -43,49 +44,58 @@ def activity_shapes(fact_activity: DataFrame) -> DataFrame:
 def shape_clusters(fact_activity: DataFrame) -> DataFrame:
     """Each active enrollment's cluster, and the distance of its shape from the mean shape of that cluster."""
     shapes = materialize(activity_shapes(fact_activity))
-    grouping = _FIRST_GROUPING
-    means, _ = _regroup(shapes, grouping, grouping)
+    centres = _starting_centres(shapes)
+    means, _ = _regroup(shapes, centres, centres)
     while True:
-        nearest = _nearest(means)
-        next_means, moved_share = _regroup(shapes, grouping, nearest)
+        next_means, moved_share = _regroup(shapes, centres, means)
         if moved_share <= SETTLED_SHARE:
             break
-        grouping, means = nearest, next_means
-    return shapes.selectExpr(
-        ENROLLMENT_KEY,
-        "total_clicks",
-        f"{grouping} AS cluster",
-        f"sqrt({_squared_distances(means)}[{grouping}]) AS distance",
+        centres, means = means, next_means
+    return _with_nearest(shapes, centres, "cluster").selectExpr(
+        ENROLLMENT_KEY, "total_clicks", "cluster", f"sqrt({_squared_distances(means)}[cluster]) AS distance"
     )
 
 
-def _regroup(shapes: DataFrame, before: str, after: str) -> tuple[Centres, float]:
-    """In one pass, the mean shape of each cluster of the grouping `after`, and the share of rows that moved."""
+def _starting_centres(shapes: DataFrame) -> np.ndarray:
+    """Run k-means on the cells of a coarse grid, of which there are at most 37 * 9 * 9 however many shapes.
+
+    That leaves only a pass or two to be made over the shapes themselves.
+    """
+    cell = F.expr("array(floor(4 * mean_period), floor(8 * share_0), floor(8 * (share_1 + share_2))) AS cell")
+    cells = sorted(shapes.groupBy(cell).agg(F.count("*").alias("members"), F.expr(_MEAN_SHAPE)).collect())
+    points = np.array([row.mean for row in cells]).reshape(-1, PERIODS)
+    members = np.array([row.members for row in cells])
+    clusters = np.digitize([row.cell[0] / 4 for row in cells], FIRST_BOUNDARIES)
+    # A cluster that starts out empty waits at a shape with all clicks in its part of the course.
+    centres = np.eye(PERIODS)[[0, PERIODS // 2 - 1, PERIODS - 1]]
+    for _ in range(_GRID_ITERATIONS):
+        for cluster in np.unique(clusters):
+            centres[cluster] = np.average(points, axis=0, weights=members * (clusters == cluster))
+        clusters = np.linalg.norm(points[:, None] - centres, axis=2).argmin(axis=1)
+    return centres.round(_CENTRE_DIGITS)
+
+
+def _regroup(shapes: DataFrame, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, float]:
+    """In one pass, the mean shapes around the centres `after`, and the share of rows that change their cluster."""
     clusters = (
-        shapes.groupBy(F.expr(f"{after} AS cluster"))
-        .agg(
-            F.expr("count(*) AS members"),
-            F.expr(f"count_if({before} != {after}) AS moved"),
-            F.expr(f"array({', '.join(f'avg({share})' for share in _SHARES)}) AS mean"),
-        )
+        _with_nearest(_with_nearest(shapes, before, "before"), after, "cluster")
+        .groupBy("cluster")
+        .agg(F.count("*").alias("members"), F.expr("count_if(cluster != before) AS moved"), F.expr(_MEAN_SHAPE))
         .collect()
     )
-    # Rounding removes the noise of summation order, which could otherwise tip a tie differently in a rerun.
-    means = {row.cluster: np.round(row.mean, 12) for row in clusters}
-    return means, sum(row.moved for row in clusters) / max(sum(row.members for row in clusters), 1)
-
-
-def _squared_distances(centres: Centres) -> str:
-    """SQL for the array of a shape's squared distances to the centres, by cluster; null for an empty cluster."""
+    means = after.copy()
+    for row in clusters:
+        means[row.cluster] = row.mean
+    moved_share = sum(row.moved for row in clusters) / max(sum(row.members for row in clusters), 1)
+    return means.round(_CENTRE_DIGITS), moved_share
 
-    def to(cluster: int) -> str:
-        if cluster not in centres:
-            return "double(NULL)"
-        return " + ".join(f"pow({share} - {at:.12f}D, 2)" for share, at in zip(_SHARES, centres[cluster]))
 
-    return f"array({', '.join(map(to, range(max(centres, default=0) + 1)))})"
+def _squared_distances(centres: np.ndarray) -> str:
+    """SQL for the array of a shape's squared distances to the centres."""
+    sums = (" + ".join(f"pow({share} - {at}D, 2)" for share, at in zip(_SHARES, centre)) for centre in centres)
+    return f"array({', '.join(sums)})"
 
 
-def _nearest(centres: Centres) -> str:
-    distances = _squared_distances(centres)
-    return f"int(array_position({distances}, array_min({distances})) - 1)"
+def _with_nearest(shapes: DataFrame, centres: np.ndarray, name: str) -> DataFrame:
+    distances = shapes.withColumn("distances", F.expr(_squared_distances(centres)))
+    return distances.withColumn(name, F.expr("int(array_position(distances, array_min(distances)) - 1)"))

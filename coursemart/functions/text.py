@@ -16,15 +16,16 @@ _DECIMAL = r"\A\s*+[+-]?([0-9]++(\.[0-9]*+)?|\.[0-9]++)([eE][+-]?[0-9]++)?\s*+\z
 
 
 def quoted(text: str) -> str:
-    """`text` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """`text` as a SQL string literal. Dollar signs are escaped too, or Spark would expand `${...}` in it."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def _as_integer(text: str, sql_type: str) -> str:
-    # A bare cast would also strip control characters, and is slow to give up on a value like '?'. The pattern
-    # guards against both. Nearly every value starts and ends like a number and can go without it.
-    unpadded = f"{text} >= '+' AND {text} < ':' AND substring(binary({text}), -1) BETWEEN X'30' AND X'39'"
-    return f"CASE WHEN ({unpadded}) OR {text} RLIKE r'{_INTEGER}' THEN try_cast({text} AS {sql_type}) END"
+    # A bare cast is slow to give up on '?' or a word, which sort after the digits, and it takes control characters
+    # for padding. The pattern settles that, but nearly every value starts and ends like a number and goes without.
+    unpadded = f"{text} >= '+' AND substring(binary({text}), -1) BETWEEN X'30' AND X'39'"
+    plausible = f"{text} < ':' AND ({unpadded} OR {text} RLIKE r'{_INTEGER}')"
+    return f"CASE WHEN {plausible} THEN try_cast({text} AS {sql_type}) END"
 
 
 def as_int(text: str) -> str:

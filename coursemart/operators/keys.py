@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coursemart.operators.staging import materialize
+from coursemart.operators.staging import has_small_input, materialize
 from coursemart.sources.files import Location
 
 # monotonically_increasing_id holds the partition above bit 33, and the position within it below.
@@ -20,10 +20,18 @@ def with_dense_key(
     """Put a column `key` in front that numbers the rows from `start`, ascending by `order_by`, nulls first.
 
     The result equals `row_number() OVER (ORDER BY ...)`, which would sort all rows in one task. Here the
-    rows are sorted by range and written once, to `staging` or to scratch space, with their position in
-    their range; the key is that position plus the rows of all earlier ranges. Rows that tie on `order_by`
-    get consecutive keys in any order, so name every column if keys must not depend on the input's order.
+    rows are sorted by range and written once with their position in their range; the key is that position plus
+    the rows of all earlier ranges. An input of a few megabytes is a single range, which saves sampling it.
+    Rows that tie on `order_by` get consecutive keys in any order, so name every column if keys must not depend
+    on the input's order.
+
+    The result can be used any number of times. A caller that only writes it once should pass a `staging`
+    folder, which it can remove afterwards.
     """
+    if has_small_input(rows):
+        in_order = rows.coalesce(1).sortWithinPartitions(*order_by)
+        numbered = in_order.select((F.monotonically_increasing_id() + start).alias(key), *rows.columns)
+        return numbered if staging else materialize(numbered)
     # A large group of ties would fill a single range, so ties are split by the partition that they come
     # from. Unlike a random salt, that stays the same when a lost task runs again.
     placed = (
@@ -38,8 +46,7 @@ def with_dense_key(
 
 
 def _rows_in_earlier_ranges(staged: DataFrame) -> Column:
-    if len(staged.inputFiles()) <= 1:
-        return F.lit(0)
+    """One count per range is fetched, so no more than there are shuffle partitions."""
     range_number = F.shiftright("_place", _POSITION_BITS)
     sizes = dict(staged.groupBy(range_number).count().collect())
     offsets, rows_so_far = [], 0

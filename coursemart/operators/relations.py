@@ -12,7 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coursemart.operators.staging import materialize
+from coursemart.functions.text import any_null
+from coursemart.operators.staging import has_small_input, materialize
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -35,15 +36,19 @@ def orphan_keys(child: DataFrame, key: Sequence[str], parent: DataFrame) -> Data
     return rows_per_key(child, key).join(parent.select(*key).distinct(), list(key), "left_anti")
 
 
-def with_orphan_flag(rows: DataFrame, orphans: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
-    """Add `flag`: the row's value of `key` is one of `orphans`, as found by `orphan_keys`.
+def with_orphan_flag(rows: DataFrame, key: Sequence[str], parent: DataFrame, flag: str) -> DataFrame:
+    """Add `flag`: `parent` lacks the row's value of `key`. Nulls never match, and repeated parents multiply nothing.
 
-    Orphans are few even where the parent is huge. Once they are written Spark knows their size, and so
-    leaves `rows` unshuffled where a join to the parent could not.
+    Joining a large parent would shuffle all of `rows`, so they are joined to the orphaned keys instead. These are
+    few even then, and once they are written Spark knows their size and can choose its strategy.
     """
-    orphans = materialize(orphans.select(F.struct(*key).alias("_orphan")))
-    flagged = rows.join(orphans, F.struct(*key) == F.col("_orphan"), "left")
-    return flagged.select(*rows.columns, F.isnotnull("_orphan").alias(flag))
+    if has_small_input(parent):
+        listed, is_orphan = F.broadcast(parent.select(*key).distinct()), "_listed IS NULL"
+    else:
+        listed = materialize(orphan_keys(rows, key, parent).select(*key))
+        is_orphan = f"_listed IS NOT NULL OR {any_null(key)}"
+    marked = rows.join(listed.withColumn("_listed", F.lit(True)), list(key), "left")
+    return marked.select(*rows.columns, F.expr(is_orphan).alias(flag))
 
 
 def newest_rows(rows: DataFrame, key: Sequence[str], time: str) -> DataFrame:

@@ -6,6 +6,16 @@ from pyspark.sql import DataFrame
 
 from coursemart.sources.files import Location, scratch_folder
 
+# Less than Spark gives to a single scan task.
+SMALL_INPUT_BYTES = 3 << 20
+
+
+def has_small_input(rows: DataFrame) -> bool:
+    """Whether all that `rows` is computed from is known to be tiny. A source of unknown size counts as huge."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (sources.apply(number).computeStats().sizeInBytes() for number in range(sources.size()))
+    return sum(int(str(size)) for size in sizes) <= SMALL_INPUT_BYTES
+
 
 def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     """Write `rows` to shared scratch space, or to the new `folder`, and read them back.

@@ -23,8 +23,9 @@ from coursemart.quality import log as results_log
 from coursemart.quality.log import ResultsLog
 from coursemart.quality.reports import gate_verdicts
 from coursemart.quality.runs import SUITES, CheckRun, check_layer, logged_run
+from coursemart.raw.audit import load_gates
 from coursemart.raw.load import load_deliveries
-from coursemart.schemas import DATASETS
+from coursemart.schemas import DATASETS, INGEST_AUDIT
 from coursemart.session import small_frame
 from coursemart.sources.exports import Tables, check_history, raw_tables
 from coursemart.sources.warehouse import Warehouse
@@ -34,6 +35,14 @@ LAYER_TABLES = {"raw": DATASETS, "clean": DATASETS, "mart": STAR, "analytics": t
 _BUILDS = {"clean": (build_clean, "raw"), "mart": (build_mart, "clean"), "analytics": (build_analytics, "mart")}
 
 
+class GateClosed(RuntimeError):
+    """A refresh stopped at a gate. `failures` names what closed it."""
+
+    def __init__(self, gate: str, failures: list[str]):
+        super().__init__(f"The {gate} gate is closed by: {', '.join(failures)}")
+        self.gate, self.failures = gate, failures
+
+
 @dataclass(frozen=True)
 class Stage:
     """A layer that is up to date, with the run of its checks if it has any."""
@@ -73,19 +82,35 @@ def refresh_stages(log: ResultsLog, raw: Tables, raw_version: str, enforce_gates
             return
 
 
-def full_refresh(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load the deliveries in `landing_dir` and bring every layer up to date. Gates are recorded but stop nothing.
+def full_refresh(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, enforce_gates: bool = False
+) -> DataFrame:
+    """Load the deliveries in `landing_dir`, bring every layer up to date, and record the verdict of each gate.
 
-    Returns a row per table with its rows, its click total if it holds clicks, and its failed checks.
+    Returns a row per table with its rows, its click total if it holds clicks, and its failed checks. A closed gate
+    stops nothing, unless `enforce_gates` is set: then nothing is built beyond it, and `GateClosed` is raised.
     """
     warehouse = Warehouse.open(spark, warehouse_dir, in_catalog=True)
     load, log = load_deliveries(warehouse, landing_dir), ResultsLog(warehouse)
-    stages = list(refresh_stages(log, warehouse.tables("raw"), load.raw_version, enforce_gates=False))
-    warehouse.replace(results_log.LAYER, "gate_verdicts", gate_verdicts(log.rows()), "The gate of every check run.")
+    if enforce_gates and not load.gate_open():
+        _record_gates(log)
+        raise GateClosed("load", [row.dataset for row in load.audit.where("status = 'FAIL'").collect()])
+    stages = list(refresh_stages(log, warehouse.tables("raw"), load.raw_version, enforce_gates))
+    _record_gates(log)
     log.publish_latest_view()
+    if enforce_gates and stages[-1].failures:
+        raise GateClosed(stages[-1].layer, stages[-1].failures)
     return table_report(stages)
 
 
+def _record_gates(log: ResultsLog) -> None:
+    loads = load_gates(log.warehouse.tables("raw")[INGEST_AUDIT.name]).selectExpr(
+        "ingest_batch_id AS run_id", "'load' AS layer", "audited_at AS decided_at", "failed", "warnings", "gate_open"
+    )
+    verdicts = gate_verdicts(log.rows()).unionByName(loads)
+    log.warehouse.replace(results_log.LAYER, "gate_verdicts", verdicts, "The gate of every load and check run.")
+
+
 def gated_refresh(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Refresh the layers above the raw tables in `source_dir`, building nothing on a layer with a failed check.
 

@@ -15,6 +15,7 @@ from coursemart.functions.text import any_null, quoted
 from coursemart.operators.counting import all_distinct_integers
 from coursemart.operators.figures import Figures
 from coursemart.operators.relations import orphan_keys, repeated_keys
+from coursemart.operators.staging import has_small_input
 from coursemart.quality.scoring import FAIL, FAIL_SHARE, INFO, check_status
 from coursemart.schemas import ACCEPTED_VALUES
 from coursemart.sources.exports import Tables
@@ -24,9 +25,10 @@ Layers = Mapping[str, Tables]
 
 @dataclass(frozen=True)
 class Scope:
-    """What a check can look at: the `rows` under test, the `tables` of their layer, and all `layers`."""
+    """What a check can look at: the `rows` under test and their `total`, their layer's `tables`, and all `layers`."""
 
     rows: DataFrame
+    total: str
     tables: Tables
     layers: Layers
     figures: Figures
@@ -67,12 +69,16 @@ class Check:
 
 @dataclass(frozen=True)
 class Suite:
-    """The checks of one dataset. The rows under test are the layer's table of that name, or else `subject`."""
+    """The checks of one dataset.
+
+    The rows under test are the layer's table of that name, or else `subject`. The aggregate `total` counts them.
+    """
 
     layer: str
     dataset: str
     checks: tuple[Check, ...]
     subject: Callable[[Tables], DataFrame] | None = None
+    total: str = "count(*)"
     tolerant: bool = False
     owner: str = "data-engineering"
 
@@ -82,7 +88,8 @@ def evaluate(suites: Iterable[Suite], layers: Layers) -> DataFrame:
     figures, rows = Figures(), []
     for suite in suites:
         tables = layers[suite.layer]
-        scope = Scope(suite.subject(tables) if suite.subject else tables[suite.dataset], tables, layers, figures)
+        subject = suite.subject(tables) if suite.subject else tables[suite.dataset]
+        scope = Scope(subject, figures.of(subject, suite.total), tables, layers, figures)
         rows += [_result_row(suite, check, scope) for check in suite.checks]
     return figures.table(rows).selectExpr(
         "layer",
@@ -112,7 +119,7 @@ def _result_row(suite: Suite, check: Check, scope: Scope) -> dict[str, str]:
         "tolerant": str(suite.tolerant),
         "severity": quoted(check.severity),
         "fail_count": f"bigint({reading.fail_count})",
-        "total_count": f"bigint({reading.total_count or scope.figure()})",
+        "total_count": f"bigint({reading.total_count or scope.total})",
         "threshold_pct": f"double({check.threshold})",
         "metric_value": f"double({reading.metric_value})",
         "owner": quoted(suite.owner),
@@ -166,11 +173,11 @@ def unique(name: str, key: Sequence[str]) -> Check:
 
 
 def unique_number(name: str, column: str, count_null: bool = True) -> Check:
-    """`unique` for a surrogate key. A cheap test on bit sets runs at once, and spares a sound key the shuffle."""
+    """`unique` for a surrogate key. On a large table, a test on bit sets first spares a sound key the shuffle."""
 
     def read(scope: Scope) -> Reading:
         rows = scope.rows if count_null else scope.rows.dropna(subset=[column])
-        if all_distinct_integers(rows, column):
+        if not has_small_input(rows) and all_distinct_integers(rows, column):
             return Reading()
         return Reading(scope.figure(of=repeated_keys(rows, [column])))
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from coursemart.operators.relations import orphan_keys
+from coursemart.operators.relations import orphan_keys, rows_per_key
 from coursemart.quality.checks import (
     Check,
     Reading,
@@ -64,7 +64,12 @@ def _clicks_against_raw(scope: Scope) -> Reading:
 
 
 def _results_with_registrations(clean: Tables) -> DataFrame:
-    return clean["student_info"].join(clean["student_registration"], list(ENROLLMENT))
+    """The `pairs` of a result and a registration of each enrollment, counted without being expanded."""
+    results = rows_per_key(clean["student_info"], [*ENROLLMENT, "final_result"]).alias("results")
+    stays = rows_per_key(clean["student_registration"], [*ENROLLMENT, "completed_course"]).alias("stays")
+    return results.join(stays, list(ENROLLMENT)).selectExpr(
+        "(final_result = 'Withdrawn') = completed_course AS at_odds", "results.row_count * stays.row_count AS pairs"
+    )
 
 
 COURSES = _suite(
@@ -166,14 +171,15 @@ RECONCILIATION = (
     ),
     _suite(
         "cross_table",
-        forbid(
+        Check(
             "withdrawal_flag_agrees_with_date",
             "CONSISTENCY",
-            "(final_result = 'Withdrawn') = completed_course",
+            lambda scope: Reading(scope.figure("coalesce(sum(pairs) FILTER (WHERE at_odds), 0)")),
             "A student either withdrew or stayed to the end.",
-            severity=WARN,
+            WARN,
         ),
         subject=_results_with_registrations,
+        total="coalesce(sum(pairs), 0)",
     ),
 )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coursemart.functions.text import any_of, as_bigint, as_int, is_marked_missing, is_not_positive, quoted
 from coursemart.operators.figures import Figures
-from coursemart.operators.relations import orphan_keys, union_all, with_orphan_flag
+from coursemart.operators.relations import union_all, with_orphan_flag
 from coursemart.quality.raw_suites import SESSION_RULES
 from coursemart.schemas import ENROLLMENT, SOURCE_COLUMNS
 from coursemart.session import small_frame
@@ -35,16 +35,14 @@ KNOWN_BAD_VALUES = ("0", "?", "abc")
 
 def failing_sessions(raw: Tables) -> DataFrame:
     """The raw session rows that break a rule, with their file and a flag for each rule."""
-    sessions = raw["student_vle"]
-    rows = sessions.selectExpr(
+    rows = raw["student_vle"].selectExpr(
         *SOURCE_COLUMNS["student_vle"],
         "_source_file AS source_file",
         *[f"{rule} AS {flag}" for flag, rule in SESSION_RULES.items()],
     )
-    parents = {"unknown_site": (["id_site"], raw["vle"]), "unknown_enrollment": (ENROLLMENT, raw["student_info"])}
-    for flag, (key, parent) in parents.items():
-        rows = with_orphan_flag(rows, orphan_keys(sessions, key, parent), key, flag)
-    return rows.where(any_of([*SESSION_RULES, *parents]))
+    rows = with_orphan_flag(rows, ["id_site"], raw["vle"], "unknown_site")
+    rows = with_orphan_flag(rows, ENROLLMENT, raw["student_info"], "unknown_enrollment")
+    return rows.where(any_of([*SESSION_RULES, "unknown_site", "unknown_enrollment"]))
 
 
 def null_conservation(raw: Tables, clean: Tables) -> DataFrame:
@@ -83,5 +81,5 @@ def probe_positive_rule(raw: Tables) -> DataFrame:
             "count(*) AS total_count",
         )
 
-    probes = union_all(probe(dataset, column, is_not_positive(read(column))) for dataset, column, read in POSITIVE_COLUMNS)
+    probes = union_all(probe(table, column, is_not_positive(read(column))) for table, column, read in POSITIVE_COLUMNS)
     return probes.selectExpr("*", "if(fail_count = 0, 'PASS (check is broken)', 'FAIL (check works)') AS verdict")

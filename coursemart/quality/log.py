@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemart.operators.relations import newest_rows
+from coursemart.operators.staging import materialize
 from coursemart.schemas import CHECK_RESULTS
 from coursemart.session import small_frame
 from coursemart.sources.warehouse import Release, Warehouse
@@ -13,6 +14,7 @@ from coursemart.sources.warehouse import Release, Warehouse
 LAYER = "quality"
 LATEST_VIEW = "dq_latest"
 RESULT_KEY = ("run_id", "layer", "dataset", "check_name")
+_BLOCK = ["run_id", "layer", "dataset"]
 
 # Up to this many latest runs are picked by a filter; more, which takes as many ties, by a join.
 _MAX_RUNS_IN_FILTER = 100
@@ -71,15 +73,18 @@ class ResultsLog:
         """Write results, so that a check that is repeated within a run keeps only its newest rows.
 
         Nothing else is touched, and writing the same results again changes nothing. Only the earlier writes that
-        hold the same run and dataset are rewritten, so logging a new run costs the same however long the log is.
+        hold the same run and dataset are rewritten, so a new run is a plain append.
         """
-        results = CHECK_RESULTS.conform(results)
+        name, comment, results = CHECK_RESULTS.name, CHECK_RESULTS.comment, CHECK_RESULTS.conform(results)
         with self.warehouse.release(LAYER) as release:
-            touched = _folders_sharing_blocks(release, results)
+            blocks = results.select(*_BLOCK).distinct()
+            touched = _folders_holding(release, blocks)
             if touched:
-                results = results.unionByName(release.read(CHECK_RESULTS.name, touched))
-            kept = newest_rows(results.distinct(), RESULT_KEY, "executed_at")
-            release.append(CHECK_RESULTS.name, kept, CHECK_RESULTS.comment, instead_of=touched)
+                stored, blocks = release.read(name, touched), materialize(blocks)
+                others = CHECK_RESULTS.conform(stored.join(blocks, _BLOCK, "left_anti"))
+                release.append(name, others, comment, instead_of=touched)
+                results = results.unionByName(stored.join(blocks, _BLOCK, "left_semi"))
+            release.append(name, newest_rows(results.distinct(), RESULT_KEY, "executed_at"), comment)
 
     def publish_latest_view(self) -> DataFrame:
         """Put the view of the latest stored runs into the warehouse's catalog, next to the log."""
@@ -90,11 +95,9 @@ class ResultsLog:
         )
 
 
-def _folders_sharing_blocks(release: Release, results: DataFrame) -> list[str]:
+def _folders_holding(release: Release, blocks: DataFrame) -> list[str]:
     if CHECK_RESULTS.name not in release.tables:
         return []
-    block = ["run_id", "layer", "dataset"]
-    stored = release.read(CHECK_RESULTS.name).select(*block, "_metadata.file_path").distinct()
-    shared = stored.join(results.select(*block).distinct(), block, "left_semi")
-    folders = shared.selectExpr("split_part(file_path, '/', -2) AS folder").distinct()
-    return [row.folder for row in folders.collect()]
+    stored = release.read(CHECK_RESULTS.name).select(*_BLOCK, "_metadata.file_path").distinct()
+    files = stored.join(blocks, _BLOCK, "left_semi")
+    return [folder for (folder,) in files.selectExpr("split_part(file_path, '/', -2)").distinct().collect()]

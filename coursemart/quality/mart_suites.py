@@ -155,7 +155,7 @@ CROSS_LAYER = Suite(
     "mart",
     "cross_layer",
     (
-        Check("clicks_raw_to_mart", "RECONCILIATION", _clicks_against_raw, "Every delivered click is in the mart once."),
+        Check("clicks_raw_to_mart", "RECONCILIATION", _clicks_against_raw, "Every raw click is in the mart once."),
         _same_row_count("enrollments_raw_to_mart", "dim_student_enrollment", "raw", "student_info"),
         _same_row_count("submissions_raw_to_mart", "fact_assessment", "raw", "student_assessment"),
         _same_row_count("assessments_raw_to_mart", "dim_assessment", "raw", "assessments"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import pyarrow as pa
@@ -18,7 +18,7 @@ from coursemart.quality import clean_suites, mart_suites, raw_suites
 from coursemart.quality.checks import Layers, Suite, evaluate
 from coursemart.quality.log import ResultsLog
 from coursemart.quality.scoring import FAIL, WARN
-from coursemart.quality.volume import baselines, volume_suite
+from coursemart.quality.volume import baselines, with_volume_checks
 from coursemart.session import concurrently
 
 logger = logging.getLogger(__name__)
@@ -58,14 +58,20 @@ class CheckRun:
 
 
 def run_suites(spark: SparkSession, suites: Iterable[Suite], layers: Layers) -> DataFrame:
-    """Evaluate suites now, all datasets side by side, and hold their one row per check in memory."""
-    by_dataset: dict[str, list[Suite]] = {}
-    for suite in suites:
-        by_dataset.setdefault(suite.dataset, []).append(suite)
-    blocks = concurrently(spark, lambda dataset: evaluate(by_dataset[dataset], layers).toArrow(), by_dataset)
+    """Evaluate suites now, side by side, and hold their one row per check in memory."""
+    blocks = concurrently(spark, lambda suite: evaluate([suite], layers).toArrow(), suites)
     return spark.createDataFrame(pa.concat_tables(blocks.values(), promote_options="default"))
 
 
+def _one_suite_per_dataset(suites: Iterable[Suite]) -> list[Suite]:
+    """Join the suites of each dataset, so that they share their scans."""
+    joined: dict[str, Suite] = {}
+    for suite in suites:
+        first = joined.get(suite.dataset)
+        joined[suite.dataset] = replace(first, checks=first.checks + suite.checks) if first else suite
+    return list(joined.values())
+
+
 def check_layer(log: ResultsLog, layer: str, layers: Layers, run_id: str | None = None) -> CheckRun:
     """Run the checks of a layer, compare its volumes with the run before, and log the results.
 
@@ -73,9 +79,9 @@ def check_layer(log: ResultsLog, layer: str, layers: Layers, run_id: str | None
     that run: its results are replaced, not added to.
     """
     run_id = run_id or str(uuid.uuid4())
-    subjects = {suite.dataset: suite for suite in SUITES[layer]}
-    previous = baselines(log.rows().where(F.col("run_id") != run_id), layer, subjects)
-    suites = [*SUITES[layer], *(volume_suite(suite, previous.get(name)) for name, suite in subjects.items())]
+    suites = _one_suite_per_dataset(SUITES[layer])
+    previous = baselines(log.rows().where(F.col("run_id") != run_id), layer, [suite.dataset for suite in suites])
+    suites = [with_volume_checks(suite, previous.get(suite.dataset)) for suite in suites]
     results = run_suites(log.warehouse.spark, suites, layers)
     run = CheckRun(run_id, layer, results.select(F.lit(run_id).alias("run_id"), utc_now().alias("executed_at"), "*"))
     log.upsert(run.results.coalesce(1))

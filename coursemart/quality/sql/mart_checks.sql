@@ -52,7 +52,9 @@ WITH on_enrollments AS (
             AS conformance_module_agrees_both_paths,
         count(*) FILTER (is_banked = 1) AS measure_banked_scores,
         count(*) - count(score) AS measure_null_scores
-    FROM (SELECT *, count(*) OVER (PARTITION BY student_enrollment_key, assessment_key) AS copies FROM fact_assessment) f
+    FROM (
+        SELECT *, count(*) OVER (PARTITION BY student_enrollment_key, assessment_key) AS copies FROM fact_assessment
+    ) f
     LEFT JOIN dim_student_enrollment e USING (student_enrollment_key)
     LEFT JOIN dim_assessment a USING (assessment_key)
 ), on_activity AS (

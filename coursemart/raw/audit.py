@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursemart.operators.relations import union_all
+from coursemart.quality.scoring import WORST_FIRST
 from coursemart.raw.ledger import delivered_lines
 from coursemart.schemas import DATASETS
 from coursemart.sources.exports import Tables
@@ -24,10 +25,16 @@ def audit_load(raw: Tables, ledger: DataFrame) -> DataFrame:
         .groupBy("dataset")
         .agg(*[F.expr(f"coalesce(sum({count}), 0) AS {count}") for count in counts])
         .selectExpr("*", "rows_loaded - source_data_lines AS row_delta")
-        .selectExpr("*", "CASE WHEN row_delta != 0 THEN 'FAIL' WHEN rows_rescued > 0 THEN 'WARN' ELSE 'PASS' END AS status")
+        .selectExpr("*", "if(row_delta != 0, 'FAIL', if(rows_rescued > 0, 'WARN', 'PASS')) AS status")
     )
 
 
+def worst_first(audit: DataFrame) -> DataFrame:
+    """The audit rows of a load as a person wants to read them: failures, then warnings, then the rest."""
+    figures = audit.select("dataset", "source_data_lines", "rows_loaded", "rows_rescued", "row_delta", "status")
+    return figures.orderBy(F.expr(WORST_FIRST), "dataset")
+
+
 def load_gates(audit: DataFrame) -> DataFrame:
     """Per load, its audit in sum. The gate is open if each dataset was audited once and none failed.
 

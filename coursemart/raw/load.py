@@ -23,6 +23,8 @@ from coursemart.sources.warehouse import Release, Warehouse
 
 LAYER = "raw"
 
+_TASKS_PER_COURSE = 16
+
 
 @dataclass(frozen=True)
 class Load:
@@ -84,8 +86,12 @@ def _append_records(release: Release, landing: Landing, dataset: str, deliveries
 
 
 def _clustered_by_course(rows: DataFrame) -> DataFrame:
-    """Lay rows out so that a scan for one course can skip the others. A rebalance splits a course that is large."""
-    return rows.hint("rebalance", *COURSE).sortWithinPartitions(*COURSE)
+    """Lay rows out so that a scan for one course can skip the others.
+
+    A load holds only a few courses, so each is salted over several tasks. The rebalance splits what is still large.
+    """
+    salted = rows.withColumn("_salt", F.expr(f"pmod(hash(id_student, id_site, date), {_TASKS_PER_COURSE})"))
+    return salted.hint("rebalance", *COURSE, "_salt").drop("_salt").sortWithinPartitions(*COURSE)
 
 
 def _enter_in_ledger(release: Release, landing: Landing, versions: list[Row], batch_id: str) -> None:

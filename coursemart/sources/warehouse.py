@@ -3,7 +3,7 @@
 Plain Parquet can't swap several tables at once, and an overwrite that is interrupted leaves half a table.
 So data is always written to new folders, which count only once the layer's next pointer file names them:
 
-    <root>/<layer>/<table>/<release id>/part-*.parquet
+    <root>/<layer>/<table>/<write id>/part-*.parquet
     <root>/<layer>/_releases/00000007.json
 
 Readers see all of a release or none of it. Nothing is ever deleted here; `Warehouse.unused_folders` tells
@@ -52,11 +52,10 @@ def _read(table_folder: Location, stored: StoredTable, folders: Collection[str])
 
 
 class Release:
-    """Changes to the tables of one layer that become visible together. Each table may be written once."""
+    """Changes to the tables of one layer that become visible together."""
 
     def __init__(self, layer_folder: Location, before: LayerState):
         self._layer_folder = layer_folder
-        self._id = uuid.uuid4().hex[:16]
         self.number = before.number + 1
         self.tables = dict(before.tables)
 
@@ -78,15 +77,16 @@ class Release:
         """Add `rows` to a table, which is created if absent, and return them as written.
 
         The folders `instead_of` leave the table. With `split_by`, every value of that column gets a folder
-        of its own, `<release id>/<column>=<value>`, and the column itself is not stored.
+        of its own, `<write id>/<column>=<value>`, and the column itself is not stored.
         """
-        target = self._layer_folder / name / self._id
+        write_id = uuid.uuid4().hex[:16]
+        target = self._layer_folder / name / write_id
         if split_by is None:
             rows.write.parquet(str(target))
-            written, schema = [self._id], rows.schema
+            written, schema = [write_id], rows.schema
         else:
             rows.write.partitionBy(split_by).parquet(str(target))
-            written = [f"{self._id}/{part}" for part in target.names(f"{split_by}=*")]
+            written = [f"{write_id}/{part}" for part in target.names(f"{split_by}=*")]
             schema = rows.drop(split_by).schema
         kept = [folder for folder in self.folders(name) if folder not in instead_of]
         self.tables[name] = StoredTable(kept + written, schema.jsonValue(), comment)
