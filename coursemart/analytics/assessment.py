@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coursemart.operators.staging import materialize
+from coursemart.operators.staging import broadcast_if_small, materialize
 from coursemart.schemas import COURSE, ENROLLMENT_KEY
 from coursemart.sources.exports import Tables
 
@@ -52,7 +52,7 @@ def assessment_outcomes(mart: Tables) -> DataFrame:
     is_late = f"{IS_EARNED} AND date_submitted > due_day_offset"
     outcomes = (
         mart["fact_assessment"]
-        .join(assessments.select("assessment_key", "due_day_offset"), "assessment_key")
+        .join(broadcast_if_small(assessments.select("assessment_key", "due_day_offset")), "assessment_key")
         .groupBy("assessment_key")
         .agg(
             F.expr("count(*) AS submissions"),

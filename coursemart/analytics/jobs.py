@@ -15,7 +15,7 @@ from coursemart.analytics import activity, assessment, engagement, estimates, pr
 from coursemart.analytics.build import LAYER, build_analytics
 from coursemart.clean.tables import derive_clean, typed
 from coursemart.mart.build import derive_mart
-from coursemart.mart.models import MODELS, STAR
+from coursemart.mart.models import FACTS, MODELS
 from coursemart.session import small_frame
 from coursemart.sources.exports import Tables, raw_tables
 from coursemart.sources.warehouse import Warehouse
@@ -23,8 +23,14 @@ from coursemart.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 
-def _mart(spark: SparkSession, source_dir: str, *names: str, by_day: bool = False) -> Tables:
-    return derive_mart(spark, raw_tables(spark, source_dir), names, by_day)
+def _mart(spark: SparkSession, source_dir: str, *names: str) -> Tables:
+    return derive_mart(spark, raw_tables(spark, source_dir), names, by_day=False)
+
+
+def _unkeyed_mart(spark: SparkSession, source_dir: str, *names: str, by_day: bool = False) -> Tables:
+    """For the questions that join the enrollment dimension themselves."""
+    names = ("dim_student_enrollment", *names)
+    return derive_mart(spark, raw_tables(spark, source_dir), names, by_day=by_day, keyed=False)
 
 
 def _enrollments(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -44,7 +50,7 @@ def _report_quality(name: str, fitted: predictions.Predictions, warehouse: Wareh
 
 def engagement_performance(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the table that sets each enrollment's clicks and active days beside its mean scores."""
-    return _replace("engagement_performance", spark, _mart(spark, source_dir, *STAR), warehouse_dir)
+    return _replace("engagement_performance", spark, _unkeyed_mart(spark, source_dir, *FACTS), warehouse_dir)
 
 
 def activity_over_time(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -54,17 +60,17 @@ def activity_over_time(spark: SparkSession, source_dir: str, warehouse_dir: str
 
 def engagement_score_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     """In each course, how strongly do clicks and active days go together with scores?"""
-    return engagement.score_correlation(engagement.engagement_performance(_mart(spark, source_dir, *STAR)))
+    return engagement.score_correlation(engagement.engagement_performance(_unkeyed_mart(spark, source_dir, *FACTS)))
 
 
 def engagement_bands(spark: SparkSession, source_dir: str) -> DataFrame:
     """How do the least and the most active quarters of a course fare?"""
-    return engagement.engagement_bands(engagement.engagement_performance(_mart(spark, source_dir, *STAR)))
+    return engagement.engagement_bands(engagement.engagement_performance(_unkeyed_mart(spark, source_dir, *FACTS)))
 
 
 def activity_by_course_progress(spark: SparkSession, source_dir: str) -> DataFrame:
     """How is activity spread over a course, whatever its length?"""
-    return activity.activity_by_course_progress(_mart(spark, source_dir, "fact_activity", "dim_course"))
+    return activity.activity_by_course_progress(_unkeyed_mart(spark, source_dir, "fact_activity", "dim_course"))
 
 
 def resource_usage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -84,7 +90,7 @@ def withdrawal_timing(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def activity_before_withdrawal(spark: SparkSession, source_dir: str) -> DataFrame:
     """How does activity fade in the weeks before a student leaves?"""
-    return withdrawal.activity_before_withdrawal(_mart(spark, source_dir, "fact_activity"))
+    return withdrawal.activity_before_withdrawal(_unkeyed_mart(spark, source_dir, "fact_activity"))
 
 
 def failure_rates(spark: SparkSession, source_dir: str, pass_mark: float = assessment.PASS_MARK) -> DataFrame:
@@ -114,16 +120,16 @@ def approx_daily_click_quantiles(spark: SparkSession, source_dir: str) -> DataFr
 
 def activity_shape_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which enrollments spread their clicks over the course in the same way?"""
-    return shapes.shape_clusters(_mart(spark, source_dir, "fact_activity", by_day=True)["fact_activity"])
+    return shapes.shape_clusters(_unkeyed_mart(spark, source_dir, "fact_activity", by_day=True))
 
 
 def withdrawal_risk_model(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """After four weeks, how likely is each remaining student to withdraw? Stores the model's held-out quality."""
-    fitted = predictions.withdrawal_risk(_mart(spark, source_dir, *STAR))
+    fitted = predictions.withdrawal_risk(_unkeyed_mart(spark, source_dir, *FACTS))
     return _report_quality("withdrawal_risk", fitted, Warehouse.open(spark, warehouse_dir))
 
 
 def score_from_engagement_model(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Who scores below what their effort suggests? Stores the model's held-out error."""
-    fitted = predictions.expected_scores(_mart(spark, source_dir, *STAR))
+    fitted = predictions.expected_scores(_unkeyed_mart(spark, source_dir, *FACTS))
     return _report_quality("expected_scores", fitted, Warehouse.open(spark, warehouse_dir))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from coursemart.analytics.assessment import IS_EARNED
 from coursemart.analytics.engagement import engagement_performance
 from coursemart.functions.text import quoted
+from coursemart.mart.models import enrollment_link
 from coursemart.operators.counting import count_distinct_integers
 from coursemart.operators.staging import materialize
 from coursemart.schemas import ACCEPTED_VALUES, BACKGROUND, ENROLLMENT_KEY
@@ -70,7 +71,7 @@ def withdrawal_risk(mart: Tables) -> Predictions:
         "least(submissions, 3)",
         _bounded("mean_score", 0, 100, typical=70),
     )
-    log_odds = _fit(LogisticRegression(regParam=0.01, maxIter=50, tol=1e-5), students, "withdrew", features)
+    log_odds = _fit(LogisticRegression(regParam=0.02, maxIter=50, tol=1e-5), students, "withdrew", features)
     # Where all training rows have the same label, the log-odds are infinite and the risk is 0 or 1.
     rows = students.select(
         ENROLLMENT_KEY, "withdrew", "held_out", "early_clicks", (1 / (1 + F.exp(-log_odds))).alias("risk")
@@ -106,10 +107,11 @@ def expected_scores(mart: Tables) -> Predictions:
 
 def _first_weeks(mart: Tables) -> DataFrame:
     """The enrollments that outlast the observed days, with their activity and marks within these days."""
+    link = enrollment_link(mart["fact_activity"])
     is_recent = F.col("activity_date") >= OBSERVED_DAYS // 2
     activity = count_distinct_integers(
         mart["fact_activity"].where(F.col("activity_date") < OBSERVED_DAYS),
-        [ENROLLMENT_KEY],
+        link,
         "activity_date",
         "active_days",
         early_clicks=(F.sum, "total_clicks"),
@@ -119,15 +121,16 @@ def _first_weeks(mart: Tables) -> DataFrame:
     marks = (
         mart["fact_assessment"]
         .where(f"date_submitted < {OBSERVED_DAYS} AND {IS_EARNED}")
-        .groupBy(ENROLLMENT_KEY)
+        .groupBy(*link)
         .agg(F.count("*").alias("submissions"), F.round(F.avg("score"), 6).alias("mean_score"))
     )
     return (
         mart["dim_student_enrollment"]
         .where(f"id_student IS NOT NULL AND (date_unregistration < {OBSERVED_DAYS}) IS NOT TRUE")
-        .selectExpr(ENROLLMENT_KEY, "final_result <=> 'Withdrawn' AS withdrew", _HELD_OUT, *_KNOWN_AT_START)
-        .join(activity, ENROLLMENT_KEY, "left")
-        .join(marks, ENROLLMENT_KEY, "left")
+        .selectExpr("*", "final_result <=> 'Withdrawn' AS withdrew", _HELD_OUT)
+        .drop("final_result", "date_unregistration")
+        .join(activity, link, "left")
+        .join(marks, link, "left")
         .fillna(0, ["early_clicks", "recent_clicks", "active_days", "submissions"])
     )
 

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursemart.functions.numbers import clamp
+from coursemart.mart.models import enrollment_link
 from coursemart.operators.staging import materialize
-from coursemart.schemas import ENROLLMENT_KEY
+from coursemart.schemas import ENROLLMENT, ENROLLMENT_KEY
+from coursemart.sources.exports import Tables
 
 PERIOD_DAYS, PERIODS = 28, 10
 # The mean periods that separate the early, the steady and the late cluster at the start.
@@ -27,11 +29,12 @@ _SHARES = [f"share_{period}" for period in range(PERIODS)]
 _MEAN_SHAPE = "array(" + ", ".join(f"avg({share})" for share in _SHARES) + ") AS mean"
 
 
-def activity_shapes(fact_activity: DataFrame) -> DataFrame:
+def activity_shapes(mart: Tables) -> DataFrame:
     """Per enrollment with clicks, the share of them in each period. The outer periods take all days beyond."""
-    days = fact_activity.dropna(subset=[ENROLLMENT_KEY, "activity_date"]).where("total_clicks > 0")
+    link = enrollment_link(mart["fact_activity"])
+    days = mart["fact_activity"].where("activity_date IS NOT NULL AND total_clicks > 0")
     days = days.withColumn("period", clamp(F.floor(F.col("activity_date") / PERIOD_DAYS), 0, PERIODS - 1))
-    return days.groupBy(ENROLLMENT_KEY).agg(
+    shapes = days.groupBy(*link).agg(
         F.expr("sum(total_clicks) AS total_clicks"),
         F.expr("sum(double(total_clicks) * period) / sum(total_clicks) AS mean_period"),
         *[
@@ -39,11 +42,13 @@ def activity_shapes(fact_activity: DataFrame) -> DataFrame:
             for period, share in enumerate(_SHARES)
         ],
     )
+    enrollments = mart["dim_student_enrollment"].select(ENROLLMENT_KEY, *ENROLLMENT)
+    return shapes.join(enrollments, link).drop(*ENROLLMENT)
 
 
-def shape_clusters(fact_activity: DataFrame) -> DataFrame:
+def shape_clusters(mart: Tables) -> DataFrame:
     """Each active enrollment's cluster, and the distance of its shape from the mean shape of that cluster."""
-    shapes = materialize(activity_shapes(fact_activity))
+    shapes = materialize(activity_shapes(mart))
     centres = _starting_centres(shapes)
     means, _ = _regroup(shapes, centres, centres)
     while True:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursemart.functions.text import as_bigint, as_decimal, as_int, is_marked_missing
+from coursemart.operators.staging import broadcast_if_small
 from coursemart.schemas import (
     BACKGROUND,
     BIGINT,
@@ -98,7 +99,7 @@ def student_registration(raw: Tables) -> DataFrame:
 
 def student_assessment(raw: Tables) -> DataFrame:
     """Flag the submissions that came after the due day of their clean assessment."""
-    due_days = assessments(raw).select("id_assessment", "due_day_offset")
+    due_days = broadcast_if_small(assessments(raw).select("id_assessment", "due_day_offset"))
     rows = typed(raw["student_assessment"], is_submitted="true").join(due_days, "id_assessment", "left")
     return rows.withColumn("is_late_submission", F.expr("(date_submitted > due_day_offset) IS TRUE"))
 

@@ -30,7 +30,8 @@ def _show(rows: DataFrame) -> None:
 
 def load(arguments: argparse.Namespace) -> int:
     """Load new deliveries into the raw tables and audit them."""
-    outcome = load_deliveries(Warehouse(build_session(), arguments.warehouse), arguments.landing)
+    warehouse = Warehouse.open(build_session(), arguments.warehouse, in_catalog=True)
+    outcome = load_deliveries(warehouse, arguments.landing, reload_replaced=arguments.reload_replaced)
     _show(worst_first(outcome.audit))
     return 0 if outcome.gate_open() else 1
 
@@ -93,6 +94,8 @@ def _parser() -> argparse.ArgumentParser:
         if run in (load, refresh):
             options.add_argument("landing", help="folder that the CSV files are delivered to")
         options.add_argument("warehouse", help="folder that holds the layers")
+        if run is load:
+            options.add_argument("--reload-replaced", action="store_true", help="swap the rows of changed files")
         if run is refresh:
             options.add_argument("--enforce-gates", action="store_true", help="build nothing beyond a closed gate")
     options = command(job)

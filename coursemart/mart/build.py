@@ -35,15 +35,15 @@ def _numbered(name: str, tables: Tables, staging: Location | None = None) -> Dat
     return model.conform(with_dense_key(model.rows(tables), model.key, model.attributes, staging=staging))
 
 
-def build_mart(warehouse: Warehouse, clean: Tables, names: Collection[str] = STAR, label: str | None = None) -> Tables:
-    """Replace the named mart tables, and return them as written.
+def build_mart(warehouse: Warehouse, clean: Tables, names: Collection[str] = (), label: str | None = None) -> Tables:
+    """Replace the named mart tables, by default the star schema and any other stored model. Returns them as written.
 
     A fact brings its dimensions with it, and a dimension the stored facts that point at it. They are all
     published in one release, so readers never see old facts beside renumbered dimensions.
     """
     spark = warehouse.spark
     with warehouse.release("mart", label) as release:
-        names = _with_stored_facts(names, release.tables)
+        names = _with_stored_facts(names or {*STAR, *(MODELS.keys() & release.tables)}, release.tables)
         written: dict[str, DataFrame] = {}
 
         def write(name: str) -> DataFrame:
@@ -55,20 +55,27 @@ def build_mart(warehouse: Warehouse, clean: Tables, names: Collection[str] = STA
         return written
 
 
-def derive_mart(spark: SparkSession, raw: Tables, names: Collection[str], by_day: bool = True) -> Tables:
+def derive_mart(
+    spark: SparkSession, raw: Tables, names: Collection[str], *, by_day: bool = True, keyed: bool = True
+) -> Tables:
     """The named mart tables and their dimensions, straight from the raw tables and without publishing them.
 
     Dimensions get the keys that a build would give them. Facts stay queries and go without their own surrogate
-    key, which no question needs and which would cost a sort of the largest table.
+    key, which no question needs and which would cost a sort of the largest table. Two more shuffles of that table
+    can be saved where the question allows:
 
-    With `by_day` off, fact_activity has a row per session instead of per day. That saves the largest shuffle,
-    and changes no sum of clicks, distinct count, minimum or maximum.
+    - With `by_day` off, fact_activity has a row per session instead of per day. That changes no sum of clicks,
+      distinct count, minimum or maximum.
+    - With `keyed` off, facts name their student and course instead of an enrollment key. A question that goes by
+      `enrollment_link` can then add them up first, and join the enrollment dimension to the few rows left.
     """
-    clean = derive_clean(raw)
-    dimensions = concurrently(spark, lambda name: _numbered(name, clean), _dimensions_for(names))
+    clean, needed = derive_clean(raw), _dimensions_for(names)
+    if not keyed and "dim_student_enrollment" not in names:
+        needed = [name for name in needed if name != "dim_student_enrollment"]
+    dimensions = concurrently(spark, lambda name: _numbered(name, clean), needed)
     sessions = {} if by_day or "fact_activity" not in names else {"student_vle": typed(raw["student_vle"])}
     tables = ChainMap(dimensions, sessions, clean)
-    return {**dimensions, **{fact: MODELS[fact].rows(tables) for fact in FACTS if fact in names}}
+    return {**dimensions, **{fact: MODELS[fact].rows(tables, keyed) for fact in FACTS if fact in names}}
 
 
 def table_totals(mart: Tables) -> DataFrame:

@@ -1,8 +1,6 @@
 """The dimensions and facts of the star schema, and how their rows follow from the clean tables.
 
 A fact whose parent is unknown stays, with a null key, so that totals still reconcile with the layers below.
-No join carries a broadcast hint: facts are joined to written dimensions, so Spark broadcasts a dimension only
-while its files are small, and otherwise shuffles and splits the partitions of hot keys.
 """
 
 from __future__ import annotations
@@ -12,12 +10,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from coursemart.operators.staging import broadcast_if_small
 from coursemart.schemas import BACKGROUND, COURSE, ENROLLMENT, ENROLLMENT_KEY, Table
 from coursemart.sources.exports import Tables
 
 
 def _look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], *columns: str) -> DataFrame:
-    return rows.join(table.select(*on, *columns), list(on), "left")
+    return rows.join(broadcast_if_small(table.select(*on, *columns)), list(on), "left")
 
 
 def enrollment_rows(tables: Tables) -> DataFrame:
@@ -27,17 +26,20 @@ def enrollment_rows(tables: Tables) -> DataFrame:
 
 
 def activity_rows(tables: Tables) -> DataFrame:
-    """Activity with its dimension keys. A resource matches only within its own course."""
+    """Activity with the key of its resource, which matches only within its own course."""
     rows = _look_up(tables["student_vle"], tables["dim_site"], ("id_site", *COURSE), "site_key")
-    rows = _look_up(rows, tables["dim_student_enrollment"], ENROLLMENT, ENROLLMENT_KEY)
     return rows.withColumnsRenamed({"date": "activity_date", "sum_click": "total_clicks"})
 
 
 def submission_rows(tables: Tables) -> DataFrame:
-    """Submissions with their dimension keys. They name no course, so the assessment supplies it."""
-    rows = tables["student_assessment"]
-    rows = _look_up(rows, tables["dim_assessment"], ["id_assessment"], "assessment_key", *COURSE)
-    return _look_up(rows, tables["dim_student_enrollment"], ENROLLMENT, ENROLLMENT_KEY)
+    """Submissions with the key of their assessment. They name no course, so the assessment supplies it."""
+    submissions = tables["student_assessment"]
+    return _look_up(submissions, tables["dim_assessment"], ["id_assessment"], "assessment_key", *COURSE)
+
+
+def enrollment_link(fact: DataFrame) -> list[str]:
+    """The columns on which a fact joins the enrollment dimension: its key, or else student and course."""
+    return [ENROLLMENT_KEY] if ENROLLMENT_KEY in fact.columns else list(ENROLLMENT)
 
 
 @dataclass(frozen=True)
@@ -59,9 +61,14 @@ class Model(Table):
     def attributes(self) -> tuple[str, ...]:
         return self.columns[1:]
 
-    def rows(self, tables: Tables) -> DataFrame:
-        """The table's rows without their surrogate key."""
-        return self.source(tables).select(*self.attributes)
+    def rows(self, tables: Tables, keyed: bool = True) -> DataFrame:
+        """The table's rows without their surrogate key. A fact that isn't `keyed` names student and course."""
+        rows, columns = self.source(tables), self.attributes
+        if self.dimensions and keyed:
+            rows = _look_up(rows, tables["dim_student_enrollment"], ENROLLMENT, ENROLLMENT_KEY)
+        elif self.dimensions:
+            columns = (*ENROLLMENT, *(column for column in columns if column != ENROLLMENT_KEY))
+        return rows.select(*columns)
 
 
 MODELS = {

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from coursemart.sources.files import Location, scratch_folder
 
@@ -17,6 +18,15 @@ def has_small_input(rows: DataFrame) -> bool:
     return sum(int(str(size)) for size in sizes) <= SMALL_INPUT_BYTES
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a scan, or a filter or projection of one, for broadcast if its files are tiny.
+
+    Anything larger is left to Spark, which broadcasts up to its own limit and beyond that shuffles both sides
+    and splits the partitions of hot keys.
+    """
+    return F.broadcast(rows) if has_small_input(rows) else rows
+
+
 def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     """Write `rows` to shared scratch space, or to the new `folder`, and read them back.
 

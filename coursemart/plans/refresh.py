@@ -71,6 +71,8 @@ def refresh_stages(log: ResultsLog, raw: Tables, raw_version: str, enforce_gates
             build, source = _BUILDS[layer]
             if warehouse.state(layer).label != raw_version:
                 build(warehouse, layers[source], label=raw_version)
+            elif warehouse.catalog_prefix:
+                warehouse.register(layer)
             layers[layer] = warehouse.tables(layer)
         checks = None
         if layer in SUITES:

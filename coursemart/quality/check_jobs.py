@@ -47,7 +47,8 @@ def _check_clean(spark: SparkSession, source_dir: str, *suites: Suite, staged: t
 
 def _check_dimensions(spark: SparkSession, source_dir: str, *suites: Suite, facts: tuple[str, ...]) -> DataFrame:
     raw = raw_tables(spark, source_dir)
-    return _outcomes({"clean": derive_clean(raw), "mart": derive_mart(spark, raw, facts, by_day=False)}, *suites)
+    mart = derive_mart(spark, raw, [*facts, *(suite.dataset for suite in suites)], by_day=False, keyed=False)
+    return _outcomes({"clean": derive_clean(raw), "mart": mart}, *suites)
 
 
 def _check_fact(spark: SparkSession, source_dir: str, suite: Suite, source: str) -> DataFrame:

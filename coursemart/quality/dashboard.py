@@ -41,6 +41,7 @@ def refresh_dashboard(warehouse: Warehouse, latest: DataFrame, history: DataFram
         "tile_measures": (tile_measures(latest), "Counts, pass rate and freshness of the latest runs."),
         "open_issues": (reports.open_issues(latest), "Failures and warnings of the latest runs."),
         "measurements": (reports.measurements(latest), "Figures that the latest runs recorded."),
+        "context_figures": (reports.context_figures(latest), "Counts that explain the data but can't fail."),
         "click_reconciliation": (reports.click_reconciliation(latest), "The click total of each layer."),
         "quality_trend": (reports.quality_trend(history), "Pass rate, warnings and failures of every run."),
     }

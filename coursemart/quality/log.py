@@ -18,20 +18,30 @@ _BLOCK = ["run_id", "layer", "dataset"]
 
 # Up to this many latest runs are picked by a filter; more, which takes as many ties, by a join.
 _MAX_RUNS_IN_FILTER = 100
+# Every write adds a small folder. The write that finds this many rewrites them into one.
+MAX_FOLDERS = 200
 
 _LATEST_RUNS = """
-    SELECT layer, run_id
+    SELECT layer, run_id, started_at
     FROM (
-        SELECT layer, run_id, rank() OVER (PARTITION BY layer ORDER BY max(executed_at) DESC) AS age
+        SELECT layer, run_id, min(executed_at) AS started_at,
+            rank() OVER (PARTITION BY layer ORDER BY max(executed_at) DESC) AS age
         FROM {log}
         GROUP BY layer, run_id
     )
     WHERE age = 1"""
 
+# The bound on the time changes no result, but keeps the older history out of the join.
+_LATEST_RESULTS = f"""
+    WITH runs AS ({_LATEST_RUNS})
+    SELECT {", ".join(CHECK_RESULTS.columns)}
+    FROM {{log}} LEFT SEMI JOIN runs USING (layer, run_id)
+    WHERE executed_at >= (SELECT min(started_at) FROM runs)"""
+
 
 def latest_results(log: DataFrame) -> DataFrame:
     """All rows of the run of each layer that wrote last. Runs that tie all count."""
-    runs = log.sparkSession.sql(_LATEST_RUNS, log=log)
+    runs = log.sparkSession.sql(_LATEST_RUNS, log=log).select("layer", "run_id")
     found = runs.limit(_MAX_RUNS_IN_FILTER + 1).collect()
     if len(found) > _MAX_RUNS_IN_FILTER:
         return log.join(runs, ["layer", "run_id"], "left_semi").select(*log.columns)
@@ -42,17 +52,13 @@ def latest_results(log: DataFrame) -> DataFrame:
     return log.where(wanted)
 
 
-def publish_latest_view(spark: SparkSession, log_table: str, view: str = LATEST_VIEW) -> DataFrame:
+def publish_latest_view(spark: SparkSession, log_table: str, view: str = LATEST_VIEW) -> None:
     """Define `view` as the latest results of `log_table`, worked out anew whenever the view is queried.
 
     A view whose name has no schema is temporary.
     """
-    spark.sql(
-        f"CREATE OR REPLACE {'' if '.' in view else 'TEMPORARY'} VIEW {view} AS "
-        f"SELECT {', '.join(CHECK_RESULTS.columns)} FROM {log_table} "
-        f"LEFT SEMI JOIN ({_LATEST_RUNS.format(log=log_table)}) USING (layer, run_id)"
-    )
-    return spark.table(view)
+    kind = "VIEW" if "." in view else "TEMPORARY VIEW"
+    spark.sql(f"CREATE OR REPLACE {kind} {view} AS {_LATEST_RESULTS.format(log=log_table)}")
 
 
 class ResultsLog:
@@ -75,29 +81,29 @@ class ResultsLog:
         Nothing else is touched, and writing the same results again changes nothing. Only the earlier writes that
         hold the same run and dataset are rewritten, so a new run is a plain append.
         """
-        name, comment, results = CHECK_RESULTS.name, CHECK_RESULTS.comment, CHECK_RESULTS.conform(results)
+        results = CHECK_RESULTS.conform(results)
         with self.warehouse.release(LAYER) as release:
-            blocks = results.select(*_BLOCK).distinct()
-            touched = _folders_holding(release, blocks)
-            if touched:
-                stored, blocks = release.read(name, touched), materialize(blocks)
-                others = CHECK_RESULTS.conform(stored.join(blocks, _BLOCK, "left_anti"))
-                release.append(name, others, comment, instead_of=touched)
-                results = results.unionByName(stored.join(blocks, _BLOCK, "left_semi"))
-            release.append(name, newest_rows(results.distinct(), RESULT_KEY, "executed_at"), comment)
-
-    def publish_latest_view(self) -> DataFrame:
+            if CHECK_RESULTS.name in release.tables:
+                results = results.unionByName(_take_out_blocks(release, results))
+            kept = newest_rows(results.distinct(), RESULT_KEY, "executed_at")
+            release.append(CHECK_RESULTS.name, kept, CHECK_RESULTS.comment)
+
+    def publish_latest_view(self) -> None:
         """Put the view of the latest stored runs into the warehouse's catalog, next to the log."""
         namespace = self.warehouse.namespace(LAYER)
-        self.warehouse.register(LAYER)
-        return publish_latest_view(
-            self.warehouse.spark, f"{namespace}.{CHECK_RESULTS.name}", f"{namespace}.{LATEST_VIEW}"
-        )
-
-
-def _folders_holding(release: Release, blocks: DataFrame) -> list[str]:
-    if CHECK_RESULTS.name not in release.tables:
-        return []
-    stored = release.read(CHECK_RESULTS.name).select(*_BLOCK, "_metadata.file_path").distinct()
-    files = stored.join(blocks, _BLOCK, "left_semi")
-    return [folder for (folder,) in files.selectExpr("split_part(file_path, '/', -2)").distinct().collect()]
+        self.warehouse.register(LAYER, [CHECK_RESULTS.name])
+        publish_latest_view(self.warehouse.spark, f"{namespace}.{CHECK_RESULTS.name}", f"{namespace}.{LATEST_VIEW}")
+
+
+def _take_out_blocks(release: Release, results: DataFrame) -> DataFrame:
+    """Remove from the stored log the rows that share run, layer and dataset with `results`, and return them."""
+    name, blocks = CHECK_RESULTS.name, materialize(results.select(*_BLOCK).distinct())
+    touched = release.folders(name)
+    if len(touched) < MAX_FOLDERS:
+        touched = release.folders_of(name, lambda rows: rows.join(blocks, _BLOCK, "left_semi"))
+    if not touched:
+        return results.limit(0)
+    stored = release.read(name, touched)
+    others = CHECK_RESULTS.conform(stored.join(blocks, _BLOCK, "left_anti"))
+    release.append(name, others, CHECK_RESULTS.comment, instead_of=touched)
+    return stored.join(blocks, _BLOCK, "left_semi")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from coursemart.mart.models import MODELS, NATURAL_KEYS
+from coursemart.mart.models import MODELS, NATURAL_KEYS, enrollment_link
 from coursemart.operators.relations import orphan_keys, rows_per_key
+from coursemart.operators.staging import broadcast_if_small
 from coursemart.quality.checks import (
     Check,
     Reading,
@@ -37,7 +38,8 @@ def _same_row_count(name: str, table: str, layer: str, source: str) -> Check:
 
 def _unused(name: str, key: str, fact: str, details: str) -> Check:
     def read(scope: Scope) -> Reading:
-        return Reading(metric_value=scope.rows_behind(orphan_keys(scope.rows, [key], scope.tables[fact])))
+        link = enrollment_link(scope.tables[fact]) if key == ENROLLMENT_KEY else [key]
+        return Reading(metric_value=scope.rows_behind(orphan_keys(scope.rows, link, scope.tables[fact])))
 
     return Check(name, "MEASURE", read, details, INFO)
 
@@ -47,7 +49,7 @@ def _same_course_by_both_keys(dimension: str) -> Check:
 
     def read(scope: Scope) -> Reading:
         course = F.struct(*COURSE)
-        facts = scope.rows.join(scope.tables[dimension].select(key, course.alias("course")), key)
+        facts = scope.rows.join(broadcast_if_small(scope.tables[dimension].select(key, course.alias("course"))), key)
         enrolled = scope.tables["dim_student_enrollment"].select(ENROLLMENT_KEY, course.alias("enrolled_in"))
         pairs = rows_per_key(facts, [ENROLLMENT_KEY, "course"]).join(enrolled, ENROLLMENT_KEY)
         return Reading(scope.rows_behind(pairs.where("course != enrolled_in")))

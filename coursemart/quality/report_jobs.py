@@ -19,14 +19,19 @@ def _latest(spark: SparkSession, source_dir: str) -> DataFrame:
     return latest_results(check_history(spark, source_dir))
 
 
+def _publish_view(spark: SparkSession, source_dir: str) -> None:
+    publish_latest_view(spark, f"parquet.`{table_path(source_dir, CHECK_RESULTS.name)}`")
+
+
 def dq_latest_results(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every result of each layer's latest run, also published as the session's view `dq_latest`."""
-    return publish_latest_view(spark, f"parquet.`{table_path(source_dir, CHECK_RESULTS.name)}`")
+    _publish_view(spark, source_dir)
+    return _latest(spark, source_dir)
 
 
 def dq_dashboard_refresh(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish the view of the latest runs, replace the dashboard's tables, and return the measures of its tiles."""
-    dq_latest_results(spark, source_dir)
+    _publish_view(spark, source_dir)
     history = check_history(spark, source_dir)
     return refresh_dashboard(Warehouse.open(spark, warehouse_dir), latest_results(history), history)["tile_measures"]
 
@@ -56,6 +61,11 @@ def dq_measurements(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.measurements(_latest(spark, source_dir))
 
 
+def dq_context_figures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The figures of the latest runs that give context, such as missing bands or banked scores, and can't fail."""
+    return reports.context_figures(_latest(spark, source_dir))
+
+
 def dq_mart_findings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The failures, warnings and measurements of the latest check of the star schema."""
     return reports.findings(latest_results(check_history(spark, source_dir).where("layer = 'mart'")))

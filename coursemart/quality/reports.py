@@ -141,6 +141,15 @@ def measurements(results: DataFrame) -> DataFrame:
     )
 
 
+def context_figures(results: DataFrame) -> DataFrame:
+    """What the checks that only measure have recorded, with the rows that they looked at."""
+    return (
+        results.where("severity = 'INFO'")
+        .select("layer", "dataset", "check_name", "metric_value", "total_count", "details")
+        .orderBy(F.desc("layer"), "dataset", "check_name")
+    )
+
+
 def click_reconciliation(results: DataFrame) -> DataFrame:
     """The click total that each layer recorded. If they are equal, no activity was lost or doubled on the way."""
     totals = results.where("check_name IN ('reconciliation_total_clicks', 'clicks_raw_to_mart')")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coursemart.raw.audit import load_gates
-from coursemart.raw.profile import column_profile
+from coursemart.raw.profile import category_counts, column_profile, key_profile
 from coursemart.sources.exports import audit_history, raw_tables
 
 
@@ -14,6 +14,16 @@ def raw_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return column_profile(raw_tables(spark, source_dir))
 
 
+def raw_category_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The values that occur in each categorical column, how often, and whether they are accepted."""
+    return category_counts(raw_tables(spark, source_dir))
+
+
+def raw_key_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The repeated keys and surplus rows of each raw table, with exact copies told from disagreeing rows."""
+    return key_profile(raw_tables(spark, source_dir))
+
+
 def load_gate_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The gate of every audited load, and the loads that doubled a table."""
     return load_gates(audit_history(spark, source_dir))

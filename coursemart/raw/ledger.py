@@ -11,47 +11,55 @@ from pyspark.sql import functions as F
 from coursemart.operators.relations import rows_per_key, union_all
 from coursemart.schemas import DATASETS, Table
 from coursemart.sources.exports import Tables
-from coursemart.sources.landing import Landing
+from coursemart.sources.landing import delivery_of
 
+VERSION_COLUMNS = ("dataset", "delivery", "modified_at", "size_bytes", "was_loaded")
 LEDGER = Table(
     "deliveries",
-    "One row per version of a delivery that a load has seen. Only the first version was loaded.",
-    ("dataset", "delivery", "modified_at", "size_bytes", "source_data_lines", "load_no", "ingest_batch_id"),
+    "One row each time that a load has counted or loaded a version of a delivery.",
+    (*VERSION_COLUMNS, "source_data_lines", "load_no", "ingest_batch_id"),
 )
 
 
-def _first_and_latest(ledger: DataFrame) -> DataFrame:
+def _loaded_and_latest(ledger: DataFrame) -> DataFrame:
     version = F.struct("load_no", "modified_at", "size_bytes", "source_data_lines")
-    return ledger.groupBy("dataset", "delivery").agg(F.min(version).alias("loaded"), F.max(version).alias("latest"))
+    return ledger.groupBy("dataset", "delivery").agg(
+        F.max(F.when(F.col("was_loaded"), version)).alias("loaded"), F.max(version).alias("latest")
+    )
+
 
+def pending_versions(deliveries: DataFrame, ledger: DataFrame | None, reload_replaced: bool) -> DataFrame:
+    """The deliveries that a load has to enter in the ledger, whether each `is_new`, and whether to load it.
 
-def unseen_versions(deliveries: DataFrame, ledger: DataFrame | None) -> DataFrame:
-    """The deliveries that the ledger doesn't have in their present version. `is_new` if it has none at all."""
+    These are the new ones, and those that have changed since they were last seen or, to reload them, loaded.
+    """
     if ledger is None:
-        return deliveries.withColumn("is_new", F.lit(True))
+        return deliveries.selectExpr("*", "true AS was_loaded", "true AS is_new")
+    known = "loaded" if reload_replaced else "latest"
     return (
-        deliveries.join(_first_and_latest(ledger), ["dataset", "delivery"], "left")
-        .where("latest IS NULL OR latest.modified_at != modified_at OR latest.size_bytes != size_bytes")
-        .select(*deliveries.columns, F.isnull("latest").alias("is_new"))
+        deliveries.join(_loaded_and_latest(ledger), ["dataset", "delivery"], "left")
+        .where(f"{known} IS NULL OR {known}.modified_at != modified_at OR {known}.size_bytes != size_bytes")
+        .withColumn("is_new", F.isnull("latest"))
+        .selectExpr(*deliveries.columns, f"is_new OR {reload_replaced} AS was_loaded", "is_new")
     )
 
 
 def delivered_lines(ledger: DataFrame) -> DataFrame:
     """The data lines of each delivery in its latest version."""
-    return _first_and_latest(ledger).select("dataset", "delivery", "latest.source_data_lines")
+    return _loaded_and_latest(ledger).select("dataset", "delivery", "latest.source_data_lines")
 
 
-def delivery_report(raw: Tables, landing: Landing) -> DataFrame:
+def delivery_report(raw: Tables) -> DataFrame:
     """Per delivery, which load took which version, and its rows against the lines that it has now.
 
     A `row_delta` other than 0 shows the deliveries behind a failed audit: replaced since, or with blank lines.
     """
     per_file = union_all(rows_per_key(raw[dataset], ["_source_file"]) for dataset in DATASETS if dataset in raw)
-    loaded = per_file.groupBy(landing.delivery_of("_source_file").alias("delivery")).agg(
+    loaded = per_file.groupBy(delivery_of("_source_file").alias("delivery")).agg(
         F.sum("row_count").alias("rows_loaded")
     )
     return (
-        _first_and_latest(raw[LEDGER.name])
+        _loaded_and_latest(raw[LEDGER.name])
         .join(loaded, "delivery", "left")
         .fillna({"rows_loaded": 0})
         .selectExpr(

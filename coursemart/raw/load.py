@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from coursemart.functions.times import utc_now
 from coursemart.raw.audit import audit_load, load_gates
-from coursemart.raw.ledger import LEDGER, unseen_versions
+from coursemart.raw.ledger import LEDGER, VERSION_COLUMNS, pending_versions
 from coursemart.schemas import COURSE, DATASETS, INGEST_AUDIT, raw_schema
 from coursemart.session import concurrently, small_frame
-from coursemart.sources.landing import Landing
+from coursemart.sources.landing import Landing, delivery_of
 from coursemart.sources.warehouse import Release, Warehouse
 
 LAYER = "raw"
@@ -28,7 +28,7 @@ _TASKS_PER_COURSE = 16
 
 @dataclass(frozen=True)
 class Load:
-    """One load with its audit rows. `raw_version` is the id of the last load that added any file."""
+    """One load with its audit rows. `raw_version` is the id of the last load that changed any row."""
 
     batch_id: str
     raw_version: str
@@ -39,27 +39,31 @@ class Load:
         return load_gates(self.audit).first().gate_open
 
 
-def load_deliveries(warehouse: Warehouse, landing_dir: str, datasets: Sequence[str] = DATASETS) -> Load:
+def load_deliveries(
+    warehouse: Warehouse, landing_dir: str, datasets: Sequence[str] = DATASETS, reload_replaced: bool = False
+) -> Load:
     """Append the deliveries that are new to their raw tables, which are created if absent, and audit the tables.
 
-    A delivery that was replaced after its load is not loaded again, as that would double its rows. Its new
-    version is counted instead, so that the audit fails until someone has dealt with it.
+    A delivery that was replaced after its load is not loaded again. Its new version is only counted, so that the
+    audit fails if the two differ in length. Whoever has made sure that the new version is the right one passes
+    `reload_replaced`, which takes the old rows out and loads the new ones.
     """
     spark, landing = warehouse.spark, Landing(warehouse.spark, landing_dir)
     batch_id, now = str(uuid.uuid4()), utc_now()
     deliveries = landing.deliveries().where(F.col("dataset").isin(*datasets))
-    # Spark's readers take their paths as a list, so the names of the unseen deliveries have to be fetched.
-    unseen = unseen_versions(deliveries, warehouse.tables(LAYER).get(LEDGER.name)).collect()
-    new = {name: [row.delivery for row in unseen if row.is_new and row.dataset == name] for name in datasets}
-    raw_version = batch_id if any(new.values()) else warehouse.state(LAYER).label or batch_id
+    # Spark's readers take their paths as a list, so the names of the pending deliveries have to be fetched.
+    pending = pending_versions(deliveries, warehouse.tables(LAYER).get(LEDGER.name), reload_replaced).collect()
+    raw_version = batch_id if any(row.was_loaded for row in pending) else warehouse.state(LAYER).label or batch_id
 
     with warehouse.release(LAYER, label=raw_version) as release:
 
         def write(name: str) -> None:
             if name == LEDGER.name:
-                _enter_in_ledger(release, landing, unseen, batch_id)
-            else:
-                _append_records(release, landing, name, new[name], now)
+                _enter_in_ledger(release, landing, pending, batch_id)
+                return
+            versions = [row for row in pending if row.dataset == name and row.was_loaded]
+            _withdraw_records(release, name, [row.delivery for row in versions if not row.is_new])
+            _append_records(release, landing, name, [row.delivery for row in versions], now)
 
         concurrently(spark, write, [*datasets, LEDGER.name])
         audit = audit_load({name: release.read(name) for name in datasets}, release.read(LEDGER.name)).withColumns(
@@ -73,6 +77,15 @@ def load_deliveries(warehouse: Warehouse, landing_dir: str, datasets: Sequence[s
     return Load(batch_id, raw_version, audit)
 
 
+def _withdraw_records(release: Release, dataset: str, deliveries: list[str]) -> None:
+    """Rewrite the loads that hold rows of the deliveries, without these rows."""
+    if deliveries:
+        is_withdrawn = delivery_of("_source_file").isin(deliveries)
+        touched = release.folders_of(dataset, lambda rows: rows.where(is_withdrawn))
+        kept = release.read(dataset, touched).where(~is_withdrawn)
+        release.append(dataset, kept, release.tables[dataset].comment, instead_of=touched)
+
+
 def _append_records(release: Release, landing: Landing, dataset: str, deliveries: list[str], now: Column) -> None:
     if deliveries:
         rows = landing.records(dataset, deliveries).withColumn("_ingested_at", now).to(raw_schema(dataset))
@@ -96,11 +109,8 @@ def _clustered_by_course(rows: DataFrame) -> DataFrame:
 
 def _enter_in_ledger(release: Release, landing: Landing, versions: list[Row], batch_id: str) -> None:
     if versions:
-        listed = small_frame(
-            landing.spark,
-            [(row.dataset, row.delivery, row.modified_at, row.size_bytes) for row in versions],
-            LEDGER.schema[:4],
-        )
+        known = [[row[column] for column in VERSION_COLUMNS] for row in versions]
+        listed = small_frame(landing.spark, known, LEDGER.schema[: len(VERSION_COLUMNS)])
         counted = listed.join(landing.data_lines(row.delivery for row in versions), "delivery", "left")
         rows = counted.fillna({"source_data_lines": 0}).withColumns(
             {"load_no": F.lit(release.number), "ingest_batch_id": F.lit(batch_id)}

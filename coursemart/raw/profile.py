@@ -2,27 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemart.functions.text import as_decimal, is_placeholder
+from coursemart.functions.text import as_decimal, is_placeholder, quoted
 from coursemart.operators.relations import rows_per_key, union_all
-from coursemart.schemas import SOURCE_COLUMNS
+from coursemart.schemas import ACCEPTED_VALUES, COURSE, SOURCE_COLUMNS, SOURCE_KEYS
 from coursemart.session import small_frame
 from coursemart.sources.exports import Tables
 
 _ALL_COLUMNS = [(dataset, column) for dataset, columns in SOURCE_COLUMNS.items() for column in columns]
+CATEGORIES = (*COURSE, *ACCEPTED_VALUES, "region", "is_banked")
 
 
-def _value_counts(raw: Tables) -> DataFrame:
-    """The `row_count` of every `value` of every source column, in one scan per table.
+def _column_names(spark: SparkSession) -> DataFrame:
+    """Source columns go by a `column_no`, which is cheaper to group by than their two names."""
+    numbered = [(number, *column) for number, column in enumerate(_ALL_COLUMNS)]
+    return small_frame(spark, numbered, "column_no int, dataset string, column_name string")
 
-    Columns go by their position in `_ALL_COLUMNS`, which is cheaper to group by than two names.
-    """
+
+def _value_counts(raw: Tables, only: Collection[str] | None = None) -> DataFrame:
+    """The `row_count` of every `value` of the source columns, in one scan per table."""
 
     def counts(dataset: str) -> DataFrame:
-        cells = [f"{number}, {column}" for number, (owner, column) in enumerate(_ALL_COLUMNS) if owner == dataset]
-        values = raw[dataset].selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (column_no, value)")
+        columns = [column for column in SOURCE_COLUMNS[dataset] if only is None or column in only]
+        cells = ", ".join(f"{_ALL_COLUMNS.index((dataset, column))}, {column}" for column in columns)
+        values = raw[dataset].selectExpr(f"stack({len(columns)}, {cells}) AS (column_no, value)")
         return rows_per_key(values, ["column_no", "value"])
 
     return union_all(map(counts, SOURCE_COLUMNS))
@@ -47,9 +54,46 @@ def column_profile(raw: Tables) -> DataFrame:
         F.min("number").alias("min_value"),
         F.max("number").alias("max_value"),
     )
-    columns = small_frame(
-        values.sparkSession,
-        [(number, *column) for number, column in enumerate(_ALL_COLUMNS)],
-        "column_no int, dataset string, column_name string",
+    named = _column_names(profile.sparkSession).join(profile, "column_no", "left")
+    return named.drop("column_no").fillna(0, list(counts))
+
+
+def category_counts(raw: Tables) -> DataFrame:
+    """Every value of every categorical column with its rows, which shows what a failed domain check has found.
+
+    `is_accepted` is null for a null value, and for a column that has no list of accepted values.
+    """
+    values = _value_counts(raw, CATEGORIES)
+    lists = " ".join(
+        f"WHEN {quoted(column)} THEN value IN ({', '.join(map(quoted, accepted))})"
+        for column, accepted in ACCEPTED_VALUES.items()
+    )
+    return values.join(_column_names(values.sparkSession), "column_no").selectExpr(
+        "dataset", "column_name", "value", "row_count", f"CASE column_name {lists} END AS is_accepted"
     )
-    return columns.join(profile, "column_no", "left").drop("column_no").fillna(0, list(counts))
+
+
+def key_profile(raw: Tables) -> DataFrame:
+    """Per table, how often its key repeats, and whether the repeats are exact copies or disagree with each other.
+
+    Copies point to a doubled delivery, and disagreeing rows to corrections or, for sessions, to several visits.
+    """
+
+    def profile(dataset: str) -> DataFrame:
+        keys = (
+            rows_per_key(raw[dataset], SOURCE_COLUMNS[dataset])
+            .groupBy(*SOURCE_KEYS[dataset])
+            .agg(F.expr("sum(row_count) AS occurrences"), F.expr("count(*) AS variants"))
+        )
+        return keys.selectExpr(
+            f"{quoted(dataset)} AS dataset",
+            "sum(occurrences) AS row_count",
+            "count(*) AS distinct_keys",
+            "count_if(occurrences > 1) AS repeated_keys",
+            "count_if(variants > 1) AS disagreeing_keys",
+            "sum(occurrences - 1) AS surplus_rows",
+            "sum(occurrences - variants) AS exact_copies",
+            "max(occurrences) AS most_rows_per_key",
+        )
+
+    return union_all(map(profile, SOURCE_KEYS)).fillna(0)

@@ -1,23 +1,11 @@
-WITH cells AS (
-    SELECT 'courses' AS dataset, column_name, value
-    FROM courses UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS('^[a-z]')))
-    UNION ALL SELECT 'assessments', column_name, value
-    FROM assessments UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS('^[a-z]')))
-    UNION ALL SELECT 'vle', column_name, value
-    FROM vle UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS('^[a-z]')))
-    UNION ALL SELECT 'student_info', column_name, value
-    FROM student_info UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS('^[a-z]')))
-    UNION ALL SELECT 'student_registration', column_name, value
-    FROM student_registration UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS('^[a-z]')))
-    UNION ALL SELECT 'student_assessment', column_name, value
-    FROM student_assessment UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS('^[a-z]')))
-    UNION ALL SELECT 'student_vle', column_name, value
-    FROM student_vle UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS('^[a-z]')))
-), tried AS (
-    SELECT *,
-    try_cast(regexp_extract(value, '^[[:space:]]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[[:space:]]*$', 1) AS DOUBLE)
-        AS any_number, if(isfinite(any_number), any_number, NULL) AS number
-    FROM cells
+WITH tried AS (
+    SELECT *, if(isfinite(any_number), any_number, NULL) AS number
+    FROM (
+        SELECT *, try_cast(
+            regexp_extract(value, '^[[:space:]]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[[:space:]]*$', 1) AS DOUBLE
+        ) AS any_number
+        FROM raw_cells
+    )
 )
 SELECT dataset, column_name, count(*) AS row_count, count(*) - count(value) AS "nulls",
     count(*) FILTER (trim(value, ' ') IN ('', '?')) AS sentinels, count(DISTINCT value) AS distinct_values,

@@ -45,6 +45,17 @@ SOURCE_COLUMNS = {
 }
 DATASETS = tuple(SOURCE_COLUMNS)
 
+# What is meant to identify a row of each dataset. Nothing enforces it, and the daily key repeats by design.
+SOURCE_KEYS = {
+    "courses": COURSE,
+    "assessments": ("id_assessment",),
+    "vle": ("id_site",),
+    "student_info": ENROLLMENT,
+    "student_registration": ENROLLMENT,
+    "student_assessment": SUBMISSION,
+    "student_vle": DAILY_KEY,
+}
+
 # The values that the source systems may write into each categorical column.
 ACCEPTED_VALUES = {
     "assessment_type": ("TMA", "CMA", "Exam"),
@@ -90,7 +101,7 @@ FLAG, UTC_TIME = BooleanType(), TimestampNTZType()
 # Type and meaning of every stored column. A name means the same in every table that has it.
 DICTIONARY: dict[str, tuple[DataType, str]] = {
     "_rescued_data": (TEXT, "Fields beyond the declared columns, as JSON; null if there were none"),
-    "_source_file": (TEXT, "File that the row was loaded from"),
+    "_source_file": (TEXT, "File that the row was loaded from, as a path below the landing folder"),
     "_source_modified_at": (UTC_TIME, "Modification time of that file when it was loaded"),
     "_ingested_at": (UTC_TIME, "Time of the load"),
     "code_module": (TEXT, "Module that the course teaches"),
@@ -167,6 +178,7 @@ DICTIONARY: dict[str, tuple[DataType, str]] = {
     "delivery": (TEXT, "Path of a delivered file, or folder of parts, below the landing folder"),
     "modified_at": (UTC_TIME, "Modification time of this version of the delivery"),
     "size_bytes": (BIGINT, "Size of this version of the delivery"),
+    "was_loaded": (FLAG, "The rows of this version were loaded; false if it was only counted"),
     "load_no": (INT, "Number of the load that first saw this version of the delivery"),
 }
 LINEAGE_COLUMNS = ("_rescued_data", "_source_file", "_source_modified_at", "_ingested_at")

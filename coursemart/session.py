@@ -42,7 +42,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
-    """Apply `action` to every item at once, so that small tables don't wait behind a large one.
+    """Apply `action` to every item at once, so that Spark jobs which can't fill the cluster alone share it.
 
     The actions keep the caller's job group and tags. The first failure is raised after all have ended.
     """

@@ -41,11 +41,16 @@ def _entry_names(dataset: str) -> tuple[str, ...]:
 _DATASET_OF_ENTRY = {entry: dataset for dataset in DATASETS for entry in _entry_names(dataset)}
 
 
-def percent_decoded(text: Column) -> Column:
+def _percent_decoded(text: Column) -> Column:
     """Undo the %XX escapes of a URI. A plus sign stays what it is."""
     return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)
 
 
+def delivery_of(file: Column | str) -> Column:
+    """The delivery that a file belongs to, given its path below the landing folder."""
+    return F.substring_index(file, "/", 2)
+
+
 class Landing:
     """Lists, counts and reads the deliveries below one folder."""
 
@@ -53,17 +58,12 @@ class Landing:
         self.spark = spark
         self.root = Location(spark, folder).qualified()
 
-    def delivery_of(self, file_uri: Column | str) -> Column:
-        """The delivery that a file belongs to, given the URI under which Spark has read it."""
-        below_root = F.substr(file_uri, F.length(F.lit(self.root.uri())) + 2)
-        return percent_decoded(F.substring_index(below_root, "/", 2))
-
     def deliveries(self) -> DataFrame:
         """Each delivery of a known dataset, with its modification time and size. No file is opened."""
         files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(self.root))
         datasets = ", ".join(f"'{entry}', '{dataset}'" for entry, dataset in _DATASET_OF_ENTRY.items())
         return (
-            files.groupBy(self.delivery_of("_metadata.file_path").alias("delivery"))
+            files.groupBy(delivery_of(self._below_root("_metadata.file_path")).alias("delivery"))
             .agg(as_utc(F.max("modificationTime")).alias("modified_at"), F.sum("length").alias("size_bytes"))
             .selectExpr(f"map({datasets})[substring_index(delivery, '/', 1)] AS dataset", "*")
             .dropna(subset=["dataset"])
@@ -73,7 +73,7 @@ class Landing:
         """The physical lines of each delivery without its headers, counted with no CSV parser involved."""
         lines = self.spark.read.text(self._paths(deliveries), recursiveFileLookup=True)
         files = lines.groupBy("_metadata.file_path").count()
-        return files.groupBy(self.delivery_of("file_path").alias("delivery")).agg(
+        return files.groupBy(delivery_of(self._below_root("file_path")).alias("delivery")).agg(
             F.expr("sum(`count` - 1) AS source_data_lines")
         )
 
@@ -86,10 +86,15 @@ class Landing:
         return reader.csv(self._paths(deliveries), recursiveFileLookup=True).select(
             *SOURCE_COLUMNS[dataset],
             _surplus_fields(len(SOURCE_COLUMNS[dataset])).alias("_rescued_data"),
-            F.col("_metadata.file_path").alias("_source_file"),
+            self._below_root("_metadata.file_path").alias("_source_file"),
             as_utc("_metadata.file_modification_time").alias("_source_modified_at"),
         )
 
+    def _below_root(self, file_uri: str) -> Column:
+        """Files go by their path below the landing folder, which stays the same if that folder is moved."""
+        skipped = len(self.root.uri().encode()) + 1
+        return _percent_decoded(F.expr(f"string(substring(binary({file_uri}), {skipped + 1}))"))
+
     def _paths(self, deliveries: Iterable[str]) -> list[str]:
         # Spark reads paths as glob patterns.
         return [re.sub(r"([\\*?\[\]{}])", r"\\\1", str(self.root / delivery)) for delivery in deliveries]

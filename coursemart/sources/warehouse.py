@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from coursemart.functions.text import quoted
+from coursemart.session import concurrently
 from coursemart.sources.exports import LazyTables, Tables
 from coursemart.sources.files import Location, scratch_folder
 
@@ -67,6 +68,11 @@ class Release:
         """The rows of a table with the changes so far, or those in some of its folders."""
         return _read(self._layer_folder / name, self.tables[name], self.folders(name) if folders is None else folders)
 
+    def folders_of(self, name: str, pick: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """The folders of a table, which must not be split, that hold any of the rows which `pick` keeps."""
+        files = pick(self.read(name).select("*", "_metadata.file_path")).select("file_path").distinct()
+        return [folder for (folder,) in files.selectExpr("split_part(file_path, '/', -2)").distinct().collect()]
+
     def replace(self, name: str, rows: DataFrame, comment: str) -> DataFrame:
         """Make `rows` the whole table, and return them as written."""
         return self.append(name, rows, comment, instead_of=self.folders(name))
@@ -129,12 +135,13 @@ class Warehouse:
     @contextmanager
     def release(self, layer: str, label: str | None = None) -> Iterator[Release]:
         """Publish everything written in the block at once, or nothing if the block raises."""
-        release = Release(self.root / layer, self.state(layer))
+        before = self.state(layer)
+        release = Release(self.root / layer, before)
         yield release
         after = LayerState(release.number, label, release.tables)
         (self.root / layer / _POINTERS / f"{after.number:08d}.json").create_text(json.dumps(asdict(after)))
         if self.catalog_prefix:
-            self.register(layer)
+            self.register(layer, [name for name, table in after.tables.items() if table != before.tables.get(name)])
 
     def replace(self, layer: str, name: str, rows: DataFrame, comment: str) -> DataFrame:
         """Publish `rows` as one whole table, and return them as written."""
@@ -147,26 +154,25 @@ class Warehouse:
             raise ValueError("This warehouse was opened without a catalog prefix")
         return f"{self.catalog_prefix}_{layer}"
 
-    def register(self, layer: str) -> None:
-        """Create the layer's catalog schema and external tables if absent, and point them at the current folders."""
-        namespace, folder = self.namespace(layer), self.root / layer
+    def register(self, layer: str, names: Collection[str] | None = None) -> None:
+        """Create the layer's catalog schema if absent, and point the entries of its tables at their current folders.
+
+        The entries are views with the tables' columns and comments, since a view is swapped in one step.
+        """
+        namespace, folder, stored = self.namespace(layer), self.root / layer, self.state(layer).tables
         self.spark.sql(
             f"CREATE SCHEMA IF NOT EXISTS {namespace} COMMENT {quoted(f'The {layer} layer of {self.root}')} "
             f"LOCATION {quoted(str(folder))}"
         )
-        for name, stored in self.state(layer).tables.items():
-            if not stored.folders:
-                continue
-            pattern = stored.folders[0] if len(stored.folders) == 1 else "{" + ",".join(stored.folders) + "}"
-            table, location = f"{namespace}.{name}", quoted(str(folder / name / pattern))
-            if self.spark.catalog.tableExists(table):
-                self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
-            else:
-                columns = StructType.fromJson(stored.schema).toNullable().toDDL()
-                self.spark.sql(
-                    f"CREATE TABLE {table} ({columns}) USING parquet "
-                    f"COMMENT {quoted(stored.comment)} LOCATION {location}"
-                )
+
+        def point(name: str) -> None:
+            files = folder / name / ("{" + ",".join(stored[name].folders) + "}")
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {namespace}.{name} COMMENT {quoted(stored[name].comment)} "
+                f"AS SELECT * FROM parquet.`{files}`"
+            )
+
+        concurrently(self.spark, point, [name for name in (stored if names is None else names) if stored[name].folders])
 
     def unused_folders(self, layer: str) -> list[str]:
         """Folders that were replaced or never published. Ask only while nothing writes to the layer."""

@@ -33,7 +33,7 @@ def _contributions(batch: DataFrame) -> DataFrame:
     per_status = batch.groupBy(*_CHECK, "status").agg(
         F.max("executed_at").alias("last_checked"), F.count("*").alias("results")
     )
-    age = "timestampdiff(MICROSECOND, last_checked, TIMESTAMP_NTZ '1970-01-01')"
+    age = "TIMESTAMP_NTZ '1970-01-01' - last_checked"
     return per_status.selectExpr(
         "*",
         f"struct({age} AS age, {WORST_FIRST} AS mildness, status) AS _newest",

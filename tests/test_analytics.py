@@ -2,9 +2,11 @@ import numpy as np
 import pytest
 
 from coursemart.analytics import activity, assessment, engagement, jobs, withdrawal
-from coursemart.mart.build import derive_mart
+from coursemart.clean.tables import derive_clean
+from coursemart.mart.build import build_mart, derive_mart
 from coursemart.mart.models import MODELS
-from tests.samples import SOUND
+from coursemart.sources.warehouse import Warehouse
+from tests.samples import ODD, SOUND
 from tests.support import defined, plan_of, raw_frames, settings, tuples
 
 
@@ -13,6 +15,13 @@ def mart(spark):
     return derive_mart(spark, raw_frames(spark, SOUND), MODELS)
 
 
+@pytest.fixture(scope="module")
+def odd_marts(spark):
+    raw = raw_frames(spark, ODD)
+    built = build_mart(Warehouse.open(spark, None), derive_clean(raw), MODELS)
+    return built, derive_mart(spark, raw, MODELS, by_day=False, keyed=False)
+
+
 def test_engagement_keeps_enrollments_without_facts(mart):
     assert [row[4:] for row in tuples(engagement.engagement_performance(mart))] == [
         ("Pass", 14, 3, 4.67, 2, 67.5, 65.0),
@@ -48,6 +57,15 @@ def test_withdrawals_are_placed_in_their_week(mart):
     assert tuples(withdrawal.activity_before_withdrawal(mart)) == [("ART", 1, 1, 1, 1, 1.0)]
 
 
+@pytest.mark.parametrize(
+    "question",
+    [engagement.engagement_performance, activity.activity_by_course_progress, withdrawal.activity_before_withdrawal],
+)
+def test_the_shortcuts_of_a_derived_mart_change_no_answer(odd_marts, question):
+    built, derived = odd_marts
+    assert tuples(question(derived)) == tuples(question(built)) != []
+
+
 def test_difficulty_equals_alternating_means_over_single_submissions(spark, source_dir):
     facts = defined("fact_assessment", source_dir).dropna(subset=["score", "assessment_key", "student_enrollment_key"])
     facts = facts[facts.is_banked != 1]

@@ -8,7 +8,6 @@ from coursemart.raw import load
 from coursemart.raw.ledger import delivery_report
 from coursemart.raw.load import load_deliveries
 from coursemart.schemas import DATASETS, SOURCE_COLUMNS
-from coursemart.sources.landing import Landing
 from tests.samples import SOUND
 from tests.support import tuples, write_csv, write_landing
 
@@ -53,13 +52,12 @@ def test_fields_stay_as_written_and_surplus_ones_are_rescued(warehouse, landing)
     ]
 
 
-def test_rows_name_their_file_and_its_time_whatever_the_file_is_called(spark, warehouse, landing):
+def test_rows_name_their_file_and_its_time_whatever_the_file_is_called(warehouse, landing):
     file = landing / "courses" / "a+b {1,2} [x] 50% ü.csv"
     write_csv(file, "courses", SOUND["courses"])
     os.utime(file, (86_400, 86_400))
     assert load_courses(warehouse, landing) == load_courses(warehouse, landing) == (1, 2, 2, 0, 0, "PASS")
-    delivery = Landing(spark, str(landing)).delivery_of("_source_file")
-    lineage = warehouse.tables("raw")["courses"].select(delivery, "_source_modified_at").distinct()
+    lineage = warehouse.tables("raw")["courses"].select("_source_file", "_source_modified_at").distinct()
     assert tuples(lineage) == [(f"courses/{file.name}", datetime(1970, 1, 2))]
 
 
@@ -75,14 +73,14 @@ def test_a_folder_of_parts_is_one_delivery(warehouse, landing):
     assert load_courses(warehouse, landing) == (2, 6, 6, 0, 0, "PASS")
 
 
-def test_a_replaced_file_is_exposed_and_not_loaded_again(spark, warehouse, landing):
+def test_a_replaced_file_is_exposed_and_not_loaded_again(warehouse, landing):
     write_csv(landing / "courses" / "a.csv", "courses", SOUND["courses"][:1])
     first = load_deliveries(warehouse, str(landing), ["courses"])
     write_csv(landing / "courses" / "a.csv", "courses", SOUND["courses"])
     assert load_deliveries(warehouse, str(landing), ["courses"]).raw_version == first.raw_version
     write_csv(landing / "courses" / "b.csv", "courses", ["GEO,2025B,90"])
     assert load_courses(warehouse, landing) == (2, 3, 2, 0, -1, "FAIL")
-    report = delivery_report(warehouse.tables("raw"), Landing(spark, str(landing)))
+    report = delivery_report(warehouse.tables("raw"))
     assert tuples(report, "delivery", "loaded_in_run", "rows_loaded", "row_delta") == [
         ("courses/a.csv", 1, 1, -1),
         ("courses/b.csv", 3, 1, 0),
@@ -90,6 +88,17 @@ def test_a_replaced_file_is_exposed_and_not_loaded_again(spark, warehouse, landi
     assert warehouse.tables("raw")["ingest_audit"].select("ingest_batch_id").distinct().count() == 3
 
 
+def test_reloading_swaps_the_rows_of_a_replaced_file_and_keeps_its_neighbours(warehouse, landing):
+    write_csv(landing / "courses" / "a.csv", "courses", ["CUT,20"])
+    write_csv(landing / "courses" / "b.csv", "courses", ["GEO,2025B,90"])
+    first = load_deliveries(warehouse, str(landing), ["courses"])
+    write_csv(landing / "courses" / "a.csv", "courses", SOUND["courses"])
+    reloads = [load_deliveries(warehouse, str(landing), ["courses"], reload_replaced=True) for _ in range(2)]
+    assert first.raw_version != reloads[0].raw_version == reloads[1].raw_version
+    assert tuples(reloads[1].audit, *AUDIT) == [(2, 3, 3, 0, 0, "PASS")]
+    assert tuples(warehouse.tables("raw")["courses"], "code_module") == [("ART",), ("BIO",), ("GEO",)]
+
+
 def test_a_load_that_stops_after_writing_rows_neither_loses_nor_doubles_them(warehouse, landing, monkeypatch):
     write_csv(landing / "courses" / "a.csv", "courses", SOUND["courses"])
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):

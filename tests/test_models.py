@@ -7,7 +7,6 @@ from coursemart.mart.build import derive_mart
 from coursemart.mart.models import STAR
 from coursemart.operators.staging import materialize
 from coursemart.schemas import ENROLLMENT_KEY
-from coursemart.session import small_frame
 from coursemart.sources.exports import raw_tables
 from tests.samples import NORTH, ODD, SOUND
 from tests.support import defined, raw_frames, tuples
@@ -98,11 +97,16 @@ def test_clusters_are_settled_and_tighter_than_grouping_by_mean_period(spark, so
 
 
 def test_clusters_do_not_depend_on_partitioning(mart):
-    groupings = [shapes.shape_clusters(mart["fact_activity"].repartition(partitions)) for partitions in (2, 7)]
+    splits = [{**mart, "fact_activity": mart["fact_activity"].repartition(partitions)} for partitions in (2, 7)]
+    groupings = [shapes.shape_clusters(tables) for tables in splits]
     assert tuples(groupings[0], ENROLLMENT_KEY, "cluster") == tuples(groupings[1], ENROLLMENT_KEY, "cluster")
 
 
-@pytest.mark.parametrize("facts", [[], [(1, 3, 10), (2, -5, 7), (2, 100, -4)]], ids=["no shapes", "equal shapes"])
-def test_fewer_shapes_than_clusters(spark, facts):
-    rows = small_frame(spark, facts, f"{ENROLLMENT_KEY} bigint, activity_date int, total_clicks bigint")
-    assert tuples(shapes.shape_clusters(rows)) == ([(1, 10, 0, 0.0), (2, 7, 0, 0.0)] if facts else [])
+@pytest.mark.parametrize(
+    "sessions",
+    [[], ["ART,2024B,100,10,3,10", "ART,2024B,101,10,-5,7", "ART,2024B,101,10,100,-4"]],
+    ids=["no shapes", "equal shapes"],
+)
+def test_fewer_shapes_than_clusters(spark, sessions):
+    small = derive_mart(spark, raw_frames(spark, {**SOUND, "student_vle": sessions}), ["fact_activity"])
+    assert tuples(shapes.shape_clusters(small)) == ([(1, 10, 0, 0.0), (3, 7, 0, 0.0)] if sessions else [])

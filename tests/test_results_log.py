@@ -30,6 +30,15 @@ def test_a_write_replaces_only_the_same_check_of_the_same_run(spark, warehouse):
     assert set(log.rows().where("run_id = 'r2'").select("_metadata.file_path").first()) == other_run
 
 
+def test_many_small_writes_are_rewritten_into_one(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("coursemart.quality.log.MAX_FOLDERS", 3)
+    log = ResultsLog(warehouse)
+    for run in "abcd":
+        log.upsert(results(spark, result(run)))
+    assert len(warehouse.state("quality").tables[CHECK_RESULTS.name].folders) == 2
+    assert tuples(log.rows(), "run_id") == [(run,) for run in "abcd"]
+
+
 @pytest.mark.parametrize("tied_runs", [2, 150])
 def test_all_runs_that_tie_are_latest(spark, tied_runs):
     tied = [result(f"tied-{number}", minute) for number in range(tied_runs) for minute in (1, 9)]
@@ -42,6 +51,11 @@ def test_the_latest_runs_are_picked_in_the_scan(spark, source_dir):
         assert "EqualTo(run_id,tied-a)" in plan_of(latest_results(check_history(spark, source_dir)))
 
 
+def test_the_view_holds_the_latest_results(spark, source_dir):
+    latest = report_jobs.dq_latest_results(spark, source_dir)
+    assert tuples(spark.table("dq_latest")) == tuples(latest)
+
+
 def test_the_view_on_a_source_folder_follows_the_log(spark, tmp_path):
     folder = tmp_path / f"{CHECK_RESULTS.name}.parquet"
     folder.mkdir()
@@ -82,5 +96,5 @@ def test_a_run_of_measurements_alone_is_healthy_and_has_no_pass_rate(spark):
 def test_the_dashboard_of_an_empty_log_has_all_its_tables_and_no_rows(spark, empty_dir, warehouse):
     report_jobs.dq_dashboard_refresh(spark, empty_dir, str(warehouse.root))
     assert {name: rows.count() for name, rows in warehouse.tables("dashboard").items()} == dict.fromkeys(
-        ["tile_measures", "open_issues", "measurements", "click_reconciliation", "quality_trend"], 0
+        ["tile_measures", "open_issues", "measurements", "context_figures", "click_reconciliation", "quality_trend"], 0
     )
