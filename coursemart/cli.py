@@ -49,6 +49,9 @@ def refresh(arguments: argparse.Namespace) -> int:
 def status(arguments: argparse.Namespace) -> int:
     """Show the health of each layer and the open issues."""
     latest = latest_results(ResultsLog(Warehouse(build_session(), arguments.warehouse)).rows())
+    if latest.isEmpty():
+        logger.error("No checks have run in %s, so no gate is open", arguments.warehouse)
+        return 1
     _show(reports.health_by_layer(latest))
     _show(reports.open_issues(latest))
     return 0 if reports.exit_gates(latest).isEmpty() else 1

@@ -82,3 +82,11 @@ def any_of(conditions: Iterable[str]) -> str:
 def any_null(columns: Iterable[str]) -> str:
     """At least one of the columns is null."""
     return any_of(f"{column} IS NULL" for column in columns)
+
+
+def packed(columns: Iterable[str]) -> str:
+    """Text columns as one value that is equal exactly where all of them are, and that is far cheaper to group by.
+
+    Null equals null. The bytes that stand for it and between the columns never occur in UTF-8.
+    """
+    return "concat(" + ", X'FF', ".join(f"coalesce(binary({column}), X'FE')" for column in columns) + ")"

@@ -20,6 +20,7 @@ from coursemart.functions.text import (
     is_not_between,
     is_not_positive,
     is_placeholder,
+    packed,
 )
 from coursemart.operators.relations import orphan_keys
 from coursemart.quality.checks import (
@@ -65,7 +66,8 @@ def _unknown_students(scope: Scope) -> Reading:
 
 
 def _sessions_per_daily_key(scope: Scope) -> Reading:
-    ratio = f"try_divide({scope.figure()}, {scope.figure(of=scope.rows.select(*DAILY_KEY).distinct())})"
+    daily_keys = scope.rows.selectExpr(f"{packed(DAILY_KEY)} AS daily_key").distinct()
+    ratio = f"try_divide({scope.total}, {scope.figure(of=daily_keys)})"
     return Reading(f"if({ratio} > {MAX_SESSIONS_PER_DAILY_KEY}, 1, 0)", metric_value=ratio)
 
 

@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemart.functions.text import as_decimal, is_placeholder, quoted
+from coursemart.functions.text import as_decimal, is_placeholder, packed, quoted
 from coursemart.operators.relations import rows_per_key, union_all
 from coursemart.schemas import ACCEPTED_VALUES, COURSE, SOURCE_COLUMNS, SOURCE_KEYS
 from coursemart.session import small_frame
@@ -80,9 +80,11 @@ def key_profile(raw: Tables) -> DataFrame:
     """
 
     def profile(dataset: str) -> DataFrame:
+        content = [column for column in SOURCE_COLUMNS[dataset] if column not in SOURCE_KEYS[dataset]]
+        rows = raw[dataset].selectExpr(f"{packed(SOURCE_KEYS[dataset])} AS key", f"{packed(content)} AS content")
         keys = (
-            rows_per_key(raw[dataset], SOURCE_COLUMNS[dataset])
-            .groupBy(*SOURCE_KEYS[dataset])
+            rows_per_key(rows, ["key", "content"])
+            .groupBy("key")
             .agg(F.expr("sum(row_count) AS occurrences"), F.expr("count(*) AS variants"))
         )
         return keys.selectExpr(

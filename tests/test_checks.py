@@ -33,7 +33,7 @@ def test_each_layer_has_its_full_suite_under_names_of_their_own():
     assert len(set(names)) == len(names)
 
 
-def test_every_raw_check_is_able_to_fail(spark):
+def test_every_raw_check_is_able_to_fail(spark, any_size):
     results = run_suites(spark, raw_suites.ALL, {"raw": raw_frames(spark, BREAKS_EVERY_RAW_CHECK)})
     assert tuples(results.where("status != severity"), "dataset", "check_name") == []
 

@@ -30,3 +30,7 @@ def test_the_exit_code_tells_whether_the_gate_is_open(warehouse, tmp_path):
     assert main(["load", landing, root]) == 0
     write_landing(tmp_path / "landing", {"courses": [""]}, "blank.csv")
     assert main(["refresh", landing, root, "--enforce-gates"]) == 1
+
+
+def test_a_warehouse_that_was_never_checked_is_not_healthy(warehouse):
+    assert main(["status", str(warehouse.root)]) == 1

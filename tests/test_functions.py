@@ -42,6 +42,12 @@ def test_missing_is_wider_than_marked_missing(spark):
     assert [value for value, bad in applied(spark, text.is_malformed_int("value"), values).items() if bad] == ["\t?"]
 
 
+def test_packing_keeps_different_keys_apart(spark):
+    keys = list(itertools.product([None, "", "a", "aa", ",", "þ", "ÿ"], repeat=2))
+    rows = small_frame(spark, keys * 2, "first string, second string")
+    assert rows.selectExpr(text.packed(["first", "second"])).distinct().count() == len(keys)
+
+
 def test_quoted_text_survives_sql(spark):
     awkward = "it's a \\ and a \\' and ${spark.master}"
     assert spark.range(1).selectExpr(text.quoted(awkward)).first()[0] == awkward
