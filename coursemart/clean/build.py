@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections import ChainMap
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -11,17 +12,23 @@ from coursemart.functions.text import quoted
 from coursemart.operators.figures import Figures
 from coursemart.schemas import DATASETS
 from coursemart.session import concurrently
-from coursemart.sources.exports import Tables
+from coursemart.sources.exports import LazyTables, Tables
 from coursemart.sources.warehouse import Warehouse
 
 
-def build_clean(warehouse: Warehouse, raw: Tables, names: Iterable[str] = DATASETS, label: str | None = None) -> Tables:
-    """Replace the named clean tables in one release, and return them as written."""
-    clean = derive_clean(raw)
+def build_clean(warehouse: Warehouse, raw: Tables, names: Sequence[str] = DATASETS, label: str | None = None) -> Tables:
+    """Replace the named clean tables in one release, and return them as written.
+
+    They are written side by side, except that a table which reads another waits until that one is written.
+    """
     with warehouse.release("clean", label) as release:
-        return concurrently(
-            warehouse.spark, lambda name: release.replace(name, clean[name], CLEAN_TABLES[name].comment), names
-        )
+
+        def write(name: str) -> DataFrame:
+            table = CLEAN_TABLES[name]
+            return release.replace(name, table.rows(raw, ChainMap(written, derive_clean(raw))), table.comment)
+
+        written = LazyTables(names, write)
+        return concurrently(warehouse.spark, lambda name: written[name], names)
 
 
 def row_counts(raw: Tables, clean: Tables) -> DataFrame:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursemart.functions.text import as_bigint, as_decimal, as_int, is_marked_missing
+from coursemart.functions.text import as_bigint, as_decimal, as_int, is_marked_missing, is_unlisted
 from coursemart.operators.staging import broadcast_if_small
 from coursemart.schemas import (
     BACKGROUND,
@@ -80,12 +80,14 @@ def student_info(raw: Tables) -> DataFrame:
     unregistrations = raw["student_registration"].select(*ENROLLMENT, "date_unregistration")
     stayed, no_band = is_marked_missing("date_unregistration"), is_marked_missing("imd_band")
     left = f"(date_unregistration IS NOT NULL AND NOT {stayed})"
+    # `initcap` is slow, and nearly every result is already spelled as on the list.
+    result = f"if({is_unlisted('final_result')}, initcap(final_result), final_result)"
     return typed(
         raw["student_info"].join(unregistrations, list(ENROLLMENT), "left"),
         gender="upper(gender)",
         disability="upper(disability)",
         imd_band=f"CASE WHEN imd_band = '10-20' THEN '10-20%' WHEN NOT {no_band} THEN imd_band END",
-        final_result=f"if({left}, 'Withdrawn', initcap(final_result))",
+        final_result=f"if({left}, 'Withdrawn', {result})",
         has_missing_imd_band=no_band,
         had_withdrawal_corrected=f"final_result IS NOT NULL AND if(final_result = 'Withdrawn', {stayed}, {left})",
     )
@@ -97,9 +99,9 @@ def student_registration(raw: Tables) -> DataFrame:
     return rows.withColumn("enrollment_duration_days", F.try_subtract("date_unregistration", "date_registration"))
 
 
-def student_assessment(raw: Tables) -> DataFrame:
-    """Flag the submissions that came after the due day of their clean assessment."""
-    due_days = broadcast_if_small(assessments(raw).select("id_assessment", "due_day_offset"))
+def student_assessment(raw: Tables, clean_assessments: DataFrame) -> DataFrame:
+    """Flag the submissions that came after the due day of their assessment."""
+    due_days = broadcast_if_small(clean_assessments.select("id_assessment", "due_day_offset"))
     rows = typed(raw["student_assessment"], is_submitted="true").join(due_days, "id_assessment", "left")
     return rows.withColumn("is_late_submission", F.expr("(date_submitted > due_day_offset) IS TRUE"))
 
@@ -117,10 +119,17 @@ def student_vle(raw: Tables) -> DataFrame:
 
 @dataclass(frozen=True)
 class CleanTable(Table):
-    """A clean table, the function that gives its rows, and the flag that a build reports on."""
+    """A clean table, and the flag that a build reports on.
 
-    rows: Callable[[Tables], DataFrame]
+    `source` gets the raw tables, and then each of the clean tables that it is built `after`.
+    """
+
+    source: Callable[..., DataFrame]
     headline_flag: str | None = None
+    after: tuple[str, ...] = ()
+
+    def rows(self, raw: Tables, clean: Tables) -> DataFrame:
+        return self.conform(self.source(raw, *(clean[name] for name in self.after)))
 
 
 CLEAN_TABLES = {
@@ -173,6 +182,7 @@ CLEAN_TABLES = {
             "One row per piece of work handed in.",
             (*SUBMISSION, "date_submitted", "is_banked", "score", "is_submitted", "is_late_submission"),
             student_assessment,
+            after=("assessments",),
         ),
         CleanTable(
             "student_vle",
@@ -187,4 +197,5 @@ CLEAN_TABLES = {
 
 def derive_clean(raw: Tables) -> Tables:
     """The seven clean tables as queries on the raw tables. Nothing is computed or stored yet."""
-    return LazyTables(CLEAN_TABLES, lambda name: CLEAN_TABLES[name].conform(CLEAN_TABLES[name].rows(raw)))
+    clean = LazyTables(CLEAN_TABLES, lambda name: CLEAN_TABLES[name].rows(raw, clean))
+    return clean

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from coursemart.schemas import ACCEPTED_VALUES
+
 # What the source systems write where they have no value.
 MISSING_MARK = "?"
 
@@ -64,6 +66,16 @@ def is_malformed_int(text: str) -> str:
     return f"({as_int(text)} IS NULL AND NOT {is_missing(text)})"
 
 
+def listed(column: str, *also: str) -> str:
+    """The accepted values of a categorical column, and `also` some more, as a list for `IN`."""
+    return "(" + ", ".join(map(quoted, (*ACCEPTED_VALUES[column], *also))) + ")"
+
+
+def is_unlisted(column: str, *also: str) -> str:
+    """A categorical column holds none of its accepted values, nor one of `also`; null for null."""
+    return f"({column} NOT IN {listed(column, *also)})"
+
+
 def is_not_positive(number: str) -> str:
     """The number is null or at most 0. A plain comparison would let unreadable text pass as null."""
     return f"(({number} > 0) IS NOT TRUE)"

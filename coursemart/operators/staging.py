@@ -1,4 +1,4 @@
-"""Computing a DataFrame once for several uses, in ways that survive the loss of an executor."""
+"""Telling small inputs from large ones, and computing a DataFrame once in ways that survive a lost executor."""
 
 from __future__ import annotations
 
@@ -7,24 +7,29 @@ from pyspark.sql import functions as F
 
 from coursemart.sources.files import Location, scratch_folder
 
-# Less than Spark gives to a single scan task.
-SMALL_INPUT_BYTES = 3 << 20
+# By default Spark reads a file of up to this size in one task anyway.
+SMALL_INPUT_BYTES = 4 << 20
+
+
+def _source_sizes(plan) -> list[int]:
+    """The bytes of each source that a logical plan reads. One of unknown size counts as huge."""
+    sources = plan.collectLeaves()
+    return [int(str(sources.apply(number).stats().sizeInBytes())) for number in range(sources.size())]
 
 
 def has_small_input(rows: DataFrame) -> bool:
-    """Whether all that `rows` is computed from is known to be tiny. A source of unknown size counts as huge."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (sources.apply(number).computeStats().sizeInBytes() for number in range(sources.size()))
-    return sum(int(str(size)) for size in sizes) <= SMALL_INPUT_BYTES
+    """Whether every source of `rows` is known to be tiny."""
+    return max(_source_sizes(rows._jdf.queryExecution().analyzed())) <= SMALL_INPUT_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a scan, or a filter or projection of one, for broadcast if its files are tiny.
+    """Mark rows for broadcast if they come from a single tiny source, so that no join can have multiplied them.
 
-    Anything larger is left to Spark, which broadcasts up to its own limit and beyond that shuffles both sides
+    Anything else is left to Spark, which broadcasts up to its own limit and beyond that shuffles both sides
     and splits the partitions of hot keys.
     """
-    return F.broadcast(rows) if has_small_input(rows) else rows
+    size, *others = _source_sizes(rows._jdf.queryExecution().optimizedPlan())
+    return F.broadcast(rows) if size <= SMALL_INPUT_BYTES and not others else rows
 
 
 def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:

@@ -12,13 +12,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from coursemart.functions.text import any_null, quoted
+from coursemart.functions.text import any_null, is_unlisted, quoted
 from coursemart.operators.counting import all_distinct_integers
 from coursemart.operators.figures import Figures
 from coursemart.operators.relations import orphan_keys, repeated_keys, with_orphan_flag
 from coursemart.operators.staging import has_small_input
 from coursemart.quality.scoring import FAIL, FAIL_SHARE, INFO, check_status
-from coursemart.schemas import ACCEPTED_VALUES
 from coursemart.sources.exports import Tables
 
 Layers = Mapping[str, Tables]
@@ -147,11 +146,6 @@ def required(column: str, **scoring) -> Check:
     return not_null(f"not_null_{column}", [column], **scoring)
 
 
-def is_unlisted(column: str, *also: str) -> str:
-    """The column holds none of its accepted values; null for null."""
-    return f"{column} NOT IN ({', '.join(map(quoted, (*ACCEPTED_VALUES[column], *also)))})"
-
-
 def accepted(column: str, name: str | None = None, also: Sequence[str] = (), **scoring) -> Check:
     """Count the rows whose value is not on the column's list. Nulls are left to a `not_null` check."""
     details = f"An unlisted {column} shows up as a category of its own in every report."

@@ -20,6 +20,7 @@ from coursemart.functions.text import (
     is_not_between,
     is_not_positive,
     is_placeholder,
+    is_unlisted,
     packed,
 )
 from coursemart.operators.relations import orphan_keys
@@ -31,7 +32,6 @@ from coursemart.quality.checks import (
     accepted,
     forbid,
     has_parent,
-    is_unlisted,
     measure,
     not_null,
     unique,
@@ -113,7 +113,7 @@ ASSESSMENTS = Suite(
         forbid(
             "domain_assessment_type",
             "DOMAIN",
-            f"({is_unlisted('assessment_type')}) IS NOT FALSE",
+            f"{is_unlisted('assessment_type')} IS NOT FALSE",
             "Weights and failure rates are worked out by type, so every assessment needs a listed one.",
         ),
         forbid("range_weight_0_100", "RANGE", is_not_between(as_decimal("weight"), 0, 100), "Weights are percentages."),

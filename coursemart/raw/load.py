@@ -88,9 +88,9 @@ def _withdraw_records(release: Release, dataset: str, deliveries: list[str]) ->
 
 def _append_records(release: Release, landing: Landing, dataset: str, deliveries: list[str], now: Column) -> None:
     if deliveries:
-        rows = landing.records(dataset, deliveries).withColumn("_ingested_at", now).to(raw_schema(dataset))
-        if dataset == "student_vle":
-            rows = _clustered_by_course(rows)
+        records = landing.records(dataset, deliveries)
+        laid_out = _clustered_by_course(records) if dataset == "student_vle" else records
+        rows = laid_out.withColumn("_ingested_at", now).to(raw_schema(dataset))
     elif dataset not in release.tables:
         rows = small_frame(landing.spark, [], raw_schema(dataset))
     else:

@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemart.functions.text import as_decimal, is_placeholder, packed, quoted
+from coursemart.functions.text import as_decimal, is_placeholder, listed, packed, quoted
 from coursemart.operators.relations import rows_per_key, union_all
 from coursemart.schemas import ACCEPTED_VALUES, COURSE, SOURCE_COLUMNS, SOURCE_KEYS
 from coursemart.session import small_frame
@@ -64,10 +64,7 @@ def category_counts(raw: Tables) -> DataFrame:
     `is_accepted` is null for a null value, and for a column that has no list of accepted values.
     """
     values = _value_counts(raw, CATEGORIES)
-    lists = " ".join(
-        f"WHEN {quoted(column)} THEN value IN ({', '.join(map(quoted, accepted))})"
-        for column, accepted in ACCEPTED_VALUES.items()
-    )
+    lists = " ".join(f"WHEN {quoted(column)} THEN value IN {listed(column)}" for column in ACCEPTED_VALUES)
     return values.join(_column_names(values.sparkSession), "column_no").selectExpr(
         "dataset", "column_name", "value", "row_count", f"CASE column_name {lists} END AS is_accepted"
     )

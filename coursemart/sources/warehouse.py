@@ -179,6 +179,9 @@ class Warehouse:
         folder, stored = self.root / layer, self.state(layer).tables
         unused = []
         for name in folder.names("[^_]*"):
-            used = {used.split("/")[0] for used in stored[name].folders} if name in stored else set()
-            unused += [str(folder / name / written) for written in (folder / name).names() if written not in used]
+            used = stored[name].folders if name in stored else []
+            for write_id in (folder / name).names():
+                parts = [f"{write_id}/{part}" for part in (folder / name / write_id).names("*=*")]
+                candidates = parts if any(part in used for part in parts) else [write_id]
+                unused += [str(folder / name / candidate) for candidate in candidates if candidate not in used]
         return unused

@@ -72,6 +72,17 @@ def test_every_student_gets_a_prediction(spark, tables):
     assert len(scores) and np.isfinite(scores).all()
 
 
+def test_everyone_still_enrolled_after_four_weeks_is_scored(spark, source_dir):
+    found = jobs.withdrawal_risk_model(spark, source_dir).toPandas().set_index(ENROLLMENT_KEY).sort_index()
+    students = defined("dim_student_enrollment", source_dir).set_index(ENROLLMENT_KEY).sort_index()
+    students = students[students.id_student.notna() & ~(students.date_unregistration < 28)]
+    early = defined("fact_activity", source_dir).query("activity_date < 28").groupby(ENROLLMENT_KEY).total_clicks.sum()
+    assert list(found.index) == list(students.index)
+    assert list(found.withdrew) == list(students.final_result == "Withdrawn")
+    assert list(found.held_out) == list(students.id_student % 5 == 0)
+    assert list(found.early_clicks) == list(early.reindex(students.index, fill_value=0))
+
+
 def test_the_held_out_error_is_stored(spark, source_dir, warehouse):
     jobs.score_from_engagement_model(spark, source_dir, str(warehouse.root))
     assert dict(tuples(warehouse.tables("analytics")["expected_scores_quality"]))["rmse"] > 0

@@ -2,6 +2,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from coursemart.operators.counting import all_distinct_integers, count_distinct_integers
@@ -36,6 +37,18 @@ def test_dense_keys_split_a_large_group_of_equal_rows(spark, as_if_large):
     assert rows_per_range.agg(F.max("count")).first()[0] < 6_000
 
 
+def test_dense_keys_survive_tasks_that_die_halfway(spark, as_if_large):
+    def dies_at_first(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() % 2:
+                raise OSError("made-up loss of an executor")
+
+    rows = spark.range(4000, numPartitions=4).selectExpr("id % 50 AS number")
+    numbered = with_dense_key(rows.mapInArrow(dies_at_first, rows.schema), "key", ["number"])
+    assert tuples(numbered) == [(key + 1, key // 80) for key in range(4000)]
+
+
 def test_previous_values_stay_within_their_group(spark, any_size):
     values = [("a", 2, 20), ("a", 1, 10), (None, 1, 5), (None, 2, 6), ("b", 9, 1)]
     rows = small_frame(spark, values, "g string, t int, v int")

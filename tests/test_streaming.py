@@ -52,6 +52,7 @@ def test_a_late_row_rewrites_only_its_own_term(warehouse, sessions):
     late = raw_record("student_vle", "A,2024B,1,1,1,4", _ingested_at=datetime(2030, 1, 1))
     activity.follow_daily_clicks(warehouse, sessions.receive([late])).awaitTermination()
     assert [term for term, file in files_by_term().items() if file != before[term]] == ["2024B"]
+    assert warehouse.unused_folders(activity.DAILY_CLICKS.layer) == [before["2024B"].rsplit("/", 1)[0]]
     merged = tuples(activity.DAILY_CLICKS.read(warehouse), "sum_click", "source_rows", "last_ingested_at")
     assert merged[1] == (7, 2, datetime(2030, 1, 1))
 
