@@ -1,7 +1,6 @@
 """Questions about keys: which repeat, which have no parent, which row is the newest.
 
-Each one cuts a key's rows down within the scanning task before it shuffles, so a hot key costs no more than
-any other.
+Each one aggregates to one row per key before it joins, so a hot key costs no more than any other.
 """
 
 from __future__ import annotations
@@ -9,11 +8,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursemart.functions.text import any_null
-from coursemart.operators.staging import has_small_input, materialize
+from coursemart.operators.staging import broadcast_if_small, has_small_input, materialize
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -45,16 +44,25 @@ def with_orphan_flag(rows: DataFrame, key: Sequence[str], parent: DataFrame, fla
     if has_small_input(parent):
         listed, is_orphan = F.broadcast(parent.select(*key).distinct()), "_listed IS NULL"
     else:
-        listed = materialize(orphan_keys(rows, key, parent).select(*key))
+        listed = broadcast_if_small(materialize(orphan_keys(rows, key, parent).select(*key)))
         is_orphan = f"_listed IS NOT NULL OR {any_null(key)}"
     marked = rows.join(listed.withColumn("_listed", F.lit(True)), list(key), "left")
     return marked.select(*rows.columns, F.expr(is_orphan).alias(flag))
 
 
 def newest_rows(rows: DataFrame, key: Sequence[str], time: str) -> DataFrame:
-    """For each value of `key`, all rows that hold its greatest `time`.
+    """For each value of `key`, all rows that hold its greatest `time`. These columns must not be null.
 
-    Spark applies a limit on a rank within each task first, so only a task's newest rows reach the window.
+    Only the keys with more than one time are joined back. They are usually few, so `rows` stay where they are.
     """
-    age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc(time)))
-    return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+    spans = rows.groupBy(*key).agg(F.min(time).alias("_oldest"), F.max(time).alias("_newest"))
+    renewed = spans.where("_oldest < _newest").drop("_oldest")
+    if not has_small_input(rows):
+        renewed = broadcast_if_small(materialize(renewed))
+    dated = rows.join(renewed, list(key), "left")
+    return dated.where(f"_newest IS NULL OR {time} = _newest").select(*rows.columns)
+
+
+def in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Like `orderBy`, but a large group of ties is split by the partitions that it comes from."""
+    return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")

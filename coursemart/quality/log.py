@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemart.operators.relations import newest_rows
-from coursemart.operators.staging import materialize
+from coursemart.operators.staging import broadcast_if_small, materialize
 from coursemart.schemas import CHECK_RESULTS
 from coursemart.session import small_frame
 from coursemart.sources.warehouse import Release, Warehouse
@@ -75,11 +75,24 @@ class ResultsLog:
             stored = small_frame(self.warehouse.spark, [], CHECK_RESULTS.schema)
         return stored if self._history is None else stored.unionByName(self._history)
 
+    def run(self, layer: str, run_id: str) -> DataFrame:
+        """The results of one run over one layer."""
+        return self.rows().where((F.col("layer") == layer) & (F.col("run_id") == run_id))
+
+    def record_run(self, layer: str, run_id: str, results: DataFrame) -> None:
+        """Write the one result per check of a run: a plain append if the run is new, else an `upsert`."""
+        stored = self.warehouse.state(LAYER).tables.get(CHECK_RESULTS.name)
+        if stored and (len(stored.folders) >= MAX_FOLDERS or not self.run(layer, run_id).isEmpty()):
+            self.upsert(results)
+            return
+        with self.warehouse.release(LAYER) as release:
+            release.append(CHECK_RESULTS.name, CHECK_RESULTS.conform(results).coalesce(1), CHECK_RESULTS.comment)
+
     def upsert(self, results: DataFrame) -> None:
         """Write results, so that a check that is repeated within a run keeps only its newest rows.
 
         Nothing else is touched, and writing the same results again changes nothing. Only the earlier writes that
-        hold the same run and dataset are rewritten, so a new run is a plain append.
+        hold the same run and dataset are rewritten.
         """
         results = CHECK_RESULTS.conform(results)
         with self.warehouse.release(LAYER) as release:
@@ -97,7 +110,7 @@ class ResultsLog:
 
 def _take_out_blocks(release: Release, results: DataFrame) -> DataFrame:
     """Remove from the stored log the rows that share run, layer and dataset with `results`, and return them."""
-    name, blocks = CHECK_RESULTS.name, materialize(results.select(*_BLOCK).distinct())
+    name, blocks = CHECK_RESULTS.name, broadcast_if_small(materialize(results.select(*_BLOCK).distinct()))
     touched = release.folders(name)
     if len(touched) < MAX_FOLDERS:
         touched = release.folders_of(name, lambda rows: rows.join(blocks, _BLOCK, "left_semi"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursemart.functions.numbers import percentage, round_half_up
+from coursemart.operators.relations import in_order
 from coursemart.quality.scoring import FAIL_SHARE, WORST_FIRST, check_status
 
 _CHECK = ("dataset", "check_name", "check_type")
@@ -107,47 +108,37 @@ def history_by_layer(results: DataFrame) -> DataFrame:
 def open_issues(results: DataFrame) -> DataFrame:
     """Failures, then warnings, each by the share of rows that they affect, with their owner."""
     shares = map(_in_percent, ["fail_pct", "threshold_pct"])
-    return (
-        results.where("status IN ('FAIL', 'WARN')")
-        .select("layer", *_CHECK, "status", *_COUNTS, *shares, "owner", "details")
-        .orderBy(F.expr(WORST_FIRST), F.desc_nulls_last("fail_pct"))
-    )
+    issues = results.where("status IN ('FAIL', 'WARN')")
+    listed = issues.select("layer", *_CHECK, "status", *_COUNTS, *shares, "owner", "details")
+    return in_order(listed, F.expr(WORST_FIRST), F.desc_nulls_last("fail_pct"))
 
 
 def findings(results: DataFrame) -> DataFrame:
     """Failures, warnings and measurements, in this order: all that is worth reading in a run."""
-    return (
-        results.where("status IN ('FAIL', 'WARN', 'INFO')")
-        .select(*_CHECK, "status", *_COUNTS, _in_percent("fail_pct"), "metric_value", "details")
-        .orderBy(F.expr(WORST_FIRST), F.desc_nulls_last("fail_pct"), "dataset", "check_name")
-    )
+    notable = results.where("status IN ('FAIL', 'WARN', 'INFO')")
+    listed = notable.select(*_CHECK, "status", *_COUNTS, _in_percent("fail_pct"), "metric_value", "details")
+    return in_order(listed, F.expr(WORST_FIRST), F.desc_nulls_last("fail_pct"), "dataset", "check_name")
 
 
 def exit_gates(results: DataFrame) -> DataFrame:
     """Run by run, the failed checks that closed the gate. A run without a row had an open gate."""
-    return (
-        results.where("status = 'FAIL'")
-        .select("run_id", "layer", *_CHECK, *_COUNTS, _in_percent("fail_pct"), "details")
-        .orderBy("run_id", "dataset", "check_type", "check_name")
-    )
+    failed = results.where("status = 'FAIL'")
+    listed = failed.select("run_id", "layer", *_CHECK, *_COUNTS, _in_percent("fail_pct"), "details")
+    return in_order(listed, "run_id", "dataset", "check_type", "check_name")
 
 
 def measurements(results: DataFrame) -> DataFrame:
     """The measured and reconciled figures, which the next layer has to reproduce."""
-    return (
-        results.where("check_type IN ('MEASURE', 'RECONCILIATION')")
-        .select("layer", "dataset", "check_name", "metric_value", "details")
-        .orderBy("dataset", "check_name")
-    )
+    figures = results.where("check_type IN ('MEASURE', 'RECONCILIATION')")
+    listed = figures.select("layer", "dataset", "check_name", "metric_value", "details")
+    return in_order(listed, "dataset", "check_name")
 
 
 def context_figures(results: DataFrame) -> DataFrame:
     """What the checks that only measure have recorded, with the rows that they looked at."""
-    return (
-        results.where("severity = 'INFO'")
-        .select("layer", "dataset", "check_name", "metric_value", "total_count", "details")
-        .orderBy(F.desc("layer"), "dataset", "check_name")
-    )
+    figures = results.where("severity = 'INFO'")
+    listed = figures.select("layer", "dataset", "check_name", "metric_value", "total_count", "details")
+    return in_order(listed, F.desc("layer"), "dataset", "check_name")
 
 
 def click_reconciliation(results: DataFrame) -> DataFrame:

@@ -84,7 +84,7 @@ def check_layer(log: ResultsLog, layer: str, layers: Layers, run_id: str | None
     suites = [with_volume_checks(suite, previous.get(suite.dataset)) for suite in suites]
     results = run_suites(log.warehouse.spark, suites, layers)
     run = CheckRun(run_id, layer, results.select(F.lit(run_id).alias("run_id"), utc_now().alias("executed_at"), "*"))
-    log.upsert(run.results.coalesce(1))
+    log.record_run(layer, run_id, run.results)
     if run.gate_open:
         logger.info("The %s gate is open in run %s, with %d warnings", layer, run_id, len(run.warnings))
     else:
@@ -94,5 +94,5 @@ def check_layer(log: ResultsLog, layer: str, layers: Layers, run_id: str | None
 
 def logged_run(log: ResultsLog, layer: str, run_id: str) -> CheckRun | None:
     """A run that `check_layer` has logged, if there is one. Such a run is in the log whole or not at all."""
-    results = fetch_bounded(log.rows().where((F.col("layer") == layer) & (F.col("run_id") == run_id)))
+    results = fetch_bounded(log.run(layer, run_id))
     return None if results.isEmpty() else CheckRun(run_id, layer, results)

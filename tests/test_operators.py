@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coursemart.operators.counting import all_distinct_integers, count_distinct_integers
 from coursemart.operators.figures import Figures
 from coursemart.operators.keys import with_dense_key, with_previous
-from coursemart.operators.relations import newest_rows, orphan_keys, repeated_keys, with_orphan_flag
+from coursemart.operators.relations import in_order, newest_rows, orphan_keys, repeated_keys, with_orphan_flag
 from coursemart.operators.staging import has_small_input, materialize
 from coursemart.session import concurrently, small_frame
 from tests.support import plan_of, tuples
@@ -95,11 +95,16 @@ def test_null_is_always_an_orphan_and_repeated_parents_multiply_nothing(spark, a
     assert tuples(flagged) == [("a", None, True), ("a", 1, False), ("a", 2, True), ("a", 2, True)]
 
 
-def test_newest_rows_keep_ties_and_are_cut_down_before_the_shuffle(spark):
+def test_newest_rows_keep_ties(spark, any_size):
     rows = small_frame(spark, [("a", 1, "x"), ("a", 2, "y"), ("a", 2, "z"), ("b", 0, "w")], "k string, t int, v string")
-    newest = newest_rows(rows, ["k"], "t")
-    assert tuples(newest, "v") == [("w",), ("y",), ("z",)]
-    assert ", Partial" in plan_of(newest)
+    assert tuples(newest_rows(rows, ["k"], "t"), "v") == [("w",), ("y",), ("z",)]
+
+
+def test_sorting_splits_a_large_group_of_ties(spark, as_if_large):
+    rows = spark.range(24_000, numPartitions=12).select(F.expr("if(id % 2 = 0, 7, id) AS number"))
+    ordered = in_order(rows, "number").withColumn("task", F.spark_partition_id()).toPandas()
+    assert ordered.number.is_monotonic_increasing
+    assert ordered.task.value_counts().max() < 6_000
 
 
 def test_figures_of_one_table_share_a_scan(spark):
