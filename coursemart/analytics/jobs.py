@@ -1,8 +1,7 @@
 """Jobs that answer one question each from the raw tables in `source_dir`.
 
 Each derives just the part of the star schema that it needs. Those that store their answer write to the warehouse
-at `warehouse_dir`, or to a new one in scratch space. To ask a stored mart instead, pass `warehouse.tables("mart")`
-to the function that the job calls.
+at `warehouse_dir`, or to a new one in scratch space. To ask a stored mart instead, see `questions.ask`.
 """
 
 from __future__ import annotations

@@ -21,6 +21,7 @@ from coursemart.analytics.engagement import engagement_performance
 from coursemart.functions.text import quoted
 from coursemart.mart.models import enrollment_link
 from coursemart.operators.counting import count_distinct_integers
+from coursemart.operators.relations import with_totals
 from coursemart.operators.staging import materialize
 from coursemart.schemas import ACCEPTED_VALUES, BACKGROUND, ENROLLMENT_KEY
 from coursemart.sources.exports import Tables
@@ -124,15 +125,14 @@ def _first_weeks(mart: Tables) -> DataFrame:
         .groupBy(*link)
         .agg(F.count("*").alias("submissions"), F.round(F.avg("score"), 6).alias("mean_score"))
     )
-    return (
+    remaining = (
         mart["dim_student_enrollment"]
         .where(f"id_student IS NOT NULL AND (date_unregistration < {OBSERVED_DAYS}) IS NOT TRUE")
         .selectExpr("*", "final_result <=> 'Withdrawn' AS withdrew", _HELD_OUT)
         .drop("final_result", "date_unregistration")
-        .join(activity, link, "left")
-        .join(marks, link, "left")
-        .fillna(0, ["early_clicks", "recent_clicks", "active_days", "submissions"])
     )
+    counts = ["early_clicks", "recent_clicks", "active_days", "submissions"]
+    return with_totals(remaining, link, activity, marks).fillna(0, counts)
 
 
 def _fit(estimator: Estimator, students: DataFrame, label: str, own_features: tuple[str, ...]) -> Column:

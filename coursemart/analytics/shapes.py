@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from coursemart.functions.numbers import clamp
 from coursemart.mart.models import enrollment_link
+from coursemart.operators.relations import with_totals
 from coursemart.operators.staging import materialize
 from coursemart.schemas import ENROLLMENT, ENROLLMENT_KEY
 from coursemart.sources.exports import Tables
@@ -43,7 +44,7 @@ def activity_shapes(mart: Tables) -> DataFrame:
         ],
     )
     enrollments = mart["dim_student_enrollment"].select(ENROLLMENT_KEY, *ENROLLMENT)
-    return shapes.join(enrollments, link).drop(*ENROLLMENT)
+    return with_totals(enrollments, link, shapes).where("total_clicks IS NOT NULL").drop(*ENROLLMENT)
 
 
 def shape_clusters(mart: Tables) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from coursemart.analytics import questions
 from coursemart.jobs import JOBS
 from coursemart.plans.refresh import GateClosed, full_refresh
 from coursemart.quality import reports
@@ -16,18 +17,34 @@ from coursemart.quality.dashboard import refresh_dashboard
 from coursemart.quality.log import ResultsLog, latest_results
 from coursemart.raw.audit import worst_first
 from coursemart.raw.load import load_deliveries
+from coursemart.schemas import CHECK_RESULTS, raw_schema
 from coursemart.session import build_session
 from coursemart.sources.warehouse import Warehouse
+from coursemart.streaming import activity, check_status
+from coursemart.streaming.running import file_stream
 
 logger = logging.getLogger(__name__)
 
 _ROWS_SHOWN = 100
+_FOLLOWERS = {
+    "daily_clicks": activity.follow_daily_clicks,
+    "weekly_activity": activity.follow_weekly_activity,
+    "file_checks": activity.follow_file_checks,
+    "check_status": check_status.follow_check_status,
+}
 
 
 def _show(rows: DataFrame) -> None:
     rows.show(_ROWS_SHOWN, truncate=60)
 
 
+def _show_or_write(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        _show(rows)
+
+
 def load(arguments: argparse.Namespace) -> int:
     """Load new deliveries into the raw tables and audit them."""
     warehouse = Warehouse.open(build_session(), arguments.warehouse, in_catalog=True)
@@ -65,14 +82,25 @@ def dashboard(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def ask(arguments: argparse.Namespace) -> int:
+    """Answer a question from the warehouse's star schema."""
+    _show_or_write(questions.ask(Warehouse(build_session(), arguments.warehouse), arguments.question), arguments.output)
+    return 0
+
+
+def follow(arguments: argparse.Namespace) -> int:
+    """Keep a live table current from arriving Parquet files of raw sessions, or of check results."""
+    spark = build_session()
+    schema = CHECK_RESULTS.schema if arguments.table == "check_status" else raw_schema("student_vle")
+    stream = file_stream(spark, arguments.arrivals, schema)
+    _FOLLOWERS[arguments.table](Warehouse(spark, arguments.warehouse), stream, every=arguments.every).awaitTermination()
+    return 0
+
+
 def job(arguments: argparse.Namespace) -> int:
     """Run one job on a source folder of raw tables and logs."""
     options = {"warehouse_dir": arguments.warehouse} if arguments.warehouse else {}
-    result = JOBS[arguments.name](build_session(), arguments.source, **options)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        _show(result)
+    _show_or_write(JOBS[arguments.name](build_session(), arguments.source, **options), arguments.output)
     return 0
 
 
@@ -83,30 +111,40 @@ def jobs(_: argparse.Namespace) -> int:
     return 0
 
 
+_ARGUMENTS = {
+    "landing": {"help": "folder that the CSV files are delivered to"},
+    "warehouse": {"help": "folder that holds the layers"},
+    "source": {"help": "folder with one <table>.parquet per raw table and log"},
+    "arrivals": {"help": "folder in which the Parquet files arrive"},
+    "question": {"choices": questions.QUESTIONS, "metavar": "question", "help": "one of: %(choices)s"},
+    "table": {"choices": _FOLLOWERS},
+    "name": {"choices": JOBS, "metavar": "name", "help": "as listed by the command `jobs`"},
+    "--reload-replaced": {"action": "store_true", "help": "swap the rows of files that changed after their load"},
+    "--enforce-gates": {"action": "store_true", "help": "build nothing beyond a closed gate"},
+    "--every": {"help": "keep running and look for new files this often, as in '10 minutes'"},
+    "--warehouse": {"help": "where a job that stores tables puts them, instead of scratch space"},
+    "--output": {"help": "new folder to write the result to as Parquet, instead of showing it"},
+}
+_COMMANDS = {
+    load: ("landing", "warehouse", "--reload-replaced"),
+    refresh: ("landing", "warehouse", "--enforce-gates"),
+    status: ("warehouse",),
+    dashboard: ("warehouse",),
+    ask: ("question", "warehouse", "--output"),
+    follow: ("table", "arrivals", "warehouse", "--every"),
+    job: ("name", "source", "--warehouse", "--output"),
+    jobs: (),
+}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="coursemart", description=__doc__)
     commands = parser.add_subparsers(required=True)
-
-    def command(run) -> argparse.ArgumentParser:
-        options = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
-        options.set_defaults(run=run)
-        return options
-
-    for run in (load, refresh, status, dashboard):
-        options = command(run)
-        if run in (load, refresh):
-            options.add_argument("landing", help="folder that the CSV files are delivered to")
-        options.add_argument("warehouse", help="folder that holds the layers")
-        if run is load:
-            options.add_argument("--reload-replaced", action="store_true", help="swap the rows of changed files")
-        if run is refresh:
-            options.add_argument("--enforce-gates", action="store_true", help="build nothing beyond a closed gate")
-    options = command(job)
-    options.add_argument("name", choices=JOBS, metavar="name", help="as listed by the command `jobs`")
-    options.add_argument("source", help="folder with one <table>.parquet per raw table and log")
-    options.add_argument("--warehouse", help="where a job that stores tables puts them, instead of scratch space")
-    options.add_argument("--output", help="new folder to write the result to as Parquet, instead of showing it")
-    command(jobs)
+    for run, arguments in _COMMANDS.items():
+        command = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for argument in arguments:
+            command.add_argument(argument, **_ARGUMENTS[argument])
     return parser
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coursemart.operators.staging import has_small_input, materialize
+from coursemart.operators.staging import has_tiny_input, materialize
 from coursemart.sources.files import Location
 
 # monotonically_increasing_id holds the partition above bit 33, and the position within it below.
@@ -21,14 +21,14 @@ def with_dense_key(
 
     The result equals `row_number() OVER (ORDER BY ...)`, which would sort all rows in one task. Here the
     rows are sorted by range and written once with their position in their range; the key is that position plus
-    the rows of all earlier ranges. An input of a few megabytes is a single range, which saves sampling it.
+    the rows of all earlier ranges. A tiny input, like the course list, is one range and needs no sampling.
     Rows that tie on `order_by` get consecutive keys in any order, so name every column if keys must not depend
     on the input's order.
 
     The result can be used any number of times. A caller that only writes it once should pass a `staging`
     folder, which it can remove afterwards.
     """
-    if has_small_input(rows):
+    if has_tiny_input(rows):
         in_order = rows.coalesce(1).sortWithinPartitions(*order_by)
         numbered = in_order.select((F.monotonically_increasing_id() + start).alias(key), *rows.columns)
         return numbered if staging else materialize(numbered)

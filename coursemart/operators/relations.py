@@ -50,6 +50,17 @@ def with_orphan_flag(rows: DataFrame, key: Sequence[str], parent: DataFrame, fla
     return marked.select(*rows.columns, F.expr(is_orphan).alias(flag))
 
 
+def with_totals(rows: DataFrame, key: Sequence[str], *totals: DataFrame) -> DataFrame:
+    """Add the columns of `totals`, each of which has one row per value of `key`; nulls where a row has no match.
+
+    Adaptive execution can split a hot key of `rows` only in a join that has shuffles of its own on both sides. So
+    the totals are put together first, and joined once, on the key as a whole instead of as they are partitioned.
+    """
+    together = reduce(lambda left, right: left.join(right, list(key), "full"), totals).dropna(subset=list(key))
+    by_whole_key = together.withColumn("_key", F.struct(*key)).drop(*key)
+    return rows.join(by_whole_key, F.struct(*key) == F.col("_key"), "left").drop("_key")
+
+
 def newest_rows(rows: DataFrame, key: Sequence[str], time: str) -> DataFrame:
     """For each value of `key`, all rows that hold its greatest `time`. These columns must not be null.
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from coursemart.sources.files import Location, scratch_folder
 
-# By default Spark reads a file of up to this size in one task anyway.
+# Compressed bytes. A small input is safe to broadcast, and a tiny one isn't worth splitting over tasks.
 SMALL_INPUT_BYTES = 4 << 20
+TINY_INPUT_BYTES = 128 << 10
 
 
 def _source_sizes(plan) -> list[int]:
@@ -17,13 +18,22 @@ def _source_sizes(plan) -> list[int]:
     return [int(str(sources.apply(number).stats().sizeInBytes())) for number in range(sources.size())]
 
 
+def _largest_source(rows: DataFrame) -> int:
+    return max(_source_sizes(rows._jdf.queryExecution().analyzed()))
+
+
 def has_small_input(rows: DataFrame) -> bool:
+    """Whether every source of `rows` is known to be small."""
+    return _largest_source(rows) <= SMALL_INPUT_BYTES
+
+
+def has_tiny_input(rows: DataFrame) -> bool:
     """Whether every source of `rows` is known to be tiny."""
-    return max(_source_sizes(rows._jdf.queryExecution().analyzed())) <= SMALL_INPUT_BYTES
+    return _largest_source(rows) <= TINY_INPUT_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark rows for broadcast if they come from a single tiny source, so that no join can have multiplied them.
+    """Mark rows for broadcast if they come from a single small source, so that no join can have multiplied them.
 
     Anything else is left to Spark, which broadcasts up to its own limit and beyond that shuffles both sides
     and splits the partitions of hot keys.

@@ -57,10 +57,10 @@ def follow_daily_clicks(warehouse: Warehouse, sessions: DataFrame, every: str |
 
 
 def follow_weekly_activity(
-    warehouse: Warehouse, sessions: DataFrame, mart: Tables, every: str | None = None
+    warehouse: Warehouse, sessions: DataFrame, mart: Tables | None = None, every: str | None = None
 ) -> StreamingQuery:
-    """Add arriving sessions to their week. They are matched with the dimensions that `mart` has at the start."""
-    fact = MODELS["fact_activity"]
+    """Add arriving sessions to their week, by the dimensions that `mart`, or else the warehouse, has at the start."""
+    fact, mart = MODELS["fact_activity"], mart or warehouse.tables("mart")
     dimensions = {name: mart[name] for name in fact.dimensions}
 
     def contributions(batch: DataFrame) -> DataFrame:

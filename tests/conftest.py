@@ -59,11 +59,25 @@ def warehouse(spark, tmp_path):
 def as_if_large(spark, monkeypatch):
     """Make small inputs take the paths of large ones: no shortcuts, no broadcasts, many partitions."""
     monkeypatch.setattr(staging, "SMALL_INPUT_BYTES", -1)
+    monkeypatch.setattr(staging, "TINY_INPUT_BYTES", -1)
     large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with settings(spark, large):
         yield
 
 
+@pytest.fixture
+def with_skew_scaled_down(spark, as_if_large):
+    """Let a partition of some thousand rows count as skewed, in a session with otherwise default skew handling."""
+    scaled_down = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with settings(spark, scaled_down):
+        yield
+
+
 @pytest.fixture(params=["small", "large"])
 def any_size(request):
     if request.param == "large":

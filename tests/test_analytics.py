@@ -2,12 +2,14 @@ import numpy as np
 import pytest
 
 from coursemart.analytics import activity, assessment, engagement, jobs, withdrawal
-from coursemart.clean.tables import derive_clean
+from coursemart.analytics.questions import QUESTIONS, ask
+from coursemart.clean.build import build_clean
 from coursemart.mart.build import build_mart, derive_mart
 from coursemart.mart.models import MODELS
+from coursemart.sources.exports import raw_tables
 from coursemart.sources.warehouse import Warehouse
-from tests.samples import ODD, SOUND
-from tests.support import defined, plan_of, raw_frames, settings, tuples
+from tests.samples import SOUND
+from tests.support import DEFINITIONS, assert_same_table, defined, plan_of, raw_frames, run_sql, settings, tuples
 
 
 @pytest.fixture(scope="module")
@@ -16,10 +18,10 @@ def mart(spark):
 
 
 @pytest.fixture(scope="module")
-def odd_marts(spark):
-    raw = raw_frames(spark, ODD)
-    built = build_mart(Warehouse.open(spark, None), derive_clean(raw), MODELS)
-    return built, derive_mart(spark, raw, MODELS, by_day=False, keyed=False)
+def stored(spark, source_dir):
+    warehouse = Warehouse.open(spark, None)
+    build_mart(warehouse, build_clean(warehouse, raw_tables(spark, source_dir)))
+    return warehouse
 
 
 def test_engagement_keeps_enrollments_without_facts(mart):
@@ -57,13 +59,9 @@ def test_withdrawals_are_placed_in_their_week(mart):
     assert tuples(withdrawal.activity_before_withdrawal(mart)) == [("ART", 1, 1, 1, 1, 1.0)]
 
 
-@pytest.mark.parametrize(
-    "question",
-    [engagement.engagement_performance, activity.activity_by_course_progress, withdrawal.activity_before_withdrawal],
-)
-def test_the_shortcuts_of_a_derived_mart_change_no_answer(odd_marts, question):
-    built, derived = odd_marts
-    assert tuples(question(derived)) == tuples(question(built)) != []
+@pytest.mark.parametrize("question", [question for question in QUESTIONS if question in DEFINITIONS])
+def test_a_stored_mart_gives_the_defined_answer_too(stored, source_dir, question):
+    assert_same_table(ask(stored, question).toArrow(), run_sql(DEFINITIONS.statement(question), source_dir))
 
 
 def test_difficulty_equals_alternating_means_over_single_submissions(spark, source_dir):

@@ -1,9 +1,13 @@
+import pyarrow.parquet as pq
 import pytest
 
+from coursemart.clean.build import build_clean
 from coursemart.cli import main
 from coursemart.jobs import JOBS
-from tests.samples import SOUND
-from tests.support import write_landing
+from coursemart.mart.build import build_mart
+from coursemart.streaming.activity import WEEKLY_ACTIVITY
+from tests.samples import SOUND, SOUND_CLICKS
+from tests.support import arrow_table, raw_frames, write_landing
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -34,3 +38,13 @@ def test_the_exit_code_tells_whether_the_gate_is_open(warehouse, tmp_path):
 
 def test_a_warehouse_that_was_never_checked_is_not_healthy(warehouse):
     assert main(["status", str(warehouse.root)]) == 1
+
+
+def test_a_stored_mart_serves_questions_and_streams(spark, warehouse, tmp_path):
+    build_mart(warehouse, build_clean(warehouse, raw_frames(spark, SOUND)))
+    root, answer, arrivals = str(warehouse.root), str(tmp_path / "answer"), tmp_path / "arrivals"
+    pq.write_to_dataset(arrow_table("student_vle", SOUND["student_vle"]), arrivals)
+    assert main(["ask", "activity_by_course_progress", root, "--output", answer]) == 0
+    assert main(["follow", "weekly_activity", str(arrivals), root]) == 0
+    for rows in (spark.read.parquet(answer), WEEKLY_ACTIVITY.read(warehouse)):
+        assert rows.selectExpr("sum(total_clicks)").first()[0] == SOUND_CLICKS

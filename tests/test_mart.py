@@ -9,7 +9,7 @@ from coursemart.mart.models import FACTS, MODELS, NATURAL_KEYS, STAR
 from coursemart.mart.stable_keys import merge_enrollments
 from coursemart.operators.staging import materialize
 from tests.samples import NORTH, SOUND, sound_plus
-from tests.support import defined, frame, plan_of, raw_frames, raw_record, settings, tuples
+from tests.support import defined, frame, plan_of, raw_frames, raw_record, tuples
 
 
 def build(spark, warehouse, tables, names=STAR):
@@ -39,7 +39,7 @@ def test_rebuilding_one_dimension_takes_the_stored_facts_along(spark, warehouse)
     assert tuples(clicks) == [(10, 10), (11, 5)]
 
 
-def test_the_sessions_of_a_hot_student_are_split_when_the_dimension_is_too_large_to_broadcast(spark, as_if_large):
+def test_the_sessions_of_a_hot_student_are_split_when_the_dimension_is_large(spark, with_skew_scaled_down):
     course = ("'ART' AS code_module", "'2024B' AS code_presentation")
     tables = {
         "student_vle": spark.range(90_000, numPartitions=8).selectExpr(
@@ -50,15 +50,8 @@ def test_the_sessions_of_a_hot_student_are_split_when_the_dimension_is_too_large
             "id AS student_enrollment_key", "id AS id_student", *course
         ),
     }
-    scaled_down = {
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    }
-    with settings(spark, scaled_down):
-        facts = MODELS["fact_activity"].rows({name: materialize(rows) for name, rows in tables.items()})
-        assert facts.toArrow().num_rows == 90_000
+    facts = MODELS["fact_activity"].rows({name: materialize(rows) for name, rows in tables.items()})
+    assert facts.toArrow().num_rows == 90_000
     assert "skew=true" in plan_of(facts)
 
 

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from coursemart.operators.counting import all_distinct_integers, count_distinct_integers
 from coursemart.operators.figures import Figures
 from coursemart.operators.keys import with_dense_key, with_previous
-from coursemart.operators.relations import in_order, newest_rows, orphan_keys, repeated_keys, with_orphan_flag
+from coursemart.operators.relations import (
+    in_order,
+    newest_rows,
+    orphan_keys,
+    repeated_keys,
+    with_orphan_flag,
+    with_totals,
+)
 from coursemart.operators.staging import has_small_input, materialize
 from coursemart.session import concurrently, small_frame
 from tests.support import plan_of, tuples
@@ -95,6 +102,16 @@ def test_null_is_always_an_orphan_and_repeated_parents_multiply_nothing(spark, a
     assert tuples(flagged) == [("a", None, True), ("a", 1, False), ("a", 2, True), ("a", 2, True)]
 
 
+def test_totals_reach_every_row_of_a_hot_key_in_several_tasks(spark, with_skew_scaled_down):
+    rows = materialize(spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, nullif(id, 1)) AS k", "id"))
+    sizes, odd = rows.groupBy("k").count(), rows.where("id % 2 = 1").groupBy("k").agg(F.min("id").alias("first_odd"))
+    joined = with_totals(rows, ["k"], sizes, odd)
+    found = {row["id"]: (row["count"], row["first_odd"]) for row in joined.toArrow().to_pylist()}
+    assert len(found) == 90_000
+    assert [found[number] for number in (0, 1, 2, 5)] == [(30_000, 3), (None, None), (1, None), (1, 5)]
+    assert "skew=true" in plan_of(joined)
+
+
 def test_newest_rows_keep_ties(spark, any_size):
     rows = small_frame(spark, [("a", 1, "x"), ("a", 2, "y"), ("a", 2, "z"), ("b", 0, "w")], "k string, t int, v string")
     assert tuples(newest_rows(rows, ["k"], "t"), "v") == [("w",), ("y",), ("z",)]
