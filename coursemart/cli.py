@@ -55,8 +55,9 @@ def load(arguments: argparse.Namespace) -> int:
 
 def refresh(arguments: argparse.Namespace) -> int:
     """Load new deliveries, then build and check every layer."""
+    options = {"enforce_gates": arguments.enforce_gates, "rebuild": arguments.rebuild}
     try:
-        _show(full_refresh(build_session(), arguments.landing, arguments.warehouse, arguments.enforce_gates))
+        _show(full_refresh(build_session(), arguments.landing, arguments.warehouse, **options))
     except GateClosed as closed:
         logger.error("%s", closed)
         return 1
@@ -121,13 +122,14 @@ _ARGUMENTS = {
     "name": {"choices": JOBS, "metavar": "name", "help": "as listed by the command `jobs`"},
     "--reload-replaced": {"action": "store_true", "help": "swap the rows of files that changed after their load"},
     "--enforce-gates": {"action": "store_true", "help": "build nothing beyond a closed gate"},
+    "--rebuild": {"action": "store_true", "help": "build and check again even if no file is new"},
     "--every": {"help": "keep running and look for new files this often, as in '10 minutes'"},
     "--warehouse": {"help": "where a job that stores tables puts them, instead of scratch space"},
     "--output": {"help": "new folder to write the result to as Parquet, instead of showing it"},
 }
 _COMMANDS = {
     load: ("landing", "warehouse", "--reload-replaced"),
-    refresh: ("landing", "warehouse", "--enforce-gates"),
+    refresh: ("landing", "warehouse", "--enforce-gates", "--rebuild"),
     status: ("warehouse",),
     dashboard: ("warehouse",),
     ask: ("question", "warehouse", "--output"),

@@ -6,12 +6,15 @@ from collections import ChainMap
 from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coursemart.clean.tables import derive_clean, typed
 from coursemart.functions.text import any_null, quoted
 from coursemart.mart.models import FACTS, MODELS, STAR
 from coursemart.operators.figures import Figures
 from coursemart.operators.keys import with_dense_key
+from coursemart.operators.staging import materialize
+from coursemart.schemas import COURSE, ENROLLMENT, ENROLLMENT_KEY
 from coursemart.session import concurrently
 from coursemart.sources.exports import Tables
 from coursemart.sources.files import Location, temporary_folder
@@ -58,24 +61,34 @@ def build_mart(warehouse: Warehouse, clean: Tables, names: Collection[str] = (),
 def derive_mart(
     spark: SparkSession, raw: Tables, names: Collection[str], *, by_day: bool = True, keyed: bool = True
 ) -> Tables:
-    """The named mart tables and their dimensions, straight from the raw tables and without publishing them.
+    """The named mart tables, straight from the raw tables and without publishing them.
 
     Dimensions get the keys that a build would give them. Facts stay queries and go without their own surrogate
-    key, which no question needs and which would cost a sort of the largest table. Two more shuffles of that table
-    can be saved where the question allows:
+    key, which no question needs and which would cost a sort of the largest table. A fact brings its site or
+    assessment dimension along, but not the large enrollment dimension: unless that is named too, the fact's
+    enrollment keys only tell enrollments apart. Two more shuffles can be saved where the question allows:
 
     - With `by_day` off, fact_activity has a row per session instead of per day. That changes no sum of clicks,
       distinct count, minimum or maximum.
     - With `keyed` off, facts name their student and course instead of an enrollment key. A question that goes by
       `enrollment_link` can then add them up first, and join the enrollment dimension to the few rows left.
     """
-    clean, needed = derive_clean(raw), _dimensions_for(names)
-    if not keyed and "dim_student_enrollment" not in names:
-        needed = [name for name in needed if name != "dim_student_enrollment"]
-    dimensions = concurrently(spark, lambda name: _numbered(name, clean), needed)
-    sessions = {} if by_day or "fact_activity" not in names else {"student_vle": typed(raw["student_vle"])}
+    clean, facts = derive_clean(raw), [fact for fact in FACTS if fact in names]
+    returned = [name for name in _dimensions_for(names) if name in names or name != "dim_student_enrollment"]
+
+    def dimension(name: str) -> DataFrame:
+        return _numbered(name, clean) if name in returned else _provisional_enrollment_keys(clean)
+
+    dimensions = concurrently(spark, dimension, _dimensions_for(names) if keyed else returned)
+    sessions = {"student_vle": typed(raw["student_vle"])} if "fact_activity" in facts and not by_day else {}
     tables = ChainMap(dimensions, sessions, clean)
-    return {**dimensions, **{fact: MODELS[fact].rows(tables, keyed) for fact in FACTS if fact in names}}
+    return {name: dimensions[name] for name in returned} | {fact: MODELS[fact].rows(tables, keyed) for fact in facts}
+
+
+def _provisional_enrollment_keys(clean: Tables) -> DataFrame:
+    """A key for each enrollment that takes no shuffle. Those of a course lie close, which suits distinct counts."""
+    enrollments = MODELS["dim_student_enrollment"].rows(clean).select(*ENROLLMENT).sortWithinPartitions(*COURSE)
+    return materialize(enrollments.withColumn(ENROLLMENT_KEY, F.monotonically_increasing_id()))
 
 
 def table_totals(mart: Tables) -> DataFrame:

@@ -60,16 +60,19 @@ class Stage:
         return self.checks.warnings if self.checks else []
 
 
-def refresh_stages(log: ResultsLog, raw: Tables, raw_version: str, enforce_gates: bool) -> Iterator[Stage]:
+def refresh_stages(
+    log: ResultsLog, raw: Tables, raw_version: str, *, enforce_gates: bool = False, rebuild: bool = False
+) -> Iterator[Stage]:
     """Check `raw`, then build and check the layers above it in the log's warehouse, yielding each when it is done.
 
     With `enforce_gates`, a layer with a failed check is the last, and the layers above keep their old tables.
+    With `rebuild`, what is already done for this version is done again, as is needed after a rule has changed.
     """
     warehouse, layers = log.warehouse, {"raw": raw}
     for layer in LAYER_TABLES:
         if layer in _BUILDS:
             build, source = _BUILDS[layer]
-            if warehouse.state(layer).label != raw_version:
+            if rebuild or warehouse.state(layer).label != raw_version:
                 build(warehouse, layers[source], label=raw_version)
             elif warehouse.catalog_prefix:
                 warehouse.register(layer)
@@ -77,7 +80,8 @@ def refresh_stages(log: ResultsLog, raw: Tables, raw_version: str, enforce_gates
         checks = None
         if layer in SUITES:
             run_id = str(uuid.uuid5(uuid.NAMESPACE_URL, f"{raw_version}/{layer}"))
-            checks = logged_run(log, layer, run_id) or check_layer(log, layer, layers, run_id)
+            done = None if rebuild else logged_run(log, layer, run_id)
+            checks = done or check_layer(log, layer, layers, run_id)
         stage = Stage(layer, layers[layer], checks)
         yield stage
         if enforce_gates and stage.failures:
@@ -85,19 +89,26 @@ def refresh_stages(log: ResultsLog, raw: Tables, raw_version: str, enforce_gates
 
 
 def full_refresh(
-    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, enforce_gates: bool = False
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    enforce_gates: bool = False,
+    rebuild: bool = False,
 ) -> DataFrame:
     """Load the deliveries in `landing_dir`, bring every layer up to date, and record the verdict of each gate.
 
     Returns a row per table with its rows, its click total if it holds clicks, and its failed checks. A closed gate
     stops nothing, unless `enforce_gates` is set: then nothing is built beyond it, and `GateClosed` is raised.
+    Layers that are up to date are skipped, unless `rebuild` is set.
     """
     warehouse = Warehouse.open(spark, warehouse_dir, in_catalog=True)
     load, log = load_deliveries(warehouse, landing_dir), ResultsLog(warehouse)
     if enforce_gates and not load.gate_open():
         _record_gates(log)
         raise GateClosed("load", [row.dataset for row in load.audit.where("status = 'FAIL'").collect()])
-    stages = list(refresh_stages(log, warehouse.tables("raw"), load.raw_version, enforce_gates))
+    raw = warehouse.tables("raw")
+    stages = list(refresh_stages(log, raw, load.raw_version, enforce_gates=enforce_gates, rebuild=rebuild))
     _record_gates(log)
     log.publish_latest_view()
     if enforce_gates and stages[-1].failures:

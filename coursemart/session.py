@@ -22,8 +22,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Session rows compress to about five bytes each, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
-    # An inferred not-null filter below a join would read every id from its text a second time.
-    "spark.sql.constraintPropagation.enabled": "false",
     # A task keeps a sketch for every course week; at the default of 128 it would sort its rows instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # A refresh generates several hundred classes, many of which the next layer's checks can use again.

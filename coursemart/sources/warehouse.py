@@ -166,7 +166,8 @@ class Warehouse:
         )
 
         def point(name: str) -> None:
-            files = folder / name / ("{" + ",".join(stored[name].folders) + "}")
+            folders = ",".join(stored[name].folders)
+            files = folder / name / (f"{{{folders}}}" if "," in folders else folders)
             self.spark.sql(
                 f"CREATE OR REPLACE VIEW {namespace}.{name} COMMENT {quoted(stored[name].comment)} "
                 f"AS SELECT * FROM parquet.`{files}`"

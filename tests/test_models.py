@@ -119,5 +119,5 @@ def test_clusters_do_not_depend_on_partitioning(mart):
     ids=["no shapes", "equal shapes"],
 )
 def test_fewer_shapes_than_clusters(spark, sessions):
-    small = derive_mart(spark, raw_frames(spark, {**SOUND, "student_vle": sessions}), ["fact_activity"])
+    small = derive_mart(spark, raw_frames(spark, {**SOUND, "student_vle": sessions}), STAR)
     assert tuples(shapes.shape_clusters(small)) == ([(1, 10, 0, 0.0), (3, 7, 0, 0.0)] if sessions else [])

@@ -6,14 +6,14 @@ from coursemart.quality.log import ResultsLog
 from coursemart.raw.load import load_deliveries
 from coursemart.sources.warehouse import Warehouse
 from tests.samples import SOUND, SOUND_CLICKS, sound_plus
-from tests.support import tuples, write_landing, write_source
+from tests.support import raw_frames, tuples, write_landing, write_source
 
 
 def test_a_refresh_resumes_after_every_stage_and_takes_up_new_files(spark, warehouse, tmp_path):
     landing, root = write_landing(tmp_path / "landing", SOUND), str(warehouse.root)
     log, version = ResultsLog(warehouse), load_deliveries(warehouse, landing).raw_version
     for last in ("raw", "clean", "mart"):
-        next(stage for stage in refresh_stages(log, warehouse.tables("raw"), version, False) if stage.layer == last)
+        next(stage for stage in refresh_stages(log, warehouse.tables("raw"), version) if stage.layer == last)
 
     report = full_refresh(spark, landing, root, enforce_gates=True).collect()
     assert len(report) == 21
@@ -52,6 +52,16 @@ def test_a_closed_gate_leaves_the_layers_above_as_they_were(spark, warehouse, tm
     assert main(["status", str(warehouse.root)]) == 1
 
 
+def test_a_closed_gate_is_decided_anew_only_on_a_rebuild(spark, warehouse):
+    def raw_stage(tables, **options):
+        return next(refresh_stages(ResultsLog(warehouse), raw_frames(spark, tables), "one version", **options))
+
+    assert raw_stage(sound_plus(courses=["GEO,2025B,0"])).failures == ["courses.range_length_positive"]
+    assert raw_stage(SOUND).failures == ["courses.range_length_positive"]
+    assert raw_stage(SOUND, rebuild=True).failures == raw_stage(SOUND).failures == []
+    assert ResultsLog(warehouse).rows().count() == 73
+
+
 def test_sound_data_passes_all_gates(spark, warehouse, tmp_path):
     outcomes = gated_refresh(spark, write_source(tmp_path / "source", SOUND), str(warehouse.root))
     assert tuples(outcomes, "stage_no", "outcome", "failed_checks", "warnings") == [

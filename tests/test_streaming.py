@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from coursemart.analytics.activity import WEEKLY_KEY, activity_over_time
 from coursemart.clean.tables import derive_clean
 from coursemart.mart.build import derive_mart
+from coursemart.mart.models import STAR
 from coursemart.schemas import CHECK_RESULTS, raw_schema
 from coursemart.streaming import activity, check_status
 from coursemart.streaming.running import RunningTable, file_stream
@@ -58,7 +59,7 @@ def test_a_late_row_rewrites_only_its_own_term(warehouse, sessions):
 
 
 def test_weekly_totals_equal_the_batch_report(spark, warehouse, sessions):
-    mart, lines = derive_mart(spark, raw_frames(spark, ODD), ["fact_activity"]), ODD["student_vle"]
+    mart, lines = derive_mart(spark, raw_frames(spark, ODD), STAR), ODD["student_vle"]
     activity.follow_weekly_activity(warehouse, sessions.receive(lines[::2], lines[1::2]), mart).awaitTermination()
     columns = (*WEEKLY_KEY, "total_clicks")
     assert tuples(activity.WEEKLY_ACTIVITY.read(warehouse), *columns) == tuples(activity_over_time(mart), *columns)
