@@ -1,5 +1,7 @@
 """Every job that plain SQL can state returns what that SQL returns, on generated tables with odd rows added."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from coursemart.jobs import JOBS
@@ -12,9 +14,18 @@ def check_against_sql(spark, source_dir, name):
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan_of(result)]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, source_dir):
+    """The finished comparison of each selected job. On small tables a job mostly plans, so several run at once."""
+    selected = [item for item in request.session.items if item.originalname == "test_job_matches_its_definition"]
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(check_against_sql, spark, source_dir, name) for name in names}
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if name in DEFINITIONS])
-def test_job_matches_its_definition(spark, source_dir, name):
-    check_against_sql(spark, source_dir, name)
+def test_job_matches_its_definition(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize(
