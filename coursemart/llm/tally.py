@@ -152,7 +152,8 @@ class CountTable:
         return pa.Table.from_pylist(rows, _REQUESTS)
 
 
-def _answer(requests: pa.Table) -> pa.Table:
+def answer(requests: pa.Table) -> pa.Table:
+    """One shard's answers to all that it was sent."""
     if requests["keys"].null_count:
         return requests.drop_columns("keys")
     sent = ([np.cumsum(_unpack(gaps)), *map(_unpack, rest)] for gaps, *rest in requests["keys"].to_pylist())
@@ -182,6 +183,6 @@ def with_answers(
     blocks: DataFrame, requests: DataFrame, use: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Have the shards answer `requests`, and apply `use` to every block and its answers."""
-    answers = requests.groupBy("shard").applyInArrow(lambda sent: _answer(sent), _ANSWERS)
+    answers = requests.groupBy("shard").applyInArrow(lambda sent: answer(sent), _ANSWERS)
     met = blocks.groupBy("block").cogroup(answers.groupBy("block"))
     return met.applyInArrow(lambda block, answered: use(block, answered), schema)
