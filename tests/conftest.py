@@ -5,11 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from coursemart.operators import staging
 from coursemart.session import build_session
 from coursemart.sources.warehouse import Warehouse
 from tests import samples
-from tests.support import settings, write_source
+from tests.support import NO_BROADCASTS, settings, write_source
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +25,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.maxMetadataStringLength": "2000",
             # Far from UTC, so that any result that depends on the session's zone shows.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },
@@ -36,6 +36,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -56,12 +58,9 @@ def warehouse(spark, tmp_path):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Make small inputs take the paths of large ones: no shortcuts, no broadcasts, many partitions."""
-    monkeypatch.setattr(staging, "SMALL_INPUT_BYTES", -1)
-    monkeypatch.setattr(staging, "TINY_INPUT_BYTES", -1)
-    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, large):
+def as_if_large(spark):
+    """Make Spark plan for small inputs as it would for large ones: no broadcasts, many partitions."""
+    with settings(spark, {**NO_BROADCASTS, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 

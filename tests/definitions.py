@@ -9,12 +9,14 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
+import coursemart
+
 
 class Definitions:
-    """The definitions of this library, and those in `other_folders`. One named like a source table replaces it."""
+    """The definitions of the library, and those in `other_folders`. One named like a source table replaces it."""
 
     def __init__(self, *other_folders: Path):
-        folders = (*Path(__file__).parent.glob("*/sql"), *other_folders)
+        folders = (*Path(coursemart.__file__).parent.glob("*/sql"), *other_folders)
         self._texts = {file.stem: file.read_text("utf-8") for folder in folders for file in folder.glob("*.sql")}
 
     def __contains__(self, name: str) -> bool:

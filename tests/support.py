@@ -1,5 +1,6 @@
 """Building inputs, and comparing results."""
 
+import re
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -10,11 +11,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from coursemart.definitions import Definitions
 from coursemart.schemas import CHECK_RESULTS, DATASETS, INGEST_AUDIT, SOURCE_COLUMNS, raw_schema
+from tests.definitions import Definitions
 
 DEFINITIONS = Definitions()
 LOADED_AT = datetime(2024, 6, 1)
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 _SCHEMAS = {
     **{dataset: raw_schema(dataset) for dataset in DATASETS},
@@ -101,6 +103,28 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark):
+    """A list that is given, when the block ends, the plan of every query that ran in it, those that wrote included."""
+
+    def executions():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore().executionsList()
+
+    before, plans = executions(), []
+    last_before = -1 if before.isEmpty() else before.last().executionId()
+    yield plans
+    newest_first = executions().reverseIterator()
+    while newest_first.hasNext() and (execution := newest_first.next()).executionId() > last_before:
+        plans.append(execution.physicalPlanDescription())
+
+
+def scans_of(table, plans):
+    """How many scans of a stored table the plans have. Adaptive plans list a scan anew with the same columns."""
+    scan = rf"Scan parquet *\nOutput[^:]*: (.*)\n(?:.+\n)*?Location: .*/{table}/"
+    return sum(len(set(re.findall(scan, plan))) for plan in plans)
+
+
 @contextmanager
 def settings(spark, changed):
     before = {name: spark.conf.get(name) for name in changed}
