@@ -2,30 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursemart.operators.relations import union_all
 from coursemart.quality.scoring import WORST_FIRST
-from coursemart.raw.ledger import delivered_lines
+from coursemart.raw.ledger import delivery_counts
 from coursemart.schemas import DATASETS
-from coursemart.sources.exports import Tables
+from coursemart.session import small_frame
+
 
+def audit_load(datasets: Sequence[str], ledger: DataFrame, held_back: DataFrame) -> DataFrame:
+    """One row per dataset: FAIL unless every delivered line is a row, WARN if any row had surplus fields.
 
-def audit_load(raw: Tables, ledger: DataFrame) -> DataFrame:
-    """One row per raw table: FAIL unless every delivered line is a row, WARN if any row had surplus fields."""
-    stored = [
-        rows.selectExpr(f"'{name}' AS dataset", "count(*) AS rows_loaded", "count(_rescued_data) AS rows_rescued")
-        for name, rows in raw.items()
-    ]
-    delivered = delivered_lines(ledger).where(F.col("dataset").isin(*raw)).withColumn("files", F.lit(1))
+    The figures are sums over the ledger. A delivery in `held_back` fails its dataset, whose row names the first.
+    """
+    named = small_frame(ledger.sparkSession, zip(datasets), "dataset string")
+    delivered = delivery_counts(ledger).where(F.col("dataset").isin(*datasets)).withColumn("files", F.lit(1))
     counts = ("files", "source_data_lines", "rows_loaded", "rows_rescued")
+    failed = "row_delta != 0 OR held_back IS NOT NULL"
     return (
-        union_all([*stored, delivered])
+        union_all([named, delivered, held_back.selectExpr("dataset", "delivery AS held_back")])
         .groupBy("dataset")
-        .agg(*[F.expr(f"coalesce(sum({count}), 0) AS {count}") for count in counts])
+        .agg(*[F.expr(f"coalesce(sum({count}), 0) AS {count}") for count in counts], F.expr("min(held_back) held_back"))
         .selectExpr("*", "rows_loaded - source_data_lines AS row_delta")
-        .selectExpr("*", "if(row_delta != 0, 'FAIL', if(rows_rescued > 0, 'WARN', 'PASS')) AS status")
+        .selectExpr("*", f"if({failed}, 'FAIL', if(rows_rescued > 0, 'WARN', 'PASS')) AS status")
     )
 
 

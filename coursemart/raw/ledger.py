@@ -1,6 +1,6 @@
 """The ledger: the durable record of which deliveries were loaded, and how they have changed since.
 
-It also keeps their line counts, so that an audit never reads a file a second time.
+It also keeps their lines and the rows that they gave, so that an audit reads neither a file nor a raw table again.
 """
 
 from __future__ import annotations
@@ -17,12 +17,12 @@ VERSION_COLUMNS = ("dataset", "delivery", "modified_at", "size_bytes", "was_load
 LEDGER = Table(
     "deliveries",
     "One row each time that a load has counted or loaded a version of a delivery.",
-    (*VERSION_COLUMNS, "source_data_lines", "load_no", "ingest_batch_id"),
+    (*VERSION_COLUMNS, "source_data_lines", "rows_loaded", "rows_rescued", "load_no", "ingest_batch_id"),
 )
 
 
 def _loaded_and_latest(ledger: DataFrame) -> DataFrame:
-    version = F.struct("load_no", "modified_at", "size_bytes", "source_data_lines")
+    version = F.struct("load_no", "modified_at", "size_bytes", "source_data_lines", "rows_loaded", "rows_rescued")
     return ledger.groupBy("dataset", "delivery").agg(
         F.max(F.when(F.col("was_loaded"), version)).alias("loaded"), F.max(version).alias("latest")
     )
@@ -32,21 +32,24 @@ def pending_versions(deliveries: DataFrame, ledger: DataFrame | None, reload_rep
     """The deliveries that a load has to enter in the ledger, whether each `is_new`, and whether to load it.
 
     These are the new ones, and those that have changed since they were last seen or, to reload them, loaded.
+    A new delivery of no bytes hasn't arrived yet, but a known one that was emptied has changed.
     """
     if ledger is None:
-        return deliveries.selectExpr("*", "true AS was_loaded", "true AS is_new")
+        return deliveries.where("size_bytes > 0").selectExpr("*", "true AS was_loaded", "true AS is_new")
     known = "loaded" if reload_replaced else "latest"
     return (
         deliveries.join(_loaded_and_latest(ledger), ["dataset", "delivery"], "left")
         .where(f"{known} IS NULL OR {known}.modified_at != modified_at OR {known}.size_bytes != size_bytes")
         .withColumn("is_new", F.isnull("latest"))
+        .where("size_bytes > 0 OR NOT is_new")
         .selectExpr(*deliveries.columns, f"is_new OR {reload_replaced} AS was_loaded", "is_new")
     )
 
 
-def delivered_lines(ledger: DataFrame) -> DataFrame:
-    """The data lines of each delivery in its latest version."""
-    return _loaded_and_latest(ledger).select("dataset", "delivery", "latest.source_data_lines")
+def delivery_counts(ledger: DataFrame) -> DataFrame:
+    """For each delivery, the data lines of its latest version and the rows of the version that was loaded."""
+    counts = ("latest.source_data_lines", "loaded.rows_loaded", "loaded.rows_rescued")
+    return _loaded_and_latest(ledger).select("dataset", "delivery", *counts)
 
 
 def delivery_report(raw: Tables) -> DataFrame:

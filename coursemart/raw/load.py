@@ -7,13 +7,14 @@ at any point has therefore changed nothing, and the next one takes up the same f
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from coursemart.functions.times import utc_now
+from coursemart.operators.relations import union_all
 from coursemart.raw.audit import audit_load, load_gates
 from coursemart.raw.ledger import LEDGER, VERSION_COLUMNS, pending_versions
 from coursemart.schemas import COURSE, DATASETS, INGEST_AUDIT, raw_schema
@@ -44,29 +45,26 @@ def load_deliveries(
 ) -> Load:
     """Append the deliveries that are new to their raw tables, which are created if absent, and audit the tables.
 
-    A delivery that was replaced after its load is not loaded again. Its new version is only counted, so that the
-    audit fails if the two differ in length. Whoever has made sure that the new version is the right one passes
-    `reload_replaced`, which takes the old rows out and loads the new ones.
+    Only new files and the rows that they give are read. A delivery that was replaced after its load is not loaded
+    again. Its new version is only counted, so that the audit fails if the two differ in length. Whoever has made sure
+    that the new version is the right one passes `reload_replaced`, which takes the old rows out and loads the new ones.
     """
     spark, landing = warehouse.spark, Landing(warehouse.spark, landing_dir)
     batch_id, now = str(uuid.uuid4()), utc_now()
-    deliveries = landing.deliveries().where(F.col("dataset").isin(*datasets))
+    deliveries, ledger = landing.deliveries(datasets), warehouse.tables(LAYER).get(LEDGER.name)
     # Spark's readers take their paths as a list, so the names of the pending deliveries have to be fetched.
-    pending = pending_versions(deliveries, warehouse.tables(LAYER).get(LEDGER.name), reload_replaced).collect()
+    pending = pending_versions(deliveries.where("NOT is_hidden"), ledger, reload_replaced).collect()
     raw_version = batch_id if any(row.was_loaded for row in pending) else warehouse.state(LAYER).label or batch_id
 
     with warehouse.release(LAYER, label=raw_version) as release:
 
-        def write(name: str) -> None:
-            if name == LEDGER.name:
-                _enter_in_ledger(release, landing, pending, batch_id)
-                return
+        def write(name: str) -> DataFrame:
             versions = [row for row in pending if row.dataset == name and row.was_loaded]
             _withdraw_records(release, name, [row.delivery for row in versions if not row.is_new])
-            _append_records(release, landing, name, [row.delivery for row in versions], now)
+            return _append_records(release, landing, name, [row.delivery for row in versions], now)
 
-        concurrently(spark, write, [*datasets, LEDGER.name])
-        audit = audit_load({name: release.read(name) for name in datasets}, release.read(LEDGER.name)).withColumns(
+        _enter_in_ledger(release, landing, pending, concurrently(spark, write, datasets).values(), batch_id)
+        audit = audit_load(datasets, release.read(LEDGER.name), deliveries.where("is_hidden")).withColumns(
             {
                 "ingest_batch_id": F.lit(batch_id),
                 "audited_at": now,
@@ -86,16 +84,21 @@ def _withdraw_records(release: Release, dataset: str, deliveries: list[str]) ->
         release.append(dataset, kept, release.tables[dataset].comment, instead_of=touched)
 
 
-def _append_records(release: Release, landing: Landing, dataset: str, deliveries: list[str], now: Column) -> None:
+def _append_records(release: Release, landing: Landing, dataset: str, deliveries: list[str], now: Column) -> DataFrame:
+    """Add the records of the deliveries to their table, and return them as written."""
     if deliveries:
         records = landing.records(dataset, deliveries)
         laid_out = _clustered_by_course(records) if dataset == "student_vle" else records
         rows = laid_out.withColumn("_ingested_at", now).to(raw_schema(dataset))
-    elif dataset not in release.tables:
-        rows = small_frame(landing.spark, [], raw_schema(dataset))
     else:
-        return
-    release.append(dataset, rows, f"The delivered records of {dataset} as text, with their lineage.")
+        rows = small_frame(landing.spark, [], raw_schema(dataset))
+        if dataset in release.tables:
+            return rows
+    return release.append(dataset, rows, raw_comment(dataset))
+
+
+def raw_comment(dataset: str) -> str:
+    return f"The delivered records of {dataset} as text, with their lineage."
 
 
 def _clustered_by_course(rows: DataFrame) -> DataFrame:
@@ -107,12 +110,20 @@ def _clustered_by_course(rows: DataFrame) -> DataFrame:
     return salted.hint("rebalance", *COURSE, "_salt").drop("_salt").sortWithinPartitions(*COURSE)
 
 
-def _enter_in_ledger(release: Release, landing: Landing, versions: list[Row], batch_id: str) -> None:
+def _enter_in_ledger(
+    release: Release, landing: Landing, versions: list[Row], written: Iterable[DataFrame], batch_id: str
+) -> None:
+    """Note for each version the lines in its files and, counted apart from them, its rows among those `written`."""
     if versions:
         known = [[row[column] for column in VERSION_COLUMNS] for row in versions]
         listed = small_frame(landing.spark, known, LEDGER.schema[: len(VERSION_COLUMNS)])
-        counted = listed.join(landing.data_lines(row.delivery for row in versions), "delivery", "left")
-        rows = counted.fillna({"source_data_lines": 0}).withColumns(
+        files = union_all(rows.select("_source_file", "_rescued_data") for rows in written).groupBy("_source_file")
+        files = files.agg(F.count("*").alias("rows_loaded"), F.count("_rescued_data").alias("rows_rescued"))
+        stored = files.withColumn("delivery", delivery_of("_source_file"))
+        counts = ("source_data_lines", "rows_loaded", "rows_rescued")
+        counted = union_all([landing.data_lines(row.delivery for row in versions), stored]).groupBy("delivery")
+        counted = listed.join(counted.agg(*[F.sum(count).alias(count) for count in counts]), "delivery", "left")
+        rows = counted.fillna(0, counts).withColumns(
             {"load_no": F.lit(release.number), "ingest_batch_id": F.lit(batch_id)}
         )
     elif LEDGER.name not in release.tables:

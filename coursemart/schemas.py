@@ -44,6 +44,8 @@ SOURCE_COLUMNS = {
     "student_vle": (*COURSE, "id_student", "id_site", "date", "sum_click"),
 }
 DATASETS = tuple(SOURCE_COLUMNS)
+# The tables that describe what is taught. All others grow with the students.
+CURRICULUM_TABLES = ("courses", "assessments", "vle", "dim_course", "dim_assessment", "dim_site")
 
 # What is meant to identify a row of each dataset. Nothing enforces it, and the daily key repeats by design.
 SOURCE_KEYS = {
@@ -175,6 +177,7 @@ DICTIONARY: dict[str, tuple[DataType, str]] = {
     "rows_rescued": (BIGINT, "Rows that came with surplus fields"),
     "row_delta": (BIGINT, "rows_loaded minus source_data_lines; anything but 0 fails the load"),
     "files": (BIGINT, "Deliveries loaded so far"),
+    "held_back": (TEXT, "First delivery that can't be read because of its name; it fails the load"),
     "delivery": (TEXT, "Path of a delivered file, or folder of parts, below the landing folder"),
     "modified_at": (UTC_TIME, "Modification time of this version of the delivery"),
     "size_bytes": (BIGINT, "Size of this version of the delivery"),
@@ -252,5 +255,6 @@ INGEST_AUDIT = Table(
         "row_delta",
         "status",
         "files",
+        "held_back",
     ),
 )

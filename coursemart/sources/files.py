@@ -52,6 +52,29 @@ class Location:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if len(matches) else None
 
+    def entries(self) -> list[str]:
+        """All names in this folder. Raises if there is no such folder."""
+        file_system, path = self.hadoop()
+        return [status.getPath().getName() for status in file_system.listStatus(path)]
+
+    def files(self) -> Iterator[tuple[str, int, int]]:
+        """Every file at or below this location: its path from this name on, its time in milliseconds, and its bytes."""
+        file_system, path = self.hadoop()
+        waiting = [("", file_system.getFileStatus(path))]
+        while waiting:
+            parent, status = waiting.pop()
+            path = status.getPath()
+            name = parent + path.getName()
+            if status.isDirectory():
+                waiting += [(f"{name}/", child) for child in file_system.listStatus(path)]
+            else:
+                yield name, status.getModificationTime(), status.getLen()
+
+    def size(self) -> int:
+        """The bytes of all files at or below this location."""
+        file_system, path = self.hadoop()
+        return file_system.getContentSummary(path).getLength()
+
     def read_text(self) -> str:
         file_system, path = self.hadoop()
         stream = file_system.open(path)

@@ -6,29 +6,28 @@ A delivery is one of these, and is known by its path below the landing folder:
     student_vle/2025-08-11/part-0.csv ...  a folder of parts, the way parallel exports write a large file
     studentVle.csv or student_vle.csv      a single file named after its dataset
 
-Every file starts with a header line. Its fields are taken by position.
+The first line of every file is its header, whatever it holds. Fields are taken by position.
+
+Spark reads no file whose name starts with `_` or `.`, which by convention is still being written. A delivery with such
+a name, or with such a part, is held back and fails the audit until it is renamed.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursemart.functions.times import as_utc
-from coursemart.schemas import DATASETS, SOURCE_COLUMNS, TEXT, text_schema
+from coursemart.schemas import DATASETS, SOURCE_COLUMNS
+from coursemart.session import small_frame
 from coursemart.sources.files import Location
 
-_RAGGED_LINE = "_ragged_line"
-_CSV_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _RAGGED_LINE,
-    "maxColumns": 200_000,
-}
+# What writers leave beside their files, and the names that Spark passes over.
+_MARKER = re.compile(r"/(_SUCCESS|\.[^/]*\.crc)\Z")
+_HIDDEN = re.compile(r"/[_.]|\._COPYING_\Z")
 # One field with the comma that ends it: quoted, with doubled quotes inside, or bare.
 _FIELD = r'("(?:[^"]++|"")*+"[^,]*+|[^,]*+),'
 
@@ -58,15 +57,23 @@ class Landing:
         self.spark = spark
         self.root = Location(spark, folder).qualified()
 
-    def deliveries(self) -> DataFrame:
-        """Each delivery of a known dataset, with its modification time and size. No file is opened."""
-        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(self.root))
-        datasets = ", ".join(f"'{entry}', '{dataset}'" for entry, dataset in _DATASET_OF_ENTRY.items())
+    def deliveries(self, datasets: Collection[str] = DATASETS) -> DataFrame:
+        """Each delivery, also an empty one, with its time and size and whether it `is_hidden`. No file is opened."""
+        files = [
+            (_DATASET_OF_ENTRY[entry], name, millis, size, bool(_HIDDEN.search(name)))
+            for entry in self.root.entries()
+            if _DATASET_OF_ENTRY.get(entry) in datasets
+            for name, millis, size in (self.root / entry).files()
+            if not _MARKER.search(name)
+        ]
         return (
-            files.groupBy(delivery_of(self._below_root("_metadata.file_path")).alias("delivery"))
-            .agg(as_utc(F.max("modificationTime")).alias("modified_at"), F.sum("length").alias("size_bytes"))
-            .selectExpr(f"map({datasets})[substring_index(delivery, '/', 1)] AS dataset", "*")
-            .dropna(subset=["dataset"])
+            small_frame(self.spark, files, "dataset string, name string, millis long, size long, hidden boolean")
+            .groupBy("dataset", delivery_of("name").alias("delivery"))
+            .agg(
+                as_utc(F.timestamp_millis(F.max("millis"))).alias("modified_at"),
+                F.sum("size").alias("size_bytes"),
+                F.bool_or("hidden").alias("is_hidden"),
+            )
         )
 
     def data_lines(self, deliveries: Iterable[str]) -> DataFrame:
@@ -80,15 +87,27 @@ class Landing:
     def records(self, dataset: str, deliveries: Iterable[str]) -> DataFrame:
         """The records of some deliveries as text, exactly as written, with the file that each comes from.
 
-        A short line is filled up with nulls. The surplus fields of a long line are kept in `_rescued_data`.
+        Every line after the header is a record, unless it is empty or only spaces. An empty field is null, and a short
+        line is filled up with nulls. The surplus fields of a long line, however many, are kept in `_rescued_data`.
         """
-        reader = self.spark.read.schema(text_schema(dataset).add(_RAGGED_LINE, TEXT)).options(**_CSV_OPTIONS)
-        return reader.csv(self._paths(deliveries), recursiveFileLookup=True).select(
-            *SOURCE_COLUMNS[dataset],
-            _surplus_fields(len(SOURCE_COLUMNS[dataset])).alias("_rescued_data"),
+        lines = self.spark.read.text(self._paths(deliveries), recursiveFileLookup=True).select(
+            F.col("value").alias("line"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("_metadata.file_block_start").alias("split"),
             self._below_root("_metadata.file_path").alias("_source_file"),
             as_utc("_metadata.file_modification_time").alias("_source_modified_at"),
         )
+        # Lines are ranked within the split that a task has read, so a large file is not gathered in one task.
+        opens_split = F.row_number().over(Window.partitionBy("_source_file", "split").orderBy("place")) == 1
+        lines = lines.withColumn("is_header", opens_split & (F.col("split") == 0))
+        parsed = lines.where("NOT is_header AND trim(line) != ''").withColumn("fields", _fields("line"))
+        columns = SOURCE_COLUMNS[dataset]
+        return parsed.select(
+            *[F.expr(f"nullif(get(fields, {at}), '')").alias(column) for at, column in enumerate(columns)],
+            _surplus_fields("fields", len(columns)).alias("_rescued_data"),
+            "_source_file",
+            "_source_modified_at",
+        )
 
     def _below_root(self, file_uri: str) -> Column:
         """Files go by their path below the landing folder, which stays the same if that folder is moved."""
@@ -100,13 +119,15 @@ class Landing:
         return [re.sub(r"([\\*?\[\]{}])", r"\\\1", str(self.root / delivery)) for delivery in deliveries]
 
 
-def _surplus_fields(declared: int) -> Column:
-    """The fields after the `declared` ones as a JSON object, keyed by position; null if there are none.
-
-    The CSV reader hands over the whole line whenever it has too many or too few fields, and only then.
-    """
-    fields = f"regexp_extract_all({_RAGGED_LINE} || ',', r'{_FIELD}')"
+def _fields(line: str) -> Column:
+    """All fields of a line. Spark's CSV parser would give up on a very wide line, and skip one of only tabs."""
     unquoted = """if(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
-    surplus = f"slice({fields}, {declared + 1}, length({_RAGGED_LINE}))"
-    entries = f"transform({surplus}, (field, n) -> struct('_c' || (n + {declared}), {unquoted}))"
+    with_quotes = f"transform(regexp_extract_all({line} || ',', r'{_FIELD}'), field -> {unquoted})"
+    return F.when(F.col(line).contains('"'), F.expr(with_quotes)).otherwise(F.split(line, ","))
+
+
+def _surplus_fields(fields: str, declared: int) -> Column:
+    """The fields after the `declared` ones as a JSON object, keyed by position; null if there are none."""
+    surplus = f"slice({fields}, {declared + 1}, array_size({fields}))"
+    entries = f"transform({surplus}, (field, n) -> struct('_c' || (n + {declared}), field))"
     return F.expr(f"CASE WHEN array_size({fields}) > {declared} THEN to_json(map_from_entries({entries})) END")

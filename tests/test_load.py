@@ -9,7 +9,7 @@ from coursemart.raw.ledger import delivery_report
 from coursemart.raw.load import load_deliveries
 from coursemart.schemas import DATASETS, SOURCE_COLUMNS
 from tests.samples import SOUND
-from tests.support import tuples, write_csv, write_landing
+from tests.support import executed_plans, scans_of, settings, tuples, write_csv, write_landing
 
 AUDIT = ("files", "source_data_lines", "rows_loaded", "rows_rescued", "row_delta", "status")
 
@@ -66,6 +66,57 @@ def test_a_blank_line_fails_the_audit(warehouse, landing):
     assert load_courses(warehouse, landing) == (1, 3, 1, 0, -2, "FAIL")
 
 
+def test_a_line_of_tabs_is_a_record(warehouse, landing):
+    write_csv(landing / "courses" / "a.csv", "courses", ["ART,2024B,200", "\t", " \t "])
+    assert load_courses(warehouse, landing) == (1, 3, 3, 0, 0, "PASS")
+    assert tuples(warehouse.tables("raw")["courses"], "code_module") == [("\t",), (" \t ",), ("ART",)]
+
+
+@pytest.mark.parametrize("header", ["", "same,as,records"])
+def test_only_the_first_line_is_the_header_also_of_a_file_that_is_split(spark, warehouse, landing, header):
+    (landing / "courses").mkdir(parents=True)
+    for name in ("a.csv", "b.csv"):
+        (landing / "courses" / name).write_text("\r\n".join([header, *["same,as,records"] * 200]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        assert load_courses(warehouse, landing) == (2, 400, 400, 0, 0, "PASS")
+
+
+def test_a_line_of_any_width_is_rescued(warehouse, landing):
+    write_csv(landing / "courses" / "a.csv", "courses", ["A,b,c" + ",x" * 200_004, '"B",b,c' + ',"x"' * 200_004])
+    assert load_courses(warehouse, landing) == (1, 2, 2, 2, 0, "WARN")
+    rows = tuples(warehouse.tables("raw")["courses"], "code_module", "_rescued_data")
+    assert [(module, len(json.loads(surplus))) for module, surplus in rows] == [("A", 200_004), ("B", 200_004)]
+
+
+@pytest.mark.parametrize(("name", "delivery"), [("_late.csv", "_late.csv"), ("big/.part.csv", "big")])
+def test_a_hidden_file_fails_the_audit_by_name_until_it_is_renamed(warehouse, landing, name, delivery):
+    write_csv(landing / "courses" / "big" / "part-0.csv", "courses", ["GEO,2025B,90"])
+    (landing / "courses" / "big" / "_SUCCESS").touch()
+    write_csv(hidden := landing / "courses" / name, "courses", SOUND["courses"])
+    audit = load_deliveries(warehouse, str(landing), ["courses"]).audit
+    assert tuples(audit, "status", "held_back") == [("FAIL", f"courses/{delivery}")]
+    hidden.rename(hidden.with_name("late.csv"))
+    assert load_courses(warehouse, landing)[1:] == (3, 3, 0, 0, "PASS")
+
+
+def test_an_empty_file_has_not_arrived_yet_but_an_emptied_one_fails_the_audit(warehouse, landing):
+    (file := landing / "courses" / "a.csv").parent.mkdir(parents=True)
+    file.touch()
+    assert load_courses(warehouse, landing) == (0, 0, 0, 0, 0, "PASS")
+    write_csv(file, "courses", SOUND["courses"])
+    assert load_courses(warehouse, landing) == (1, 2, 2, 0, 0, "PASS")
+    file.write_text("")
+    assert load_courses(warehouse, landing) == (1, 0, 2, 0, 2, "FAIL")
+
+
+def test_a_load_with_nothing_new_scans_no_raw_table(spark, warehouse, landing):
+    write_csv(landing / "courses" / "a.csv", "courses", SOUND["courses"])
+    for scans in (1, 0):
+        with executed_plans(spark) as plans:
+            assert load_courses(warehouse, landing) == (1, 2, 2, 0, 0, "PASS")
+        assert scans_of("raw/courses", plans) == scans
+
+
 def test_a_folder_of_parts_is_one_delivery(warehouse, landing):
     for part in range(3):
         write_csv(landing / "courses" / "big" / f"part-{part}.csv", "courses", SOUND["courses"])
