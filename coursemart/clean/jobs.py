@@ -17,9 +17,9 @@ def _rebuild(name: str, spark: SparkSession, source_dir: str, warehouse_dir: str
 
 
 def clean_layer_build(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild all seven clean tables, enter them in the catalog, and report raw, clean and flagged rows."""
+    """Rebuild all seven clean tables, and report raw, clean and flagged rows."""
     raw = raw_tables(spark, source_dir)
-    return row_counts(raw, build_clean(Warehouse.open(spark, warehouse_dir, in_catalog=True), raw))
+    return row_counts(raw, build_clean(Warehouse.open(spark, warehouse_dir), raw))
 
 
 def clean_courses(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -74,7 +74,7 @@ def refresh_stages(
             build, source = _BUILDS[layer]
             if rebuild or warehouse.state(layer).label != raw_version:
                 build(warehouse, layers[source], label=raw_version)
-            elif warehouse.catalog_prefix:
+            else:
                 warehouse.register(layer)
             layers[layer] = warehouse.tables(layer)
         checks = None
@@ -102,7 +102,7 @@ def full_refresh(
     stops nothing, unless `enforce_gates` is set: then nothing is built beyond it, and `GateClosed` is raised.
     Layers that are up to date are skipped, unless `rebuild` is set.
     """
-    warehouse = Warehouse.open(spark, warehouse_dir, in_catalog=True)
+    warehouse = Warehouse.open(spark, warehouse_dir)
     load, log = load_deliveries(warehouse, landing_dir), ResultsLog(warehouse)
     if enforce_gates and not load.gate_open():
         _record_gates(log)
@@ -110,7 +110,6 @@ def full_refresh(
     raw = warehouse.tables("raw")
     stages = list(refresh_stages(log, raw, load.raw_version, enforce_gates=enforce_gates, rebuild=rebuild))
     _record_gates(log)
-    log.publish_latest_view()
     if enforce_gates and stages[-1].failures:
         raise GateClosed(stages[-1].layer, stages[-1].failures)
     return table_report(stages)
@@ -162,12 +161,13 @@ def table_report(stages: list[Stage]) -> DataFrame:
         clicks = next((column for column in ("sum_click", "total_clicks") if column in rows.columns), None)
         if clicks and stage.layer == "raw":
             clicks = as_bigint(clicks)
+        total = f"try_cast(coalesce(sum(CAST({clicks} AS DECIMAL(20))), 0) AS BIGINT)"
         failed = sum(check.startswith(f"{name}.") for check in stage.failures)
         return {
             "layer": quoted(stage.layer),
             "table_name": quoted(name),
             "row_count": figures.of(rows),
-            "total_clicks": figures.of(rows, f"coalesce(sum({clicks}), 0)") if clicks else "bigint(NULL)",
+            "total_clicks": figures.of(rows, total) if clicks else "bigint(NULL)",
             "failed_checks": f"bigint({failed if stage.checks else 'NULL'})",
         }
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemart.operators.relations import newest_rows
-from coursemart.operators.staging import broadcast_if_small, materialize
+from coursemart.operators.staging import materialize
 from coursemart.schemas import CHECK_RESULTS
 from coursemart.session import small_frame
 from coursemart.sources.warehouse import Release, Warehouse
@@ -18,7 +21,7 @@ _BLOCK = ["run_id", "layer", "dataset"]
 
 # Up to this many latest runs are picked by a filter; more, which takes as many ties, by a join.
 _MAX_RUNS_IN_FILTER = 100
-# Every write adds a small folder. The write that finds this many rewrites them into one.
+# Every write adds a small folder. The write that finds this many rewrites the small ones into one.
 MAX_FOLDERS = 200
 
 _LATEST_RUNS = """
@@ -81,11 +84,10 @@ class ResultsLog:
 
     def record_run(self, layer: str, run_id: str, results: DataFrame) -> None:
         """Write the one result per check of a run: a plain append if the run is new, else an `upsert`."""
-        stored = self.warehouse.state(LAYER).tables.get(CHECK_RESULTS.name)
-        if stored and (len(stored.folders) >= MAX_FOLDERS or not self.run(layer, run_id).isEmpty()):
+        if CHECK_RESULTS.name in self.warehouse.tables(LAYER) and not self.run(layer, run_id).isEmpty():
             self.upsert(results)
             return
-        with self.warehouse.release(LAYER) as release:
+        with self._release() as release:
             release.append(CHECK_RESULTS.name, CHECK_RESULTS.conform(results).coalesce(1), CHECK_RESULTS.comment)
 
     def upsert(self, results: DataFrame) -> None:
@@ -95,25 +97,27 @@ class ResultsLog:
         hold the same run and dataset are rewritten.
         """
         results = CHECK_RESULTS.conform(results)
-        with self.warehouse.release(LAYER) as release:
+        with self._release() as release:
             if CHECK_RESULTS.name in release.tables:
                 results = results.unionByName(_take_out_blocks(release, results))
             kept = newest_rows(results.distinct(), RESULT_KEY, "executed_at")
             release.append(CHECK_RESULTS.name, kept, CHECK_RESULTS.comment)
 
-    def publish_latest_view(self) -> None:
-        """Put the view of the latest stored runs into the warehouse's catalog, next to the log."""
-        namespace = self.warehouse.namespace(LAYER)
-        self.warehouse.register(LAYER, [CHECK_RESULTS.name])
-        publish_latest_view(self.warehouse.spark, f"{namespace}.{CHECK_RESULTS.name}", f"{namespace}.{LATEST_VIEW}")
+    @contextmanager
+    def _release(self) -> Iterator[Release]:
+        """A release of the log that keeps its folders few and its view of the latest runs defined."""
+        name = CHECK_RESULTS.name
+        with self.warehouse.release(LAYER) as release:
+            if len(release.folders(name)) >= MAX_FOLDERS and (small := release.small_folders(name)):
+                release.append(name, release.read(name, small).hint("rebalance"), CHECK_RESULTS.comment, small)
+            release.views[LATEST_VIEW] = _LATEST_RESULTS.format(log=f"{{namespace}}.{name}")
+            yield release
 
 
 def _take_out_blocks(release: Release, results: DataFrame) -> DataFrame:
     """Remove from the stored log the rows that share run, layer and dataset with `results`, and return them."""
-    name, blocks = CHECK_RESULTS.name, broadcast_if_small(materialize(results.select(*_BLOCK).distinct()))
-    touched = release.folders(name)
-    if len(touched) < MAX_FOLDERS:
-        touched = release.folders_of(name, lambda rows: rows.join(blocks, _BLOCK, "left_semi"))
+    name, blocks = CHECK_RESULTS.name, materialize(results.select(*_BLOCK).distinct())
+    touched = release.folders_of(name, lambda rows: rows.join(blocks, _BLOCK, "left_semi"))
     if not touched:
         return results.limit(0)
     stored = release.read(name, touched)

@@ -4,10 +4,11 @@ Plain Parquet can't swap several tables at once, and an overwrite that is interr
 So data is always written to new folders, which count only once the layer's next pointer file names them:
 
     <root>/<layer>/<table>/<write id>/part-*.parquet
-    <root>/<layer>/_releases/00000007.json
+    <root>/<layer>/_releases/00000/007.json
 
 Readers see all of a release or none of it. Nothing is ever deleted here; `Warehouse.unused_folders` tells
-a retention job what may go. A layer has one writer at a time.
+a retention job what may go. A layer has one writer at a time. Every release also renews the layer's names in the
+session's catalog, so SQL sees what the last one left.
 """
 
 from __future__ import annotations
@@ -15,8 +16,9 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Collection, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, field
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -27,6 +29,8 @@ from coursemart.sources.exports import LazyTables, Tables
 from coursemart.sources.files import Location, scratch_folder
 
 _POINTERS = "_releases"
+_POINTERS_PER_FOLDER = 1000
+_PREFIX_FILE = "_catalog_prefix"
 
 
 @dataclass(frozen=True)
@@ -40,11 +44,15 @@ class StoredTable:
 
 @dataclass
 class LayerState:
-    """The content of a pointer file. `label` is the writer's note of what it published."""
+    """The content of a pointer file. `label` is the writer's note of what it published.
+
+    `views` are queries on the layer's tables, in which `{namespace}` stands for its catalog schema.
+    """
 
     number: int = 0
     label: str | None = None
     tables: dict[str, StoredTable] = field(default_factory=dict)
+    views: dict[str, str] = field(default_factory=dict)
 
 
 def _read(table_folder: Location, stored: StoredTable, folders: Collection[str]) -> DataFrame:
@@ -59,6 +67,7 @@ class Release:
         self._layer_folder = layer_folder
         self.number = before.number + 1
         self.tables = dict(before.tables)
+        self.views = dict(before.views)
 
     def folders(self, name: str) -> list[str]:
         """The folders of a table, with the changes so far; none if there is no such table."""
@@ -69,63 +78,63 @@ class Release:
         return _read(self._layer_folder / name, self.tables[name], self.folders(name) if folders is None else folders)
 
     def folders_of(self, name: str, pick: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """The folders of a table, which must not be split, that hold any of the rows which `pick` keeps."""
+        """The folders of a table that hold any of the rows which `pick` keeps."""
         files = pick(self.read(name).select("*", "_metadata.file_path")).select("file_path").distinct()
         return [folder for (folder,) in files.selectExpr("split_part(file_path, '/', -2)").distinct().collect()]
 
+    def small_folders(self, name: str) -> list[str]:
+        """The folders that are worth rewriting into one: the smallest, none larger than the others together.
+
+        A rewrite so at least doubles the size of a row's folder, and a row is rewritten only a few times in its life.
+        """
+        sized = sorted(((self._layer_folder / name / folder).size(), folder) for folder in self.folders(name))
+        totals = accumulate(size for size, _ in sized)
+        balanced = [count for count, ((size, _), total) in enumerate(zip(sized, totals), 1) if 2 * size <= total]
+        return [folder for _, folder in sized[: max(balanced, default=0)]]
+
     def replace(self, name: str, rows: DataFrame, comment: str) -> DataFrame:
         """Make `rows` the whole table, and return them as written."""
         return self.append(name, rows, comment, instead_of=self.folders(name))
 
-    def append(
-        self, name: str, rows: DataFrame, comment: str, instead_of: Collection[str] = (), split_by: str | None = None
-    ) -> DataFrame:
-        """Add `rows` to a table, which is created if absent, and return them as written.
-
-        The folders `instead_of` leave the table. With `split_by`, every value of that column gets a folder
-        of its own, `<write id>/<column>=<value>`, and the column itself is not stored.
-        """
+    def append(self, name: str, rows: DataFrame, comment: str, instead_of: Collection[str] = ()) -> DataFrame:
+        """Add `rows` to a table, created if absent, and return them as written. The folders `instead_of` leave it."""
         write_id = uuid.uuid4().hex[:16]
-        target = self._layer_folder / name / write_id
-        if split_by is None:
-            rows.write.parquet(str(target))
-            written, schema = [write_id], rows.schema
-        else:
-            rows.write.partitionBy(split_by).parquet(str(target))
-            written = [f"{write_id}/{part}" for part in target.names(f"{split_by}=*")]
-            schema = rows.drop(split_by).schema
+        rows.write.parquet(str(self._layer_folder / name / write_id))
         kept = [folder for folder in self.folders(name) if folder not in instead_of]
-        self.tables[name] = StoredTable(kept + written, schema.jsonValue(), comment)
-        return self.read(name, written)
+        self.tables[name] = StoredTable([*kept, write_id], rows.schema.jsonValue(), comment)
+        return self.read(name, [write_id])
 
 
 class Warehouse:
-    """The stored layers below one root folder.
+    """The stored layers below one root folder. In SQL, a table is `<catalog_prefix>_<layer>.<table>`.
 
-    With a `catalog_prefix`, every published table can also be queried as `<prefix>_<layer>.<table>`.
+    The prefix follows from the path unless one is given. It is stored with the first release, so that all later jobs
+    keep the same names current.
     """
 
     def __init__(self, spark: SparkSession, root: str, catalog_prefix: str | None = None):
         self.spark = spark
         self.root = Location(spark, root).qualified()
-        self.catalog_prefix = catalog_prefix
+        stored = (self.root / _PREFIX_FILE).read_text() if (self.root / _PREFIX_FILE).exists() else None
+        if stored and catalog_prefix not in (None, stored):
+            raise ValueError(f"{self.root} is in the catalog as {stored}")
+        from_path = f"coursemart_{uuid.uuid5(uuid.NAMESPACE_URL, str(self.root)).hex[:8]}"
+        self.catalog_prefix = stored or catalog_prefix or from_path
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str | None, in_catalog: bool = False) -> Warehouse:
-        """The warehouse at `root`, or a new one in scratch space; `in_catalog` derives a prefix from its path."""
-        root = root or str(scratch_folder(spark, "warehouse"))
-        prefix = f"coursemart_{uuid.uuid5(uuid.NAMESPACE_URL, str(root)).hex[:8]}" if in_catalog else None
-        return cls(spark, root, prefix)
+    def open(cls, spark: SparkSession, root: str | None) -> Warehouse:
+        """The warehouse at `root`, or a new one in scratch space."""
+        return cls(spark, root or str(scratch_folder(spark, "warehouse")))
 
     def state(self, layer: str) -> LayerState:
-        """What the newest pointer file of a layer says."""
+        """What the newest pointer file of a layer says. Only the last folder of pointers is listed."""
         pointers = self.root / layer / _POINTERS
-        newest = pointers.last_name("*.json")
-        if newest is None:
-            return LayerState()
-        content = json.loads((pointers / newest).read_text())
-        tables = {name: StoredTable(**stored) for name, stored in content["tables"].items()}
-        return LayerState(content["number"], content["label"], tables)
+        for folder in reversed(pointers.names()):
+            if newest := (pointers / folder).last_name("*.json"):
+                content = json.loads((pointers / folder / newest).read_text())
+                tables = {name: StoredTable(**stored) for name, stored in content["tables"].items()}
+                return LayerState(**content | {"tables": tables})
+        return LayerState()
 
     def tables(self, layer: str) -> Tables:
         """The tables of a layer as they are now. Later releases don't change what this returns."""
@@ -138,10 +147,13 @@ class Warehouse:
         before = self.state(layer)
         release = Release(self.root / layer, before)
         yield release
-        after = LayerState(release.number, label, release.tables)
-        (self.root / layer / _POINTERS / f"{after.number:08d}.json").create_text(json.dumps(asdict(after)))
-        if self.catalog_prefix:
-            self.register(layer, [name for name, table in after.tables.items() if table != before.tables.get(name)])
+        after = LayerState(release.number, label, release.tables, release.views)
+        if not (self.root / _PREFIX_FILE).exists():
+            with suppress(FileExistsError):
+                (self.root / _PREFIX_FILE).create_text(self.catalog_prefix)
+        pointer = "{:05d}/{:03d}.json".format(*divmod(after.number, _POINTERS_PER_FOLDER))
+        (self.root / layer / _POINTERS / pointer).create_text(json.dumps(asdict(after)))
+        self.register(layer)
 
     def replace(self, layer: str, name: str, rows: DataFrame, comment: str) -> DataFrame:
         """Publish `rows` as one whole table, and return them as written."""
@@ -150,39 +162,38 @@ class Warehouse:
 
     def namespace(self, layer: str) -> str:
         """The catalog schema of a layer."""
-        if not self.catalog_prefix:
-            raise ValueError("This warehouse was opened without a catalog prefix")
         return f"{self.catalog_prefix}_{layer}"
 
-    def register(self, layer: str, names: Collection[str] | None = None) -> None:
+    def register(self, layer: str) -> None:
         """Create the layer's catalog schema if absent, and point the entries of its tables at their current folders.
 
-        The entries are views with the tables' columns and comments, since a view is swapped in one step.
+        The entries are views with the tables' columns and comments, since a view is swapped in one step. All are
+        renewed, because an earlier release may have come from a session with another catalog.
         """
-        namespace, folder, stored = self.namespace(layer), self.root / layer, self.state(layer).tables
+        namespace, folder, state = self.namespace(layer), self.root / layer, self.state(layer)
         self.spark.sql(
             f"CREATE SCHEMA IF NOT EXISTS {namespace} COMMENT {quoted(f'The {layer} layer of {self.root}')} "
             f"LOCATION {quoted(str(folder))}"
         )
 
         def point(name: str) -> None:
-            folders = ",".join(stored[name].folders)
+            folders = ",".join(state.tables[name].folders)
             files = folder / name / (f"{{{folders}}}" if "," in folders else folders)
             self.spark.sql(
-                f"CREATE OR REPLACE VIEW {namespace}.{name} COMMENT {quoted(stored[name].comment)} "
+                f"CREATE OR REPLACE VIEW {namespace}.{name} COMMENT {quoted(state.tables[name].comment)} "
                 f"AS SELECT * FROM parquet.`{files}`"
             )
 
-        concurrently(self.spark, point, [name for name in (stored if names is None else names) if stored[name].folders])
+        concurrently(self.spark, point, state.tables)
+        for name, query in state.views.items():
+            self.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {query.format(namespace=namespace)}")
 
     def unused_folders(self, layer: str) -> list[str]:
         """Folders that were replaced or never published. Ask only while nothing writes to the layer."""
         folder, stored = self.root / layer, self.state(layer).tables
-        unused = []
-        for name in folder.names("[^_]*"):
-            used = stored[name].folders if name in stored else []
-            for write_id in (folder / name).names():
-                parts = [f"{write_id}/{part}" for part in (folder / name / write_id).names("*=*")]
-                candidates = parts if any(part in used for part in parts) else [write_id]
-                unused += [str(folder / name / candidate) for candidate in candidates if candidate not in used]
-        return unused
+        return [
+            str(folder / name / write_id)
+            for name in folder.names("[^_]*")
+            for write_id in (folder / name).names()
+            if name not in stored or write_id not in stored[name].folders
+        ]

@@ -54,6 +54,22 @@ def test_the_catalog_follows_releases_and_holds_comments(spark, tmp_path):
     assert all(column.description for column in spark.catalog.listColumns("campus_clean.courses"))
 
 
+def test_a_warehouse_keeps_its_name_in_the_catalog(spark, tmp_path):
+    Warehouse(spark, str(tmp_path), catalog_prefix="named").replace("layer", "a", spark.range(1), "")
+    Warehouse.open(spark, str(tmp_path)).replace("layer", "a", spark.range(2), "")
+    assert spark.table("named_layer.a").count() == 2
+    with pytest.raises(ValueError, match="as named"):
+        Warehouse(spark, str(tmp_path), catalog_prefix="other")
+
+
+def test_the_newest_release_is_found_in_the_last_folder_of_pointers(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("coursemart.sources.warehouse._POINTERS_PER_FOLDER", 2)
+    for label in "abcde":
+        with warehouse.release("layer", label):
+            pass
+        assert warehouse.state("layer").label == label
+
+
 def test_a_temporary_folder_goes_with_its_block(spark):
     with temporary_folder(spark, "test") as folder:
         spark.range(1).write.parquet(str(folder))
