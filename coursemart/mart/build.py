@@ -17,7 +17,6 @@ from coursemart.operators.staging import materialize
 from coursemart.schemas import COURSE, ENROLLMENT, ENROLLMENT_KEY
 from coursemart.session import concurrently
 from coursemart.sources.exports import Tables
-from coursemart.sources.files import Location, temporary_folder
 from coursemart.sources.warehouse import Warehouse
 
 
@@ -33,9 +32,9 @@ def _with_stored_facts(names: Collection[str], stored: Collection[str]) -> set[s
     return set(names) if stale.issubset(names) else _with_stored_facts(stale.union(names), stored)
 
 
-def _numbered(name: str, tables: Tables, staging: Location | None = None) -> DataFrame:
+def _numbered(name: str, tables: Tables) -> DataFrame:
     model = MODELS[name]
-    return model.conform(with_dense_key(model.rows(tables), model.key, model.attributes, staging=staging))
+    return model.conform(with_dense_key(model.rows(tables), model.key, model.attributes))
 
 
 def build_mart(warehouse: Warehouse, clean: Tables, names: Collection[str] = (), label: str | None = None) -> Tables:
@@ -50,8 +49,7 @@ def build_mart(warehouse: Warehouse, clean: Tables, names: Collection[str] = (),
         written: dict[str, DataFrame] = {}
 
         def write(name: str) -> DataFrame:
-            with temporary_folder(spark, name) as staging:
-                return release.replace(name, _numbered(name, ChainMap(written, clean), staging), MODELS[name].comment)
+            return release.replace(name, _numbered(name, ChainMap(written, clean)), MODELS[name].comment)
 
         written.update(concurrently(spark, write, _dimensions_for(names)))
         written.update(concurrently(spark, write, [fact for fact in FACTS if fact in names]))
@@ -77,7 +75,7 @@ def derive_mart(
     returned = [name for name in _dimensions_for(names) if name in names or name != "dim_student_enrollment"]
 
     def dimension(name: str) -> DataFrame:
-        return _numbered(name, clean) if name in returned else _provisional_enrollment_keys(clean)
+        return materialize(_numbered(name, clean) if name in returned else _provisional_enrollment_keys(clean))
 
     dimensions = concurrently(spark, dimension, _dimensions_for(names) if keyed else returned)
     sessions = {"student_vle": typed(raw["student_vle"])} if "fact_activity" in facts and not by_day else {}
@@ -88,7 +86,7 @@ def derive_mart(
 def _provisional_enrollment_keys(clean: Tables) -> DataFrame:
     """A key for each enrollment that takes no shuffle. Those of a course lie close, which suits distinct counts."""
     enrollments = MODELS["dim_student_enrollment"].rows(clean).select(*ENROLLMENT).sortWithinPartitions(*COURSE)
-    return materialize(enrollments.withColumn(ENROLLMENT_KEY, F.monotonically_increasing_id()))
+    return enrollments.withColumn(ENROLLMENT_KEY, F.monotonically_increasing_id())
 
 
 def table_totals(mart: Tables) -> DataFrame:

@@ -10,31 +10,31 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from coursemart.operators.staging import broadcast_if_small
+from coursemart.operators.relations import look_up
 from coursemart.schemas import BACKGROUND, COURSE, ENROLLMENT, ENROLLMENT_KEY, Table
 from coursemart.sources.exports import Tables
 
 
-def _look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], *columns: str) -> DataFrame:
-    return rows.join(broadcast_if_small(table.select(*on, *columns)), list(on), "left")
+def _with_columns_of(rows: DataFrame, table: DataFrame, on: Sequence[str], *columns: str) -> DataFrame:
+    return rows.join(table.select(*on, *columns), list(on), "left")
 
 
 def enrollment_rows(tables: Tables) -> DataFrame:
     """Enrollments with the days on which the student joined and left."""
     dates = ("date_registration", "date_unregistration")
-    return _look_up(tables["student_info"], tables["student_registration"], ENROLLMENT, *dates)
+    return _with_columns_of(tables["student_info"], tables["student_registration"], ENROLLMENT, *dates)
 
 
 def activity_rows(tables: Tables) -> DataFrame:
     """Activity with the key of its resource, which matches only within its own course."""
-    rows = _look_up(tables["student_vle"], tables["dim_site"], ("id_site", *COURSE), "site_key")
+    rows = _with_columns_of(tables["student_vle"], tables["dim_site"], ("id_site", *COURSE), "site_key")
     return rows.withColumnsRenamed({"date": "activity_date", "sum_click": "total_clicks"})
 
 
 def submission_rows(tables: Tables) -> DataFrame:
     """Submissions with the key of their assessment. They name no course, so the assessment supplies it."""
     submissions = tables["student_assessment"]
-    return _look_up(submissions, tables["dim_assessment"], ["id_assessment"], "assessment_key", *COURSE)
+    return _with_columns_of(submissions, tables["dim_assessment"], ["id_assessment"], "assessment_key", *COURSE)
 
 
 def enrollment_link(fact: DataFrame) -> list[str]:
@@ -63,12 +63,14 @@ class Model(Table):
 
     def rows(self, tables: Tables, keyed: bool = True) -> DataFrame:
         """The table's rows without their surrogate key. A fact that isn't `keyed` names student and course."""
-        rows, columns = self.source(tables), self.attributes
-        if self.dimensions and keyed:
-            rows = _look_up(rows, tables["dim_student_enrollment"], ENROLLMENT, ENROLLMENT_KEY)
-        elif self.dimensions:
-            columns = (*ENROLLMENT, *(column for column in columns if column != ENROLLMENT_KEY))
-        return rows.select(*columns)
+        rows = self.source(tables)
+        if not self.dimensions:
+            return rows.select(*self.attributes)
+        facts = rows.select(*ENROLLMENT, *(column for column in self.attributes if column != ENROLLMENT_KEY))
+        if not keyed:
+            return facts
+        keys = tables["dim_student_enrollment"].select(*ENROLLMENT, ENROLLMENT_KEY)
+        return look_up(facts, keys, ENROLLMENT).select(*self.attributes)
 
 
 MODELS = {

@@ -45,7 +45,7 @@ def merge_enrollments(warehouse: Warehouse, student_info: DataFrame, load_no: in
         merged = materialize(_one_row_per_enrollment(sightings), staging / "merged")
         highest, unnumbered = merged.selectExpr(f"coalesce(max({KEY}), 0)", f"count_if({KEY} IS NULL)").first()
         if unnumbered:
-            new = with_dense_key(merged.where(F.isnull(KEY)).drop(KEY), KEY, ENROLLMENT, highest + 1, staging / "new")
+            new = with_dense_key(merged.where(F.isnull(KEY)).drop(KEY), KEY, ENROLLMENT, highest + 1)
             merged = merged.where(F.isnotnull(KEY)).unionByName(new)
         return release.replace(TABLE, merged, "One row per enrollment ever loaded, under a key that never changes.")
 

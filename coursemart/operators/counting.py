@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Total = tuple[Callable[[Column | str], Column], Column | str]
+Total = tuple[Column, Callable[[str], Column]]
 
 
 def _word(column: str) -> Column:
@@ -25,15 +25,15 @@ def _bits(column: str) -> Column:
 def count_distinct_integers(rows: DataFrame, by: Sequence[str], column: str, name: str, **totals: Total) -> DataFrame:
     """One row per value of `by` with, as `name`, the number of distinct non-null values of `column`.
 
-    `totals` are computed in the same pass. Each is a function that can be applied again to its own results,
-    such as `sum` or `max`, and the column to apply it to.
+    `totals` are computed in the same pass. Each is an aggregate, and the function that merges its results,
+    such as `sum` or `max`.
     """
     words = rows.groupBy(*by, _word(column)).agg(
-        _bits(column), *[total(source).alias(alias) for alias, (total, source) in totals.items()]
+        _bits(column), *[total.alias(alias) for alias, (total, _) in totals.items()]
     )
     return words.groupBy(*by).agg(
         F.expr(f"coalesce(sum(bit_count(_bits)), 0) AS {name}"),
-        *[total(alias).alias(alias) for alias, (total, _) in totals.items()],
+        *[merge(alias).alias(alias) for alias, (_, merge) in totals.items()],
     )
 
 

@@ -7,53 +7,39 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coursemart.operators.staging import has_tiny_input, materialize
-from coursemart.sources.files import Location
+from coursemart.operators.staging import materialize, with_fixed_partitions
 
 # monotonically_increasing_id holds the partition above bit 33, and the position within it below.
 _POSITION_BITS = 33
 
 
-def with_dense_key(
-    rows: DataFrame, key: str, order_by: Sequence[str], start: int = 1, staging: Location | None = None
-) -> DataFrame:
+def with_dense_key(rows: DataFrame, key: str, order_by: Sequence[str], start: int = 1) -> DataFrame:
     """Put a column `key` in front that numbers the rows from `start`, ascending by `order_by`, nulls first.
 
-    The result equals `row_number() OVER (ORDER BY ...)`, which would sort all rows in one task. Here the
-    rows are sorted by range and written once with their position in their range; the key is that position plus
-    the rows of all earlier ranges. A tiny input, like the course list, is one range and needs no sampling.
-    Rows that tie on `order_by` get consecutive keys in any order, so name every column if keys must not depend
-    on the input's order.
+    The result equals `row_number() OVER (ORDER BY ...)`, which would sort all rows in one task. Here the rows are
+    shuffled into ranges once, and each range is counted; the key is a row's position in its sorted range plus the rows
+    of all earlier ranges. Nothing is written, and each use of the result sorts the ranges again.
 
-    The result can be used any number of times. A caller that only writes it once should pass a `staging`
-    folder, which it can remove afterwards.
+    Rows that tie on `order_by` get consecutive keys in any order, so name every column if keys must not depend on the
+    input's order. `rows` must come out the same when a task is repeated.
     """
-    if has_tiny_input(rows):
-        in_order = rows.coalesce(1).sortWithinPartitions(*order_by)
-        numbered = in_order.select((F.monotonically_increasing_id() + start).alias(key), *rows.columns)
-        return numbered if staging else materialize(numbered)
     # A large group of ties would fill a single range, so ties are split by the partition that they come
     # from. Unlike a random salt, that stays the same when a lost task runs again.
-    placed = (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order_by, "_origin")
-        .sortWithinPartitions(*order_by)
-        .select(F.monotonically_increasing_id().alias("_place"), *rows.columns)
-    )
-    staged = materialize(placed, staging)
-    position = F.col("_place").bitwiseAND((1 << _POSITION_BITS) - 1)
-    return staged.select((_rows_in_earlier_ranges(staged) + position + start).alias(key), *rows.columns)
+    ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order_by, "_origin").drop("_origin")
+    ranges = with_fixed_partitions(ranges)
+    position = F.monotonically_increasing_id().bitwiseAND((1 << _POSITION_BITS) - 1)
+    number = _rows_in_earlier_ranges(ranges) + position + start
+    return ranges.sortWithinPartitions(*order_by).select(number.alias(key), *rows.columns)
 
 
-def _rows_in_earlier_ranges(staged: DataFrame) -> Column:
+def _rows_in_earlier_ranges(ranges: DataFrame) -> Column:
     """One count per range is fetched, so no more than there are shuffle partitions."""
-    range_number = F.shiftright("_place", _POSITION_BITS)
-    sizes = dict(staged.groupBy(range_number).count().collect())
+    sizes = dict(ranges.groupBy(F.spark_partition_id()).count().collect())
     offsets, rows_so_far = [], 0
     for number in range(max(sizes, default=0) + 1):
         offsets.append(f"{rows_so_far}L")
         rows_so_far += sizes.get(number, 0)
-    return F.get(F.expr(f"array({', '.join(offsets)})"), range_number.cast("int"))
+    return F.get(F.expr(f"array({', '.join(offsets)})"), F.spark_partition_id())
 
 
 def with_previous(rows: DataFrame, value: str, name: str, group: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -61,7 +47,7 @@ def with_previous(rows: DataFrame, value: str, name: str, group: Sequence[str],
 
     The result equals `lag`, but neighbours meet in a join, so a large group is not sorted in one task.
     """
-    numbered = with_dense_key(rows, "_row", [*group, *order_by])
+    numbered = materialize(with_dense_key(rows, "_row", [*group, *order_by]))
     before = numbered.select(
         (F.col("_row") + 1).alias("_row"), F.struct(*group).alias("_group"), F.col(value).alias(name)
     )

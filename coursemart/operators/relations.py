@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursemart.functions.text import any_null
-from coursemart.operators.staging import broadcast_if_small, has_small_input, materialize
+from coursemart.operators.staging import materialize
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -36,18 +36,35 @@ def orphan_keys(child: DataFrame, key: Sequence[str], parent: DataFrame) -> Data
 
 
 def with_orphan_flag(rows: DataFrame, key: Sequence[str], parent: DataFrame, flag: str) -> DataFrame:
-    """Add `flag`: `parent` lacks the row's value of `key`. Nulls never match, and repeated parents multiply nothing.
+    """Add `flag`: `parent` lacks the row's value of `key`. Nulls never match, and repeated parents multiply nothing."""
+    return _with_flag(rows, key, parent.select(*key).distinct(), flag, "_listed IS NULL")
 
-    Joining a large parent would shuffle all of `rows`, so they are joined to the orphaned keys instead. These are
-    few even then, and once they are written Spark knows their size and can choose its strategy.
+
+def with_rare_orphan_flag(rows: DataFrame, key: Sequence[str], parent: DataFrame, flag: str) -> DataFrame:
+    """`with_orphan_flag` for a parent that grows with the rows, so that joining it would shuffle them all.
+
+    They are joined to the orphaned keys instead. These are usually few, and once they are written Spark knows their
+    size and can choose its strategy.
     """
-    if has_small_input(parent):
-        listed, is_orphan = F.broadcast(parent.select(*key).distinct()), "_listed IS NULL"
-    else:
-        listed = broadcast_if_small(materialize(orphan_keys(rows, key, parent).select(*key)))
-        is_orphan = f"_listed IS NOT NULL OR {any_null(key)}"
+    orphans = materialize(orphan_keys(rows, key, parent).select(*key))
+    return _with_flag(rows, key, orphans, flag, f"_listed IS NOT NULL OR {any_null(key)}")
+
+
+def _with_flag(rows: DataFrame, key: Sequence[str], listed: DataFrame, flag: str, condition: str) -> DataFrame:
     marked = rows.join(listed.withColumn("_listed", F.lit(True)), list(key), "left")
-    return marked.select(*rows.columns, F.expr(is_orphan).alias(flag))
+    return marked.select(*rows.columns, F.expr(condition).alias(flag))
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A left join in which the rows with a null in their `key`, which match nothing, don't meet in one task.
+
+    They are scattered by all their columns, so select the needed ones first.
+    """
+
+    def scattered(side: DataFrame) -> DataFrame:
+        return side.withColumn("_scatter", F.when(F.expr(any_null(key)), F.hash(*side.columns)).otherwise(0))
+
+    return scattered(rows).join(scattered(table), [*key, "_scatter"], "left").drop("_scatter")
 
 
 def with_totals(rows: DataFrame, key: Sequence[str], *totals: DataFrame) -> DataFrame:
@@ -67,9 +84,7 @@ def newest_rows(rows: DataFrame, key: Sequence[str], time: str) -> DataFrame:
     Only the keys with more than one time are joined back. They are usually few, so `rows` stay where they are.
     """
     spans = rows.groupBy(*key).agg(F.min(time).alias("_oldest"), F.max(time).alias("_newest"))
-    renewed = spans.where("_oldest < _newest").drop("_oldest")
-    if not has_small_input(rows):
-        renewed = broadcast_if_small(materialize(renewed))
+    renewed = materialize(spans.where("_oldest < _newest").drop("_oldest"))
     dated = rows.join(renewed, list(key), "left")
     return dated.where(f"_newest IS NULL OR {time} = _newest").select(*rows.columns)
 

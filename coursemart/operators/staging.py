@@ -1,45 +1,20 @@
-"""Telling small inputs from large ones, and computing a DataFrame once in ways that survive a lost executor."""
+"""Computing a DataFrame once, in ways that survive a lost executor."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from coursemart.sources.files import Location, scratch_folder
 
-# Compressed bytes. A small input is safe to broadcast, and a tiny one isn't worth splitting over tasks.
-SMALL_INPUT_BYTES = 4 << 20
-TINY_INPUT_BYTES = 128 << 10
 
+def with_fixed_partitions(rows: DataFrame) -> DataFrame:
+    """Run the shuffles of `rows` now, so that every later action reads the same partitions from the same files.
 
-def _source_sizes(plan) -> list[int]:
-    """The bytes of each source that a logical plan reads. One of unknown size counts as huge."""
-    sources = plan.collectLeaves()
-    return [int(str(sources.apply(number).stats().sizeInBytes())) for number in range(sources.size())]
-
-
-def _largest_source(rows: DataFrame) -> int:
-    return max(_source_sizes(rows._jdf.queryExecution().analyzed()))
-
-
-def has_small_input(rows: DataFrame) -> bool:
-    """Whether every source of `rows` is known to be small."""
-    return _largest_source(rows) <= SMALL_INPUT_BYTES
-
-
-def has_tiny_input(rows: DataFrame) -> bool:
-    """Whether every source of `rows` is known to be tiny."""
-    return _largest_source(rows) <= TINY_INPUT_BYTES
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark rows for broadcast if they come from a single small source, so that no join can have multiplied them.
-
-    Anything else is left to Spark, which broadcasts up to its own limit and beyond that shuffles both sides
-    and splits the partitions of hot keys.
+    Otherwise each action would plan anew, and draw other bounds for a range shuffle. Nothing is stored or cached: Spark
+    recomputes what a lost executor held, with the same bounds. The rows stay in the JVM.
     """
-    size, *others = _source_sizes(rows._jdf.queryExecution().optimizedPlan())
-    return F.broadcast(rows) if size <= SMALL_INPUT_BYTES and not others else rows
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)
 
 
 def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:

@@ -1,8 +1,8 @@
 """The kinds of quality check, and the evaluation of a suite of them.
 
 A check computes nothing itself. It names the aggregates that it needs, and all aggregates over one table are
-then taken in a single scan. Only a check for repeated keys, or for parents in a table that is too large to
-broadcast, adds a pass of its own, over the key columns alone.
+then taken in a single scan. Only a check for repeated keys, or for parents in a table that grows with the
+students, adds a pass of its own, over the key columns alone.
 """
 
 from __future__ import annotations
@@ -16,9 +16,10 @@ from coursemart.functions.text import any_null, is_unlisted, quoted
 from coursemart.operators.counting import all_distinct_integers
 from coursemart.operators.figures import Figures
 from coursemart.operators.relations import orphan_keys, repeated_keys, with_orphan_flag
-from coursemart.operators.staging import has_small_input
+from coursemart.operators.staging import materialize
 from coursemart.quality.scoring import FAIL, FAIL_SHARE, INFO, check_status
-from coursemart.sources.exports import Tables
+from coursemart.schemas import CURRICULUM_TABLES
+from coursemart.sources.exports import LazyTables, Tables
 
 Layers = Mapping[str, Tables]
 
@@ -32,6 +33,11 @@ class Scope:
     tables: Tables
     layers: Layers
     figures: Figures
+    summaries: dict[str, Tables]
+
+    def summary(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        """Rows that several checks of a run read, also from different suites. The first to ask has them written."""
+        return self.summaries.setdefault(name, LazyTables([name], lambda _: materialize(make())))[name]
 
     def figure(self, aggregate: str = "count(*)", of: DataFrame | None = None) -> str:
         """Ask for an aggregate over the rows under test, or `of` others. The answer can be used in a `Reading`."""
@@ -57,7 +63,10 @@ class Reading:
 
 @dataclass(frozen=True)
 class Check:
-    """One expectation. `threshold` is a share of the rows, so that it keeps its meaning as a table grows."""
+    """One expectation. `threshold` is a share of the rows, so that it keeps its meaning as a table grows.
+
+    A rule on single rows has a `condition`, in SQL, that is true for the rows which break it.
+    """
 
     name: str
     check_type: str
@@ -65,6 +74,7 @@ class Check:
     details: str
     severity: str = FAIL
     threshold: float = 0.0
+    condition: str | None = None
 
 
 @dataclass(frozen=True)
@@ -82,14 +92,19 @@ class Suite:
     tolerant: bool = False
     owner: str = "data-engineering"
 
+    def rows(self, layers: Layers) -> DataFrame:
+        return self.subject(layers[self.layer]) if self.subject else layers[self.layer][self.dataset]
 
-def evaluate(suites: Iterable[Suite], layers: Layers) -> DataFrame:
-    """One scored row per check, in the columns of the results log but for the run id and time."""
-    figures, rows = Figures(), []
+
+def evaluate(suites: Iterable[Suite], layers: Layers, summaries: dict[str, Tables] | None = None) -> DataFrame:
+    """One scored row per check, in the columns of the results log but for the run id and time.
+
+    Evaluations of the same `layers` can share their `summaries`.
+    """
+    figures, rows, summaries = Figures(), [], {} if summaries is None else summaries
     for suite in suites:
-        tables = layers[suite.layer]
-        subject = suite.subject(tables) if suite.subject else tables[suite.dataset]
-        scope = Scope(subject, figures.of(subject, suite.total), tables, layers, figures)
+        subject = suite.rows(layers)
+        scope = Scope(subject, figures.of(subject, suite.total), layers[suite.layer], layers, figures, summaries)
         rows += [_result_row(suite, check, scope) for check in suite.checks]
     return figures.table(rows).selectExpr(
         "layer",
@@ -133,7 +148,7 @@ def forbid(name: str, check_type: str, condition: str, details: str, **scoring)
     def read(scope: Scope) -> Reading:
         return Reading(scope.figure(f"count_if({condition})"))
 
-    return Check(name, check_type, read, details, **scoring)
+    return Check(name, check_type, read, details, condition=condition, **scoring)
 
 
 def not_null(name: str, columns: Sequence[str], **scoring) -> Check:
@@ -168,11 +183,11 @@ def unique(name: str, key: Sequence[str]) -> Check:
 
 
 def unique_number(name: str, column: str, count_null: bool = True) -> Check:
-    """`unique` for a surrogate key. On a large table, a test on bit sets first spares a sound key the shuffle."""
+    """`unique` for a surrogate key. A test on bit sets comes first, which spares a sound key the shuffle."""
 
     def read(scope: Scope) -> Reading:
         rows = scope.rows if count_null else scope.rows.dropna(subset=[column])
-        if not has_small_input(rows) and all_distinct_integers(rows, column):
+        if all_distinct_integers(rows, column):
             return Reading()
         return Reading(scope.figure(of=repeated_keys(rows, [column])))
 
@@ -184,7 +199,7 @@ def has_parent(name: str, key: Sequence[str], parent: str) -> Check:
 
     def read(scope: Scope) -> Reading:
         parents = scope.tables[parent]
-        if not has_small_input(parents):
+        if parent not in CURRICULUM_TABLES:
             return Reading(scope.rows_behind(orphan_keys(scope.rows, key, parents)))
         scope.figures.extend(scope.rows, lambda rows: with_orphan_flag(rows, key, parents, f"_fails_{name}"))
         return Reading(scope.figure(f"count_if(_fails_{name})"))

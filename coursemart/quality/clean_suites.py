@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from coursemart.operators.relations import orphan_keys, rows_per_key
-from coursemart.operators.staging import broadcast_if_small
 from coursemart.quality.checks import (
     Check,
     Reading,
@@ -43,7 +42,7 @@ def _implausible(column: str, condition: str, details: str) -> Check:
 
 
 def _submissions_outside_enrollment(scope: Scope) -> Reading:
-    courses = broadcast_if_small(scope.tables["assessments"].select("id_assessment", *COURSE))
+    courses = scope.tables["assessments"].select("id_assessment", *COURSE)
     with_course = scope.rows.join(courses, "id_assessment")
     return Reading(scope.rows_behind(orphan_keys(with_course, ENROLLMENT, scope.tables["student_info"])))
 

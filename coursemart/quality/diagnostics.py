@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coursemart.functions.text import any_of, as_bigint, as_int, is_marked_missing, is_not_positive, quoted
 from coursemart.operators.figures import Figures
-from coursemart.operators.relations import union_all, with_orphan_flag
+from coursemart.operators.relations import union_all, with_orphan_flag, with_rare_orphan_flag
 from coursemart.quality.raw_suites import SESSION_RULES
 from coursemart.schemas import ENROLLMENT, SOURCE_COLUMNS
 from coursemart.session import small_frame
@@ -41,7 +41,7 @@ def failing_sessions(raw: Tables) -> DataFrame:
         *[f"{rule} AS {flag}" for flag, rule in SESSION_RULES.items()],
     )
     rows = with_orphan_flag(rows, ["id_site"], raw["vle"], "unknown_site")
-    rows = with_orphan_flag(rows, ENROLLMENT, raw["student_info"], "unknown_enrollment")
+    rows = with_rare_orphan_flag(rows, ENROLLMENT, raw["student_info"], "unknown_enrollment")
     return rows.where(any_of([*SESSION_RULES, "unknown_site", "unknown_enrollment"]))
 
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coursemart.functions.text import packed
 from coursemart.mart.models import MODELS, NATURAL_KEYS, enrollment_link
-from coursemart.operators.relations import orphan_keys, rows_per_key
-from coursemart.operators.staging import broadcast_if_small
+from coursemart.operators.relations import orphan_keys
 from coursemart.quality.checks import (
     Check,
     Reading,
@@ -14,7 +15,6 @@ from coursemart.quality.checks import (
     Suite,
     accepted,
     forbid,
-    has_parent,
     measure,
     not_null,
     unique,
@@ -36,25 +36,50 @@ def _same_row_count(name: str, table: str, layer: str, source: str) -> Check:
     return Check(name, "RECONCILIATION", read, details)
 
 
+def _key_usage(scope: Scope, fact: str, key: str) -> DataFrame:
+    """The `row_count` of a fact for each value of one of its two dimension keys. One scan serves both.
+
+    An enrollment has a row for each `course` that the other key of its facts leads to.
+    """
+    dimension = MODELS[fact].dimensions[1]
+    other = MODELS[dimension].key
+
+    def counts() -> DataFrame:
+        courses = scope.tables[dimension].groupBy(other).agg(F.min(F.expr(packed(COURSE))).alias("course"))
+        facts = scope.tables[fact].join(courses, other, "left")
+        return facts.groupingSets([[ENROLLMENT_KEY, "course"], [other]], ENROLLMENT_KEY, "course", other).agg(
+            F.count("*").alias("row_count"), (F.grouping(other) == 1).alias("by_enrollment")
+        )
+
+    return scope.summary(f"{fact}_keys", counts).where(F.col("by_enrollment") == (key == ENROLLMENT_KEY))
+
+
 def _unused(name: str, key: str, fact: str, details: str) -> Check:
     def read(scope: Scope) -> Reading:
-        link = enrollment_link(scope.tables[fact]) if key == ENROLLMENT_KEY else [key]
-        return Reading(metric_value=scope.rows_behind(orphan_keys(scope.rows, link, scope.tables[fact])))
+        facts = scope.tables[fact]
+        link = enrollment_link(facts) if key == ENROLLMENT_KEY else [key]
+        used = _key_usage(scope, fact, key) if ENROLLMENT_KEY in facts.columns else facts
+        return Reading(metric_value=scope.rows_behind(orphan_keys(scope.rows, link, used)))
 
     return Check(name, "MEASURE", read, details, INFO)
 
 
-def _same_course_by_both_keys(dimension: str) -> Check:
+def _resolves(name: str, fact: str, dimension: str) -> Check:
     key = MODELS[dimension].key
 
     def read(scope: Scope) -> Reading:
-        course = F.struct(*COURSE)
-        facts = scope.rows.join(broadcast_if_small(scope.tables[dimension].select(key, course.alias("course"))), key)
-        enrolled = scope.tables["dim_student_enrollment"].select(ENROLLMENT_KEY, course.alias("enrolled_in"))
-        pairs = rows_per_key(facts, [ENROLLMENT_KEY, "course"]).join(enrolled, ENROLLMENT_KEY)
+        return Reading(scope.rows_behind(_key_usage(scope, fact, key).join(scope.tables[dimension], key, "left_anti")))
+
+    return Check(name, "REFERENTIAL", read, f"Every ({key}) must occur in {dimension}.")
+
+
+def _same_course_by_both_keys(fact: str) -> Check:
+    def read(scope: Scope) -> Reading:
+        enrolled = scope.tables["dim_student_enrollment"].selectExpr(ENROLLMENT_KEY, f"{packed(COURSE)} AS enrolled_in")
+        pairs = _key_usage(scope, fact, ENROLLMENT_KEY).join(enrolled, ENROLLMENT_KEY)
         return Reading(scope.rows_behind(pairs.where("course != enrolled_in")))
 
-    details = f"A fact must lead to the same course through {dimension} as through its enrollment."
+    details = f"A fact must lead to the same course through {MODELS[fact].dimensions[1]} as through its enrollment."
     return Check("conformance_module_agrees_both_paths", "CONSISTENCY", read, details)
 
 
@@ -98,9 +123,9 @@ def _fact(name: str, source: str, other: str, *checks: Check, grain: tuple[str,
         unique("unique_declared_grain", [ENROLLMENT_KEY, f"{other}_key", *grain]),
         not_null("fk_enrollment_not_null", [ENROLLMENT_KEY]),
         not_null(f"fk_{other}_not_null", [f"{other}_key"]),
-        has_parent("fk_enrollment_resolves", [ENROLLMENT_KEY], "dim_student_enrollment"),
-        has_parent(f"fk_{other}_resolves", [f"{other}_key"], f"dim_{other}"),
-        _same_course_by_both_keys(f"dim_{other}"),
+        _resolves("fk_enrollment_resolves", name, "dim_student_enrollment"),
+        _resolves(f"fk_{other}_resolves", name, f"dim_{other}"),
+        _same_course_by_both_keys(name),
         _same_row_count("rowcount_matches_clean", name, "clean", source),
     )
     return Suite("mart", name, common + checks)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -58,8 +59,11 @@ class CheckRun:
 
 
 def run_suites(spark: SparkSession, suites: Iterable[Suite], layers: Layers) -> DataFrame:
-    """Evaluate suites now, side by side, and hold their one row per check in memory."""
-    blocks = concurrently(spark, lambda suite: evaluate([suite], layers).toArrow(), suites)
+    """Evaluate suites now, side by side, and hold their row per check in memory. Those on one table share its scan."""
+    by_subject, summaries = defaultdict(list), {}
+    for suite in suites:
+        by_subject[suite.rows(layers)].append(suite)
+    blocks = concurrently(spark, lambda rows: evaluate(by_subject[rows], layers, summaries).toArrow(), by_subject)
     return spark.createDataFrame(pa.concat_tables(blocks.values(), promote_options="default"))
 
 

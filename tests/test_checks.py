@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from coursemart.clean.tables import derive_clean
 from coursemart.mart.build import build_mart
-from coursemart.quality import diagnostics, mart_suites, raw_suites
+from coursemart.mart.models import DIMENSIONS
+from coursemart.operators.staging import materialize
+from coursemart.quality import clean_suites, diagnostics, mart_suites, raw_suites
 from coursemart.quality.checks import Suite, evaluate, forbid, measure
 from coursemart.quality.log import ResultsLog
 from coursemart.quality.runs import SUITES, check_layer, run_suites
 from coursemart.quality.volume import baselines, with_volume_checks
 from coursemart.schemas import CHECK_RESULTS
-from tests.samples import SOUND, result, sound_plus
-from tests.support import frame, raw_frames, tuples
+from tests.samples import NORTH, SOUND, result, sound_plus
+from tests.support import executed_plans, frame, raw_frames, scans_of, tuples
 
 # Rows made up so that every raw check finds something.
 BREAKS_EVERY_RAW_CHECK = sound_plus(
@@ -115,6 +117,45 @@ def test_a_damaged_fact_fails_all_its_checks(spark, warehouse, any_size):
     assert found == {**dict.fromkeys(names, 1), "rowcount_matches_clean": 3, "reconcile_clicks_vs_clean": 4}
 
 
+def test_every_clean_check_is_able_to_fail(spark):
+    # Rows made up so that every clean check finds something.
+    broken = sound_plus(
+        courses=["ART,2024B,0", "NULL,NULL,x"],
+        assessments=["GEO,2024B,1,Quiz,soon,120", "ART,2024B,x,NULL,1,NULL"],
+        vle=["10,GEO,2024B,NULL,,", "x,ART,2024B,url,1,2"],
+        student_info=[*["GEO,2024B,x,F,x,x,NULL,x,-1,0,x,NULL"] * 2, f"ART,2024B,102,{NORTH},Absent"],
+        student_registration=[*["ART,2024B,x,?,NULL"] * 2, "ART,2024B,7,500,1", "ART,2024B,102,1,NULL"],
+        student_assessment=[*["x,x,1,0,101"] * 2, "2,999,1,0,50"],
+        student_vle=["ART,2024B,x,99,1,?", "ART,2024B,100,10,9,-1"],
+    )
+    clean = {name: materialize(rows) for name, rows in derive_clean(raw_frames(spark, broken)).items()}
+    clean["student_vle"] = clean["student_vle"].union(clean["student_vle"])
+    results = run_suites(spark, clean_suites.ALL, {"raw": raw_frames(spark, SOUND), "clean": clean})
+    assert tuples(results.where("status != severity"), "dataset", "check_name") == []
+
+
+def test_every_dimension_check_is_able_to_fail(spark, warehouse):
+    clean = derive_clean(raw_frames(spark, SOUND))
+    mart = dict(build_mart(warehouse, clean))
+    for name in DIMENSIONS:
+        unlisted = [F.lit("unlisted" if kind == "string" else None).cast(kind) for _, kind in mart[name].dtypes]
+        mart[name] = mart[name].union(mart[name].select(*unlisted))
+    suites = [suite for suite in mart_suites.ALL if suite.dataset in DIMENSIONS]
+    results = run_suites(spark, suites, {"clean": clean, "mart": mart})
+    assert tuples(results.where("status != severity"), "dataset", "check_name") == []
+
+
+def test_the_activity_fact_is_written_once_and_its_checks_scan_it_four_times(spark, warehouse, as_if_large):
+    raw = raw_frames(spark, SOUND)
+    layers = {"raw": raw, "clean": derive_clean(raw)}
+    with executed_plans(spark) as plans:
+        build_mart(warehouse, layers["clean"])
+        run = check_layer(ResultsLog(warehouse), "mart", {**layers, "mart": warehouse.tables("mart")})
+    assert run.gate_open and run.results.count() == 60
+    assert sum("InsertIntoHadoopFsRelation" in plan and "activity_date, total_clicks]" in plan for plan in plans) == 1
+    assert scans_of("mart/fact_activity", plans) == 4
+
+
 def test_the_probe_finds_its_three_values_even_in_an_empty_table(spark):
     probes = diagnostics.probe_positive_rule(raw_frames(spark, {}))
     assert [row[2:] for row in tuples(probes)] == [(0, 3, 3, "FAIL (check works)")] * 3

@@ -10,14 +10,17 @@ from coursemart.operators.figures import Figures
 from coursemart.operators.keys import with_dense_key, with_previous
 from coursemart.operators.relations import (
     in_order,
+    look_up,
     newest_rows,
     orphan_keys,
     repeated_keys,
     with_orphan_flag,
+    with_rare_orphan_flag,
     with_totals,
 )
-from coursemart.operators.staging import has_small_input, materialize
+from coursemart.operators.staging import materialize
 from coursemart.session import concurrently, small_frame
+from coursemart.sources.files import Location
 from tests.support import plan_of, tuples
 
 
@@ -40,7 +43,7 @@ def test_dense_keys_split_a_large_group_of_equal_rows(spark, as_if_large):
     rows = spark.range(24_000, numPartitions=12).select(F.expr("if(id % 2 = 0, -1, id) AS number"))
     numbered = with_dense_key(rows, "key", ["number"])
     assert tuple(numbered.selectExpr("min(key)", "max(key)", "count(DISTINCT key)").first()) == (1, 24_000, 24_000)
-    rows_per_range = numbered.select(F.input_file_name().alias("file")).groupBy("file").count()
+    rows_per_range = numbered.groupBy(F.spark_partition_id()).count()
     assert rows_per_range.agg(F.max("count")).first()[0] < 6_000
 
 
@@ -74,7 +77,7 @@ def test_distinct_counts_equal_those_of_sets(spark):
     for label, number in pairs:
         groups[label].update({number} - {None})
     rows = small_frame(spark, pairs, "label string, number bigint")
-    counted = count_distinct_integers(rows, ["label"], "number", "numbers", highest=(F.max, "number"))
+    counted = count_distinct_integers(rows, ["label"], "number", "numbers", highest=(F.max("number"), F.max))
     assert {row.label: (row.numbers, row.highest) for row in counted.collect()} == {
         label: (len(numbers), max(numbers, default=None)) for label, numbers in groups.items()
     }
@@ -98,8 +101,8 @@ def test_null_is_always_an_orphan_and_repeated_parents_multiply_nothing(spark, a
     parent = small_frame(spark, [("a", 1), ("a", 1), ("a", None)], "label string, number int")
     key = ["label", "number"]
     assert tuples(orphan_keys(child, key, parent)) == [("a", None, 1), ("a", 2, 2)]
-    flagged = with_orphan_flag(child, key, parent, "orphan")
-    assert tuples(flagged) == [("a", None, True), ("a", 1, False), ("a", 2, True), ("a", 2, True)]
+    for flagged in (flag(child, key, parent, "orphan") for flag in (with_orphan_flag, with_rare_orphan_flag)):
+        assert tuples(flagged) == [("a", None, True), ("a", 1, False), ("a", 2, True), ("a", 2, True)]
 
 
 def test_totals_reach_every_row_of_a_hot_key_in_several_tasks(spark, with_skew_scaled_down):
@@ -136,11 +139,20 @@ def test_figures_of_one_table_share_a_scan(spark):
     assert tuples(table) == [("both", 7), ("first", 19)]
 
 
-def test_an_input_is_small_only_if_all_its_sources_are_known_to_be(spark):
-    tiny = materialize(spark.range(10))
-    assert has_small_input(tiny)
-    assert not has_small_input(tiny.join(spark.range(10**9), "id"))
-    assert not has_small_input(spark.sparkContext.emptyRDD().toDF("id bigint"))
+def test_many_rows_in_a_tiny_file_are_neither_numbered_in_one_task_nor_broadcast(spark, as_if_large):
+    rows = materialize(spark.range(400_000, numPartitions=1).selectExpr("id DIV 10000 AS number"))
+    assert Location(spark, rows.inputFiles()[0]).size() < 20_000
+    tasks = with_dense_key(rows, "key", ["number"]).groupBy(F.spark_partition_id()).count()
+    assert tasks.agg(F.max("count")).first()[0] <= 100_000
+    assert "Broadcast" not in plan_of(look_up(spark.range(5).toDF("number"), rows, ["number"]))
+
+
+def test_rows_with_a_null_key_are_spread_over_the_tasks_of_a_look_up(spark, as_if_large):
+    rows = spark.range(8000).selectExpr("id", "if(id < 2, id, NULL) AS k")
+    found = look_up(rows, small_frame(spark, [(1, "one"), (None, "none")], "k long, name string"), ["k"])
+    found = found.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(found) == 8000 and list(found.name.dropna()) == ["one"]
+    assert found.task.value_counts().max() < 2000
 
 
 def test_staged_rows_lie_in_the_checkpoint_folder(spark):
