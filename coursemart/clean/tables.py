@@ -6,14 +6,14 @@ wrong gets a flag, so that the quality checks can count it and its owner can fix
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coursemart.functions.numbers import as_total, exact_sum
 from coursemart.functions.text import as_bigint, as_decimal, as_int, is_marked_missing, is_unlisted
-from coursemart.operators.staging import broadcast_if_small
 from coursemart.schemas import (
     BACKGROUND,
     BIGINT,
@@ -33,17 +33,21 @@ WEIGHT_SUM_TOLERANCE = 0.01
 _READERS = {INT: as_int, BIGINT: as_bigint, DOUBLE: as_decimal}
 
 
+def numbers_in(columns: Collection[str]) -> dict[str, str]:
+    """For those raw columns that the dictionary declares numbers, the SQL that reads them."""
+    return {
+        name: _READERS[data_type](name)
+        for name, (data_type, _) in DICTIONARY.items()
+        if data_type in _READERS and name in columns
+    }
+
+
 def typed(raw: DataFrame, **derived: str) -> DataFrame:
     """Read every column that the dictionary declares a number, and set the `derived` columns.
 
     These are SQL expressions that still see the raw text.
     """
-    numbers = {
-        name: _READERS[data_type](name)
-        for name, (data_type, _) in DICTIONARY.items()
-        if data_type in _READERS and name in raw.columns
-    }
-    return raw.withColumns({name: F.expr(value) for name, value in {**numbers, **derived}.items()})
+    return raw.withColumns({name: F.expr(value) for name, value in {**numbers_in(raw.columns), **derived}.items()})
 
 
 def courses(raw: Tables) -> DataFrame:
@@ -101,7 +105,7 @@ def student_registration(raw: Tables) -> DataFrame:
 
 def student_assessment(raw: Tables, clean_assessments: DataFrame) -> DataFrame:
     """Flag the submissions that came after the due day of their assessment."""
-    due_days = broadcast_if_small(clean_assessments.select("id_assessment", "due_day_offset"))
+    due_days = clean_assessments.select("id_assessment", "due_day_offset")
     rows = typed(raw["student_assessment"], is_submitted="true").join(due_days, "id_assessment", "left")
     return rows.withColumn("is_late_submission", F.expr("(date_submitted > due_day_offset) IS TRUE"))
 
@@ -109,11 +113,11 @@ def student_assessment(raw: Tables, clean_assessments: DataFrame) -> DataFrame:
 def student_vle(raw: Tables) -> DataFrame:
     """Add up the sessions of each student, resource and day.
 
-    The key is typed first, so that day '07' and day '7' are one day. A sum beyond 64 bits becomes null.
+    The key is typed first, so that day '07' and day '7' are one day. A whole sum beyond 64 bits becomes null.
     """
     sessions = typed(raw["student_vle"])
     return sessions.groupBy(*DAILY_KEY).agg(
-        F.expr("try_sum(sum_click) AS sum_click"), F.expr("count(*) > 1 AS had_multiple_records")
+        as_total(exact_sum("sum_click")).alias("sum_click"), F.expr("count(*) > 1 AS had_multiple_records")
     )
 
 

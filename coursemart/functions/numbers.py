@@ -1,4 +1,4 @@
-"""Arithmetic with defined results for empty groups, zero divisors and halves."""
+"""Arithmetic with defined results for empty groups, zero divisors, halves and sums beyond 64 bits."""
 
 from __future__ import annotations
 
@@ -11,6 +11,20 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def exact_sum(value: str) -> Column:
+    """The sum of 64-bit integers, given in SQL, as a decimal that can be summed further. It depends on no row order.
+
+    The upper and lower halves of the values are added up apart, which is far faster than adding decimals.
+    """
+    upper, lower = f"sum({value} DIV {1 << 32})", f"CAST(sum({value} % {1 << 32}) AS DECIMAL(38))"
+    return F.expr(f"if({upper} = 0, {lower}, CAST({upper} AS DECIMAL(20)) * {1 << 32} + {lower})")
+
+
+def as_total(exact: Column | str) -> Column:
+    """An exact sum as a 64-bit integer; null if it doesn't fit."""
+    return (F.col(exact) if isinstance(exact, str) else exact).try_cast("bigint")
+
+
 def round_half_up(value: Column | str, digits: int) -> Column:
     """Round halves away from zero, also where floating-point arithmetic has left a half just short."""
     return F.round(F.round(value, digits + 8), digits)

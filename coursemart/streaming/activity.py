@@ -15,15 +15,16 @@ from coursemart.sources.exports import Tables
 from coursemart.sources.warehouse import Warehouse
 from coursemart.streaming.running import RunningTable
 
+# Clicks are stored exactly, and only a whole total beyond 64 bits reads as null. So no batching can change a result.
+_EXACT = "DECIMAL(38)"
+
 DAILY_CLICKS = RunningTable(
     "daily_clicks",
     "One row per student, course, resource and day with activity, as in the clean layer.",
     reads=(*SOURCE_COLUMNS["student_vle"], "_ingested_at"),
     key=DAILY_KEY,
-    totals={"sum_click": "try_sum", "source_rows": "sum", "last_ingested_at": "max"},
-    derived={"had_multiple_records": "source_rows > 1"},
-    # Late rows reach into any week of a running term, but terms that are over come to rest.
-    segment="pmod(xxhash64(code_presentation), 256)",
+    totals={"sum_click": "sum", "source_rows": "sum", "last_ingested_at": "max"},
+    derived={"sum_click": "try_cast(sum_click AS BIGINT)", "had_multiple_records": "source_rows > 1"},
 )
 
 WEEKLY_ACTIVITY = RunningTable(
@@ -32,6 +33,7 @@ WEEKLY_ACTIVITY = RunningTable(
     reads=SOURCE_COLUMNS["student_vle"],
     key=WEEKLY_KEY,
     totals={"sessions": "sum", "total_clicks": "sum"},
+    derived={"total_clicks": "try_cast(total_clicks AS BIGINT)"},
 )
 
 FILE_CHECKS = RunningTable(
@@ -41,8 +43,9 @@ FILE_CHECKS = RunningTable(
     key=("source_file",),
     totals=dict.fromkeys(["total_count", "incomplete", "bad_clicks", "bad_dates", "rescued", "total_clicks"], "sum"),
     derived={
+        "total_clicks": "try_cast(total_clicks AS BIGINT)",
         "status": "CASE WHEN incomplete + bad_clicks + bad_dates > 0 THEN 'FAIL' "
-        "WHEN rescued > 0 THEN 'WARN' ELSE 'PASS' END"
+        "WHEN rescued > 0 THEN 'WARN' ELSE 'PASS' END",
     },
 )
 
@@ -51,7 +54,8 @@ def follow_daily_clicks(warehouse: Warehouse, sessions: DataFrame, every: str |
     """Add arriving sessions to their day, also to one that was written long ago."""
 
     def contributions(batch: DataFrame) -> DataFrame:
-        return typed(batch, source_rows="1L", last_ingested_at="_ingested_at")
+        clicks = f"CAST({as_bigint('sum_click')} AS {_EXACT})"
+        return typed(batch, sum_click=clicks, source_rows="1L", last_ingested_at="_ingested_at")
 
     return DAILY_CLICKS.follow(warehouse, sessions, contributions, every)
 
@@ -64,8 +68,8 @@ def follow_weekly_activity(
     dimensions = {name: mart[name] for name in fact.dimensions}
 
     def contributions(batch: DataFrame) -> DataFrame:
-        activity = fact.rows({**dimensions, "student_vle": typed(batch)})
-        return weekly_totals(activity, dimensions["dim_site"]).withColumnRenamed("row_count", "sessions")
+        activity = fact.rows({**dimensions, "student_vle": typed(batch)}, keyed=False)
+        return weekly_totals({**dimensions, "fact_activity": activity}).withColumnRenamed("row_count", "sessions")
 
     return WEEKLY_ACTIVITY.follow(warehouse, sessions, contributions, every)
 
@@ -81,7 +85,7 @@ def follow_file_checks(warehouse: Warehouse, sessions: DataFrame, every: str | N
             f"bigint({SESSION_RULES['bad_clicks']}) AS bad_clicks",
             f"bigint({SESSION_RULES['bad_date']}) AS bad_dates",
             "bigint(_rescued_data IS NOT NULL) AS rescued",
-            f"coalesce({as_bigint('sum_click')}, 0) AS total_clicks",
+            f"CAST(coalesce({as_bigint('sum_click')}, 0) AS {_EXACT}) AS total_clicks",
         )
 
     return FILE_CHECKS.follow(warehouse, sessions, contributions, every)

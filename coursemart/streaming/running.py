@@ -1,8 +1,10 @@
 """Keeping a stored table of totals current from a stream.
 
 Rows may come months late and must still count, so no watermark could ever close a group. The totals therefore
-live in the table itself instead of in streaming state, and each micro-batch is merged into it. The number of
-the batch is published together with the merged rows, so a batch that Spark repeats after a stop is recognised.
+live in the warehouse instead of in streaming state. Each micro-batch appends its own totals per key, so it costs no
+more than its size, and reading merges them. Now and then a batch also takes in the small folders of earlier ones.
+
+The number of the batch is published together with its rows, so a batch that Spark repeats after a stop is recognised.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ from pyspark.sql.types import StructType
 
 from coursemart.sources.warehouse import Warehouse
 
-_SEGMENT = "_segment"
+# The batch that finds this many folders merges the small ones.
+MAX_FOLDERS = 32
 
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
@@ -31,8 +34,7 @@ class RunningTable:
     """A table with one row per `key`, whose totals can be merged in any order.
 
     `reads` are the columns that it needs of the stream. `totals` names for each stored column the SQL aggregate
-    function that merges it, and `derived` adds columns that follow from the merged ones. A large table has a
-    `segment`, a small integer computed from its key: only the segments that a batch touches are rewritten.
+    function that merges it, and `derived` adds or replaces columns, in SQL on the merged ones.
     """
 
     name: str
@@ -41,16 +43,20 @@ class RunningTable:
     key: tuple[str, ...]
     totals: Mapping[str, str]
     derived: Mapping[str, str] = field(default_factory=dict)
-    segment: str | None = None
 
     @property
     def layer(self) -> str:
         """Each running table is a layer of its own, because a layer has one writer at a time."""
         return f"live_{self.name}"
 
+    @property
+    def parts(self) -> str:
+        """The stored table, in which a key may have several rows. In the catalog, `name` is the merged view of it."""
+        return f"{self.name}_parts"
+
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The table as of the last merged batch."""
-        return warehouse.tables(self.layer)[self.name]
+        return warehouse.spark.sql(self._query("{parts}"), parts=warehouse.tables(self.layer)[self.parts])
 
     def follow(
         self,
@@ -73,7 +79,7 @@ class RunningTable:
         )
 
     def merge(self, warehouse: Warehouse, rows: DataFrame, batch_number: int) -> None:
-        """Insert the new keys among `rows` and update the known ones, unless this batch is merged already."""
+        """Add `rows` to the totals of new and known keys, unless this batch is merged already."""
         last_merged = int(warehouse.state(self.layer).label or -1)
         if batch_number == last_merged:
             return
@@ -83,21 +89,18 @@ class RunningTable:
                 "the table and its checkpoint don't belong together"
             )
         with warehouse.release(self.layer, label=str(batch_number)) as release:
-            touched = self._touched(release.folders(self.name), rows)
+            small = release.small_folders(self.parts) if len(release.folders(self.parts)) >= MAX_FOLDERS else []
             rows = rows.select(*self.key, *self.totals)
-            if touched:
-                rows = rows.union(release.read(self.name, touched).select(*rows.columns))
-            merged = (
-                rows.groupBy(*self.key)
-                .agg(*[F.expr(f"{function}({column}) AS {column}") for column, function in self.totals.items()])
-                .selectExpr("*", *[f"{value} AS {column}" for column, value in self.derived.items()])
-            )
-            if self.segment:
-                merged = merged.withColumn(_SEGMENT, F.expr(self.segment))
-            release.append(self.name, merged, self.comment, touched, split_by=_SEGMENT if self.segment else None)
-
-    def _touched(self, folders: list[str], rows: DataFrame) -> list[str]:
-        if not (self.segment and folders):
-            return folders
-        segments = rows.selectExpr(self.segment).distinct().collect()
-        return [folder for folder in folders if folder.endswith(tuple(f"/{_SEGMENT}={row[0]}" for row in segments))]
+            if small:
+                rows = rows.union(release.read(self.parts, small))
+            totals = rows.groupBy(*self.key).agg(*map(F.expr, self._merges()))
+            release.append(self.parts, totals, f"Partial totals. Once merged: {self.comment}", instead_of=small)
+            release.views[self.name] = self._query(f"{{namespace}}.{self.parts}")
+
+    def _merges(self) -> list[str]:
+        return [f"{function}({column}) AS {column}" for column, function in self.totals.items()]
+
+    def _query(self, parts: str) -> str:
+        columns = {column: column for column in (*self.key, *self.totals)} | dict(self.derived)
+        merged = f"SELECT {', '.join([*self.key, *self._merges()])} FROM {parts} GROUP BY {', '.join(self.key)}"
+        return f"SELECT {', '.join(f'{value} AS {column}' for column, value in columns.items())} FROM ({merged})"

@@ -10,7 +10,7 @@ from coursemart.clean.tables import derive_clean
 from coursemart.mart.build import derive_mart
 from coursemart.mart.models import STAR
 from coursemart.schemas import CHECK_RESULTS, raw_schema
-from coursemart.streaming import activity, check_status
+from coursemart.streaming import activity, check_status, running
 from coursemart.streaming.running import RunningTable, file_stream
 from tests.samples import ODD, result
 from tests.support import arrow_table, raw_frames, raw_record, tuples
@@ -44,18 +44,29 @@ def test_daily_clicks_equal_the_clean_table_after_a_restart(spark, warehouse, se
     assert tuples(activity.DAILY_CLICKS.read(warehouse), *clean.columns) == tuples(clean)
 
 
-def test_a_late_row_rewrites_only_its_own_term(warehouse, sessions):
-    def files_by_term():
-        return dict(tuples(activity.DAILY_CLICKS.read(warehouse), "code_presentation", "_metadata.file_path"))
-
-    activity.follow_daily_clicks(warehouse, sessions.receive(["A,2023B,1,1,1,2", "A,2024B,1,1,1,3"])).awaitTermination()
-    before = files_by_term()
-    late = raw_record("student_vle", "A,2024B,1,1,1,4", _ingested_at=datetime(2030, 1, 1))
-    activity.follow_daily_clicks(warehouse, sessions.receive([late])).awaitTermination()
-    assert [term for term, file in files_by_term().items() if file != before[term]] == ["2024B"]
-    assert warehouse.unused_folders(activity.DAILY_CLICKS.layer) == [before["2024B"].rsplit("/", 1)[0]]
-    merged = tuples(activity.DAILY_CLICKS.read(warehouse), "sum_click", "source_rows", "last_ingested_at")
-    assert merged[1] == (7, 2, datetime(2030, 1, 1))
+def test_a_batch_of_one_late_row_writes_one_row_and_small_batches_are_merged(spark, warehouse, sessions, monkeypatch):
+    monkeypatch.setattr(running, "MAX_FOLDERS", 3)
+    table, late = activity.DAILY_CLICKS, raw_record("student_vle", "A,B,7,1,1,4", _ingested_at=datetime(2030, 1, 1))
+    history = [f"A,B,{student},1,1,3" for student in range(5000)]
+    activity.follow_daily_clicks(warehouse, sessions.receive(history)).awaitTermination()
+    activity.follow_daily_clicks(warehouse, sessions.receive(*[[late]] * 4)).awaitTermination()
+    ever_written = spark.read.parquet(str(warehouse.root / table.layer / table.parts / "*"))
+    assert ever_written.count() == 5000 + 4
+    assert len(warehouse.state(table.layer).tables[table.parts].folders) == 3
+    for days in (table.read(warehouse), spark.table(f"{warehouse.namespace(table.layer)}.{table.name}")):
+        merged = tuples(days.where("had_multiple_records"), "sum_click", "source_rows", "last_ingested_at")
+        assert merged == [(19, 5, datetime(2030, 1, 1))]
+
+
+@pytest.mark.parametrize("first_batch", [2, 3])
+def test_only_the_whole_sum_decides_whether_clicks_fit(spark, warehouse, sessions, first_batch):
+    most = 2**63 - 1
+    lines = [f"A,B,1,1,{day},{clicks}" for both in ((most, most), (1, 1), (5, -5)) for day, clicks in enumerate(both)]
+    for batch in (lines[: 2 * first_batch], lines[2 * first_batch :]):
+        activity.follow_daily_clicks(warehouse, sessions.receive(batch)).awaitTermination()
+    clean = derive_clean(raw_frames(spark, {"student_vle": lines}))["student_vle"]
+    for days in (activity.DAILY_CLICKS.read(warehouse), clean):
+        assert tuples(days, "date", "sum_click") == [(0, None), (1, most - 4)]
 
 
 def test_weekly_totals_equal_the_batch_report(spark, warehouse, sessions):
