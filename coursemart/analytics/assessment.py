@@ -1,12 +1,14 @@
-"""Which assessments are taken, handed in late, failed, and hard."""
+"""Which assessments are taken, missed, handed in late, failed, and hard."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coursemart.operators.staging import broadcast_if_small, materialize
-from coursemart.schemas import COURSE, ENROLLMENT_KEY
+from coursemart.mart.models import enrollment_link
+from coursemart.operators.relations import with_totals
+from coursemart.operators.staging import materialize
+from coursemart.schemas import COURSE, ENROLLMENT, ENROLLMENT_KEY
 from coursemart.sources.exports import Tables
 
 PASS_MARK = 40.0
@@ -52,7 +54,7 @@ def assessment_outcomes(mart: Tables) -> DataFrame:
     is_late = f"{IS_EARNED} AND date_submitted > due_day_offset"
     outcomes = (
         mart["fact_assessment"]
-        .join(broadcast_if_small(assessments.select("assessment_key", "due_day_offset")), "assessment_key")
+        .join(assessments.select("assessment_key", "due_day_offset"), "assessment_key")
         .groupBy("assessment_key")
         .agg(
             F.expr("count(*) AS submissions"),
@@ -69,6 +71,39 @@ def assessment_outcomes(mart: Tables) -> DataFrame:
     )
 
 
+def missed_assessments(mart: Tables) -> DataFrame:
+    """Per enrollment, the assessments that fell due while it lasted, and those of them that were never handed in.
+
+    Late, banked and unmarked work counts as handed in. An assessment that nobody took is taken not to have been set.
+    Both sides are reduced to a list that is no longer than a course has assessments, so no enrollment is multiplied.
+    """
+    facts = mart["fact_assessment"]
+    taken = facts.select("assessment_key").distinct()
+    dated = mart["dim_assessment"].where("due_day_offset IS NOT NULL").join(taken, "assessment_key", "left_semi")
+    set_work = dated.groupBy(*COURSE).agg(
+        F.expr("sort_array(collect_list(struct(due_day_offset AS due, assessment_key, weight))) AS set_work")
+    )
+    link = enrollment_link(facts)
+    handed_in = facts.groupBy(*link).agg(F.collect_set("assessment_key").alias("handed_in"))
+    while_enrolled = "(work.due < date_registration OR work.due >= date_unregistration) IS NOT TRUE"
+    is_missed = "array_contains(handed_in, work.assessment_key) IS NOT TRUE"
+    return (
+        with_totals(mart["dim_student_enrollment"], link, handed_in)
+        .join(set_work, list(COURSE), "left")
+        .withColumn("owed", F.expr(f"filter(coalesce(set_work, array()), work -> {while_enrolled})"))
+        .withColumn("missed", F.expr(f"filter(owed, work -> {is_missed})"))
+        .selectExpr(
+            ENROLLMENT_KEY,
+            *ENROLLMENT,
+            "final_result",
+            "bigint(size(owed)) AS owed",
+            "bigint(size(missed)) AS missed",
+            "aggregate(missed, 0D, (total, work) -> total + coalesce(work.weight, 0)) AS missed_weight",
+            "get(missed, 0).due AS first_missed_day",
+        )
+    )
+
+
 def assessment_difficulty(mart: Tables, iterations: int = 10) -> DataFrame:
     """Each assessment's mean score, and that mean adjusted for the strength of those who took it.
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coursemart.functions.numbers import as_total, exact_sum
 from coursemart.functions.times import course_week_number
 from coursemart.schemas import COURSE
 
@@ -39,7 +40,7 @@ def daily_click_quantiles(sessions: DataFrame) -> DataFrame:
     """Per course, typical and extreme clicks of one student on one day, to set plausible ranges and spot robots."""
     student_days = (
         sessions.groupBy(*COURSE, "id_student", "date")
-        .agg(F.sum("sum_click").alias("clicks"))
+        .agg(as_total(exact_sum("sum_click")).alias("clicks"))
         .dropna(subset=["id_student", "date", "clicks"])
     )
     estimates = F.percentile_approx("clicks", list(QUANTILES.values()), QUANTILE_ACCURACY)

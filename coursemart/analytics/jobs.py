@@ -54,7 +54,9 @@ def engagement_performance(spark: SparkSession, source_dir: str, warehouse_dir:
 
 def activity_over_time(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the table of clicks per course, activity type and course week."""
-    return _replace("activity_over_time", spark, _mart(spark, source_dir, "fact_activity"), warehouse_dir)
+    mart = derive_mart(spark, raw_tables(spark, source_dir), ["fact_activity"], by_day=False, keyed=False)
+    mart = {**mart, "dim_student_enrollment": _enrollments(spark, source_dir)}
+    return _replace("activity_over_time", spark, mart, warehouse_dir)
 
 
 def engagement_score_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -92,6 +94,16 @@ def activity_before_withdrawal(spark: SparkSession, source_dir: str) -> DataFram
     return withdrawal.activity_before_withdrawal(_unkeyed_mart(spark, source_dir, "fact_activity"))
 
 
+def retake_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Do students who withdrew or failed take the module again, and how does that end?"""
+    return withdrawal.retake_outcomes(_enrollments(spark, source_dir))
+
+
+def missed_assessments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which work did each student owe and never hand in?"""
+    return assessment.missed_assessments(_unkeyed_mart(spark, source_dir, "fact_assessment"))
+
+
 def failure_rates(spark: SparkSession, source_dir: str, pass_mark: float = assessment.PASS_MARK) -> DataFrame:
     """Which assessment types of which modules are failed most?"""
     return assessment.failure_rates(_mart(spark, source_dir, "fact_assessment"), pass_mark)

@@ -11,24 +11,28 @@ from dataclasses import dataclass
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursemart.analytics.assessment import IS_EARNED
 from coursemart.analytics.engagement import engagement_performance
+from coursemart.functions.numbers import as_total, exact_sum, or_zero
 from coursemart.functions.text import quoted
 from coursemart.mart.models import enrollment_link
 from coursemart.operators.counting import count_distinct_integers
+from coursemart.operators.keys import with_dense_key
 from coursemart.operators.relations import with_totals
 from coursemart.operators.staging import materialize
 from coursemart.schemas import ACCEPTED_VALUES, BACKGROUND, ENROLLMENT_KEY
+from coursemart.session import small_frame
 from coursemart.sources.exports import Tables
 
 OBSERVED_DAYS = 28
-# The most common modules get an effect of their own; any others share the intercept.
-MODULES_WITH_EFFECT = 50
+# Rounding the weights removes the noise of summation order, so that a rerun predicts exactly the same.
+_WEIGHT_DIGITS = 7
 
 _HELD_OUT = "id_student % 5 = 0 AS held_out"
 _KNOWN_AT_START = ("code_module", *BACKGROUND, "date_registration")
@@ -72,10 +76,10 @@ def withdrawal_risk(mart: Tables) -> Predictions:
         "least(submissions, 3)",
         _bounded("mean_score", 0, 100, typical=70),
     )
-    log_odds = _fit(LogisticRegression(regParam=0.02, maxIter=50, tol=1e-5), students, "withdrew", features)
+    students = _fit(LogisticRegression(regParam=0.02, maxIter=50, tol=1e-5), students, "withdrew", features)
     # Where all training rows have the same label, the log-odds are infinite and the risk is 0 or 1.
     rows = students.select(
-        ENROLLMENT_KEY, "withdrew", "held_out", "early_clicks", (1 / (1 + F.exp(-log_odds))).alias("risk")
+        ENROLLMENT_KEY, "withdrew", "held_out", "early_clicks", (1 / (1 + F.exp(-F.col("linear")))).alias("risk")
     )
     held_out = rows.where("held_out").selectExpr("risk", "double(withdrew) AS label")
     means = held_out.selectExpr("count(*) AS held_out_rows", "avg(label) AS withdrawn_share", "avg(risk) AS mean_risk")
@@ -94,9 +98,9 @@ def expected_scores(mart: Tables) -> Predictions:
         )
     )
     features = ("active_days", "sqrt(active_days)", "log1p(greatest(total_clicks, 0))")
-    expected = _fit(LinearRegression(regParam=0.1, solver="normal"), students, "avg_score_simple", features)
+    students = _fit(LinearRegression(regParam=0.1), students, "avg_score_simple", features)
     rows = students.select(
-        ENROLLMENT_KEY, "active_days", "avg_score_simple", "held_out", expected.alias("expected_score")
+        ENROLLMENT_KEY, "active_days", "avg_score_simple", "held_out", F.col("linear").alias("expected_score")
     )
     quality = rows.where("held_out").selectExpr(
         "count(*) AS held_out_rows",
@@ -109,15 +113,14 @@ def expected_scores(mart: Tables) -> Predictions:
 def _first_weeks(mart: Tables) -> DataFrame:
     """The enrollments that outlast the observed days, with their activity and marks within these days."""
     link = enrollment_link(mart["fact_activity"])
-    is_recent = F.col("activity_date") >= OBSERVED_DAYS // 2
     activity = count_distinct_integers(
         mart["fact_activity"].where(F.col("activity_date") < OBSERVED_DAYS),
         link,
         "activity_date",
         "active_days",
-        early_clicks=(F.sum, "total_clicks"),
-        recent_clicks=(F.sum, F.when(is_recent, F.col("total_clicks"))),
-        last_active_day=(F.max, "activity_date"),
+        early_clicks=(exact_sum("total_clicks"), F.sum),
+        recent_clicks=(exact_sum(f"if(activity_date >= {OBSERVED_DAYS // 2}, total_clicks, 0)"), F.sum),
+        last_active_day=(F.max("activity_date"), F.max),
     )
     marks = (
         mart["fact_assessment"]
@@ -132,19 +135,30 @@ def _first_weeks(mart: Tables) -> DataFrame:
         .drop("final_result", "date_unregistration")
     )
     counts = ["early_clicks", "recent_clicks", "active_days", "submissions"]
-    return with_totals(remaining, link, activity, marks).fillna(0, counts)
+    return with_totals(remaining, link, activity, marks).withColumns({name: as_total(or_zero(name)) for name in counts})
 
 
-def _fit(estimator: Estimator, students: DataFrame, label: str, own_features: tuple[str, ...]) -> Column:
-    """Train on the rows that aren't held out, and return the linear term as an expression; 0 without such rows."""
+def _fit(estimator: Estimator, students: DataFrame, label: str, own_features: tuple[str, ...]) -> DataFrame:
+    """Train on the rows that aren't held out, and add the `linear` term to all; 0 without such rows.
+
+    Every module of the training rows has an effect of its own, and any other has none.
+    """
+    students = students.withColumn("module", F.struct("code_module"))
     training = students.where("NOT held_out")
-    modules = training.groupBy("code_module").count().orderBy(F.desc("count"), "code_module").take(MODULES_WITH_EFFECT)
-    if not modules:
-        return F.lit(0.0)
-    in_module = [f"code_module <=> {quoted(row.code_module)}" for row in modules if row.code_module is not None]
-    features = [f"double({feature})" for feature in (*own_features, *_BACKGROUND_FEATURES, *in_module)]
-    vector = array_to_vector(F.expr(f"array({', '.join(features)})"))
-    model = estimator.fit(training.select(vector.alias("features"), F.col(label).cast("double").alias("label")))
-    # Rounding removes the noise of summation order, so that a rerun predicts exactly the same.
-    terms = [f"{weight:.7f}D * {feature}" for weight, feature in zip(model.coefficients.toArray(), features)]
-    return F.expr(" + ".join(terms)) + round(model.intercept, 7)
+    modules = materialize(with_dense_key(training.select("module").distinct(), "module_no", ["module"]))
+    if modules.isEmpty():
+        return students.withColumn("linear", F.lit(0.0))
+    features = [f"double({feature})" for feature in (*own_features, *_BACKGROUND_FEATURES)]
+    one_hot = OneHotEncoder(inputCol="module_no", outputCol="in_module", dropLast=False).fit(modules).transform(modules)
+    training = training.join(one_hot, "module").select(
+        array_to_vector(F.expr(f"array({', '.join(features)})")).alias("numbers"),
+        "in_module",
+        F.col(label).cast("double").alias("label"),
+    )
+    model = estimator.fit(VectorAssembler(inputCols=["numbers", "in_module"], outputCol="features").transform(training))
+
+    weights = model.coefficients.toArray().round(_WEIGHT_DIGITS).tolist()
+    effects = small_frame(students.sparkSession, enumerate(weights[len(features) :]), "module_no long, effect double")
+    terms = " + ".join(f"{weight}D * {feature}" for weight, feature in zip(weights, features))
+    linear = F.expr(terms) + or_zero("effect") + round(model.intercept, _WEIGHT_DIGITS)
+    return students.join(materialize(modules.join(effects, "module_no")), "module", "left").withColumn("linear", linear)

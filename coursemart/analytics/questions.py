@@ -22,6 +22,8 @@ QUESTIONS: dict[str, Callable[[Tables], DataFrame]] = {
     "withdrawal_patterns": lambda mart: withdrawal.withdrawal_patterns(mart["dim_student_enrollment"]),
     "withdrawal_timing": lambda mart: withdrawal.withdrawal_timing(mart["dim_student_enrollment"]),
     "activity_before_withdrawal": withdrawal.activity_before_withdrawal,
+    "retake_outcomes": lambda mart: withdrawal.retake_outcomes(mart["dim_student_enrollment"]),
+    "missed_assessments": assessment.missed_assessments,
     "failure_rates": assessment.failure_rates,
     "assessment_outcomes": assessment.assessment_outcomes,
     "assessment_difficulty": assessment.assessment_difficulty,

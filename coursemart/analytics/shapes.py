@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursemart.functions.numbers import clamp
+from coursemart.functions.numbers import as_total, clamp, exact_sum
 from coursemart.mart.models import enrollment_link
 from coursemart.operators.relations import with_totals
 from coursemart.operators.staging import materialize
@@ -35,16 +35,16 @@ def activity_shapes(mart: Tables) -> DataFrame:
     link = enrollment_link(mart["fact_activity"])
     days = mart["fact_activity"].where("activity_date IS NOT NULL AND total_clicks > 0")
     days = days.withColumn("period", clamp(F.floor(F.col("activity_date") / PERIOD_DAYS), 0, PERIODS - 1))
-    shapes = days.groupBy(*link).agg(
-        F.expr("sum(total_clicks) AS total_clicks"),
-        F.expr("sum(double(total_clicks) * period) / sum(total_clicks) AS mean_period"),
+    shapes = days.withColumnRenamed("total_clicks", "clicks").groupBy(*link).agg(
+        as_total(exact_sum("clicks")).alias("total_clicks"),
+        F.expr("sum(double(clicks) * period) / sum(double(clicks)) AS mean_period"),
         *[
-            F.expr(f"sum(if(period = {period}, total_clicks, 0)) / sum(total_clicks) AS {share}")
+            F.expr(f"sum(if(period = {period}, double(clicks), 0)) / sum(double(clicks)) AS {share}")
             for period, share in enumerate(_SHARES)
         ],
     )
     enrollments = mart["dim_student_enrollment"].select(ENROLLMENT_KEY, *ENROLLMENT)
-    return with_totals(enrollments, link, shapes).where("total_clicks IS NOT NULL").drop(*ENROLLMENT)
+    return with_totals(enrollments, link, shapes).where("mean_period IS NOT NULL").drop(*ENROLLMENT)
 
 
 def shape_clusters(mart: Tables) -> DataFrame:

@@ -6,10 +6,15 @@ from coursemart.analytics.questions import QUESTIONS, ask
 from coursemart.clean.build import build_clean
 from coursemart.mart.build import build_mart, derive_mart
 from coursemart.mart.models import MODELS
+from coursemart.session import concurrently, small_frame
 from coursemart.sources.exports import raw_tables
 from coursemart.sources.warehouse import Warehouse
-from tests.samples import SOUND
-from tests.support import DEFINITIONS, assert_same_table, defined, plan_of, raw_frames, run_sql, settings, tuples
+from tests.samples import NORTH, SOUND, sound_plus
+from tests.support import DEFINITIONS, assert_same_table, defined, plan_of, raw_frames, run_sql, tuples
+
+JOINING_QUESTIONS = ["activity_over_time", "activity_by_course_progress", "activity_before_withdrawal"]
+# Sessions made up so that two students' clicks no longer fit 64 bits.
+HUGE_SESSIONS = [f"ART,2024B,{student},10,2,{2**63 - 1}" for student in (100, 101)]
 
 
 @pytest.fixture(scope="module")
@@ -81,8 +86,109 @@ def test_difficulty_equals_alternating_means_over_single_submissions(spark, sour
 
 
 def test_a_question_scans_the_sessions_once_and_without_their_lineage(spark, source_dir):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-        plan = plan_of(jobs.engagement_bands(spark, source_dir))
+    plan = plan_of(jobs.engagement_bands(spark, source_dir))
     scans = [line for line in plan.splitlines() if "student_vle" in line]
     assert len(scans) == 1
     assert "_source_file" not in scans[0]
+
+
+@pytest.mark.parametrize("question", JOINING_QUESTIONS)
+def test_sessions_are_added_up_before_they_meet_the_enrollments(spark, source_dir, stored, as_if_large, question):
+    sessions = derive_mart(spark, raw_tables(spark, source_dir), ["fact_activity"], by_day=False, keyed=False)
+    mart = {"dim_course": stored.tables("clean")["courses"], **stored.tables("mart"), **sessions}
+    step, below_the_join = QUESTIONS[question](mart)._jdf.queryExecution().sparkPlan(), []
+    while step.children().nonEmpty():
+        if "/dim_student_enrollment/" not in step.toString():
+            below_the_join.append(step.nodeName())
+        children = (step.children().apply(number) for number in range(step.children().size()))
+        step = next(child for child in children if "student_vle.parquet" in child.toString())
+    assert "HashAggregate" in below_the_join
+
+
+def test_clicks_beyond_64_bits_give_a_null_total_and_stop_no_question(spark):
+    mart = derive_mart(spark, raw_frames(spark, sound_plus(student_vle=HUGE_SESSIONS)), MODELS)
+    about_clicks = [name for name in QUESTIONS if {"activity", "engagement", "resource", "risk"} & {*name.split("_")}]
+    answers = concurrently(spark, lambda name: QUESTIONS[name](mart).collect(), about_clicks)
+    assert [row.total_clicks for row in sorted(answers["engagement_performance"])] == [None, 0, None]
+    assert {row.course_week: row.total_clicks for row in answers["activity_over_time"]} == {
+        "Before course": 2,
+        "Week 1": None,
+        "Week 2": 5,
+    }
+
+
+def test_progress_outcomes_and_usage_by_hand(mart):
+    assert tuples(activity.activity_by_course_progress(mart, stages=40)) == [
+        ("ART", "2024B", 0, 1, 2, 2 / 15),
+        ("ART", "2024B", 1, 1, 7, 7 / 15),
+        ("ART", "2024B", 2, 2, 6, 6 / 15),
+    ]
+    assert [row[5:] for row in tuples(assessment.assessment_outcomes(mart))] == [
+        (2, 1, 0, None, 80.0),
+        (1, 0, 1, 5.0, 55.0),
+        *[(0, 0, 0, None, None)] * 3,
+    ]
+    assert [row[4:] for row in tuples(activity.resource_usage(mart))] == [
+        ("homepage", 10, 2, -1, 6, 1),
+        ("quiz", 5, 1, 7, 7, 2),
+        ("url", 0, 0, None, None, 1),
+    ]
+
+
+def test_withdrawal_patterns_by_hand(mart):
+    patterns = withdrawal.withdrawal_patterns(mart["dim_student_enrollment"], ["code_module", "studied_credits"])
+    assert tuples(patterns) == [
+        ("code_module", "ART", 2, 1, 0.5, 15.0),
+        ("code_module", "BIO", 1, 0, 0.0, None),
+        ("studied_credits", "60", 3, 1, 1 / 3, 15.0),
+    ]
+
+
+def test_bands_and_correlations_by_hand(spark):
+    students = small_frame(
+        spark,
+        [
+            ("ART", "2024B", "Withdrawn", 0, 0, None),
+            ("ART", "2024B", "Fail", 0, 1, 30.0),
+            ("ART", "2024B", "Pass", 20, 2, 50.0),
+            ("ART", "2024B", "Distinction", 10, 3, 70.0),
+            ("ART", "2024J", "Pass", 90, 5, 60.0),
+        ],
+        """code_module string, code_presentation string, final_result string,
+        total_clicks long, active_days long, avg_score_simple double""",
+    )
+    assert tuples(engagement.engagement_bands(students)) == [
+        ("ART", 1, 3, 30.0, 45.0, 1 / 3, 1 / 3),
+        ("ART", 3, 1, 10.0, 70.0, 1.0, 0.0),
+        ("ART", 4, 1, 20.0, 50.0, 1.0, 0.0),
+    ]
+    spring, autumn = (row[2:] for row in tuples(engagement.score_correlation(students)))
+    assert spring == pytest.approx((3, 0.5, 1.0, 20.0)) and autumn == (1, None, None, None)
+
+
+def test_work_is_owed_from_the_day_of_joining_until_before_the_day_of_leaving(spark):
+    stays = {102: "20,60", 103: "21,61", 104: "?,?"}
+    tables = sound_plus(
+        student_info=[f"ART,2024B,{student},{NORTH},Fail" for student in stays],
+        student_registration=[f"ART,2024B,{student},{days}" for student, days in stays.items()],
+    )
+    missed = assessment.missed_assessments(derive_mart(spark, raw_frames(spark, tables), MODELS))
+    assert tuples(missed, "id_student", "owed", "missed", "missed_weight", "first_missed_day") == [
+        (100, 0, 0, 0.0, None),
+        (100, 2, 0, 0.0, None),
+        (101, 0, 0, 0.0, None),
+        (102, 1, 1, 40.0, 20),
+        (103, 1, 1, 60.0, 60),
+        (104, 2, 2, 100.0, 20),
+    ]
+
+
+def test_a_retake_is_the_next_attempt_at_the_same_module(spark):
+    attempts = ["ART,2023J,1,Withdrawn", "ART,2024B,1,Fail", "ART,2025B,1,Pass", "ART,2023J,2,Withdrawn"]
+    attempts += ["BIO,2024B,2,Pass", "ART,2024b,2,Pass", "ART,2023J,2,Fail"]
+    lines = [f",{NORTH},".join(attempt.rsplit(",", 1)) for attempt in attempts]
+    mart = derive_mart(spark, raw_frames(spark, {"student_info": lines}), ["dim_student_enrollment"])
+    assert tuples(withdrawal.retake_outcomes(mart["dim_student_enrollment"])) == [
+        ("ART", "2023J", "Withdrawn", 2, 1, 0, 1, 0, 0.5),
+        ("ART", "2024B", "Fail", 1, 1, 1, 0, 0, 1.0),
+    ]

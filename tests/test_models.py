@@ -72,6 +72,17 @@ def test_every_student_gets_a_prediction(spark, tables):
     assert len(scores) and np.isfinite(scores).all()
 
 
+def test_the_rarest_of_many_modules_has_an_effect_of_its_own(spark):
+    members = [(module, 100 * module + student) for module in range(60) for student in range(1, 10 if module else 5)]
+    tables = {
+        "assessments": [f"M{module},2024B,{module},TMA,20,100" for module in range(60)],
+        "student_info": [f"M{module},2024B,{student},{NORTH},Pass" for module, student in members],
+        "student_assessment": [f"{module},{student},1,0,{50 if module else 95}" for module, student in members],
+    }
+    rows = predictions.expected_scores(derive_mart(spark, raw_frames(spark, tables), STAR)).rows.toPandas()
+    np.testing.assert_allclose(rows.expected_score, rows.avg_score_simple, atol=2)
+
+
 def test_everyone_still_enrolled_after_four_weeks_is_scored(spark, source_dir):
     found = jobs.withdrawal_risk_model(spark, source_dir).toPandas().set_index(ENROLLMENT_KEY).sort_index()
     students = defined("dim_student_enrollment", source_dir).set_index(ENROLLMENT_KEY).sort_index()
