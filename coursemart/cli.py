@@ -47,7 +47,7 @@ def _show_or_write(rows: DataFrame, output: str | None) -> None:
 
 def load(arguments: argparse.Namespace) -> int:
     """Load new deliveries into the raw tables and audit them."""
-    warehouse = Warehouse.open(build_session(), arguments.warehouse, in_catalog=True)
+    warehouse = Warehouse(build_session(), arguments.warehouse)
     outcome = load_deliveries(warehouse, arguments.landing, reload_replaced=arguments.reload_replaced)
     _show(worst_first(outcome.audit))
     return 0 if outcome.gate_open() else 1
@@ -65,19 +65,20 @@ def refresh(arguments: argparse.Namespace) -> int:
 
 
 def status(arguments: argparse.Namespace) -> int:
-    """Show the health of each layer and the open issues."""
-    latest = latest_results(ResultsLog(Warehouse(build_session(), arguments.warehouse)).rows())
-    if latest.isEmpty():
-        logger.error("No checks have run in %s, so no gate is open", arguments.warehouse)
+    """Show the health of each layer and the open issues, or report on one chosen run."""
+    history, run_id = ResultsLog(Warehouse(build_session(), arguments.warehouse)).rows(), arguments.run_id
+    results = latest_results(history) if run_id is None else history.where(history.run_id == run_id)
+    if results.isEmpty():
+        logger.error("No such checks have run in %s, so no gate is open", arguments.warehouse)
         return 1
-    _show(reports.health_by_layer(latest))
-    _show(reports.open_issues(latest))
-    return 0 if reports.exit_gates(latest).isEmpty() else 1
+    _show(reports.health_by_layer(results))
+    _show(reports.open_issues(results) if run_id is None else reports.run_report(history, run_id))
+    return 0 if reports.exit_gates(results).isEmpty() else 1
 
 
 def dashboard(arguments: argparse.Namespace) -> int:
     """Replace the tables behind the quality dashboard."""
-    warehouse = Warehouse.open(build_session(), arguments.warehouse, in_catalog=True)
+    warehouse = Warehouse(build_session(), arguments.warehouse)
     history = ResultsLog(warehouse).rows()
     _show(refresh_dashboard(warehouse, latest_results(history), history)["tile_measures"])
     return 0
@@ -123,6 +124,7 @@ _ARGUMENTS = {
     "--reload-replaced": {"action": "store_true", "help": "swap the rows of files that changed after their load"},
     "--enforce-gates": {"action": "store_true", "help": "build nothing beyond a closed gate"},
     "--rebuild": {"action": "store_true", "help": "build and check again even if no file is new"},
+    "--run-id": {"help": "id of a logged check run, instead of the latest runs"},
     "--every": {"help": "keep running and look for new files this often, as in '10 minutes'"},
     "--warehouse": {"help": "where a job that stores tables puts them, instead of scratch space"},
     "--output": {"help": "new folder to write the result to as Parquet, instead of showing it"},
@@ -130,7 +132,7 @@ _ARGUMENTS = {
 _COMMANDS = {
     load: ("landing", "warehouse", "--reload-replaced"),
     refresh: ("landing", "warehouse", "--enforce-gates", "--rebuild"),
-    status: ("warehouse",),
+    status: ("warehouse", "--run-id"),
     dashboard: ("warehouse",),
     ask: ("question", "warehouse", "--output"),
     follow: ("table", "arrivals", "warehouse", "--every"),

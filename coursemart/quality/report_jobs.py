@@ -91,6 +91,17 @@ def dq_run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.run_summary(check_history(spark, source_dir))
 
 
+def dq_run_report(spark: SparkSession, source_dir: str, run_id: str | None = None) -> DataFrame:
+    """One run's results with its verdict, by default the run with most failures. These, its exit gate, come first."""
+    history = check_history(spark, source_dir)
+    return reports.run_report(history, reports.most_failed_run(history) if run_id is None else run_id)
+
+
+def dq_status_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What has changed since each layer's run before the latest: new problems, fixes, and checks that didn't run."""
+    return reports.status_changes(check_history(spark, source_dir))
+
+
 def dq_history_by_layer(spark: SparkSession, source_dir: str) -> DataFrame:
     """The layers side by side over all runs."""
     return reports.history_by_layer(check_history(spark, source_dir))

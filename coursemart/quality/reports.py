@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursemart.functions.numbers import percentage, round_half_up
 from coursemart.operators.relations import in_order
+from coursemart.operators.staging import materialize
 from coursemart.quality.scoring import FAIL_SHARE, WORST_FIRST, check_status
 
 _CHECK = ("dataset", "check_name", "check_type")
@@ -24,6 +25,16 @@ _TALLIES = {
     "last_checked": "max(executed_at)",
 }
 
+_CHANGE = """
+    CASE
+        WHEN latest_status IS NULL THEN 'not_run'
+        WHEN previous_status = 'WARN' AND latest_status = 'FAIL' THEN 'worse'
+        WHEN previous_status = 'FAIL' AND latest_status = 'WARN' THEN 'better'
+        WHEN latest_status IN ('FAIL', 'WARN') THEN 'new_problem'
+        WHEN previous_status IN ('FAIL', 'WARN') AND latest_status = 'PASS' THEN 'fixed'
+        ELSE 'other'
+    END"""
+
 
 def _summary(results: DataFrame, *by: str) -> DataFrame:
     """All tallies with the pass rate and verdict. Spark drops those that a report doesn't select."""
@@ -120,6 +131,48 @@ def findings(results: DataFrame) -> DataFrame:
     return in_order(listed, F.expr(WORST_FIRST), F.desc_nulls_last("fail_pct"), "dataset", "check_name")
 
 
+def most_failed_run(results: DataFrame) -> str | None:
+    """The id of the run with the most failures, the smallest of those that tie; None without any run."""
+    worst = _summary(results, "run_id").orderBy(F.desc("failed"), "run_id").select("run_id").first()
+    return worst and worst.run_id
+
+
+def run_report(results: DataFrame, run_id: str | None) -> DataFrame:
+    """All results of one run, worst first and passes last, each with the run's size, pass rate and verdict."""
+    run = results.where(F.col("run_id") == run_id)
+    figures = (*_COUNTS, _in_percent("fail_pct"), "metric_value")
+    listed = run.select("run_id", "layer", *_CHECK, "status", *figures, "details")
+    reported = listed.join(run_summary(run).select("run_id", "checks_run", "pass_rate_pct", "overall"), "run_id")
+    rank = F.expr("CASE status WHEN 'FAIL' THEN 0 WHEN 'WARN' THEN 1 WHEN 'INFO' THEN 2 ELSE 3 END")
+    return in_order(reported, rank, F.desc_nulls_last("fail_pct"), "dataset", "check_name")
+
+
+def status_changes(results: DataFrame) -> DataFrame:
+    """The checks whose status differs between each layer's latest run and the one before, with the kind of change.
+
+    Runs that end at the same time count as one. Within a run a check's newest result counts, and the worst of a tie.
+    A check that a run lacks has a null status there.
+    """
+    runs = results.groupBy("layer", "run_id").agg(F.max("executed_at").alias("run_at"))
+    layer = Window.partitionBy("layer")
+    runs = runs.withColumn("age", F.dense_rank().over(layer.orderBy(F.desc("run_at")))).where("age <= 2")
+    times = {"previous_run_at": F.min("run_at").over(layer), "latest_run_at": F.max("run_at").over(layer)}
+    # Once written, the few runs are known to be few, and the history is filtered without a shuffle.
+    runs = materialize(runs.withColumns(times).where("previous_run_at < latest_run_at"))
+    verdict = f"struct(run_at - executed_at AS staleness, {WORST_FIRST} AS mildness, status)"
+    check = ("layer", "dataset", "check_name")
+    statuses = (
+        results.join(runs, ["layer", "run_id"])
+        .groupBy(*check, *times)
+        .agg(
+            F.expr(f"min(if(age = 2, {verdict}, NULL)).status AS previous_status"),
+            F.expr(f"min(if(age = 1, {verdict}, NULL)).status AS latest_status"),
+        )
+    )
+    changed = statuses.where("NOT previous_status <=> latest_status")
+    return changed.selectExpr(*check, "previous_status", "latest_status", f"{_CHANGE} AS change", *times)
+
+
 def exit_gates(results: DataFrame) -> DataFrame:
     """Run by run, the failed checks that closed the gate. A run without a row had an open gate."""
     failed = results.where("status = 'FAIL'")

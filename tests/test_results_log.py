@@ -1,13 +1,17 @@
+from datetime import datetime
+
 import pyarrow.parquet as pq
 import pytest
 
+from coursemart.cli import main
 from coursemart.quality import report_jobs, reports
 from coursemart.quality.log import ResultsLog, latest_results
+from coursemart.quality.volume import volume_history
 from coursemart.schemas import CHECK_RESULTS
 from coursemart.sources.exports import check_history
 from coursemart.sources.warehouse import Warehouse
 from tests.samples import result
-from tests.support import arrow_table, frame, plan_of, settings, tuples
+from tests.support import arrow_table, frame, plan_of, tuples
 
 
 def results(spark, *rows):
@@ -30,13 +34,18 @@ def test_a_write_replaces_only_the_same_check_of_the_same_run(spark, warehouse):
     assert set(log.rows().where("run_id = 'r2'").select("_metadata.file_path").first()) == other_run
 
 
-def test_many_small_writes_are_rewritten_into_one(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("coursemart.quality.log.MAX_FOLDERS", 3)
+def test_many_small_writes_are_rewritten_into_one_and_a_large_one_is_left_alone(spark, warehouse, monkeypatch):
+    def folders():
+        return warehouse.state("quality").tables[CHECK_RESULTS.name].folders
+
+    monkeypatch.setattr("coursemart.quality.log.MAX_FOLDERS", 4)
     log = ResultsLog(warehouse)
+    log.record_run("raw", "big", results(spark, *(result("big", check_name=str(7**n)) for n in range(700))))
+    large = folders()
     for run in "abcd":
-        log.upsert(results(spark, result(run)))
-    assert len(warehouse.state("quality").tables[CHECK_RESULTS.name].folders) == 2
-    assert tuples(log.rows(), "run_id") == [(run,) for run in "abcd"]
+        log.record_run("raw", run, results(spark, result(run)))
+    assert len(folders()) == 3 and folders()[:1] == large
+    assert tuples(log.rows().where("run_id != 'big'"), "run_id") == [(run,) for run in "abcd"]
 
 
 @pytest.mark.parametrize("tied_runs", [2, 150])
@@ -47,8 +56,7 @@ def test_all_runs_that_tie_are_latest(spark, tied_runs):
 
 
 def test_the_latest_runs_are_picked_in_the_scan(spark, source_dir):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-        assert "EqualTo(run_id,tied-a)" in plan_of(latest_results(check_history(spark, source_dir)))
+    assert "EqualTo(run_id,tied-a)" in plan_of(latest_results(check_history(spark, source_dir)))
 
 
 def test_the_view_holds_the_latest_results(spark, source_dir):
@@ -68,7 +76,6 @@ def test_the_view_on_a_source_folder_follows_the_log(spark, tmp_path):
 def test_the_view_in_a_warehouse_follows_the_log(spark, tmp_path):
     log = ResultsLog(Warehouse(spark, str(tmp_path), catalog_prefix="followed"))
     log.upsert(results(spark, result("r1", 1), result("m1", 1, layer="mart")))
-    log.publish_latest_view()
     log.upsert(results(spark, result("r2", 2)))
     assert tuples(spark.table("followed_quality.dq_latest"), "run_id") == [("m1",), ("r2",)]
 
@@ -98,3 +105,95 @@ def test_the_dashboard_of_an_empty_log_has_all_its_tables_and_no_rows(spark, emp
     assert {name: rows.count() for name, rows in warehouse.tables("dashboard").items()} == dict.fromkeys(
         ["tile_measures", "open_issues", "measurements", "context_figures", "click_reconciliation", "quality_trend"], 0
     )
+
+
+def test_gates_trend_measurements_and_check_types_come_in_their_order(spark):
+    rows = results(
+        spark,
+        result("r2", 1, status="FAIL", dataset="a", check_type="UNIQUE", check_name="4"),
+        result("r1", 3, status="FAIL", dataset="b", check_type="RANGE", check_name="3"),
+        result("r1", 3, status="FAIL", dataset="a", check_type="UNIQUE", check_name="0"),
+        result("r1", 3, status="FAIL", dataset="a", check_type="DOMAIN", check_name="2"),
+        result("r1", 3, status="FAIL", dataset="a", check_type="DOMAIN", check_name="1"),
+        result("r3", 2, status="WARN", check_type="UNIQUE"),
+        result("r3", 9, dataset="b", check_type="MEASURE", check_name="x"),
+        result("r3", 9, dataset="a", check_type="RECONCILIATION", check_name="z", status="WARN"),
+        result("r3", 9, dataset="a", check_type="MEASURE", check_name="y"),
+    )
+    assert [row.check_name for row in reports.exit_gates(rows).collect()] == list("12034")
+    assert [row.run_id for row in reports.quality_trend(rows).collect()] == ["r1", "r3", "r2"]
+    assert [row.check_name for row in reports.measurements(rows).collect()] == list("yzx")
+    by_type = [row.check_type for row in reports.results_by_check_type(rows).collect()]
+    assert by_type == ["UNIQUE", "DOMAIN", "RANGE", "RECONCILIATION", "MEASURE"]
+
+
+def test_rescoring_shows_where_the_two_rules_and_the_log_disagree(spark):
+    rows = results(
+        spark,
+        result(),
+        result(fail_count=5, threshold_pct=0.05),
+        result(fail_count=2, threshold_pct=0.05),
+        result(fail_count=6, threshold_pct=0.05, severity="WARN", status="WARN"),
+        result(fail_count=3, total_count=0, status="FAIL"),
+        result(fail_count=9, severity="INFO", status="FAIL"),
+        result(fail_count=9, check_type="VOLUME"),
+    )
+    assert tuples(reports.status_rescore(rows).drop("layer")) == [
+        ("FAIL", "FAIL", "FAIL", 1, None),
+        ("FAIL", "INFO", "INFO", 1, 0.09),
+        ("PASS", "PASS", "PASS", 1, 0.0),
+        ("PASS", "WARN", "PASS", 2, 0.05),
+        ("WARN", "WARN", "WARN", 1, 0.06),
+    ]
+
+
+def test_each_volume_is_held_against_the_run_before(spark):
+    runs = [("a", 1, 100), ("a", 1, 1), ("b", 2, 110), ("c", 2, 55), ("d", 3, 0), ("e", 4, 0), ("f", 5, 7)]
+    logged = [result(run, minute, total_count=count) for run, minute, count in runs]
+    history = volume_history(results(spark, *logged, result("g", 6, check_type="VOLUME")))
+    assert tuples(history.drop("layer", "dataset", "run_at")) == [
+        ("a", 100, None, None, "INFO", 0),
+        ("b", 110, 100, 0.1, "PASS", 0),
+        ("c", 55, 110, 0.5, "WARN", 55),
+        ("d", 0, 55, 1.0, "WARN", 55),
+        ("e", 0, 0, None, "PASS", 0),
+        ("f", 7, 0, None, "WARN", 7),
+    ]
+
+
+def test_status_changes_tell_new_problems_from_old_ones(spark):
+    changes = [
+        (None, "FAIL", "new_problem"),
+        (None, "PASS", "other"),
+        ("FAIL", "PASS", "fixed"),
+        ("FAIL", "WARN", "better"),
+        ("PASS", None, "not_run"),
+        ("PASS", "WARN", "new_problem"),
+        ("WARN", "FAIL", "worse"),
+        ("WARN", "INFO", "other"),
+    ]
+    logged = [
+        result(run, minute, check_name=str(change), status=status)
+        for change in changes
+        for run, minute, status in zip(("oldest", "previous", "latest"), (1, 5, 9), ("FAIL", *change))
+        if status
+    ]
+    # In each run the newest result counts, and the worst of a tie; the two latest runs end together.
+    unchanged = [("previous", 4, "PASS"), ("previous", 5, "WARN"), ("latest", 9, "PASS"), ("tied", 9, "WARN")]
+    logged += [result(run, minute, status=status) for run, minute, status in unchanged]
+    found = reports.status_changes(results(spark, *logged, result("only", layer="mart", status="FAIL")))
+    times = datetime(2030, 1, 1, 0, 5), datetime(2030, 1, 1, 0, 9)
+    assert tuples(found.drop("layer", "dataset", "check_name")) == [(*change, *times) for change in changes]
+
+
+def test_any_run_can_be_reported_on(spark, warehouse):
+    statuses = ["PASS", "INFO", "WARN", "FAIL", "PASS"]
+    old = [result("old", 1, status=status, check_name=str(number)) for number, status in enumerate(statuses)]
+    rows = results(spark, *old, result("new", 2), result("tie", 0, status="FAIL"))
+    assert reports.most_failed_run(rows) == "old"
+    report = [(row.check_name, *row[-3:]) for row in reports.run_report(rows, "old").collect()]
+    assert report == [(name, 5, 50.0, "STOP") for name in "32104"]
+    assert reports.run_report(rows, reports.most_failed_run(rows.limit(0))).isEmpty()
+
+    ResultsLog(warehouse).upsert(rows)
+    assert [main(["status", str(warehouse.root), "--run-id", run]) for run in ("new", "old", "unknown")] == [0, 1, 1]
