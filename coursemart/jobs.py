@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from coursemart.analytics import jobs as analytics_jobs
 from coursemart.clean import jobs as clean_jobs
 from coursemart.mart import jobs as mart_jobs
+from coursemart.plans.catalog import warehouse_catalog
+from coursemart.plans.quarantine import quarantine_refresh
 from coursemart.plans.refresh import gated_refresh
 from coursemart.quality import check_jobs, report_jobs
 from coursemart.raw import jobs as raw_jobs
@@ -19,4 +21,4 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for module in (raw_jobs, clean_jobs, mart_jobs, analytics_jobs, check_jobs, report_jobs)
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-} | {"gated_refresh": gated_refresh}
+} | {job.__name__: job for job in (gated_refresh, quarantine_refresh, warehouse_catalog)}

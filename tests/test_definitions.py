@@ -5,34 +5,34 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from coursemart.jobs import JOBS
-from tests.support import DEFINITIONS, assert_same_table, plan_of, run_sql
+from tests.support import DEFINITIONS, NO_BROADCASTS, assert_same_table, executed_plans, run_sql, settings
+
+_UNWANTED_STEPS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "BroadcastExchange")
 
 
 def check_against_sql(spark, source_dir, name):
-    result = JOBS[name](spark, source_dir)
-    assert_same_table(result.toArrow(), run_sql(DEFINITIONS.statement(name), source_dir))
-    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan_of(result)]
+    assert_same_table(JOBS[name](spark, source_dir).toArrow(), run_sql(DEFINITIONS.statement(name), source_dir))
 
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, source_dir):
-    """The finished comparison of each selected job. On small tables a job mostly plans, so several run at once."""
+    """The finished comparison of each selected job, and all plans that ran, with the joins that large tables get.
+
+    On small tables a job mostly plans, so several run at once.
+    """
     selected = [item for item in request.session.items if item.originalname == "test_job_matches_its_definition"]
     names = [item.callspec.params["name"] for item in selected]
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        return {name: pool.submit(check_against_sql, spark, source_dir, name) for name in names}
+    with settings(spark, NO_BROADCASTS), executed_plans(spark) as plans, ThreadPoolExecutor(max_workers=5) as pool:
+        return {name: pool.submit(check_against_sql, spark, source_dir, name) for name in names}, plans
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name in DEFINITIONS])
 def test_job_matches_its_definition(comparisons, name):
-    comparisons[name].result()
+    comparisons[0][name].result()
 
 
-@pytest.mark.parametrize(
-    "name", ["fact_activity", "dq_mart_fact_assessment", "dq_failing_activity_rows", "dq_volume_history"]
-)
-def test_job_matches_its_definition_on_the_paths_for_large_tables(spark, source_dir, as_if_large, name):
-    check_against_sql(spark, source_dir, name)
+def test_no_job_pairs_all_rows_calls_python_or_forces_a_broadcast(comparisons):
+    assert not [step for plan in comparisons[1] for step in _UNWANTED_STEPS if step in plan]
 
 
 def test_the_jobs_without_a_definition_are_those_with_tests_of_their_own():
@@ -42,6 +42,8 @@ def test_the_jobs_without_a_definition_are_those_with_tests_of_their_own():
         "approx_daily_click_quantiles",
         "assessment_difficulty",
         "mart_key_drift",
+        "quarantine_refresh",
         "score_from_engagement_model",
+        "warehouse_catalog",
         "withdrawal_risk_model",
     }

@@ -1,12 +1,16 @@
+from datetime import datetime
+
 import pytest
 
 from coursemart.cli import main
+from coursemart.jobs import JOBS
+from coursemart.plans.catalog import warehouse_catalog
+from coursemart.plans.quarantine import quarantine_refresh
 from coursemart.plans.refresh import GateClosed, full_refresh, gated_refresh, refresh_stages
 from coursemart.quality.log import ResultsLog
 from coursemart.raw.load import load_deliveries
-from coursemart.sources.warehouse import Warehouse
-from tests.samples import SOUND, SOUND_CLICKS, sound_plus
-from tests.support import raw_frames, tuples, write_landing, write_source
+from tests.samples import NORTH, SOUND, SOUND_CLICKS, sound_plus
+from tests.support import raw_frames, raw_record, tuples, write_landing, write_source
 
 
 def test_a_refresh_resumes_after_every_stage_and_takes_up_new_files(spark, warehouse, tmp_path):
@@ -33,9 +37,18 @@ def test_a_refresh_resumes_after_every_stage_and_takes_up_new_files(spark, wareh
     ]
     closed = warehouse.tables("quality")["gate_verdicts"].where("NOT gate_open")
     assert tuples(closed, "layer") == [("clean",), ("mart",), ("raw",)]
-    latest = spark.table(Warehouse.open(spark, root, in_catalog=True).namespace("quality") + ".dq_latest")
+    latest = spark.table(warehouse.namespace("quality") + ".dq_latest")
     assert (latest.count(), latest.where("status = 'FAIL'").count()) == (211, 4)
 
+    source = write_source(tmp_path / "source", sound_plus(courses=["GEO,2025B,0"]))
+    for job in ("dq_raw_run", "clean_courses", "dim_course", "activity_over_time"):
+        JOBS[job](spark, source, root)
+    failed = spark.table(warehouse.namespace("quality") + ".dq_latest").where("layer = 'raw' AND status = 'FAIL'")
+    assert tuples(failed, "check_name") == [("range_length_positive",)]
+    for layer in ("raw", "clean", "mart", "analytics", "quality"):
+        for name, stored in warehouse.tables(layer).items():
+            assert set(spark.table(f"{warehouse.namespace(layer)}.{name}").inputFiles()) == set(stored.inputFiles())
+
 
 def test_a_closed_gate_leaves_the_layers_above_as_they_were(spark, warehouse, tmp_path):
     warehouse.replace("mart", "dim_site", spark.range(1), "")
@@ -79,3 +92,49 @@ def test_an_enforced_load_gate_stops_everything(spark, warehouse, tmp_path):
         full_refresh(spark, landing, str(warehouse.root), enforce_gates=True)
     assert (closed.value.gate, closed.value.failures) == ("load", ["vle"])
     assert not warehouse.tables("clean")
+
+
+def test_a_dirty_delivery_passes_all_gates_without_its_bad_rows(spark, warehouse, tmp_path):
+    # Rows made up so that each table has some of every class that it can have.
+    earlier = raw_record("courses", "BIO,2024J,999", _ingested_at=datetime(2020, 1, 1))
+    dirty = sound_plus(
+        courses=["GEO,2025B,0", "ART,2024B,150", earlier],
+        assessments=["ART,2024B,6,TMA,?,0", "ART,2024B,x,Exam,?,0", "GEO,2025B,7,Exam,?,100", "ART,2024B,1,TMA,20,40"],
+        vle=["13,ART,2024B,url,,", "14,GEO,2025B,url,?,?", "15,ART,2024B,unlisted,?,?"],
+        student_info=[f"ART,2024B,102,{NORTH},Pass", f"ART,2024B,103,{NORTH},pass", f"ART,2024B,100,{NORTH},Fail"],
+        student_registration=["ART,2024B,102,?,?", "ART,2024B,103,-5,?"],
+        student_assessment=["2,101,60,0,101", "2,101,60,0,?", "6,100,1,0,50", "4,101,1,0,50", "1,100,18,0,79"],
+        student_vle=["ART,2024B,100,10,?,1", "ART,2024B,100,12,1,1", "ART,2024B,0100,10,1,1", "ART,2024B,100,10,0,4"],
+    )
+    source = write_source(tmp_path / "source", dirty)
+    warehouse.replace("quarantine", "courses_set_aside", spark.range(9), "")
+    assert tuples(quarantine_refresh(spark, source, str(warehouse.root))) == [
+        ("assessments", 9, 2, 1, 1, 5, 4),
+        ("courses", 5, 1, 0, 2, 2, 4),
+        ("student_assessment", 8, 1, 2, 1, 4, 4),
+        ("student_info", 6, 1, 1, 1, 3, 4),
+        ("student_registration", 5, 1, 1, 0, 3, 4),
+        ("student_vle", 9, 1, 2, 0, 6, 4),
+        ("vle", 6, 1, 1, 0, 4, 4),
+    ]
+    set_aside = warehouse.tables("quarantine")["courses_set_aside"]
+    assert tuples(set_aside, "module_presentation_length", "row_class", "_source_file") == [
+        ("0", "invalid", "courses.csv"),
+        ("150", "superseded", "courses.csv"),
+        ("999", "superseded", "courses.csv"),
+    ]
+    assert warehouse.tables("analytics")["engagement_performance"].count() == 3
+
+
+def test_the_names_in_the_catalog_follow_two_loads(spark, warehouse, tmp_path):
+    early = raw_record("courses", "GEO,2023B,0", _ingested_at=datetime(2023, 1, 1))
+    source = write_source(tmp_path / "source", sound_plus(courses=[early]))
+    found = {row[:3]: row[3:] for row in warehouse_catalog(spark, source, str(warehouse.root)).collect()}
+    assert len(found) == 46
+    names = [("clean", "courses"), ("mart", "fact_activity"), ("analytics", "activity_over_time")]
+    assert [[found[(load, *name)][0] for load in (1, 2)] for name in names] == [[1, 3], [0, 4], [0, 3]]
+    # First the bad length and seven empty datasets; then that length and the 27 rows by which all datasets have grown.
+    assert [found[load, "raw", "dq_latest_results"] for load in (1, 2)] == [(73, 8), (73, 28)]
+    assert [found[load, "raw", "dq_check_results"] for load in (1, 2)] == [(73, 8), (146, 36)]
+    with pytest.raises(ValueError, match="would double"):
+        warehouse_catalog(spark, source, str(warehouse.root))
