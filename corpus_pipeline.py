@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coursemart.llm import pieces, selection
 from coursemart.llm.jobs import piece_vocabulary, read_table
-from coursemart.llm.scratch import release_shuffles
+from coursemart.llm.scratch import release_shuffles, staging
 from coursemart.operators.staging import materialize
 
 
@@ -50,9 +50,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` table of `sf_dir`."""
+    """Apply all stages to the `documents` table of `sf_dir`. Only the last stage's result outlasts the call."""
+    *filters, (_, last) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-        release_shuffles(spark)
-    return docs
+    with staging(spark, "pipeline") as write:
+        for _, stage in filters:
+            docs = write(stage(spark, docs, sf_dir))
+            release_shuffles(spark)
+        return materialize(last(spark, docs, sf_dir))
