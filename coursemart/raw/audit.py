@@ -34,8 +34,8 @@ def audit_load(datasets: Sequence[str], ledger: DataFrame, held_back: DataFrame)
 
 def worst_first(audit: DataFrame) -> DataFrame:
     """The audit rows of a load as a person wants to read them: failures, then warnings, then the rest."""
-    figures = audit.select("dataset", "source_data_lines", "rows_loaded", "rows_rescued", "row_delta", "status")
-    return figures.orderBy(F.expr(WORST_FIRST), "dataset")
+    counts = ("source_data_lines", "rows_loaded", "rows_rescued", "row_delta")
+    return audit.select("dataset", *counts, "status", "held_back").orderBy(F.expr(WORST_FIRST), "dataset")
 
 
 def load_gates(audit: DataFrame) -> DataFrame:
