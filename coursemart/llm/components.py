@@ -6,13 +6,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursemart.llm.groups import with_group_figures
 from coursemart.llm.scratch import Stage
 
-# The most links that a task unites at a time.
+# About the most links that a task unites at a time.
 LINKS_IN_MEMORY = 1 << 20
 
 
@@ -32,18 +33,23 @@ def _union_find(links: pa.Table) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[children], "root": nodes[roots[children]]})
 
 
-def _united_in_tasks(links: DataFrame, n_tasks: int, limit: int) -> DataFrame:
+def _united_in_tasks(links: DataFrame) -> DataFrame:
+    limit = LINKS_IN_MEMORY
+
     def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
             held.append(batch)
             if sum(map(len, held)) >= limit:
-                yield _union_find(pa.Table.from_batches(held))
-                held = []
+                trees = _union_find(pa.Table.from_batches(held))
+                # The next batch may have further links of the last node.
+                goes_on = pc.equal(trees["node"], batch["node"][-1])
+                yield trees.filter(pc.invert(goes_on))
+                held = [trees.filter(goes_on).cast(batch.schema)]
         if held:
             yield _union_find(pa.Table.from_batches(held))
 
-    return links.repartition(n_tasks, "node", "root").mapInArrow(unite, "node long, root long")
+    return links.mapInArrow(unite, "node long, root long")
 
 
 def _is_settled(forest: DataFrame) -> bool:
@@ -53,28 +59,26 @@ def _is_settled(forest: DataFrame) -> bool:
     return nodes.where("is_child = 1 AND links > 1").count() == 0
 
 
-def _across_tasks(forest: DataFrame) -> DataFrame:
-    """One large-star and one small-star step (Kiveris et al., 2014), which unite the trees of different tasks."""
+def _large_star(forest: DataFrame) -> DataFrame:
+    """Hand each node's children on to its smallest neighbour, which halves the chains."""
     both_ways = forest.union(forest.select("root", "node"))
-    large = with_group_figures(both_ways, "root", "node", least=F.min("node")).where("node > root")
-    large = large.select("node", F.least("least", "root").alias("root"))
-    small = with_group_figures(large, "node", "root", least=F.min("root"))
-    return small.selectExpr("if(root = least, node, root) AS node", "least AS root")
+    children = with_group_figures(both_ways, "root", "node", least=F.min("node")).where("node > root")
+    return children.select("node", F.least("least", "root").alias("root"))
 
 
 def connected_components(links: DataFrame, stage: Stage) -> DataFrame:
-    """For written links between non-null longs: `node`, and `root`, the smallest node that it is connected with.
+    """For links between two columns of non-null longs: `node`, and `root`, the smallest node that it is connected with.
 
-    A node that is its own root has no row. Each task unites an even share of the links, and star steps then join up
-    the tasks' trees. That repeats until nothing is left to join: about as often as the logarithm of the longest chain.
+    A node that is its own root has no row. Each task first unites the links that it holds, which leaves a hot node one
+    link per task. Then the links of each node meet and are united again, and a large-star step (Kiveris et al., 2014)
+    shortens what chains remain. That repeats about as often as the logarithm of the longest chain.
     """
-    links, n_links = links.toDF("node", "root"), links.count()
+    links = _united_in_tasks(links.toDF("node", "root"))
     while True:
-        n_tasks = n_links // LINKS_IN_MEMORY + 1
-        forest = stage(_united_in_tasks(links, n_tasks, LINKS_IN_MEMORY))
-        if n_tasks == 1 or _is_settled(forest):
+        forest = stage(_united_in_tasks(links.repartition("node").sortWithinPartitions("node")))
+        if _is_settled(forest):
             return forest
-        links, n_links = _across_tasks(forest), forest.count()
+        links = _large_star(forest)
 
 
 def with_root(rows: DataFrame, forest: DataFrame) -> DataFrame:

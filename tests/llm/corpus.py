@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from coursemart.session import small_frame
 
+_LETTERS = "abcdefghijklmnopqrstuvwxyzéß"
+
 # Names that the operators use for their own columns.
 CLASHING = "key row hash digest block salt node root size words place score keep kept bucket document ids".split()
 
@@ -38,7 +40,7 @@ def documents(spark, rows):
 
 def prose(seed, n_words):
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyzéß", k=draw.randint(2, 11))) for _ in range(n_words))
+    return " ".join("".join(draw.choices(_LETTERS, k=draw.randint(2, 11))) for _ in range(n_words))
 
 
 def edited(text, seed, n_edits):

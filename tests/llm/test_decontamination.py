@@ -68,7 +68,8 @@ def test_odd_documents_and_items(spark):
 
 def test_no_documents_or_no_items(spark):
     assert SpacedSeeds().report(documents(spark, []), benchmark(spark, [(1, prose(1, 20))])).count() == 0
-    assert tuples(SpacedSeeds().report(documents(spark, [(1, prose(1, 20))]), benchmark(spark, []))) == [(1, False, [], 0)]
+    report = SpacedSeeds().report(documents(spark, [(1, prose(1, 20))]), benchmark(spark, []))
+    assert tuples(report) == [(1, False, [], 0)]
 
 
 def test_masks_that_can_miss_an_overlap_are_refused():

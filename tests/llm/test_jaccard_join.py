@@ -79,8 +79,9 @@ def test_signatures_grow_in_proportion_to_a_set_of_frequent_tokens():
     assert len(prefix_signatures(tokens, [2] * len(tokens), len(tokens), Threshold.of(0.8))) < 2 * len(tokens)
 
 
-def test_union_find_joins_the_trees_of_many_tasks(spark, monkeypatch):
-    monkeypatch.setattr(components, "LINKS_IN_MEMORY", 100)
+@pytest.mark.parametrize("links_in_memory", [10, 1000])
+def test_union_find_joins_the_trees_of_many_tasks(spark, in_many_parts, as_if_large, monkeypatch, links_in_memory):
+    monkeypatch.setattr(components, "LINKS_IN_MEMORY", links_in_memory)
     nodes = random.Random(3).sample(range(-500, 500), 300)
     chain, star = nodes[:40], nodes[40:]
     links = [*zip(chain, chain[1:], strict=False), *((star[0], node) for node in star)]

@@ -18,7 +18,8 @@ def shingles(line):
 
 def without_duplicates(rows):
     ordered = sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0))
-    places = [(row, at, line) for row in ordered for at, line in enumerate((row[1] or "").split("\n")) if words_of(line)]
+    places = [(row, at, line) for row in ordered for at, line in enumerate((row[1] or "").split("\n"))]
+    places = [place for place in places if words_of(place[2])]
     groups = groups_of(len(places), similar_pairs([shingles(line) for *_, line in places]))
     removed = {place[:2] for number, place in enumerate(places) if number != min(groups[number])}
     for doc_id, text in rows:
@@ -45,6 +46,7 @@ def test_no_documents_have_no_lines(spark):
 def test_lines_at_the_threshold_nearly_always_share_a_band(n_chars):
     texts = [prose(seed, n_chars // 3 + 5) for seed in range(500)]
     shift = (n_chars - 4) // 9
-    first, second = (MinHash().band_keys(pa.chunked_array([[t[at : at + n_chars] for t in texts]])) for at in (0, shift))
+    lines = (pa.chunked_array([[text[at : at + n_chars] for text in texts]]) for at in (0, shift))
+    first, second = map(MinHash().band_keys, lines)
     assert (first == second).any(axis=1).mean() >= 0.98
     assert not (first == np.roll(second, 1, axis=0)).any()

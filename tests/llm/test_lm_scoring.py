@@ -18,7 +18,8 @@ def texts(seed, sizes):
 
 def ngrams(text, order):
     words = words_of(lowered(text))
-    return Counter(tuple(words[at : at + n]) for at in range(len(words)) for n in range(min(order, len(words) - at) + 1))
+    longest = (tuple(words[at : at + order]) for at in range(len(words)))
+    return Counter(ngram[:n] for ngram in longest for n in range(len(ngram) + 1))
 
 
 def scores(rows, corpus, order):

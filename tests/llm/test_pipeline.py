@@ -10,6 +10,7 @@ from tests.llm.corpus import CLASHING, ODD_ROWS, documents, edited, in_order
 from tests.support import DEFINITIONS, assert_same_table, run_sql, tuples
 
 STAGES = dict(corpus_pipeline.STAGES)
+JOBS_WITH_SQL = [jobs.near_copy_groups, jobs.exact_copy_groups, jobs.repeated_passages, jobs.url_verdicts]
 
 # The ids of the odd rows that each filter drops.
 DROPPED = {
@@ -19,7 +20,7 @@ DROPPED = {
 }
 
 
-@pytest.mark.parametrize("job", [jobs.near_copy_groups, jobs.exact_copy_groups, jobs.repeated_passages, jobs.url_verdicts])
+@pytest.mark.parametrize("job", JOBS_WITH_SQL)
 def test_a_job_gives_what_its_sql_says(spark, corpus_dir, job):
     assert_same_table(job(spark, corpus_dir).toArrow(), run_sql(DEFINITIONS.statement(job.__name__), corpus_dir))
 
