@@ -193,7 +193,7 @@ class JaccardJoin:
         table = CountTable.sized_for(n_bytes / _BYTES_PER_WORD, _SPARE_BITS)
         indexer = _Indexer(table, self.shingle_words, threshold, self.class_limits)
         blocks = tally.distinct_in_blocks(docs.select("digest", "text"), n_bytes)
-        sets = tally.with_answers(blocks, tally.ask(blocks, indexer.requests), indexer.sets, _SETS)
+        sets = tally.with_answers(blocks, table.answers(tally.ask(blocks, indexer.requests)), indexer.sets, _SETS)
         sets = stage(sets.withColumn("node", F.monotonically_increasing_id()))
         release_shuffles(docs.sparkSession)
 

@@ -62,7 +62,8 @@ def _similar_lines(lines: DataFrame, places: DataFrame, similarity: float, minha
     banding = _Banding(minhash, CountTable.sized_for(n_lines * minhash.bands, _SPARE_BITS))
     blocks = tally.distinct_in_blocks(lines.select("digest", "text"), n_bytes or 0)
     schema = "digest binary, content string, appeal long, buckets array<long>"
-    candidates = tally.with_answers(blocks, tally.ask(blocks, banding.requests), banding.candidates, schema)
+    band_sizes = banding.table.answers(tally.ask(blocks, banding.requests))
+    candidates = tally.with_answers(blocks, band_sizes, banding.candidates, schema)
     candidates = stage(candidates.withColumn("node", F.monotonically_increasing_id()))
     release_shuffles(lines.sparkSession)
     sets = candidates.select("node", "content", F.lit(0).alias("n_private"))

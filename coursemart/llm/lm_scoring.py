@@ -116,5 +116,5 @@ def score_documents(
     model = _Model(CountTable.sized_for(order * n_bytes / _BYTES_PER_NGRAM, _SPARE_BITS), order, backoff)
     blocks = tally.in_blocks(rows, n_bytes, "doc_id", "text")
     schema = "doc_id long, n_words long, n_unseen long, log10_score double"
-    scores = tally.with_answers(blocks, tally.ask(blocks, model.count), model.score, schema)
+    scores = tally.with_answers(blocks, model.table.answers(tally.ask(blocks, model.count)), model.score, schema)
     return scores.withColumn("perplexity", F.pow(10, -F.try_divide("log10_score", "n_words")))

@@ -124,5 +124,6 @@ def remove_repeated_windows(
     sketch = CountTable.sized_for(n_windows * sketch_depth, sketch_spare_bits)
     passes = _Passes(window_words, sketch_depth, sketch, CountTable.sized_for(n_windows, 64))
     blocks = tally.in_blocks(docs, n_bytes, "doc_id", "text")
-    suspects = tally.with_answers(blocks, tally.ask(blocks, passes.sketch_block), passes.send_suspects, tally.REQUESTS)
-    return tally.with_answers(blocks, suspects, passes.remove_repeats, _RESULT)
+    merged = sketch.answers(tally.ask(blocks, passes.sketch_block))
+    suspects = tally.with_answers(blocks, merged, passes.send_suspects, tally.REQUESTS)
+    return tally.with_answers(blocks, passes.exact.answers(suspects), passes.remove_repeats, _RESULT)

@@ -7,14 +7,15 @@ a count with a join back to every occurrence takes three steps:
 2. Each shard sums what it got to its part of the count table, and answers every block with the totals of its keys.
 3. Each block meets its answers, and so knows the total for every key of every text.
 
-Blocks and shards grow in number with the corpus, not in size. A hot key reaches its shard once per block.
+Blocks and shards grow in number with the corpus, not in size. A hot key leaves each block once. Where shards are so
+many that a block would have only a few keys for each, relays bundle the keys of many blocks and pass them on in turn.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ from coursemart.llm.arrays import ROW_BYTES, bounds_of, run_bounds, small_batche
 
 BLOCK_BYTES = 4 << 20
 SHARD_KEYS = 3 << 19
+# A block or relay sends to at most 2 ** FAN_OUT_BITS receivers, which leaves some hundred keys in a packed row.
+FAN_OUT_BITS = 12
 
 REQUESTS = "block long, shard long, keys array<binary>, counts binary"
 _REQUESTS = pa.schema({"block": pa.int64(), "shard": pa.int64(), "keys": pa.list_(pa.binary()), "counts": pa.binary()})
@@ -39,7 +42,7 @@ def corpus_bytes(docs: DataFrame) -> int:
 
 
 def in_blocks(rows: DataFrame, n_bytes: int, *spread_by: str) -> DataFrame:
-    """Deal rows with `n_bytes` of text into blocks. A row's block depends on its values, so a retry finds the same."""
+    """Deal rows with `n_bytes` of text into blocks by the columns `spread_by`, so that a retry finds the same."""
     n_blocks = max(math.ceil(n_bytes / BLOCK_BYTES), rows.sparkSession.sparkContext.defaultParallelism)
     return rows.withColumn("block", F.pmod(F.xxhash64(*spread_by), F.lit(n_blocks))).repartition("block")
 
@@ -114,10 +117,14 @@ class SortedKeys:
 
 @dataclass(frozen=True)
 class CountTable:
-    """The layout of a count table: keys are below 2 ** `key_bits`, and their first `shard_bits` name their shard."""
+    """The layout of a count table: keys are below 2 ** `key_bits`, and their first `shard_bits` name their shard.
+
+    Each `hop` routes by `FAN_OUT_BITS` more of these bits. In its rows, `block` is the sender and `shard` the range.
+    """
 
     key_bits: int
     shard_bits: int
+    hop: int = 1
 
     @staticmethod
     def sized_for(n_keys: float, spare_bits: int) -> CountTable:
@@ -132,9 +139,50 @@ class CountTable:
         self, block: pa.Table, keys: SortedKeys, weights: np.ndarray | None = None, note: np.ndarray | None = None
     ) -> pa.Table:
         """What `block` sends to the shards. A `note` of integers comes back unchanged among the answers."""
-        number, counts = block["block"][0].as_py(), keys.counts(weights)
+        return self._send(block["block"][0].as_py(), keys, keys.counts(weights), note)
+
+    def answers(self, requests: DataFrame) -> DataFrame:
+        """For every request, the totals of its keys over all requests."""
+        if self._routed_bits == self.shard_bits:
+            return requests.groupBy("shard").applyInArrow(lambda sent: self.answer(sent), _ANSWERS)
+        onward = replace(self, hop=self.hop + 1)
+
+        def pass_on(sent: pa.Table) -> pa.Table:
+            keys, counts, _ = self._merged(sent)
+            return onward._send(sent["relay"][0].as_py(), keys, counts)
+
+        # Senders with neighbouring numbers share one relay for each range. Its number is theirs, ending in the range.
+        team = F.shiftleft(F.shiftright("block", self._routed_bits), self._routed_bits)
+        relay = F.col("shard") + F.when(F.col("shard") >= 0, team).otherwise(0)
+        relays = requests.withColumn("relay", relay).repartition("relay").groupBy("relay")
+        answered = onward.answers(relays.applyInArrow(pass_on, REQUESTS)).groupBy("block")
+        return relays.cogroup(answered).applyInArrow(lambda sent, got: self.answer(sent, totals_in(got)), _ANSWERS)
+
+    def answer(self, sent: pa.Table, totals: np.ndarray | None = None) -> pa.Table:
+        """One receiver's answers to all that it was sent. A shard has the `totals` itself, and a relay is told them."""
+        if sent["keys"].null_count:
+            return sent.select(["block", "shard", "counts"])
+        keys, counts, sizes = self._merged(sent)
+        answers = np.split(keys.per_occurrence(counts if totals is None else totals), bounds_of(sizes)[1:-1])
+        return sent.select(["block", "shard"]).append_column("counts", pa.array(map(_pack, answers), pa.binary()))
+
+    @property
+    def _routed_bits(self) -> int:
+        return min(self.hop * FAN_OUT_BITS, self.shard_bits)
+
+    def _merged(self, sent: pa.Table) -> tuple[SortedKeys, np.ndarray, list[int]]:
+        """The keys that one receiver was sent, the sum of each one's counts, and how many keys each request had."""
+        if sent["keys"].null_count:
+            return SortedKeys.of(np.zeros(0, np.uint64)), np.zeros(0, np.int64), []
+        start = np.uint64(sent["shard"][0].as_py() << (self.key_bits - self._routed_bits))
+        parts = ([start + np.cumsum(_unpack(gaps)), *map(_unpack, rest)] for gaps, *rest in sent["keys"].to_pylist())
+        keys = SortedKeys.of(*map(np.concatenate, zip(*parts, strict=True)))
+        counts = [_unpack(packed).view(np.int64) for packed in sent["counts"].to_pylist()]
+        return keys, keys.counts(np.concatenate(counts)), list(map(len, counts))
+
+    def _send(self, number: int, keys: SortedKeys, counts: np.ndarray, note: np.ndarray | None = None) -> pa.Table:
         first, *rest = keys.distinct
-        shard_shift = self.key_bits - self.shard_bits
+        shard_shift = self.key_bits - self._routed_bits
         bounds = run_bounds(first >> shard_shift)
         shards, gaps = first[bounds[:-1]] >> shard_shift, np.diff(first, prepend=np.uint64(0))
         gaps[bounds[:-1]] = first[bounds[:-1]] - (shards << shard_shift)
@@ -152,18 +200,6 @@ class CountTable:
         return pa.Table.from_pylist(rows, _REQUESTS)
 
 
-def answer(requests: pa.Table) -> pa.Table:
-    """One shard's answers to all that it was sent."""
-    if requests["keys"].null_count:
-        return requests.drop_columns("keys")
-    sent = ([np.cumsum(_unpack(gaps)), *map(_unpack, rest)] for gaps, *rest in requests["keys"].to_pylist())
-    keys = SortedKeys.of(*map(np.concatenate, zip(*sent, strict=True)))
-    counts = [_unpack(packed).view(np.int64) for packed in requests["counts"].to_pylist()]
-    totals = keys.per_occurrence(keys.counts(np.concatenate(counts)))
-    answers = map(_pack, np.split(totals, bounds_of(list(map(len, counts)))[1:-1]))
-    return requests.select(["block", "shard"]).append_column("counts", pa.array(answers, pa.binary()))
-
-
 def totals_in(answers: pa.Table) -> np.ndarray:
     """The corpus-wide count of each distinct key that a block has sent, in the order of the keys."""
     answers = answers.filter(pc.greater_equal(answers["shard"], 0)).sort_by("shard")
@@ -180,9 +216,8 @@ def ask(blocks: DataFrame, requests_of: Callable[[pa.Table], pa.Table]) -> DataF
 
 
 def with_answers(
-    blocks: DataFrame, requests: DataFrame, use: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    blocks: DataFrame, answers: DataFrame, use: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """Have the shards answer `requests`, and apply `use` to every block and its answers."""
-    answers = requests.groupBy("shard").applyInArrow(lambda sent: answer(sent), _ANSWERS)
+    """Apply `use` to every block and its answers."""
     met = blocks.groupBy("block").cogroup(answers.groupBy("block"))
     return met.applyInArrow(lambda block, answered: use(block, answered), schema)

@@ -50,7 +50,7 @@ def test_every_occurrence_learns_the_count_of_its_key_in_all_blocks(blocks, shar
     grouped = [SortedKeys.of(*np.array(block, np.uint64).reshape(-1, 2).T) for block in blocks]
     sent = pa.concat_tables(table.requests(pa.table({"block": [n]}), keys) for n, keys in enumerate(grouped))
     shards = sent["shard"].to_numpy()
-    answers = [tally.answer(sent.filter(shards == shard)) for shard in set(shards)]
+    answers = [table.answer(sent.filter(shards == shard)) for shard in set(shards)]
     answers = pa.concat_tables([sent.drop_columns("keys")[:0], *answers])
     counts = Counter(sum(blocks, []))
     for number, (block, keys) in enumerate(zip(blocks, grouped, strict=True)):

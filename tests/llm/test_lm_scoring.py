@@ -6,9 +6,10 @@ from collections import Counter
 
 import pytest
 
+from coursemart.llm import tally
 from coursemart.llm.lm_scoring import score_documents
 from tests.llm.corpus import ODD_ROWS, documents, in_order, lowered, words_of
-from tests.support import tuples
+from tests.support import plan_of, tuples
 
 
 def texts(seed, sizes):
@@ -47,6 +48,14 @@ def test_scores_follow_the_definition(spark, in_many_parts, order, corpus):
     assert [row[3] for row in found] == pytest.approx([row[3] for row in expected])
 
 
+def test_relays_change_no_score(spark, in_many_parts, monkeypatch):
+    docs = documents(spark, texts(2, [600] * 120))
+    direct = tuples(score_documents(docs))
+    monkeypatch.setattr(tally, "FAN_OUT_BITS", 1)
+    relayed = score_documents(docs)
+    assert tuples(relayed) == direct and plan_of(relayed).count("hashpartitioning(relay") >= 2
+
+
 def test_a_small_case_by_hand(spark):
     scored = tuples(score_documents(documents(spark, [(1, "A b z"), (2, None)]), documents(spark, [(7, "a b c a")])))
     likelihood = 3 / 5 * (1 / 2) * (0.4 * 0.4 * 1 / 5)

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from coursemart.llm import tally
 from coursemart.llm.substring_dedup import remove_repeated_windows
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, words_of
 from tests.support import tuples
@@ -35,6 +36,12 @@ def test_the_result_is_exact_however_crowded_the_sketch(spark, in_many_parts, si
     assert tuples(found, "doc_id", "n_words", "n_removed", "text") == in_order(without_repeats(ROWS, size))
 
 
+def test_the_result_is_exact_when_sketch_and_fingerprints_go_through_relays(spark, in_many_parts, monkeypatch):
+    monkeypatch.setattr(tally, "FAN_OUT_BITS", 2)
+    found = remove_repeated_windows(documents(spark, ROWS))
+    assert tuples(found, "doc_id", "n_words", "n_removed", "text") == in_order(without_repeats(ROWS, 35))
+
+
 def test_spans_merge_within_a_document_but_not_across(spark):
     found = remove_repeated_windows(documents(spark, [(1, "a b c d x a b"), (2, "c d")]), window_words=2)
     assert tuples(found, "doc_id", "removed", "text") == [(1, [(0, 4), (5, 7)], "x"), (2, [(0, 2)], "")]
