@@ -60,23 +60,26 @@ class SetJoin:
     `n_private`, the number of further elements that are known to be in no other set.
 
     The methods take entries: rows of `bucket` and `node`, and `appeal`, by which a bucket picks its leader.
-    `may_link` sees two entries of a bucket as structs, with any further columns, and may rule their pair out there.
+    Entries may also have their set's `size` and a `reach`, the largest overlap that has to be found in this bucket.
     """
 
     sets: DataFrame
     elements_of: Callable[[object], np.ndarray]
     threshold: Threshold
     stage: Stage
-    may_link: Callable[[Column, Column], Column] = lambda left, right: F.lit(True)
 
     def components(self, entries: DataFrame) -> DataFrame:
         """`node` and `root` for the components of all links within buckets. A root has no row of its own."""
         entry = F.struct("appeal", *(name for name in entries.columns if name not in ("appeal", "bucket")))
         spread = salted(entries, "node")
-        figures = salts_seen(), F.count("*").alias("members"), F.max(entry).alias("leader")
+        figures = [salts_seen(), F.count("*").alias("members"), F.max(entry).alias("leader")]
+        if "reach" in entries.columns:
+            figures.append(F.expr("struct(min(size) AS size, max(reach) AS reach) AS easiest"))
         buckets = spread.groupBy("bucket").agg(*figures).where("members > 1")
-        followers = self.stage(join_salted(spread, buckets, ["bucket"]).where("node != leader.node"))
-        spokes = followers.where(self.may_link(entry, F.col("leader"))).select("node", "leader.node")
+        followers = join_salted(spread, buckets, ["bucket"]).where("node != leader.node")
+        # Texts that only share a template can't reach even the easiest partner, and so never meet each other.
+        followers = self.stage(followers.where(self._within_reach(entries, entry, F.col("easiest"))))
+        spokes = followers.where(self._within_reach(entries, entry, F.col("leader"))).select("node", "leader.node")
         forest = connected_components(self.stage(self._verified(spokes)), self.stage)
         rest = with_root(followers.where("members > 2").select(*entries.columns), forest)
         bridges = self.stage(self._verified(self._pairs_across_roots(rest)))
@@ -86,6 +89,11 @@ class SetJoin:
         """Every link within a bucket, once, as `node` and the smaller `other`."""
         return self._verified(self._pairs_across_roots(entries.withColumn("root", F.col("node"))))
 
+    def _within_reach(self, entries: DataFrame, left: Column, right: Column) -> Column:
+        if "reach" not in entries.columns:
+            return F.lit(True)
+        return self.threshold.met(F.least(left["reach"], right["reach"]), left["size"] + right["size"])
+
     def _pairs_across_roots(self, entries: DataFrame) -> DataFrame:
         spread = salted(entries, "node")
         parts = spread.groupBy("bucket", "root").agg(salts_seen(), F.count("*").alias("members"))
@@ -113,7 +121,7 @@ class SetJoin:
         differing = sum(F.bit_count(left["sketch"][at].bitwiseXOR(right["sketch"][at])) for at in range(_SKETCH_LONGS))
         most_overlap = F.shiftright(left["n_sketched"] + right["n_sketched"] - differing, 1)
         close = self.threshold.met(most_overlap, left["n_elements"] + right["n_elements"])
-        return met.where(once & self.may_link(left, right) & close).select("left.node", "right.node")
+        return met.where(once & self._within_reach(entries, left, right) & close).select("left.node", "right.node")
 
     def _sketches(self, nodes: DataFrame) -> DataFrame:
         """Each element flips one bit, so two sketches differ in no more bits than their sets do in elements."""

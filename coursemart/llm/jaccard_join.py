@@ -197,13 +197,10 @@ class JaccardJoin:
         sets = stage(sets.withColumn("node", F.monotonically_increasing_id()))
         release_shuffles(docs.sparkSession)
 
-        def within_reach(left: Column, right: Column) -> Column:
-            return threshold.met(F.least(left["reach"], right["reach"]), left["size"] + right["size"])
-
         candidates = sets.where("appeal IS NOT NULL")
         signatures = F.inline(F.arrays_zip("buckets", "reach")).alias("bucket", "reach")
         contents = candidates.select("node", "content", "n_private")
-        join = SetJoin(contents, lambda content: np.frombuffer(content, np.uint64), threshold, stage, within_reach)
+        join = SetJoin(contents, lambda content: np.frombuffer(content, np.uint64), threshold, stage)
         copies = members.groupBy("digest").agg(
             salts_seen().alias("member_salts"), F.min(_seniority()).alias("first"), F.count("*").alias("copies")
         )

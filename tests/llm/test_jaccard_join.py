@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from coursemart.llm import components
-from coursemart.llm.buckets import Threshold
+from coursemart.llm.buckets import SetJoin, Threshold
 from coursemart.llm.jaccard_join import JaccardJoin, prefix_signatures
 from coursemart.llm.scratch import staging
 from coursemart.session import small_frame
@@ -53,6 +53,19 @@ def test_links_are_all_pairs_of_different_texts_at_another_threshold(spark, in_m
     assert tuples(membership) == [(doc_id, first_ids[text]) for doc_id, text in rows]
 
 
+def test_neither_near_copies_nor_texts_on_one_template_are_compared_in_pairs(spark, monkeypatch):
+    def counted(join, entries):
+        left_over.append(entries.select("root").distinct().count())
+        return pairs_across_roots(join, entries)
+
+    left_over, pairs_across_roots = [], SetJoin._pairs_across_roots
+    monkeypatch.setattr(SetJoin, "_pairs_across_roots", counted)
+    rows = [(n, f"{prose(f'template {n % 2}', 100)} {prose(n, 2 if n % 2 else 18)}") for n in range(1000)]
+    found = JaccardJoin().components(documents(spark, rows))
+    assert tuples(found, "doc_id", "component_id") == [(n, 1 if n % 2 else n) for n in range(1000)]
+    assert left_over == [1]
+
+
 def test_no_documents_have_no_components(spark):
     assert JaccardJoin().components(documents(spark, [])).count() == 0
 
