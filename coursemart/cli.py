@@ -72,7 +72,7 @@ def status(arguments: argparse.Namespace) -> int:
         logger.error("No such checks have run in %s, so no gate is open", arguments.warehouse)
         return 1
     _show(reports.health_by_layer(results))
-    _show(reports.open_issues(results) if run_id is None else reports.run_report(history, run_id))
+    _show(reports.open_issues(results) if run_id is None else reports.run_report(results))
     return 0 if reports.exit_gates(results).isEmpty() else 1
 
 

@@ -92,9 +92,14 @@ def dq_run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dq_run_report(spark: SparkSession, source_dir: str, run_id: str | None = None) -> DataFrame:
-    """One run's results with its verdict, by default the run with most failures. These, its exit gate, come first."""
+    """One run's results with its verdict, by default those of the run with the most failures.
+
+    The failed checks that closed its gate are also published as the session's view `dq_run_exit_gate`.
+    """
     history = check_history(spark, source_dir)
-    return reports.run_report(history, reports.most_failed_run(history) if run_id is None else run_id)
+    run = history.where(F.col("run_id") == (reports.most_failed_run(history) if run_id is None else run_id))
+    reports.exit_gates(run).createOrReplaceTempView("dq_run_exit_gate")
+    return reports.run_report(run)
 
 
 def dq_status_changes(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -137,9 +137,8 @@ def most_failed_run(results: DataFrame) -> str | None:
     return worst and worst.run_id
 
 
-def run_report(results: DataFrame, run_id: str | None) -> DataFrame:
+def run_report(run: DataFrame) -> DataFrame:
     """All results of one run, worst first and passes last, each with the run's size, pass rate and verdict."""
-    run = results.where(F.col("run_id") == run_id)
     figures = (*_COUNTS, _in_percent("fail_pct"), "metric_value")
     listed = run.select("run_id", "layer", *_CHECK, "status", *figures, "details")
     reported = listed.join(run_summary(run).select("run_id", "checks_run", "pass_rate_pct", "overall"), "run_id")

@@ -11,7 +11,7 @@ from coursemart.schemas import CHECK_RESULTS
 from coursemart.sources.exports import check_history
 from coursemart.sources.warehouse import Warehouse
 from tests.samples import result
-from tests.support import arrow_table, frame, plan_of, tuples
+from tests.support import arrow_table, frame, plan_of, tuples, write_source
 
 
 def results(spark, *rows):
@@ -186,14 +186,16 @@ def test_status_changes_tell_new_problems_from_old_ones(spark):
     assert tuples(found.drop("layer", "dataset", "check_name")) == [(*change, *times) for change in changes]
 
 
-def test_any_run_can_be_reported_on(spark, warehouse):
+def test_any_run_can_be_reported_on(spark, warehouse, empty_dir, tmp_path):
     statuses = ["PASS", "INFO", "WARN", "FAIL", "PASS"]
     old = [result("old", 1, status=status, check_name=str(number)) for number, status in enumerate(statuses)]
-    rows = results(spark, *old, result("new", 2), result("tie", 0, status="FAIL"))
-    assert reports.most_failed_run(rows) == "old"
-    report = [(row.check_name, *row[-3:]) for row in reports.run_report(rows, "old").collect()]
+    logged = [*old, result("new", 2), result("tie", 0, status="FAIL")]
+    source = write_source(tmp_path / "source", {CHECK_RESULTS.name: logged})
+    report = [(row.check_name, *row[-3:]) for row in report_jobs.dq_run_report(spark, source).collect()]
     assert report == [(name, 5, 50.0, "STOP") for name in "32104"]
-    assert reports.run_report(rows, reports.most_failed_run(rows.limit(0))).isEmpty()
+    assert tuples(spark.table("dq_run_exit_gate"), "run_id", "check_name") == [("old", "3")]
+    assert tuples(report_jobs.dq_run_report(spark, source, "new"), "overall") == [("HEALTHY",)]
+    assert report_jobs.dq_run_report(spark, empty_dir).isEmpty()
 
-    ResultsLog(warehouse).upsert(rows)
+    ResultsLog(warehouse).upsert(results(spark, *logged))
     assert [main(["status", str(warehouse.root), "--run-id", run]) for run in ("new", "old", "unknown")] == [0, 1, 1]
