@@ -22,5 +22,9 @@ def staging(spark: SparkSession, purpose: str) -> Iterator[Stage]:
 
 
 def release_shuffles(spark: SparkSession) -> None:
-    """Free the disk that finished jobs hold. Spark drops their shuffle files only after a garbage collection."""
+    """Free the disk that finished jobs hold.
+
+    Spark drops shuffle files only after a garbage collection, and refers to its last query until another has run.
+    """
+    spark.range(0, 1, numPartitions=1).collect()
     spark._jvm.System.gc()
