@@ -16,7 +16,7 @@ from coursemart.operators.keys import with_dense_key
 from coursemart.operators.staging import materialize
 from coursemart.schemas import COURSE, ENROLLMENT, ENROLLMENT_KEY
 from coursemart.session import concurrently
-from coursemart.sources.exports import Tables
+from coursemart.sources.exports import LazyTables, Tables
 from coursemart.sources.warehouse import Warehouse
 
 
@@ -43,17 +43,16 @@ def build_mart(warehouse: Warehouse, clean: Tables, names: Collection[str] = (),
     A fact brings its dimensions with it, and a dimension the stored facts that point at it. They are all
     published in one release, so readers never see old facts beside renumbered dimensions.
     """
-    spark = warehouse.spark
     with warehouse.release("mart", label) as release:
         names = _with_stored_facts(names or {*STAR, *(MODELS.keys() & release.tables)}, release.tables)
-        written: dict[str, DataFrame] = {}
+        names = [*_dimensions_for(names), *(fact for fact in FACTS if fact in names)]
 
         def write(name: str) -> DataFrame:
             return release.replace(name, _numbered(name, ChainMap(written, clean)), MODELS[name].comment)
 
-        written.update(concurrently(spark, write, _dimensions_for(names)))
-        written.update(concurrently(spark, write, [fact for fact in FACTS if fact in names]))
-        return written
+        # All are written side by side, and a fact waits for a dimension only when it comes to join it.
+        written = LazyTables(names, write)
+        return concurrently(warehouse.spark, lambda name: written[name], names)
 
 
 def derive_mart(

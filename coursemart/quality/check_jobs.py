@@ -20,7 +20,7 @@ from coursemart.quality import clean_suites, diagnostics, mart_suites, raw_suite
 from coursemart.quality.checks import Layers, Suite, evaluate
 from coursemart.quality.log import LAYER, ResultsLog
 from coursemart.quality.runs import CheckRun, check_layer
-from coursemart.sources.exports import Tables, check_history, raw_tables
+from coursemart.sources.exports import LazyTables, Tables, check_history, raw_tables
 from coursemart.sources.warehouse import Warehouse
 
 _OUTCOME = ("dataset", "check_name", "status", "fail_count", "total_count", "metric_value")
@@ -29,7 +29,7 @@ _OUTCOME = ("dataset", "check_name", "status", "fail_count", "total_count", "met
 def _staged_clean(raw: Tables, *staged: str) -> Tables:
     """The clean tables, of which those `staged` are computed once because several passes will read them."""
     clean = derive_clean(raw)
-    return ChainMap({name: materialize(clean[name]) for name in staged}, clean)
+    return LazyTables(clean, lambda name: materialize(clean[name]) if name in staged else clean[name])
 
 
 def _outcomes(layers: Layers, *suites: Suite) -> DataFrame:
