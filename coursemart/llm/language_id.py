@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from coursemart.llm.arrays import bounds_of, flat_bytes, run_bounds, run_sums, small_batches, spread
 from coursemart.llm.groups import id_and_text
 from coursemart.llm.gru import PADDING, Network
+from coursemart.session import small_frame
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
@@ -38,14 +39,15 @@ def _excerpts(labelled: DataFrame, per_language: int) -> list[Row]:
     texts = texts.where(F.isnotnull("lang") & _has_letter())
     start = F.pmod(F.xxhash64("text"), F.greatest(F.octet_length("text") - _EXCERPT_BYTES, F.lit(0)) + 1).cast("int")
     excerpt = F.substring(F.col("text").cast("binary"), start + 1, _EXCERPT_BYTES)
-    excerpts = texts.select("lang", excerpt.alias("excerpt"), F.xxhash64(excerpt).alias("draw")).distinct()
-    # Up to a rank of 1,000, Spark takes each task's first of a language before they meet, so none gathers whole.
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt"))
-    chosen = excerpts.withColumn("rank", rank).where(F.col("rank") <= per_language)
-    sample = chosen.orderBy("lang", "rank").take(MAX_LANGUAGES * per_language + 1)
-    if len({row.lang for row in sample}) > MAX_LANGUAGES:
+    excerpts = texts.select("lang", excerpt.alias("excerpt"), (F.xxhash64(excerpt) / 2.0**64 + 0.5).alias("draw"))
+    sizes = excerpts.groupBy("lang").agg(F.approx_count_distinct("draw")).take(MAX_LANGUAGES + 1)
+    if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"`lang` has more than {MAX_LANGUAGES} values")
-    return sample
+    # Only about twice as many as are wanted get as far as the ranking, however large a language is.
+    sizes = F.broadcast(small_frame(labelled.sparkSession, sizes, "lang string, size long"))
+    drawn = excerpts.join(sizes, "lang").where(F.col("draw") * F.col("size") <= 2 * per_language).distinct()
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt"))
+    return sorted(drawn.select("lang", rank.alias("rank"), "excerpt").where(F.col("rank") <= per_language).collect())
 
 
 def _training_batches(excerpts: list[bytes], counts: np.ndarray, random: np.random.Generator) -> Iterator[tuple]:
