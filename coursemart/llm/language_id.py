@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from coursemart.llm.arrays import bounds_of, flat_bytes, run_bounds, run_sums, small_batches, spread
 from coursemart.llm.groups import id_and_text
 from coursemart.llm.gru import PADDING, Network
-from coursemart.session import small_frame
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
@@ -44,8 +43,8 @@ def _excerpts(labelled: DataFrame, per_language: int) -> list[Row]:
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"`lang` has more than {MAX_LANGUAGES} values")
     # Only about twice as many as are wanted get as far as the ranking, however large a language is.
-    sizes = F.broadcast(small_frame(labelled.sparkSession, sizes, "lang string, size long"))
-    drawn = excerpts.join(sizes, "lang").where(F.col("draw") * F.col("size") <= 2 * per_language).distinct()
+    size = F.create_map(*(F.lit(value) for row in sizes for value in row)).cast("map<string, long>")[F.col("lang")]
+    drawn = excerpts.where(F.col("draw") * size <= 2 * per_language).distinct()
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt"))
     return sorted(drawn.select("lang", rank.alias("rank"), "excerpt").where(F.col("rank") <= per_language).collect())
 
