@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +20,20 @@ from sentencepiece import SentencePieceProcessor
 
 from coursemart.llm.arrays import GOLDEN, bounds_of, flat_bytes, slices, small_batches
 from coursemart.llm.groups import id_and_text
-from coursemart.llm.merges import MergeRules, merge
+from coursemart.llm.merges import APART, MergeRules, merge
+
+# Merging takes about a hundred bytes of memory per byte, so a long text is merged a stretch at a time.
+STRETCH_BYTES = 1 << 19
+CUT_SEARCH_BYTES = 1 << 12
 
 _SPACE_MARK = "▁"
 _PROBE = "  Unnormalised ﬁgures:\t12 straßen,  the segmentation "
 
 
+def _character_offsets(data: np.ndarray) -> np.ndarray:
+    return np.flatnonzero((data & 0xC0) != 0x80)
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """A BPE vocabulary with byte fallback, as arrays.
@@ -41,23 +50,22 @@ class Vocabulary:
     def encode(self, texts: pa.Array, keys: np.ndarray, dropout: float) -> pa.ListArray:
         """The ids of each text, where `keys` has a 64-bit key for each."""
         marked = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
-        data, byte_bounds = flat_bytes(marked)
-        offsets = np.flatnonzero((data & 0xC0) != 0x80)
-        bounds = np.searchsorted(offsets, byte_bounds)
-        characters = np.frombuffer(str(data, "utf-8").encode("utf-32-le"), np.uint32)
-        position_keys = np.repeat(keys - bounds[:-1].astype(np.uint64) * GOLDEN, np.diff(bounds))
-        position_keys += np.arange(len(characters), dtype=np.uint64) * GOLDEN
-        symbols = merge(self.rules, self.character_ids.take(characters, mode="clip"), bounds, position_keys, dropout)
-
-        # A character without a piece becomes one id for each of its bytes.
-        by_byte = np.full(len(data), -1, np.int32)
-        by_byte[offsets] = symbols
-        unknown = np.flatnonzero(symbols == self.unknown_id)
-        starts, ends = offsets[unknown], np.append(offsets, len(data))[unknown + 1]
-        spelled = np.concatenate([(starts + at)[starts + at < ends] for at in range(4)])
-        by_byte[spelled] = self.byte_ids[data[spelled]]
-        begins = np.flatnonzero(by_byte >= 0)
-        return pa.ListArray.from_arrays(np.searchsorted(begins, byte_bounds), by_byte[begins], mask=texts.is_null())
+        data, text_bounds = flat_bytes(marked)
+        ids, id_bounds = [], np.zeros(len(text_bounds), np.int64)
+        for start, end in pairwise(self._cuts(data)):
+            stretch, byte_bounds = data[start:end], text_bounds.clip(start, end) - start
+            offsets = _character_offsets(stretch)
+            bounds = np.searchsorted(offsets, byte_bounds)
+            position_keys = np.repeat(keys - bounds[:-1].astype(np.uint64) * GOLDEN, np.diff(bounds))
+            position_keys += np.arange(len(offsets), dtype=np.uint64) * GOLDEN
+            symbols = merge(self.rules, self._symbols(stretch), bounds, position_keys, dropout)
+            by_byte = self._ids_by_byte(stretch, offsets, symbols)
+            begins = np.flatnonzero(by_byte >= 0)
+            ids.append(by_byte[begins])
+            id_bounds += np.searchsorted(begins, byte_bounds)
+            # A text that goes on in the next stretch goes on counting its positions.
+            keys = keys + np.diff(bounds).astype(np.uint64) * GOLDEN
+        return pa.ListArray.from_arrays(id_bounds, np.concatenate(ids), mask=texts.is_null())
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         flat = ids.flatten().fill_null(self.unknown_id).to_numpy()
@@ -67,6 +75,29 @@ class Vocabulary:
         texts = [data and data.removeprefix(b" ").decode(errors="replace") for data in joined.to_pylist()]
         return pa.array(texts, pa.string())
 
+    def _cuts(self, data: np.ndarray) -> list[int]:
+        """Offsets from 0 to the end, about `STRETCH_BYTES` apart, between characters that no merge can join."""
+        cuts = [0]
+        for near in range(STRETCH_BYTES, len(data) - CUT_SEARCH_BYTES, STRETCH_BYTES):
+            offsets = near + _character_offsets(data[near : near + CUT_SEARCH_BYTES])
+            symbols = self._symbols(data[offsets[0] : offsets[-1]])
+            cuts += offsets[1:-1][self.rules.merged(symbols[:-1], symbols[1:]) == APART][:1].tolist()
+        return [*cuts, len(data)]
+
+    def _symbols(self, data: np.ndarray) -> np.ndarray:
+        """The piece of each character."""
+        return self.character_ids.take(np.frombuffer(str(data, "utf-8").encode("utf-32-le"), np.uint32), mode="clip")
+
+    def _ids_by_byte(self, data: np.ndarray, offsets: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """The id that begins at each byte, or -1. A character without a piece becomes one id for each of its bytes."""
+        by_byte = np.full(len(data), -1, np.int32)
+        by_byte[offsets] = symbols
+        unknown = np.flatnonzero(symbols == self.unknown_id)
+        starts, ends = offsets[unknown], np.append(offsets, len(data))[unknown + 1]
+        spelled = np.concatenate([(starts + at)[starts + at < ends] for at in range(4)])
+        by_byte[spelled] = self.byte_ids[data[spelled]]
+        return by_byte
+
 
 def load_vocabulary(model_file: str) -> Vocabulary:
     """Read a SentencePiece model. Only a lossless one will do: BPE with byte fallback, and no normalisation."""

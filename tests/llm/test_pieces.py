@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +65,27 @@ def test_dropout_is_that_of_one_agenda_for_the_whole_text(vocabulary, library, d
     assert found.to_pylist() == [list(plainly(text, key)) for key, text in enumerate(TEXTS)]
 
 
+@pytest.mark.parametrize("stretch_bytes", [16, 37, 500])
+def test_merging_in_stretches_changes_no_id(vocabulary, monkeypatch, stretch_bytes):
+    texts = pa.array([None, *TEXTS, "", "🙂日é" * 50, None, "x" * 700, ""])
+    keys = np.arange(len(texts), dtype=np.uint64)
+    whole = vocabulary.encode(texts, keys, 0.3)
+    monkeypatch.setattr(pieces, "STRETCH_BYTES", stretch_bytes)
+    monkeypatch.setattr(pieces, "CUT_SEARCH_BYTES", 16)
+    assert vocabulary.encode(texts, keys, 0.3) == whole
+
+
+def test_a_long_text_takes_a_few_times_its_size_in_memory(vocabulary):
+    texts = pa.array([prose("long", 20_000) * 100])
+    tracemalloc.start()
+    try:
+        vocabulary.encode(texts, np.zeros(1, np.uint64), 0.1)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 10 * texts.nbytes
+
+
 def test_odd_rows_come_back_exactly(spark, vocabulary):
     rows = [*enumerate(TEXTS), (99, prose("long", 60_000)), *ODD_ROWS]
     encoded = pieces.encode(documents(spark, rows), vocabulary, dropout=0.3)
