@@ -14,19 +14,29 @@ ROW_BYTES = 64
 SLICE_BYTES = 1 << 18
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_MIX_FACTORS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+_64_BITS = (1 << 64) - 1
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, with the SplitMix64 finaliser."""
     values = values ^ (values >> 30)
-    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values *= np.uint64(_MIX_FACTORS[0])
     values ^= values >> 27
-    values *= np.uint64(0x94D049BB133111EB)
+    values *= np.uint64(_MIX_FACTORS[1])
     values ^= values >> 31
     return values
 
 
+def mix_one(value: int) -> int:
+    """`mix` for the last 64 bits of one number, at a fraction of the cost of an array."""
+    value &= _64_BITS
+    value = (value ^ value >> 30) * _MIX_FACTORS[0] & _64_BITS
+    value = (value ^ value >> 27) * _MIX_FACTORS[1] & _64_BITS
+    return value ^ value >> 31
+
+
 def chain(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """The hash of one hashed thing followed by another."""
     joined = first * GOLDEN

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import heapq
 from dataclasses import dataclass
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
 
-from coursemart.llm.arrays import GOLDEN, mix
+from coursemart.llm.arrays import GOLDEN, mix, mix_one
 
 # What two symbols give if they are no piece: whether some piece has them side by side or not.
 APART, TOUCHING = -1, -2
@@ -84,7 +85,12 @@ def _home_slots(keys: np.ndarray, size: int) -> np.ndarray:
 
 def is_dropped(position_keys: np.ndarray, pieces: np.ndarray, dropout: float) -> np.ndarray:
     """Whether the merge to a piece is skipped, by a hash of the piece and the key of the position where it starts."""
-    return (mix(position_keys + pieces.astype(np.uint64)) >> 11) < int(dropout * (1 << 53))
+    return _is_drawn(mix(position_keys + pieces.astype(np.uint64)), dropout)
+
+
+def _is_drawn(hashes, probability: float):
+    """Holds for that share of all 64-bit hashes. Takes a number or an array."""
+    return (hashes >> 11) < int(probability * (1 << 53))
 
 
 def merge(rules: MergeRules, symbols: np.ndarray, starts: np.ndarray, keys: np.ndarray, dropout: float) -> np.ndarray:
@@ -129,10 +135,12 @@ def _merge_by_heap(rules: MergeRules, symbols: list[int], keys: np.ndarray, drop
     end = len(symbols)
     following, preceding = list(range(1, end + 2)), list(range(-1, end))
     agenda: list[tuple[int, int, int, int]] = []
+    # A long segment mostly repeats a few characters.
+    merged = cache(rules.merged_one)
 
     def propose(left: int) -> None:
         right = following[left]
-        if left >= 0 and right < end and (piece := rules.merged_one(symbols[left], symbols[right])) >= 0:
+        if left >= 0 and right < end and (piece := merged(symbols[left], symbols[right])) >= 0:
             heapq.heappush(agenda, (rules.priorities.item(piece), left, following[right], piece))
 
     for position in range(end):
@@ -141,7 +149,7 @@ def _merge_by_heap(rules: MergeRules, symbols: list[int], keys: np.ndarray, drop
         _, left, after, piece = heapq.heappop(agenda)
         right = following[left]
         outdated = symbols[left] < 0 or following[right] != after
-        if outdated or is_dropped(keys[left : left + 1], np.array(piece), dropout)[0]:
+        if outdated or _is_drawn(mix_one(keys.item(left) + piece), dropout):
             continue
         symbols[left], symbols[right], following[left], preceding[after] = piece, -1, after, left
         propose(preceding[left])
