@@ -112,9 +112,8 @@ def score_documents(
     rows = id_and_text(docs).withColumns({"scored": F.lit(True), "counted": F.lit(corpus is None)})
     if corpus is not None:
         rows = rows.union(id_and_text(corpus).withColumns({"scored": F.lit(False), "counted": F.lit(True)}))
-    n_bytes = tally.corpus_bytes(rows)
+    blocks, n_bytes = tally.documents_in_blocks(rows)
     model = _Model(CountTable.sized_for(order * n_bytes / _BYTES_PER_NGRAM, _SPARE_BITS), order, backoff)
-    blocks = tally.in_blocks(rows, n_bytes, "doc_id", "text")
     schema = "doc_id long, n_words long, n_unseen long, log10_score double"
     scores = tally.with_answers(blocks, model.table.answers(tally.ask(blocks, model.count)), model.score, schema)
     return scores.withColumn("perplexity", F.pow(10, -F.try_divide("log10_score", "n_words")))

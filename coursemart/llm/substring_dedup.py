@@ -118,12 +118,10 @@ def remove_repeated_windows(
     on, null or not, and repeated rows are repeats of each other. Other columns are ignored, and an empty table gives an
     empty result.
     """
-    docs = id_and_text(docs)
-    n_bytes = tally.corpus_bytes(docs)
+    blocks, n_bytes = tally.documents_in_blocks(id_and_text(docs))
     n_windows = n_bytes / _BYTES_PER_WORD
     sketch = CountTable.sized_for(n_windows * sketch_depth, sketch_spare_bits)
     passes = _Passes(window_words, sketch_depth, sketch, CountTable.sized_for(n_windows, 64))
-    blocks = tally.in_blocks(docs, n_bytes, "doc_id", "text")
     merged = sketch.answers(tally.ask(blocks, passes.sketch_block))
     suspects = tally.with_answers(blocks, merged, passes.send_suspects, tally.REQUESTS)
     return tally.with_answers(blocks, passes.exact.answers(suspects), passes.remove_repeats, _RESULT)

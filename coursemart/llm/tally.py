@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursemart.llm.arrays import ROW_BYTES, bounds_of, run_bounds, small_batches, sort_order
@@ -35,10 +35,15 @@ REQUESTS = "block long, shard long, keys array<binary>, counts binary"
 _REQUESTS = pa.schema({"block": pa.int64(), "shard": pa.int64(), "keys": pa.list_(pa.binary()), "counts": pa.binary()})
 _ANSWERS = "block long, shard long, counts binary"
 _DIGESTS_REMEMBERED = 1 << 18
+_BUNDLES_PER_BLOCK = 8
+
+
+def _row_bytes() -> Column:
+    return F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES
 
 
 def corpus_bytes(docs: DataFrame) -> int:
-    return docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0] or 0
+    return docs.agg(F.sum(_row_bytes())).first()[0] or 0
 
 
 def in_blocks(rows: DataFrame, n_bytes: int, *spread_by: str) -> DataFrame:
@@ -47,6 +52,25 @@ def in_blocks(rows: DataFrame, n_bytes: int, *spread_by: str) -> DataFrame:
     return rows.withColumn("block", F.pmod(F.xxhash64(*spread_by), F.lit(n_blocks))).repartition("block")
 
 
+def documents_in_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Deal rows with `doc_id` and `text` into blocks, and tell the bytes of all. Repeated rows stay repeated.
+
+    Equal rows hash to the same block. Where the repeats of one would overfill it, rows are counted first, at the cost
+    of a shuffle. Their repeats are then dealt in numbered bundles, each of which travels as one row.
+    """
+    loads = docs.groupBy(F.xxhash64("doc_id", "text"), _row_bytes().alias("bytes")).count()
+    sizes = loads.selectExpr("sum(bytes * count)", "max(bytes * (count - 1))").first()
+    n_bytes, most_repeated = (size or 0 for size in sizes)
+    if most_repeated <= BLOCK_BYTES:
+        return in_blocks(docs, n_bytes, "doc_id", "text"), n_bytes
+    per_bundle = F.ceil(BLOCK_BYTES / _BUNDLES_PER_BLOCK / _row_bytes())
+    bundles = docs.groupBy(docs.columns).count()
+    bundles = bundles.withColumn("first", F.explode(F.sequence(F.lit(1), "count", per_bundle)))
+    repeats = F.explode(F.sequence("first", F.least(F.col("first") + per_bundle - 1, "count")))
+    blocks = in_blocks(bundles, n_bytes, "doc_id", "text", "first").withColumn("repeat", repeats)
+    return blocks.select(*docs.columns, "block"), n_bytes
+
+
 def distinct_in_blocks(texts: DataFrame, n_bytes: int) -> DataFrame:
     """Deal rows of `digest` and `text` into blocks, each digest once. Tasks drop their own repeats before shuffling."""
 

@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from coursemart.llm import tally
 from coursemart.llm.arrays import Words, sort_order, window_hashes
 from coursemart.llm.tally import CountTable, SortedKeys
-from tests.llm.corpus import lowered, words_of
+from tests.llm.corpus import documents, in_order, lowered, prose, words_of
+from tests.support import tuples
 
 quickly = settings(max_examples=60, deadline=None, database=None, derandomize=True)
 texts = st.lists(st.none() | st.text("aAbZé \n\t\x1c\x00", max_size=40), min_size=1, max_size=6)
@@ -56,3 +57,11 @@ def test_every_occurrence_learns_the_count_of_its_key_in_all_blocks(blocks, shar
     for number, (block, keys) in enumerate(zip(blocks, grouped, strict=True)):
         totals = tally.totals_in(answers.filter(answers["block"].to_numpy() == number))
         assert keys.per_occurrence(totals).tolist() == [counts[key] for key in block]
+
+
+def test_the_repeats_of_one_row_are_spread_over_the_blocks(spark, in_many_parts):
+    rows = [(1, prose("hot", 20))] * 1001 + [(None, None)] * 1002 + [(n, prose(n, 20)) for n in range(1000)]
+    blocks, _ = tally.documents_in_blocks(documents(spark, rows).select("doc_id", "text"))
+    dealt = tuples(blocks, "doc_id", "text", "block")
+    assert [row[:2] for row in dealt] == in_order(rows)
+    assert max(Counter(block for *_, block in dealt).values()) < 300

@@ -48,6 +48,14 @@ def test_scores_follow_the_definition(spark, in_many_parts, order, corpus):
     assert [row[3] for row in found] == pytest.approx([row[3] for row in expected])
 
 
+def test_every_repeat_of_a_hot_row_is_counted_and_scored(spark, in_many_parts):
+    rows = texts(3, [50] * 20)
+    rows += rows[:1] * 301 + [(None, None)] * 400
+    found, expected = tuples(score_documents(documents(spark, rows))), in_order(scores(rows, None, 3))
+    assert [row[:3] for row in found] == [row[:3] for row in expected]
+    assert [row[3] for row in found] == pytest.approx([row[3] for row in expected])
+
+
 def test_relays_change_no_score(spark, in_many_parts, monkeypatch):
     docs = documents(spark, texts(2, [600] * 120))
     direct = tuples(score_documents(docs))

@@ -50,3 +50,9 @@ def test_spans_merge_within_a_document_but_not_across(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_corpus_without_words_loses_nothing(spark, rows):
     assert tuples(remove_repeated_windows(documents(spark, rows))) == [(1, 0, 0, [], "")] * len(rows)
+
+
+def test_repeats_of_a_row_find_each_other_across_blocks(spark, in_many_parts):
+    rows = [(None, prose("hot", 1000))] * 7 + [(1, "too short for a window")] * 500 + [(2, prose("alone", 50))]
+    found = tuples(remove_repeated_windows(documents(spark, rows)), "doc_id", "n_words", "n_removed")
+    assert found == [(None, 1000, 1000)] * 7 + [(1, 5, 0)] * 500 + [(2, 50, 0)]
