@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursemart.llm.arrays import ROW_BYTES
-from coursemart.llm.groups import id_and_text
+from coursemart.llm.groups import id_and_text, origin
 from coursemart.operators.staging import materialize
 from coursemart.sources.files import Location, temporary_folder
 
@@ -96,7 +96,7 @@ class TextIndex:
             rows.withColumn("slot", _prefix(F.lit(len(slots).bit_length() - 1)))
             .join(F.broadcast(directory), "slot", "left")
             .join(F.broadcast(_overflowing_hashes(loads, bucket_bytes)), "hash", "left")
-            .withColumn("page", F.coalesce(F.pmod(F.xxhash64("doc_id"), "n_pages") + 1, F.lit(0)))
+            .withColumn("page", F.coalesce(F.pmod(F.xxhash64("doc_id", origin()), "n_pages") + 1, F.lit(0)))
         )
         entries = (
             placed.repartition("bucket", "page")
@@ -111,19 +111,24 @@ class TextIndex:
 
     def groups(self) -> DataFrame:
         """Per indexed row: `doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256`."""
-        pages = self.entries.withColumns({"keep_id": F.col("rows")[0]["doc_id"], "group_size": F.size("rows")})
+        keeper = F.struct(F.col("rows")[0]["doc_id"].alias("doc_id"), "page")
+        pages = self.entries.withColumns({"keeper": keeper, "group_size": F.size("rows")})
         overflow = pages.where("overflows")
         totals = overflow.groupBy("hash", "key").agg(
-            F.max("keep_id").alias("keep_id"),
+            F.max("keeper").alias("keeper"),
             F.sum("group_size").alias("group_size"),
             F.collect_list("page").alias("pages"),
         )
         totals = totals.withColumn("page", F.explode("pages"))
-        overflow = overflow.drop("keep_id", "group_size").join(totals, ["hash", "key", "page"])
-        columns = ("rows", "keep_id", "group_size", "text_sha256")
+        overflow = overflow.drop("keeper", "group_size").join(totals, ["hash", "key", "page"])
+        columns = ("rows", "page", "keeper", "group_size", "text_sha256")
         texts = pages.where("NOT overflows").select(*columns).union(overflow.select(*columns))
         return texts.select("*", F.posexplode("rows").alias("place", "row")).selectExpr(
-            "row.doc_id", "keep_id", "group_size", "place = 0 AND row.doc_id <=> keep_id AS kept", "text_sha256"
+            "row.doc_id",
+            "keeper.doc_id AS keep_id",
+            "group_size",
+            "place = 0 AND page = keeper.page AS kept",
+            "text_sha256",
         )
 
 

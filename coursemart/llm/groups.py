@@ -26,7 +26,15 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
-def salted(rows: DataFrame, *spread_by: str) -> DataFrame:
+def origin() -> Column:
+    """The partition that a row is read from. It spreads rows that are equal in all columns, and a retry finds the same.
+
+    Two scans of a table may be partitioned differently, so use it in one scan only, or write the result down first.
+    """
+    return F.spark_partition_id()
+
+
+def salted(rows: DataFrame, *spread_by: str | Column) -> DataFrame:
     """Add `salt`, from columns that vary within a group."""
     return rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS)).cast("int"))
 

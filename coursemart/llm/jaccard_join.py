@@ -25,7 +25,7 @@ from coursemart.llm import tally
 from coursemart.llm.arrays import Words, bounds_of, mix, run_bounds, run_sums, sort_order, text_slices, window_hashes
 from coursemart.llm.buckets import SetJoin, Threshold
 from coursemart.llm.components import with_root
-from coursemart.llm.groups import digest, id_and_text, join_salted, salted, salts_seen, with_group_figures
+from coursemart.llm.groups import digest, id_and_text, join_salted, origin, salted, salts_seen, with_group_figures
 from coursemart.llm.scratch import Stage, release_shuffles, staging
 from coursemart.llm.tally import CountTable, SortedKeys, totals_in
 from coursemart.operators.staging import materialize
@@ -188,7 +188,7 @@ class JaccardJoin:
     def _index(self, docs: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame, SetJoin, DataFrame]:
         """The documents' digests, the distinct texts, their sets, and the entries of their signatures."""
         threshold, docs = Threshold.of(self.similarity), docs.withColumn("digest", digest(F.col("text")))
-        members = salted(stage(docs.select("doc_id", "digest")), "doc_id")
+        members = stage(salted(docs.select("doc_id", "digest"), "doc_id", origin()))
         n_bytes = tally.corpus_bytes(docs)
         table = CountTable.sized_for(n_bytes / _BYTES_PER_WORD, _SPARE_BITS)
         indexer = _Indexer(table, self.shingle_words, threshold, self.class_limits)

@@ -18,7 +18,16 @@ from coursemart.llm import tally
 from coursemart.llm.arrays import ROW_BYTES, bounds_of
 from coursemart.llm.buckets import SetJoin, Threshold
 from coursemart.llm.components import with_root
-from coursemart.llm.groups import digest, document_key, id_and_text, join_salted, salted, salts_seen, with_group_figures
+from coursemart.llm.groups import (
+    digest,
+    document_key,
+    id_and_text,
+    join_salted,
+    origin,
+    salted,
+    salts_seen,
+    with_group_figures,
+)
 from coursemart.llm.minhash import MinHash
 from coursemart.llm.scratch import Stage, release_shuffles, staging
 from coursemart.llm.tally import CountTable, SortedKeys, note_in, totals_in
@@ -81,10 +90,10 @@ def duplicate_lines(docs: DataFrame, similarity: float = 0.8, minhash: MinHash |
     lines = lines.select("document", F.posexplode_outer("lines").alias("line_no", "text"))
     lines = lines.where(F.col("text").rlike(r"\S")).withColumn("digest", digest(F.col("text")))
     with staging(docs.sparkSession, "lines") as stage:
-        places = stage(lines.select("document", "line_no", "digest", F.octet_length("text").alias("n_bytes")))
+        places = lines.select("document", "line_no", "digest", F.octet_length("text").alias("n_bytes"))
+        places = stage(salted(places, "document", "line_no", origin()))
         similar = _similar_lines(lines, places, similarity, minhash or MinHash(), stage)
 
-        places = salted(places.drop("n_bytes"), "document", "line_no")
         place = F.struct(F.isnull("document.doc_id").alias("unnamed"), "document", "line_no")
         texts = places.groupBy("digest").agg(
             salts_seen().alias("place_salts"), F.min(place).alias("first"), F.count("*").alias("copies")
@@ -112,7 +121,7 @@ def remove_duplicate_lines(docs: DataFrame, similarity: float = 0.8, minhash: Mi
     columns are ignored, and an empty table gives an empty result.
     """
     removed = duplicate_lines(docs, similarity, minhash).groupBy("document")
-    removed = removed.agg(F.collect_list("line_no").alias("gone"))
+    removed = removed.agg(F.collect_set("line_no").alias("gone"))
     docs = id_and_text(docs).withColumn("document", document_key()).join(removed, "document", "left")
     docs = docs.select("doc_id", F.split("text", "\n").alias("lines"), F.coalesce("gone", F.array()).alias("gone"))
     kept = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "gone")

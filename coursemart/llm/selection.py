@@ -24,9 +24,11 @@ def _one_row_each(docs: DataFrame, text_key: Column, chosen: DataFrame) -> DataF
     """One row for each pair of id and text key in `chosen`. Of several, a hash of the whole row decides."""
     release_shuffles(docs.sparkSession)
     rows = _keyed(docs, F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_key.alias("text_key")))
-    rows = rows.join(chosen.toDF("doc_id", "text_key").select(F.struct("*").alias("key")).distinct(), "key")
     place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string"))))
-    return rows.withColumn("place", place).where("place = 1").select("row.*")
+    # Ranked before the join, the repeats of a row are dropped by the tasks that read them and are never shuffled.
+    rows = rows.withColumn("place", place).where("place = 1")
+    keys = chosen.toDF("doc_id", "text_key").select(F.struct("*").alias("key"))
+    return rows.join(keys, "key", "left_semi").select("row.*")
 
 
 def without_poor_texts(docs: DataFrame, model: QualityModel | None = None, keep_from: float = KEEP_FROM) -> DataFrame:

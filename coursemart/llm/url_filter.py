@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coursemart.llm.groups import origin
+
 RULES = "verdict string, host string, path string"
 
 _SAMPLES_PER_PART = 20
@@ -51,8 +53,8 @@ def _url_events(urls: DataFrame, deepest: int) -> DataFrame:
     domains = urls.withColumn("depth", F.explode(F.sequence(F.lit(1), F.size("labels"))))
     return domains.select(
         _key(F.slice("labels", 1, F.col("depth"))),
-        F.xxhash64("page_id", "host").alias("tie"),
-        F.struct("page_id", "host", "path", "depth").alias("page"),
+        F.xxhash64("page_id", "host", "origin").alias("tie"),
+        F.struct("page_id", "host", "path", "origin", "depth").alias("page"),
     )
 
 
@@ -112,14 +114,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     rules = rules.select("verdict", _lowered(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"))
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     host, path = (F.regexp_extract(url, "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
-    urls = pages.select("page_id", _lowered(host).alias("host"), path.alias("path"))
+    urls = pages.select("page_id", _lowered(host).alias("host"), path.alias("path"), origin().alias("origin"))
 
     url_events = _url_events(urls, deepest=rules.agg(F.max(F.size(_reversed_labels()))).first()[0] or 1)
     cuts = _cuts(url_events, urls.count(), int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     events = url_events.unionByName(_rule_events(rules), allowMissingColumns=True)
     fitted = _in_parts(events, cuts).mapInArrow(_sweep, events.select("page", "rule").schema.toNullable())
 
-    best = fitted.groupBy("page.page_id", "page.host", "page.path")
+    best = fitted.groupBy("page.page_id", "page.host", "page.path", "page.origin")
     best = best.agg(F.max("rule").alias("rule"), F.count_if(F.col("page.depth") == 1).alias("n_rows"))
     return best.withColumn("row", F.explode(F.sequence(F.lit(1), "n_rows"))).select(
         "page_id",
