@@ -3,6 +3,8 @@
 A seed is the hash of some words under a mask, in which a 0 ignores a position. Benchmark and documents are joined on
 their seeds. Each hit aligns an item with a document, and the words around it are then compared one by one.
 The masks are proven to be lossless: wherever the substitutions fall in an overlap, some seed misses them all.
+
+Where the benchmark's seeds are broadcast, the corpus is read once and only the words around hits are shuffled.
 """
 
 from __future__ import annotations
@@ -59,28 +61,12 @@ class SpacedSeeds:
         """A row for each alignment of an item of `benchmark` (`item_id`, `text`) that overlaps a document.
 
         It has the `document` key, `doc_id`, `item_id`, and `start` and `n_words` of its longest run in the document's
-        words, counted from 0. Of runs that are equally long, the first is given.
+        words, counted from 0. Of runs that are equally long, the first is given. Repeated rows count as one.
         """
         docs = id_and_text(docs).select(document_key().alias("document"), "text")
         items = benchmark.select("item_id", "text").distinct()
         items = items.select(F.xxhash64("item_id", "text").alias("item"), "item_id", _words("text").alias("words"))
-        # Hits are gathered by document, so that a text is split again only once however many it has.
-        hits = self._hits(docs, items).groupBy("document")
-        hits = hits.agg(F.collect_list(F.struct("item", "shift", "start", "length")).alias("hits"))
-        around = (
-            docs.join(hits, "document")
-            .select("document", "hits", _words("text").alias("words"))
-            .select("document", "words", F.inline("hits"))
-            .selectExpr("document", "item", "shift", "start", "length", "slice(words, start + 1, length) AS found")
-        )
-        compared = around.join(items, "item").selectExpr(
-            "document",
-            "item_id",
-            "start",
-            "size(words) AS item_words",
-            "array_compact(zip_with(found, slice(words, start - shift + 1, length), (a, b) -> a = b)) AS same",
-        )
-        return self._long_runs(compared)
+        return self._long_runs(self._alignments(self._surroundings(self._hits(docs, items)), items))
 
     def report(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """Per row: `doc_id`, `contaminated`, the sorted `item_ids` that it overlaps, and its `longest_overlap`."""
@@ -99,7 +85,7 @@ class SpacedSeeds:
         )
 
     def _seeds(self, texts: DataFrame, key: str) -> DataFrame:
-        """`key`, `position` and `seed`, for every mask at every position at which it fits."""
+        """`key`, `words`, `position` and `seed`, for every mask at every position at which it fits."""
         last = F.size("words") - min(map(len, self.masks))
         texts = texts.select(key, "words", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("position"))
         position = F.col("position")
@@ -110,31 +96,51 @@ class SpacedSeeds:
             )
             for number, mask in enumerate(self.masks)
         ]
-        return texts.select(key, "position", F.explode(F.array(*seeds)).alias("seed"))
+        return texts.select(key, "words", "position", F.explode(F.array(*seeds)).alias("seed"))
 
     def _hits(self, docs: DataFrame, items: DataFrame) -> DataFrame:
-        """A row per alignment with a hit: the document's words that an overlap through one of its hits can reach."""
-        wanted = self._seeds(items, "item").withColumnRenamed("position", "item_position")
-        wanted = F.broadcast(wanted) if wanted.count() <= self.broadcast_seeds else wanted.hint("merge")
-        hits = self._seeds(docs.select("document", _words("text").alias("words")), "document").join(wanted, "seed")
-        alignments = hits.groupBy("document", "item", F.expr("position - item_position AS shift"))
-        alignments = alignments.agg(F.min("position").alias("first"), F.max("position").alias("last"))
-        start = F.greatest(F.col("first") - self.overlap_words, "shift", F.lit(0))
-        return alignments.withColumns({"start": start, "length": F.col("last") + self.overlap_words - start})
-
-    def _long_runs(self, compared: DataFrame) -> DataFrame:
-        """A longest run lies between a mismatch and the one that exceeds the allowance, counting both ends as such."""
-        mismatches = "array_compact(transform(same, (equal, at) -> if(equal, NULL, at)))"
-        fenced = compared.withColumns(
-            {
-                "fences": F.expr(f"concat(array(-1), {mismatches}, array(size(same)))"),
-                "allowed": F.when(F.col("item_words") >= self.overlap_words, self.substitutions).otherwise(0),
-            }
+        """A row per seed in common: the `document` with its `words`, the `item`, `position` and `item_position`."""
+        wanted = self._seeds(items, "item").selectExpr("seed", "item", "position AS item_position")
+        seeds = self._seeds(docs.select("document", _words("text").alias("words")), "document")
+        if wanted.count() <= self.broadcast_seeds:
+            return seeds.join(F.broadcast(wanted), "seed")
+        # Seeds travel without the words. Hits are gathered by document, so that a text is split again only once.
+        hits = seeds.drop("words").join(wanted.hint("merge"), "seed").groupBy("document")
+        hits = hits.agg(F.collect_set(F.struct("item", "position", "item_position")).alias("hits"))
+        split = docs.join(hits, "document").select("document", "hits", _words("text").alias("words"))
+        return split.select("document", "words", F.inline("hits"))
+
+    def _surroundings(self, hits: DataFrame) -> DataFrame:
+        """The words `found` from `start` on, which hold every overlap through a hit. Hits close by share a row."""
+        reach, shift = self.overlap_words, F.col("position") - F.col("item_position")
+        start = F.greatest(F.col("position") - F.col("position") % reach - reach, shift, F.lit(0))
+        found = F.slice("words", start + 1, 3 * reach)
+        around = hits.select("document", "item", shift.alias("shift"), start.alias("start"), found.alias("found"))
+        return around.distinct()
+
+    def _alignments(self, surroundings: DataFrame, items: DataFrame) -> DataFrame:
+        """A row per alignment, with the positions from `start` to `end` at which the words are seen to be `equal`."""
+        same = "array_compact(zip_with(found, slice(words, start - shift + 1, size(found)), (a, b) -> a = b))"
+        compared = surroundings.join(items, "item").withColumns({"same": F.expr(same), "item_words": F.size("words")})
+        equal = F.expr("array_compact(transform(same, (is_same, at) -> if(is_same, start + at, NULL)))")
+        return compared.groupBy("document", "item", "item_id", "item_words", "shift").agg(
+            F.min("start").alias("start"),
+            F.max(F.col("start") + F.size("same")).alias("end"),
+            F.flatten(F.collect_list(equal)).alias("equal"),
         )
-        length = "coalesce(get(fences, at + allowed + 1), size(same)) - fence - 1"
+
+    def _long_runs(self, alignments: DataFrame) -> DataFrame:
+        """A longest run lies between a mismatch and the one that exceeds the allowance, counting both ends as such.
+
+        Words far from every hit are in no overlap, so they may count as mismatches unseen.
+        """
+        fences = F.expr("concat(array(start - 1), array_except(sequence(start, end), equal))")
+        allowed = F.when(F.col("item_words") >= self.overlap_words, self.substitutions).otherwise(0)
+        fenced = alignments.withColumns({"fences": fences, "allowed": allowed})
+        length = "coalesce(get(fences, at + allowed + 1), end) - fence - 1"
         runs = F.expr(f"transform(fences, (fence, at) -> struct({length} AS n_words, -fence AS earliness))")
-        # Exploding keeps Spark from moving the filter, and with it a copy of all the above, into the join.
+        # Exploding keeps Spark from computing all the above once more for the filter.
         longest = fenced.withColumn("run", F.explode(F.array(F.array_max(runs))))
         return longest.where(F.col("run.n_words") >= F.least("item_words", F.lit(self.overlap_words))).selectExpr(
-            "document", "document.doc_id", "item_id", "start - run.earliness + 1 AS start", "run.n_words"
+            "document", "document.doc_id", "item_id", "1 - run.earliness AS start", "run.n_words"
         )

@@ -14,6 +14,7 @@ from coursemart.llm.groups import digest, document_key
 from coursemart.llm.jaccard_join import JaccardJoin
 from coursemart.llm.quality import KEEP_FROM, QualityModel
 from coursemart.llm.scratch import release_shuffles
+from coursemart.operators.staging import materialize
 
 
 def _keyed(docs: DataFrame, key: Column) -> DataFrame:
@@ -54,4 +55,5 @@ def without_near_copies(docs: DataFrame, join: JaccardJoin | None = None) -> Dat
 def without_benchmark_text(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds | None = None) -> DataFrame:
     """The rows that overlap no item of the benchmark. Null texts, null ids and repeated rows stay if they are clean."""
     leaks = (seeds or SpacedSeeds()).overlaps(docs, benchmark).select(F.col("document").alias("key"))
-    return _keyed(docs, document_key()).join(leaks, "key", "left_anti").select("row.*")
+    # Once the leaks are written Spark knows their size, and shuffles the documents only if they are many.
+    return _keyed(docs, document_key()).join(materialize(leaks.distinct()), "key", "left_anti").select("row.*")

@@ -6,6 +6,7 @@ from itertools import combinations
 import pytest
 
 from coursemart.llm.decontamination import SpacedSeeds
+from coursemart.llm.jobs import read_table
 from coursemart.session import small_frame
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
 from tests.support import plan_of, tuples
@@ -51,6 +52,24 @@ def test_overlaps_are_the_longest_runs_of_all_alignments(spark):
     assert expected and tuples(found, "doc_id", "item_id", "start", "n_words") == sorted(expected)
 
 
+@pytest.mark.parametrize("broadcast_seeds", [0, 1000])
+def test_a_run_goes_on_past_one_hit_but_not_over_a_gap(spark, broadcast_seeds):
+    item = prose("item", 300)
+    changes = {1: [], 2: range(40, 200), 3: [*range(100, 180), 20, 250], 4: range(0, 300, 50)}
+    rows = [(doc_id, f"{prose(doc_id, 7)} {substituted(item, places)}") for doc_id, places in changes.items()]
+    seeds = SpacedSeeds(broadcast_seeds=broadcast_seeds)
+    found = seeds.overlaps(documents(spark, rows * 2), benchmark(spark, [(1, item)]))
+    assert tuples(found, "doc_id", "start", "n_words") == [(1, 7, 300), (2, 205, 102), (3, 186, 121), (4, 8, 149)]
+
+
+def test_the_corpus_is_read_once_and_no_text_is_shuffled(spark, corpus_dir, in_many_parts):
+    docs, items = (read_table(spark, corpus_dir, name) for name in ("documents", "benchmark"))
+    plan = plan_of(SpacedSeeds().overlaps(docs, items))
+    above_scan = plan[: plan.index("documents.parquet")]
+    assert plan.count("documents.parquet") == 1
+    assert above_scan.rindex("Exchange") < above_scan.rindex("BroadcastHashJoin")
+
+
 def test_odd_documents_and_items(spark):
     long, short = prose("long", 30), prose("short", 8)
     items = [(1, long), (1, long), (2, short), (3, "a text"), (4, None), (5, ""), (None, prose("unnamed", 15))]
