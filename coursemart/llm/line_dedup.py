@@ -7,6 +7,7 @@ occurrences of all lines of a component, the first stays.
 
 from __future__ import annotations
 
+import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -88,7 +89,7 @@ def duplicate_lines(docs: DataFrame, similarity: float = 0.8, minhash: MinHash |
     """
     lines = id_and_text(docs).select(document_key().alias("document"), F.split("text", "\n").alias("lines"))
     lines = lines.select("document", F.posexplode_outer("lines").alias("line_no", "text"))
-    lines = lines.where(F.col("text").rlike(r"\S")).withColumn("digest", digest(F.col("text")))
+    lines = lines.where(F.ltrim("text", F.lit(string.whitespace)) != "").withColumn("digest", digest(F.col("text")))
     with staging(docs.sparkSession, "lines") as stage:
         places = lines.select("document", "line_no", "digest", F.octet_length("text").alias("n_bytes"))
         places = stage(salted(places, "document", "line_no", origin()))
@@ -123,11 +124,12 @@ def remove_duplicate_lines(docs: DataFrame, similarity: float = 0.8, minhash: Mi
     removed = duplicate_lines(docs, similarity, minhash).groupBy("document")
     removed = removed.agg(F.collect_set("line_no").alias("gone"))
     docs = id_and_text(docs).withColumn("document", document_key()).join(removed, "document", "left")
-    docs = docs.select("doc_id", F.split("text", "\n").alias("lines"), F.coalesce("gone", F.array()).alias("gone"))
-    kept = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "gone")
+    n_breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
+    docs = docs.withColumns({"n_breaks": n_breaks, "lines": F.when(F.isnotnull("gone"), F.split("text", "\n"))})
+    kept = F.transform(F.array_except(F.sequence(F.lit(0), "n_breaks"), "gone"), lambda at: F.get("lines", at))
     return docs.select(
         "doc_id",
-        F.coalesce(F.array_size("lines"), F.lit(0)).cast("long").alias("n_lines"),
-        F.size("gone").cast("long").alias("n_removed"),
-        F.array_join(F.transform(kept, lambda line_no: F.get("lines", line_no)), "\n").alias("text"),
+        F.coalesce(F.col("n_breaks") + 1, F.lit(0)).cast("long").alias("n_lines"),
+        F.coalesce(F.array_size("gone"), F.lit(0)).cast("long").alias("n_removed"),
+        F.when(F.isnull("lines"), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
     )

@@ -84,7 +84,8 @@ def distinct_in_blocks(texts: DataFrame, n_bytes: int) -> DataFrame:
             yield batch.take(np.fromiter(new.values(), np.int64))
 
     blocks = in_blocks(texts.mapInArrow(without_repeats, texts.schema), n_bytes, "digest")
-    return blocks.dropDuplicates(["block", "digest"])
+    # Spark sorts by these columns, and is fastest where the first alone decides.
+    return blocks.dropDuplicates(["digest", "block"])
 
 
 def _pack(values: np.ndarray) -> bytes:
