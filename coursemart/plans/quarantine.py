@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from coursemart.clean.tables import numbers_in
 from coursemart.functions.text import any_null, any_of, is_marked_missing, quoted
 from coursemart.operators.figures import Figures
-from coursemart.operators.relations import with_orphan_flag, with_rare_orphan_flag
+from coursemart.operators.relations import may_be_orphan, with_orphan_flag, with_rare_orphan_flag
 from coursemart.operators.staging import materialize
 from coursemart.plans.refresh import refresh_stages
 from coursemart.quality import raw_suites
@@ -33,6 +33,7 @@ from coursemart.sources.warehouse import Warehouse
 
 LAYER = "quarantine"
 CLASSES = ("invalid", "orphaned", "superseded", "kept")
+_SITE = ("id_site", *COURSE)
 
 
 def _is_invalid(dataset: str) -> str:
@@ -46,9 +47,8 @@ def _is_invalid(dataset: str) -> str:
     return f"({any_of([any_null(SOURCE_COLUMNS[dataset]), *unreadable, *broken])} IS TRUE)"
 
 
-def _with_missing_parents(dataset: str, raw: Tables, kept: Tables) -> DataFrame:
-    """The rows of a dataset with a flag `_no_<parent>` for each parent that they need."""
-    rows = raw[dataset]
+def _with_missing_parents(dataset: str, rows: DataFrame, raw: Tables, kept: Tables) -> DataFrame:
+    """Rows of a dataset with a flag `_no_<parent>` for each parent that they need."""
     if dataset in ("assessments", "vle", "student_info"):
         rows = with_orphan_flag(rows, COURSE, kept["courses"], "_no_course")
     if dataset == "student_info":
@@ -60,7 +60,7 @@ def _with_missing_parents(dataset: str, raw: Tables, kept: Tables) -> DataFrame:
     if dataset in ("student_registration", "student_assessment", "student_vle"):
         rows = with_rare_orphan_flag(rows, ENROLLMENT, kept["student_info"], "_no_enrollment")
     if dataset == "student_vle":
-        rows = with_orphan_flag(rows, ["id_site", *COURSE], kept["vle"], "_no_site")
+        rows = with_orphan_flag(rows, _SITE, kept["vle"], "_no_site")
     return rows
 
 
@@ -82,8 +82,8 @@ def kept_rows(sifted: Tables) -> Tables:
 def sift(raw: Tables) -> Tables:
     """The raw tables with the `row_class` of every row. Each is worked out and staged when it is first asked for."""
 
-    def classify(dataset: str) -> DataFrame:
-        rows = _with_missing_parents(dataset, raw, kept_rows(sifted))
+    def classify(dataset: str, rows: DataFrame) -> DataFrame:
+        rows = _with_missing_parents(dataset, rows, raw, kept_rows(sifted))
         is_orphaned = any_of(["false", *(flag for flag in rows.columns if flag.startswith("_no_"))])
         row_class = f"if({_is_invalid(dataset)}, 'invalid', if({is_orphaned}, 'orphaned', 'kept'))"
         rows = rows.withColumn("row_class", F.expr(row_class))
@@ -91,7 +91,21 @@ def sift(raw: Tables) -> Tables:
             rows = _with_superseded(rows, SOURCE_KEYS[dataset], SOURCE_COLUMNS[dataset])
         return materialize(rows.select(*raw[dataset].columns, "row_class"))
 
-    sifted = LazyTables(DATASETS, classify)
+    def classify_sessions() -> DataFrame:
+        """Nearly all sessions are plainly sound. Only the doubtful ones are joined to their parents."""
+        rows, kept = raw["student_vle"], kept_rows(sifted)
+        is_doubtful = (
+            F.expr(_is_invalid("student_vle"))
+            | may_be_orphan(rows, _SITE, kept["vle"])
+            | may_be_orphan(rows, ENROLLMENT, kept["student_info"])
+        )
+        staged = materialize(rows.withColumn("_doubtful", is_doubtful))
+        sound = staged.where("NOT _doubtful").select(*rows.columns, F.lit("kept").alias("row_class"))
+        return sound.unionByName(classify("student_vle", staged.where("_doubtful")))
+
+    sifted = LazyTables(
+        DATASETS, lambda dataset: classify_sessions() if dataset == "student_vle" else classify(dataset, raw[dataset])
+    )
     return sifted
 
 

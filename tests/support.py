@@ -119,6 +119,13 @@ def executed_plans(spark):
         plans.append(execution.physicalPlanDescription())
 
 
+def shuffled_bytes(spark):
+    """How many bytes the session has written to shuffles so far."""
+    context = spark._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
 def scans_of(table, plans):
     """How many scans of a stored table the plans have. Adaptive plans list a scan anew with the same columns."""
     scan = rf"Scan parquet *\nOutput[^:]*: (.*)\n(?:.+\n)*?Location: .*/{table}/"
