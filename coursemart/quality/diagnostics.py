@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from coursemart.functions.text import any_of, as_bigint, as_int, is_marked_missing, is_not_positive, quoted
 from coursemart.operators.figures import Figures
-from coursemart.operators.relations import union_all, with_orphan_flag, with_rare_orphan_flag
+from coursemart.operators.relations import may_be_orphan, union_all, with_orphan_flag, with_rare_orphan_flag
+from coursemart.operators.staging import materialize
 from coursemart.quality.raw_suites import SESSION_RULES
 from coursemart.schemas import ENROLLMENT, SOURCE_COLUMNS
 from coursemart.session import small_frame
@@ -34,12 +35,17 @@ KNOWN_BAD_VALUES = ("0", "?", "abc")
 
 
 def failing_sessions(raw: Tables) -> DataFrame:
-    """The raw session rows that break a rule, with their file and a flag for each rule."""
-    rows = raw["student_vle"].selectExpr(
-        *SOURCE_COLUMNS["student_vle"],
-        "_source_file AS source_file",
-        *[f"{rule} AS {flag}" for flag, rule in SESSION_RULES.items()],
+    """The raw session rows that break a rule, with their file and a flag for each rule.
+
+    The plainly sound sessions are dropped where they are read, so that the joins never have to shuffle them.
+    """
+    sessions = raw["student_vle"].selectExpr(*SOURCE_COLUMNS["student_vle"], "_source_file AS source_file")
+    doubtful = sessions.where(
+        F.expr(any_of(SESSION_RULES.values()))
+        | may_be_orphan(sessions, ["id_site"], raw["vle"])
+        | may_be_orphan(sessions, ENROLLMENT, raw["student_info"])
     )
+    rows = materialize(doubtful).selectExpr("*", *[f"{rule} AS {flag}" for flag, rule in SESSION_RULES.items()])
     rows = with_orphan_flag(rows, ["id_site"], raw["vle"], "unknown_site")
     rows = with_rare_orphan_flag(rows, ENROLLMENT, raw["student_info"], "unknown_enrollment")
     return rows.where(any_of([*SESSION_RULES, "unknown_site", "unknown_enrollment"]))

@@ -5,6 +5,7 @@ import pytest
 from coursemart.operators.relations import may_be_orphan
 from coursemart.operators.staging import materialize
 from coursemart.plans.quarantine import sift
+from coursemart.quality.diagnostics import failing_sessions
 from tests.samples import sound_plus
 from tests.support import raw_frames, shuffled_bytes, tuples
 
@@ -52,3 +53,15 @@ def test_a_bloom_filter_clears_no_orphan_however_full_it_is(spark, monkeypatch,
     doubtful = rows.where(may_be_orphan(rows, ["k"], rows.where("k IS NULL OR k % 10 != 0")))
     assert doubtful.where("k IS NULL OR k % 10 = 0").count() == 500
     assert doubtful.count() <= most_let_through
+
+
+def test_failing_sessions_are_found_without_shuffling_the_sound_ones(spark, raw):
+    before = shuffled_bytes(spark)
+    flags = ("incomplete", "bad_clicks", "unknown_site", "unknown_enrollment")
+    assert tuples(failing_sessions(raw), "sum_click", *flags) == [
+        ("0", False, True, False, False),
+        ("1", False, False, False, True),
+        ("2", False, False, True, False),
+        ("4", True, False, False, True),
+    ]
+    assert shuffled_bytes(spark) - before < SOUND_SESSIONS
