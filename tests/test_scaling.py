@@ -2,12 +2,13 @@
 
 import pytest
 
+from coursemart.mart.build import derive_mart
 from coursemart.operators.relations import may_be_orphan
 from coursemart.operators.staging import materialize
 from coursemart.plans.quarantine import sift
 from coursemart.quality.diagnostics import failing_sessions
 from tests.samples import sound_plus
-from tests.support import raw_frames, shuffled_bytes, tuples
+from tests.support import plan_of, raw_frames, shuffled_bytes, tuples
 
 SOUND_SESSIONS = 60_000
 # Sessions made up to have an unknown student, an unknown site, a site of another course, no student and no clicks.
@@ -65,3 +66,9 @@ def test_failing_sessions_are_found_without_shuffling_the_sound_ones(spark, raw)
         ("4", True, False, False, True),
     ]
     assert shuffled_bytes(spark) - before < SOUND_SESSIONS
+
+
+def test_activity_gets_its_dimension_keys_without_being_sorted(spark, raw):
+    facts = derive_mart(spark, raw, ["fact_activity"])["fact_activity"]
+    assert facts.toArrow().num_rows == SOUND_SESSIONS + 4
+    assert "Sort" not in plan_of(facts)
