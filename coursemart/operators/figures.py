@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -15,21 +14,16 @@ class Figures:
 
     def __init__(self) -> None:
         self._names: dict[DataFrame, dict[str, str]] = {}
-        self._extended: dict[DataFrame, DataFrame] = {}
         self._numbers = count()
 
     def of(self, source: DataFrame, aggregate: str = "count(*)") -> str:
         """Ask for a SQL aggregate over `source`, and get the name of its column in `row`."""
         return self._names.setdefault(source, {}).setdefault(aggregate, f"figure_{next(self._numbers)}")
 
-    def extend(self, source: DataFrame, add_columns: Callable[[DataFrame], DataFrame]) -> None:
-        """Give the aggregates over `source` further columns to use. Its rows must stay the same."""
-        self._extended[source] = add_columns(self._extended.get(source, source))
-
     def row(self) -> DataFrame:
         """One row that holds all figures."""
         parts = [
-            self._extended.get(source, source).selectExpr(*[f"{figure} AS {name}" for figure, name in names.items()])
+            source.selectExpr(*[f"{figure} AS {name}" for figure, name in names.items()])
             for source, names in self._names.items()
         ]
         if len(parts) == 1:

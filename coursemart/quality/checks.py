@@ -1,8 +1,8 @@
 """The kinds of quality check, and the evaluation of a suite of them.
 
 A check computes nothing itself. It names the aggregates that it needs, and all aggregates over one table are
-then taken in a single scan. Only a check for repeated keys, or for parents in a table that grows with the
-students, adds a pass of its own, over the key columns alone.
+then taken in a single scan. Only a check for repeated keys or for parents adds a pass of its own, over the key
+columns alone.
 """
 
 from __future__ import annotations
@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame
 from coursemart.functions.text import any_null, is_unlisted, quoted
 from coursemart.operators.counting import all_distinct_integers
 from coursemart.operators.figures import Figures
-from coursemart.operators.relations import orphan_keys, repeated_keys, with_orphan_flag
+from coursemart.operators.relations import orphan_keys, repeated_keys
 from coursemart.operators.staging import materialize
 from coursemart.quality.scoring import FAIL, FAIL_SHARE, INFO, check_status
-from coursemart.schemas import CURRICULUM_TABLES
 from coursemart.sources.exports import LazyTables, Tables
 
 Layers = Mapping[str, Tables]
@@ -198,11 +197,7 @@ def has_parent(name: str, key: Sequence[str], parent: str) -> Check:
     """Count the rows whose `key` is in no row of the layer's table `parent`. Nulls never match."""
 
     def read(scope: Scope) -> Reading:
-        parents = scope.tables[parent]
-        if parent not in CURRICULUM_TABLES:
-            return Reading(scope.rows_behind(orphan_keys(scope.rows, key, parents)))
-        scope.figures.extend(scope.rows, lambda rows: with_orphan_flag(rows, key, parents, f"_fails_{name}"))
-        return Reading(scope.figure(f"count_if(_fails_{name})"))
+        return Reading(scope.rows_behind(orphan_keys(scope.rows, key, scope.tables[parent])))
 
     return Check(name, "REFERENTIAL", read, f"Every ({', '.join(key)}) must occur in {parent}.")
 

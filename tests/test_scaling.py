@@ -6,6 +6,7 @@ from coursemart.mart.build import derive_mart
 from coursemart.operators.relations import may_be_orphan
 from coursemart.operators.staging import materialize
 from coursemart.plans.quarantine import sift
+from coursemart.quality.checks import Suite, evaluate, has_parent
 from coursemart.quality.diagnostics import failing_sessions
 from tests.samples import sound_plus
 from tests.support import plan_of, raw_frames, shuffled_bytes, tuples
@@ -72,3 +73,10 @@ def test_activity_gets_its_dimension_keys_without_being_sorted(spark, raw):
     facts = derive_mart(spark, raw, ["fact_activity"])["fact_activity"]
     assert facts.toArrow().num_rows == SOUND_SESSIONS + 4
     assert "Sort" not in plan_of(facts)
+
+
+def test_the_sessions_of_a_site_are_counted_before_they_meet_it(spark, raw):
+    suite = Suite("raw", "student_vle", (has_parent("fk_to_vle", ["id_site"], "vle"),))
+    before = shuffled_bytes(spark)
+    assert tuples(evaluate([suite], {"raw": raw}), "fail_count", "total_count") == [(1, SOUND_SESSIONS + 5)]
+    assert shuffled_bytes(spark) - before < SOUND_SESSIONS / 10
