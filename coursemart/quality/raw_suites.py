@@ -24,6 +24,7 @@ from coursemart.functions.text import (
     packed,
 )
 from coursemart.operators.relations import orphan_keys
+from coursemart.operators.spreading import spread_by
 from coursemart.quality.checks import (
     Check,
     Reading,
@@ -66,7 +67,7 @@ def _unknown_students(scope: Scope) -> Reading:
 
 
 def _sessions_per_daily_key(scope: Scope) -> Reading:
-    daily_keys = scope.rows.selectExpr(f"{packed(DAILY_KEY)} AS daily_key").distinct()
+    daily_keys = spread_by(scope.rows.selectExpr(f"{packed(DAILY_KEY)} AS daily_key"), ["daily_key"]).distinct()
     ratio = f"try_divide({scope.total}, {scope.figure(of=daily_keys)})"
     return Reading(f"if({ratio} > {MAX_SESSIONS_PER_DAILY_KEY}, 1, 0)", metric_value=ratio)
 

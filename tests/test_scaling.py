@@ -4,8 +4,10 @@ import pytest
 
 from coursemart.mart.build import derive_mart
 from coursemart.operators.relations import may_be_orphan
+from coursemart.operators.spreading import MAX_ROWS_PER_TASK, tasks_for
 from coursemart.operators.staging import materialize
 from coursemart.plans.quarantine import sift
+from coursemart.quality import raw_suites
 from coursemart.quality.checks import Suite, evaluate, has_parent
 from coursemart.quality.diagnostics import failing_sessions
 from tests.samples import sound_plus
@@ -80,3 +82,27 @@ def test_the_sessions_of_a_site_are_counted_before_they_meet_it(spark, raw):
     before = shuffled_bytes(spark)
     assert tuples(evaluate([suite], {"raw": raw}), "fail_count", "total_count") == [(1, SOUND_SESSIONS + 5)]
     assert shuffled_bytes(spark) - before < SOUND_SESSIONS / 10
+
+
+@pytest.fixture
+def tasks(monkeypatch):
+    """Let a task take so few rows that the sessions need this many."""
+    monkeypatch.setattr("coursemart.operators.spreading.ROWS_PER_TASK", 400)
+    return 151
+
+
+def outcome(suites, layers, check_name):
+    """The fail count and metric of one check, and the plan that found them."""
+    results = evaluate(suites, layers)
+    found = {row.check_name: (row.fail_count, row.metric_value) for row in results.collect()}
+    return found[check_name], plan_of(results)
+
+
+def test_the_rows_of_a_task_are_bounded_at_every_size():
+    assert all(10**power / tasks_for(10**power) <= MAX_ROWS_PER_TASK for power in range(13))
+
+
+def test_daily_keys_are_counted_in_as_many_tasks_as_the_sessions_need(raw, tasks):
+    found, plan = outcome([raw_suites.STUDENT_VLE], {"raw": raw}, "fanout_ratio_stable")
+    assert found == (0, (SOUND_SESSIONS + 5) / (SOUND_SESSIONS + 4))
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan
