@@ -2,6 +2,7 @@
 
 import pytest
 
+from coursemart.clean.build import build_clean
 from coursemart.mart.build import derive_mart
 from coursemart.operators.relations import may_be_orphan
 from coursemart.operators.spreading import MAX_ROWS_PER_TASK, tasks_for
@@ -106,3 +107,8 @@ def test_daily_keys_are_counted_in_as_many_tasks_as_the_sessions_need(raw, tasks
     found, plan = outcome([raw_suites.STUDENT_VLE], {"raw": raw}, "fanout_ratio_stable")
     assert found == (0, (SOUND_SESSIONS + 5) / (SOUND_SESSIONS + 4))
     assert f", {tasks}), REPARTITION_BY_NUM" in plan
+
+
+def test_the_clean_activity_is_written_by_as_many_tasks_as_the_sessions_need(warehouse, raw, tasks):
+    written = build_clean(warehouse, raw)["student_vle"]
+    assert (written.count(), len(written.inputFiles())) == (SOUND_SESSIONS + 4, tasks)
