@@ -3,6 +3,7 @@
 import pytest
 
 from coursemart.clean.build import build_clean
+from coursemart.clean.tables import derive_clean
 from coursemart.mart.build import derive_mart
 from coursemart.operators.relations import may_be_orphan
 from coursemart.operators.spreading import MAX_ROWS_PER_TASK, tasks_for
@@ -112,3 +113,8 @@ def test_daily_keys_are_counted_in_as_many_tasks_as_the_sessions_need(raw, tasks
 def test_the_clean_activity_is_written_by_as_many_tasks_as_the_sessions_need(warehouse, raw, tasks):
     written = build_clean(warehouse, raw)["student_vle"]
     assert (written.count(), len(written.inputFiles())) == (SOUND_SESSIONS + 4, tasks)
+
+
+def test_days_are_added_up_after_their_only_shuffle(raw):
+    above, below = plan_of(derive_clean(raw)["student_vle"]).split("Exchange")
+    assert "HashAggregate" in above and "HashAggregate" not in below
