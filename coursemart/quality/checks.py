@@ -16,6 +16,7 @@ from coursemart.functions.text import any_null, is_unlisted, quoted
 from coursemart.operators.counting import all_distinct_integers
 from coursemart.operators.figures import Figures
 from coursemart.operators.relations import orphan_keys, repeated_keys
+from coursemart.operators.spreading import spread_by
 from coursemart.operators.staging import materialize
 from coursemart.quality.scoring import FAIL, FAIL_SHARE, INFO, check_status
 from coursemart.sources.exports import LazyTables, Tables
@@ -172,11 +173,15 @@ def truthful(flag: str, condition: str) -> Check:
     return forbid(f"flag_{flag}", "CONSISTENCY", f"{flag} != ({condition})", details)
 
 
-def unique(name: str, key: Sequence[str]) -> Check:
-    """Count the values of `key` that occur more than once. Null equals null."""
+def unique(name: str, key: Sequence[str], count_rows: Callable[[Scope], int] | None = None) -> Check:
+    """Count the values of `key` that occur more than once. Null equals null.
+
+    For a table as large as the activity, give `count_rows`, so that its keys are spread over enough tasks.
+    """
 
     def read(scope: Scope) -> Reading:
-        return Reading(scope.figure(of=repeated_keys(scope.rows, key)))
+        rows = spread_by(scope.rows, key, count_rows(scope)) if count_rows else scope.rows
+        return Reading(scope.figure(of=repeated_keys(rows, key)))
 
     return Check(name, "UNIQUE", read, f"A repeated ({', '.join(key)}) multiplies the rows that are joined to it.")
 

@@ -149,7 +149,7 @@ STUDENT_ASSESSMENT = _suite(
 
 STUDENT_VLE = _suite(
     "student_vle",
-    unique("unique_student_site_date", DAILY_KEY),
+    unique("unique_student_site_date", DAILY_KEY, lambda scope: scope.rows.count()),
     not_null("not_null_pk_components", DAILY_KEY),
     required("sum_click"),
     forbid("range_sum_click", "RANGE", "sum_click < 0", "The clicks of a day can't be negative."),

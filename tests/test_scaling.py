@@ -9,7 +9,7 @@ from coursemart.operators.relations import may_be_orphan
 from coursemart.operators.spreading import MAX_ROWS_PER_TASK, tasks_for
 from coursemart.operators.staging import materialize
 from coursemart.plans.quarantine import sift
-from coursemart.quality import raw_suites
+from coursemart.quality import clean_suites, raw_suites
 from coursemart.quality.checks import Suite, evaluate, has_parent
 from coursemart.quality.diagnostics import failing_sessions
 from tests.samples import sound_plus
@@ -118,3 +118,12 @@ def test_the_clean_activity_is_written_by_as_many_tasks_as_the_sessions_need(war
 def test_days_are_added_up_after_their_only_shuffle(raw):
     above, below = plan_of(derive_clean(raw)["student_vle"]).split("Exchange")
     assert "HashAggregate" in above and "HashAggregate" not in below
+
+
+def test_the_clean_grain_is_checked_in_as_many_tasks_as_the_days_need(raw, tasks):
+    clean = derive_clean(raw)
+    days = materialize(clean["student_vle"])
+    layers = {"clean": {**clean, "student_vle": days.union(days.where("date = 1"))}}
+    found, plan = outcome([clean_suites.STUDENT_VLE], layers, "unique_student_site_date")
+    assert found == (5, None)
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan
