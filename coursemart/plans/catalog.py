@@ -55,7 +55,7 @@ def _run_jobs(warehouse: Warehouse) -> None:
     """Check the raw layer and rebuild those above it. Each job reads what is stored, and publishes on its own."""
     check_layer(log.ResultsLog(warehouse), "raw", {"raw": warehouse.tables("raw")})
     build_clean(warehouse, warehouse.tables("raw"))
-    build_mart(warehouse, warehouse.tables("clean"))
+    build_mart(warehouse, warehouse.tables("clean"), stored=True)
     for name in ANALYTICS_TABLES:
         build_analytics(warehouse, warehouse.tables("mart"), [name])
 

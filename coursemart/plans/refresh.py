@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,7 +33,11 @@ from coursemart.sources.warehouse import Warehouse
 
 LAYER_TABLES = {"raw": DATASETS, "clean": DATASETS, "mart": STAR, "analytics": tuple(ANALYTICS_TABLES)}
 # How each layer is built, and from which layer.
-_BUILDS = {"clean": (build_clean, "raw"), "mart": (build_mart, "clean"), "analytics": (build_analytics, "mart")}
+_BUILDS = {
+    "clean": (build_clean, "raw"),
+    "mart": (partial(build_mart, stored=True), "clean"),
+    "analytics": (build_analytics, "mart"),
+}
 
 
 class GateClosed(RuntimeError):

@@ -53,7 +53,8 @@ def _check_dimensions(spark: SparkSession, source_dir: str, *suites: Suite, fact
 
 def _check_fact(spark: SparkSession, source_dir: str, suite: Suite, source: str) -> DataFrame:
     clean = _staged_clean(raw_tables(spark, source_dir), source)
-    return _outcomes({"clean": clean, "mart": build_mart(Warehouse.open(spark, None), clean, [suite.dataset])}, suite)
+    mart = build_mart(Warehouse.open(spark, None), clean, [suite.dataset], stored=True)
+    return _outcomes({"clean": clean, "mart": mart}, suite)
 
 
 def _run(warehouse: Warehouse, source_dir: str, layer: str, layers: Layers) -> CheckRun:
@@ -80,7 +81,7 @@ def dq_mart_run(spark: SparkSession, source_dir: str, warehouse_dir: str | None
     """Rebuild the star schema, run and log its checks, store the findings worst first, and decide its gate."""
     warehouse, raw = Warehouse.open(spark, warehouse_dir), raw_tables(spark, source_dir)
     clean = _staged_clean(raw, "student_vle")
-    build_mart(warehouse, clean)
+    build_mart(warehouse, clean, stored=True)
     run = _run(warehouse, source_dir, "mart", {"raw": raw, "clean": clean, "mart": warehouse.tables("mart")})
     warehouse.replace(LAYER, "mart_findings", reports.findings(run.results), "What the last check of the mart found.")
     return _with_gate(run)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coursemart.functions.text import packed
 from coursemart.mart.models import MODELS, NATURAL_KEYS, enrollment_link
-from coursemart.operators.relations import orphan_keys
+from coursemart.operators.relations import as_small_side, orphan_keys
 from coursemart.quality.checks import (
     Check,
     Reading,
@@ -46,7 +46,7 @@ def _key_usage(scope: Scope, fact: str, key: str) -> DataFrame:
 
     def counts() -> DataFrame:
         courses = scope.tables[dimension].groupBy(other).agg(F.min(F.expr(packed(COURSE))).alias("course"))
-        facts = scope.tables[fact].join(courses, other, "left")
+        facts = scope.tables[fact].join(as_small_side(courses), other, "left")
         return facts.groupingSets([[ENROLLMENT_KEY, "course"], [other]], ENROLLMENT_KEY, "course", other).agg(
             F.count("*").alias("row_count"), (F.grouping(other) == 1).alias("by_enrollment")
         )
@@ -118,9 +118,13 @@ def _dimension(name: str, source: str, *checks: Check, also_required: tuple[str,
 
 def _fact(name: str, source: str, other: str, *checks: Check, grain: tuple[str, ...] = ()) -> Suite:
     """The suite of a fact that points at an enrollment and at a row of `dim_<other>`."""
+
+    def count_rows(scope: Scope) -> int:
+        return _key_usage(scope, name, f"{other}_key").agg(F.sum("row_count")).first()[0] or 0
+
     common = (
         unique_number("unique_surrogate_key", MODELS[name].key),
-        unique("unique_declared_grain", [ENROLLMENT_KEY, f"{other}_key", *grain]),
+        unique("unique_declared_grain", [ENROLLMENT_KEY, f"{other}_key", *grain], count_rows),
         not_null("fk_enrollment_not_null", [ENROLLMENT_KEY]),
         not_null(f"fk_{other}_not_null", [f"{other}_key"]),
         _resolves("fk_enrollment_resolves", name, "dim_student_enrollment"),

@@ -4,12 +4,12 @@ import pytest
 
 from coursemart.clean.build import build_clean
 from coursemart.clean.tables import derive_clean
-from coursemart.mart.build import derive_mart
+from coursemart.mart.build import build_mart, derive_mart
 from coursemart.operators.relations import may_be_orphan
 from coursemart.operators.spreading import MAX_ROWS_PER_TASK, tasks_for
 from coursemart.operators.staging import materialize
 from coursemart.plans.quarantine import sift
-from coursemart.quality import clean_suites, raw_suites
+from coursemart.quality import clean_suites, mart_suites, raw_suites
 from coursemart.quality.checks import Suite, evaluate, has_parent
 from coursemart.quality.diagnostics import failing_sessions
 from tests.samples import sound_plus
@@ -127,3 +127,15 @@ def test_the_clean_grain_is_checked_in_as_many_tasks_as_the_days_need(raw, tasks
     found, plan = outcome([clean_suites.STUDENT_VLE], layers, "unique_student_site_date")
     assert found == (5, None)
     assert f", {tasks}), REPARTITION_BY_NUM" in plan
+
+
+def test_a_fact_is_numbered_and_checked_in_as_many_tasks_as_its_rows_need(warehouse, raw, tasks):
+    clean = build_clean(warehouse, raw)
+    layers = {"clean": clean, "mart": build_mart(warehouse, clean, ["fact_activity"], stored=True)}
+    facts = layers["mart"]["fact_activity"]
+    assert len(facts.inputFiles()) == tasks
+    assert [row[-1] for row in tuples(facts, *facts.columns[1:], facts.columns[0])] == [*range(1, SOUND_SESSIONS + 5)]
+    found, plan = outcome([mart_suites.FACT_ACTIVITY], layers, "unique_declared_grain")
+    # The two days without an enrollment share their grain, and so do the two without a site.
+    assert found == (2, None)
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan
