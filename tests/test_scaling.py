@@ -139,3 +139,10 @@ def test_a_fact_is_numbered_and_checked_in_as_many_tasks_as_its_rows_need(wareho
     # The two days without an enrollment share their grain, and so do the two without a site.
     assert found == (2, None)
     assert f", {tasks}), REPARTITION_BY_NUM" in plan
+
+
+def test_clicks_are_reconciled_in_as_many_tasks_as_the_sessions_need(raw, tasks):
+    layers = {"raw": raw, "clean": derive_clean(raw)}
+    found, plan = outcome(clean_suites.RECONCILIATION, layers, "reconciliation_total_clicks")
+    assert found == (0, sum(int(clicks) for (clicks,) in tuples(raw["student_vle"], "sum_click")))
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan
