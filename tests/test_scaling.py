@@ -146,3 +146,13 @@ def test_clicks_are_reconciled_in_as_many_tasks_as_the_sessions_need(raw, tasks)
     found, plan = outcome(clean_suites.RECONCILIATION, layers, "reconciliation_total_clicks")
     assert found == (0, sum(int(clicks) for (clicks,) in tuples(raw["student_vle"], "sum_click")))
     assert f", {tasks}), REPARTITION_BY_NUM" in plan
+
+
+def test_submissions_meet_their_due_days_without_being_sorted(spark):
+    # Made up so that one assessment is listed twice, and two submissions have none.
+    assessments = ["ART,2024B,1,TMA,10,50", "ART,2024B,2,TMA,20,25", "ART,2024B,2,TMA,30,25"]
+    submissions = ["1,100,10,0,70", "1,101,11,0,70", "2,102,25,0,70", "9,103,99,0,70", "NULL,104,99,0,70"]
+    clean = derive_clean(raw_frames(spark, {"assessments": assessments, "student_assessment": submissions}))
+    flagged = clean["student_assessment"].select("id_student", "is_late_submission")
+    assert tuples(flagged) == [(100, False), (101, True), (102, False), (102, True), (103, False), (104, False)]
+    assert "Sort [id_assessment" not in plan_of(flagged)
