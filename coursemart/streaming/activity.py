stream_daily_clicks: add up daily totals in tasks of bounded size

Symptom: Adding up daily clicks spilled to disk, and task memory grew with the input.
Evidence: Daily keys hardly repeat, so a task held every key of its file split and then of a fixed shuffle partition. With 10 million sessions on a 1.5 GB heap, the two stages that read the table spilled 207 and 206 MB.
Fix: Count the rows and spread them over enough tasks before grouping, in each batch and on reading. A batch keeps its input partitions apart, so a hot key doesn't land in one task.
Effect: at 1 GB of input CPU 1678 -> 1319 s, shuffle 4.75 -> 4.98 GB, spill 2.03 -> 0.00 GB, read 2.65 -> 3.38 GB, longest task 33 -> 13 s, peak JVM execution memory of a task 705 -> 168 MB; at 6 GB of input CPU 8069 -> 7036 s, shuffle 28.95 -> 29.66 GB, spill 24.58 -> 16.60 GB, read 16.05 -> 19.93 GB, longest task 33 -> 16 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 1448 -> 1578 s, shuffle 4.73 -> 4.95 GB, spill 2.02 -> 0.00 GB, read 2.64 -> 3.37 GB, longest task 27 -> 16 s, peak JVM execution memory of a task 705 -> 168 MB.

@@ -25,6 +25,7 @@ DAILY_CLICKS = RunningTable(
     key=DAILY_KEY,
     totals={"sum_click": "sum", "source_rows": "sum", "last_ingested_at": "max"},
     derived={"sum_click": "try_cast(sum_click AS BIGINT)", "had_multiple_records": "source_rows > 1"},
+    many_keys=True,
 )
 
 WEEKLY_ACTIVITY = RunningTable(

@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from coursemart.operators.spreading import spread_by
 from coursemart.sources.warehouse import Warehouse
 
 # The batch that finds this many folders merges the small ones.
 MAX_FOLDERS = 32
+# Exact totals make wide rows, so each counts as this many when they are spread: at most about a million to a task.
+_ROW_WEIGHT = 4
 
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
@@ -35,6 +38,9 @@ class RunningTable:
 
     `reads` are the columns that it needs of the stream. `totals` names for each stored column the SQL aggregate
     function that merges it, and `derived` adds or replaces columns, in SQL on the merged ones.
+
+    A table with `many_keys` has nearly as many as the stream has rows. Its rows are counted and spread over enough
+    tasks before they are grouped, since otherwise a task would hold every key of the files that it reads.
     """
 
     name: str
@@ -43,6 +49,7 @@ class RunningTable:
     key: tuple[str, ...]
     totals: Mapping[str, str]
     derived: Mapping[str, str] = field(default_factory=dict)
+    many_keys: bool = False
 
     @property
     def layer(self) -> str:
@@ -56,7 +63,10 @@ class RunningTable:
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The table as of the last merged batch."""
-        return warehouse.spark.sql(self._query("{parts}"), parts=warehouse.tables(self.layer)[self.parts])
+        parts = warehouse.tables(self.layer)[self.parts]
+        if self.many_keys:
+            parts = spread_by(parts, self.key, _ROW_WEIGHT * parts.count())
+        return warehouse.spark.sql(self._query("{parts}"), parts=parts)
 
     def follow(
         self,
@@ -90,13 +100,24 @@ class RunningTable:
             )
         with warehouse.release(self.layer, label=str(batch_number)) as release:
             small = release.small_folders(self.parts) if len(release.folders(self.parts)) >= MAX_FOLDERS else []
-            rows = rows.select(*self.key, *self.totals)
-            if small:
-                rows = rows.union(release.read(self.parts, small))
-            totals = rows.groupBy(*self.key).agg(*map(F.expr, self._merges()))
+            totals = self._add_up(rows, release.read(self.parts, small) if small else None)
             release.append(self.parts, totals, f"Partial totals. Once merged: {self.comment}", instead_of=small)
             release.views[self.name] = self._query(f"{{namespace}}.{self.parts}")
 
+    def _add_up(self, batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        """The totals of a batch, together with any `earlier` totals that it takes in.
+
+        With `many_keys`, a key gets a total for each partition of the batch that it comes from. So the rows of a hot
+        key never meet in one task, and reading finds only a few of them.
+        """
+        rows, group = batch.select(*self.key, *self.totals, F.spark_partition_id().alias("_origin")), self.key
+        if earlier is not None:
+            rows = rows.union(earlier.withColumn("_origin", F.lit(0)))
+        if self.many_keys:
+            group = (*self.key, "_origin")
+            rows = spread_by(rows, group, _ROW_WEIGHT * rows.count())
+        return rows.groupBy(*group).agg(*map(F.expr, self._merges())).drop("_origin")
+
     def _merges(self) -> list[str]:
         return [f"{function}({column}) AS {column}" for column, function in self.totals.items()]
 

@@ -13,7 +13,7 @@ from coursemart.schemas import CHECK_RESULTS, raw_schema
 from coursemart.streaming import activity, check_status, running
 from coursemart.streaming.running import RunningTable, file_stream
 from tests.samples import ODD, result
-from tests.support import arrow_table, raw_frames, raw_record, tuples
+from tests.support import arrow_table, plan_of, raw_frames, raw_record, tuples
 
 
 class Inbox:
@@ -58,6 +58,24 @@ def test_a_batch_of_one_late_row_writes_one_row_and_small_batches_are_merged(spa
         assert merged == [(19, 5, datetime(2030, 1, 1))]
 
 
+def test_daily_clicks_are_added_up_in_as_many_tasks_as_their_rows_need(warehouse, sessions, monkeypatch):
+    monkeypatch.setattr("coursemart.operators.spreading.ROWS_PER_TASK", 200)
+    table, lines = activity.DAILY_CLICKS, [f"A,B,{student},1,1,3" for student in range(5000)]
+    activity.follow_daily_clicks(warehouse, sessions.receive(lines)).awaitTermination()
+    assert len(warehouse.tables(table.layer)[table.parts].inputFiles()) == 100
+    _, below = plan_of(table.read(warehouse)).split("Exchange")
+    assert ", 100), REPARTITION_BY_NUM" in below and "HashAggregate" not in below
+
+
+def test_a_hot_daily_key_of_nulls_is_shared_among_tasks_and_read_as_one_row(spark, warehouse):
+    table, key = activity.DAILY_CLICKS, activity.DAILY_CLICKS.key
+    totals = ["2L AS sum_click", "1L AS source_rows", "id AS last_ingested_at"]
+    hot = spark.range(4000, numPartitions=8).selectExpr(*[f"string(NULL) AS {column}" for column in key], *totals)
+    table.merge(warehouse, hot, batch_number=0)
+    assert tuples(warehouse.tables(table.layer)[table.parts], "source_rows") == [(500,)] * 8
+    assert tuples(table.read(warehouse)) == [(*[None] * len(key), 8000, 4000, 3999, True)]
+
+
 @pytest.mark.parametrize("first_batch", [2, 3])
 def test_only_the_whole_sum_decides_whether_clicks_fit(spark, warehouse, sessions, first_batch):
     most = 2**63 - 1
